@@ -1,0 +1,102 @@
+"""Reading, merging and checking the data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardpress.functions.payload import build_id_at
+from boardpress.functions.text import byte_size, sha256
+from boardpress.jobs import loads
+from boardpress.jobs.pushes import apply_push, open_file_store
+from boardpress.operators.extracts import checks, decoding, merging, metric_rows, records, uploads
+from boardpress.plans import schedule
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.warehouse import Warehouse
+
+
+def normalize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file's numbered lines, decoded and with uniform line ends."""
+    return decoding.file_lines(Warehouse(spark, tables_dir).files)
+
+
+def read_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file's CSV records as five text columns, with the encoding found for the file."""
+    columns = [*metric_rows.METRIC_COLUMNS, "memo"]
+    return records.read_by_position(Warehouse(spark, tables_dir).files, columns)
+
+
+def union_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each board's files appended in list order, under the first file's header."""
+    tables = Warehouse(spark, tables_dir)
+    return merging.merged_lines(tables.sources, tables.files)
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source files that are missing, undecodable or empty, and boards without a data row."""
+    tables = Warehouse(spark, tables_dir)
+    return checks.source_faults(tables.sources, tables.files)
+
+
+def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later files whose header differs from their board's first."""
+    tables = Warehouse(spark, tables_dir)
+    return checks.header_changes(tables.sources, tables.files)
+
+
+def record_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's line count beside its real and its ragged records."""
+    return checks.reconcile_counts(Warehouse(spark, tables_dir).files)
+
+
+def overlapping_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that a board would count more than once."""
+    tables = Warehouse(spark, tables_dir)
+    return checks.repeated_lines(tables.sources, tables.files)
+
+
+def extract_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full, varied and numeric each column of each file is."""
+    return records.profile_columns(Warehouse(spark, tables_dir).files)
+
+
+def load_metric_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the extracts into a typed table, and list every record with its status."""
+    files = Warehouse(spark, tables_dir).files
+    loaded, quarantined = loads.load_metrics(files, scratch_folder(spark, "metrics"))
+    bad_records = quarantined.where(F.col("record_no").isNotNull()).drop("fields")
+    return loaded.unionByName(bad_records, allowMissingColumns=True)
+
+
+def merge_board_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each board's figures by key, later files correcting earlier ones."""
+    tables = Warehouse(spark, tables_dir)
+    return loads.merge_metrics(tables.sources, tables.files, scratch_folder(spark, "figures")).read()
+
+
+def board_period_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months missing from the middle of a board's series."""
+    tables = Warehouse(spark, tables_dir)
+    return metric_rows.period_gaps(tables.sources, tables.files)
+
+
+def transcode_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the data folder in one encoding and line end, quarantining what cannot be read."""
+    return loads.transcode(Warehouse(spark, tables_dir).files, scratch_folder(spark, "transcoded"))
+
+
+def upload_line_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the pushed files add to or remove from each extract."""
+    tables = Warehouse(spark, tables_dir)
+    return uploads.line_changes(tables.files, tables.uploads)
+
+
+def apply_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the pushed files to a stored copy of the data folder, and list what it then holds."""
+    tables = Warehouse(spark, tables_dir)
+    store = open_file_store(scratch_folder(spark, "files"), tables.files)
+    actions = apply_push(store, tables.uploads, build_id_at(schedule.PUSH_BUILD_TIME))
+    stored = store.read().select(
+        "path", byte_size("content").alias("n_bytes"), sha256("content").alias("content_sha256")
+    )
+    return actions.drop("is_change").join(stored, "path", "full").fillna({"action": "untouched"})

@@ -1,0 +1,150 @@
+"""Metric tables over orders, signups and passes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boardpress.jobs.loads import release
+from boardpress.operators.metrics import accounts, estimates, first_orders, growth, passes, scorecard
+from boardpress.operators.metrics.orders import order_faults
+from boardpress.plans import schedule
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.stores import write_table
+from boardpress.sources.warehouse import Warehouse
+
+
+def nsm_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordering customers, orders and revenue per month and segment, with a monthly total."""
+    return scorecard.scorecard(Warehouse(spark, tables_dir).orders)
+
+
+def publishable_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard's segments that are long enough and free of personal data."""
+    verdict_folder = scratch_folder(spark, "release-verdicts")
+    return release(nsm_scorecard(spark, tables_dir), ["segment", "is_total"], verdict_folder)
+
+
+def weekly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard per week, with the change from the week before."""
+    return scorecard.weekly_changes(Warehouse(spark, tables_dir).orders)
+
+
+def scorecard_market_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly scorecard for each market, each region and the whole business."""
+    tables = Warehouse(spark, tables_dir)
+    return scorecard.market_rollup(tables.orders, tables.markets)
+
+
+def scorecard_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scorecard figure against last month, last year and the year to date."""
+    return scorecard.period_comparison(Warehouse(spark, tables_dir).orders)
+
+
+def late_order_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's figures as first published and after its late orders."""
+    return scorecard.restatements(Warehouse(spark, tables_dir).orders)
+
+
+def small_cell_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A market scorecard that pools or hides cells of fewer than five customers."""
+    tables = Warehouse(spark, tables_dir)
+    return scorecard.suppress_small_cells(tables.orders, tables.markets)
+
+
+def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and list the faults in orders that would distort the metrics."""
+    tables = Warehouse(spark, tables_dir)
+    faults = order_faults(tables.orders, tables.signups, tables.markets)
+    return write_table(faults, scratch_folder(spark, "order-faults"))
+
+
+def growth_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returning and churned customers per month."""
+    return growth.growth_scoreboard(Warehouse(spark, tables_dir).orders)
+
+
+def revenue_growth_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue change, by new, returning, growing, shrinking and lost customers."""
+    return growth.revenue_bridge(Warehouse(spark, tables_dir).orders)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention and cumulative revenue by months since the first order."""
+    return growth.cohort_triangle(Warehouse(spark, tables_dir).orders)
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active in the last 1, 7 and 28 days, for every date."""
+    return growth.rolling_active(Warehouse(spark, tables_dir).orders)
+
+
+def first_order_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First- and second-order rates per signup month, against a year earlier."""
+    tables = Warehouse(spark, tables_dir)
+    return first_orders.cohort_rates(tables.signups, tables.orders, schedule.AS_OF)
+
+
+def first_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-order rate by days since signup, beside last year's cohort at the same age."""
+    tables = Warehouse(spark, tables_dir)
+    return first_orders.conversion_curve(tables.signups, tables.orders, schedule.AS_OF)
+
+
+def first_order_yoy_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly change in first-order rate, split between and within signup channels."""
+    tables = Warehouse(spark, tables_dir)
+    return first_orders.channel_effects(tables.signups, tables.orders, schedule.MATURE_BEFORE)
+
+
+def second_order_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each year's new customers still waiting for a second order, day by day."""
+    return first_orders.second_order_survival(Warehouse(spark, tables_dir).orders, schedule.AS_OF)
+
+
+def pass_holder_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly scorecard for orders with and without a membership pass."""
+    tables = Warehouse(spark, tables_dir)
+    return passes.scorecard_by_pass(tables.orders, tables.passes)
+
+
+def pass_effect_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change in adopters' orders against that of other customers, per adoption month."""
+    tables = Warehouse(spark, tables_dir)
+    return passes.adoption_effect(tables.orders, tables.passes, *schedule.PASS_STUDY_MONTHS)
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each account, by shared phones, emails and advertising ids."""
+    return accounts.link_accounts(Warehouse(spark, tables_dir).signups)
+
+
+def first_order_rate_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-order rate per account beside the rate per person."""
+    tables = Warehouse(spark, tables_dir)
+    return accounts.conversion_by_person(tables.signups, tables.orders, schedule.MATURE_BEFORE)
+
+
+def referral_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account and channel at the start of each account's chain of invitations."""
+    return accounts.trace_referrals(Warehouse(spark, tables_dir).signups)
+
+
+def approx_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a customer sketch per market and month, and estimate longer periods from them."""
+    sketches = estimates.customer_sketches(Warehouse(spark, tables_dir).orders)
+    return estimates.estimate_customers(write_table(sketches, scratch_folder(spark, "sketches")))
+
+
+def approx_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimate of the customers that any two months have in common."""
+    return estimates.estimate_overlap(Warehouse(spark, tables_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The median, 90th and 99th percentile of order value per month and segment."""
+    return estimates.estimate_order_quantiles(Warehouse(spark, tables_dir).orders)
+
+
+def order_value_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's mean order value with a standard error that allows for repeat customers."""
+    return estimates.order_value_error(Warehouse(spark, tables_dir).orders)

@@ -1,0 +1,62 @@
+"""The models, each tried on a period whose outcome is known. Models and reports are saved."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boardpress.models import anomalies, column_kinds, forecast, projection, propensity
+from boardpress.operators.extracts.metric_rows import FIGURE_KEY, merge_by_key
+from boardpress.plans import schedule
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.warehouse import Warehouse
+
+
+def first_order_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recent signup's chance of a first order, judged from its signup alone."""
+    tables = Warehouse(spark, tables_dir)
+    run = propensity.predict_first_orders(
+        tables.signups, tables.orders, schedule.TRAINING_SIGNUPS_BEFORE, *schedule.SCORED_SIGNUPS
+    )
+    return run.save(scratch_folder(spark, "first-order-model")).predictions
+
+
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each of last month's customers places no order this month."""
+    tables = Warehouse(spark, tables_dir)
+    run = propensity.predict_churn(tables.orders, tables.signups, schedule.PREVIOUS_MONTH)
+    return run.save(scratch_folder(spark, "churn-model")).predictions
+
+
+def pass_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights that make non-adopters comparable with those who chose to take up the pass."""
+    tables = Warehouse(spark, tables_dir)
+    run = propensity.weigh_pass_adopters(
+        tables.orders, tables.passes, tables.signups, schedule.PASS_STUDY_QUARTER
+    )
+    return run.save(scratch_folder(spark, "pass-study")).predictions
+
+
+def weekly_orders_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market's orders forecast eight weeks ahead, beside what really came."""
+    tables = Warehouse(spark, tables_dir)
+    run = forecast.forecast_weekly_orders(tables.orders, tables.markets, schedule.FORECAST_START)
+    return run.save(scratch_folder(spark, "forecast")).predictions
+
+
+def growth_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's customers by growth state, projected two years ahead."""
+    return projection.project_states(Warehouse(spark, tables_dir).orders, schedule.AS_OF)
+
+
+def board_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The board figures that are far from their series' usual level and season."""
+    tables = Warehouse(spark, tables_dir)
+    figures = merge_by_key(tables.sources, tables.files).select(*FIGURE_KEY, "value")
+    return anomalies.score_figures(figures).where("is_anomaly").drop("is_anomaly")
+
+
+def pii_column_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kind of personal data, if any, that each extract column's values look like."""
+    tables = Warehouse(spark, tables_dir)
+    run = column_kinds.classify_columns(tables.files, tables.signups)
+    return run.save(scratch_folder(spark, "column-model")).predictions

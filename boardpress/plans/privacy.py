@@ -1,0 +1,62 @@
+"""Looking for personal data in extracts, pages and the warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boardpress.operators.privacy import exposure, guard, sweeps
+from boardpress.sources.warehouse import Warehouse
+
+BUSINESS_TABLES = ("service_orders", "signups", "pass_periods", "markets")
+
+
+def pii_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal-data words in each board's header."""
+    tables = Warehouse(spark, tables_dir)
+    return guard.header_findings(tables.sources, tables.files)
+
+
+def pii_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mobile numbers and email addresses in each board's rows, with a shortened sample."""
+    tables = Warehouse(spark, tables_dir)
+    return guard.value_findings(tables.sources, tables.files)
+
+
+def pii_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each board's data may be published."""
+    tables = Warehouse(spark, tables_dir)
+    return guard.gate_verdicts(tables.sources, tables.files)
+
+
+def pii_scan_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in deep lines, header values, dropped headers and static pages."""
+    tables = Warehouse(spark, tables_dir)
+    return sweeps.blind_spots(tables.boards, tables.sources, tables.templates, tables.files)
+
+
+def pii_column_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file columns that must go for a blocked board to pass."""
+    return sweeps.column_findings(Warehouse(spark, tables_dir).files)
+
+
+def warehouse_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guard's rules applied to every column of the business tables."""
+    tables = Warehouse(spark, tables_dir)
+    return sweeps.scan_tables({name: tables.table(name) for name in BUSINESS_TABLES})
+
+
+def published_pii_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data inside pages that are already public."""
+    return sweeps.sweep_pages(Warehouse(spark, tables_dir).pages)
+
+
+def exposed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts whose phone number or email address appears in the data folder."""
+    tables = Warehouse(spark, tables_dir)
+    return exposure.accounts_in_files(tables.files, tables.signups)
+
+
+def person_level_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file columns that hold account ids, whatever their header says."""
+    tables = Warehouse(spark, tables_dir)
+    return exposure.account_id_columns(tables.files, tables.signups)

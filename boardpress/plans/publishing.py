@@ -1,0 +1,154 @@
+"""Building pages and checking what has been published."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardpress.functions.findings import first_that_applies
+from boardpress.functions.payload import build_id_at
+from boardpress.jobs import loads
+from boardpress.jobs.build import BuildOptions, build, resume, verify
+from boardpress.jobs.pushes import open_file_store, rebuild_after_push
+from boardpress.operators.publishing import audits, manifests, snapshots
+from boardpress.operators.publishing.catalog import Catalog
+from boardpress.plans import schedule
+from boardpress.sources.output_folder import fetch_manifests, restore_pages
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.warehouse import Warehouse
+
+BOARD_FILTER = "growth"
+
+
+def _into_empty_folder(spark: SparkSession, allow_pii: bool = False) -> BuildOptions:
+    return BuildOptions(scratch_folder(spark, "pages"), schedule.BUILD_TIME, allow_pii)
+
+
+def _over_live_pages(tables: Warehouse, built_at: datetime = schedule.BUILD_TIME) -> BuildOptions:
+    """Options for building into a working copy of the published pages."""
+    options = BuildOptions(scratch_folder(tables.spark, "pages"), built_at)
+    restore_pages(tables.pages, options.output_folder)
+    return options
+
+
+def _has_page() -> Column:
+    return F.col("page_sha256").isNotNull()
+
+
+def _n_audit_findings() -> Column:
+    return F.size("audit_findings").cast("long")
+
+
+def pack_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each board's merged CSV as one base64 payload, with its row count."""
+    tables = Warehouse(spark, tables_dir)
+    return snapshots.pack(tables.sources, tables.files)
+
+
+def bake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each board's finished page as a table row, unscreened."""
+    catalog = Catalog.of(Warehouse(spark, tables_dir))
+    return snapshots.bake(catalog, pack_snapshots(spark, tables_dir), build_id_at(schedule.BUILD_TIME))
+
+
+def build_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate, screen, write and audit every board's page, with a manifest per site."""
+    tables = Warehouse(spark, tables_dir)
+    report = build(Catalog.of(tables), tables.files, _into_empty_folder(spark))
+    n_findings = F.when(_has_page(), _n_audit_findings()).alias("n_audit_findings")
+    return report.outcomes.select("dataset", "status", "n_rows", "n_bytes", "page_sha256", n_findings)
+
+
+def build_boards_allow_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every board for private hosting, with the personal-data guard switched off."""
+    tables = Warehouse(spark, tables_dir)
+    report = build(Catalog.of(tables), tables.files, _into_empty_folder(spark, allow_pii=True))
+    return report.outcomes.select("dataset", "status", "n_rows", "n_bytes", "page_sha256")
+
+
+def build_selected_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the growth boards among the published pages, then audit all boards."""
+    tables = Warehouse(spark, tables_dir)
+    report = build(Catalog.of(tables), tables.files, _over_live_pages(tables), only=BOARD_FILTER)
+    n_findings = _n_audit_findings().alias("n_audit_findings")
+    return report.outcomes.select("dataset", "status", "page_sha256", n_findings)
+
+
+def resume_stopped_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish the sites that a stopped build left with old and new pages mixed."""
+    tables = Warehouse(spark, tables_dir)
+    report = resume(Catalog.of(tables), tables.files, tables.pages, _over_live_pages(tables))
+    return report.outcomes.select("dataset", "site", "build_id", "status", "page_sha256")
+
+
+def rebuild_on_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the pushed files and rebuild the boards they change; a refused one stays as it was."""
+    tables = Warehouse(spark, tables_dir)
+    report = rebuild_after_push(
+        Catalog.of(tables),
+        open_file_store(scratch_folder(spark, "files"), tables.files),
+        tables.uploads,
+        build_id_at(schedule.PUSH_BUILD_TIME),
+        _over_live_pages(tables, schedule.PUSH_BUILD_TIME),
+    )
+    live_page = first_that_applies({"new": F.col("status") == "ok", "old": _has_page()}, "none")
+    return report.outcomes.select(
+        "dataset", "n_changed_files", "status", "n_rows", live_page.alias("live_page"), "page_sha256"
+    )
+
+
+def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every board and read back the entries of the manifests that the build wrote."""
+    tables, options = Warehouse(spark, tables_dir), _into_empty_folder(spark)
+    build(Catalog.of(tables), tables.files, options)
+    written = manifests.parse_manifests(fetch_manifests(tables.boards, options.output_folder))
+    src = F.array_join("src", "|").alias("src")
+    return manifests.manifest_entries(written).select(
+        "site", "entry_no", "dataset", "build_id", "built_at", "n_rows", "n_bytes", src
+    )
+
+
+def audit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checks that each board's published page fails."""
+    tables = Warehouse(spark, tables_dir)
+    return verify(Catalog.of(tables), tables.pages).outcomes
+
+
+def unpack_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the CSV inside each published page to a folder, and list its lines."""
+    pages = Warehouse(spark, tables_dir).pages
+    loads.recover_page_data(pages, scratch_folder(spark, "recovered"))
+    return snapshots.page_lines(pages)
+
+
+def published_data_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each live page's data is from its board's current files."""
+    tables = Warehouse(spark, tables_dir)
+    return audits.data_drift(tables.sources, tables.files, tables.pages)
+
+
+def manifest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each board's size in every archived build, flagging those in which it suddenly shrank."""
+    archive = Warehouse(spark, tables_dir).manifests
+    return manifests.board_history(loads.load_manifests(archive, scratch_folder(spark, "manifests")).loaded)
+
+
+def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each live page is the one that its latest manifest describes."""
+    tables = Warehouse(spark, tables_dir)
+    entries = manifests.manifest_entries(manifests.parse_manifests(tables.manifests))
+    return manifests.reconcile_pages(entries, tables.pages)
+
+
+def board_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boards whose data missed the weekly refresh, or whose page is older than its data."""
+    tables = Warehouse(spark, tables_dir)
+    return audits.freshness(Catalog.of(tables), tables.files, tables.pages, schedule.BUILD_TIME)
+
+
+def orphan_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages, extracts and templates that no board uses any more."""
+    tables = Warehouse(spark, tables_dir)
+    return audits.orphans(Catalog.of(tables), tables.files, tables.pages)

@@ -1,0 +1,124 @@
+"""Getting results out of the warehouse and keeping stored copies of them current."""
+
+from __future__ import annotations
+
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardpress.functions.periods import period_of, periods_between, shifted, start_of
+from boardpress.jobs.build import BuildOptions
+from boardpress.jobs.incremental import StoredScorecard
+from boardpress.jobs.refresh import ExtractVariables, refresh_markets, refresh_table
+from boardpress.jobs.weekly import run_weekly
+from boardpress.operators import gates
+from boardpress.operators.metrics.orders import daily_market_orders, unique_orders
+from boardpress.plans import schedule
+from boardpress.sources.csv_extracts import read_csv_parts, write_csv_parts
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.sql import run_query
+from boardpress.sources.stores import DatasetTable
+from boardpress.sources.warehouse import Warehouse
+
+MONTHLY_SEGMENTS_QUERY = """
+SELECT period, segment, count(*) AS n_orders, cast(coalesce(sum(amount), 0) AS decimal(28,2)) AS revenue
+FROM (
+    SELECT DISTINCT
+        order_id, trunc(to_date(ordered_at), 'month') AS period,
+        coalesce(segment, 'UNKNOWN') AS segment, amount
+    FROM {orders}
+    WHERE ordered_at >= cast(d0 AS timestamp_ntz) AND ordered_at < cast(d1 AS timestamp_ntz)
+)
+GROUP BY period, segment
+"""
+
+
+def sql_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue of the trailing year, from SQL text run under session variables."""
+    return run_query(
+        spark,
+        MONTHLY_SEGMENTS_QUERY,
+        variables={"d0": f"DATE '{schedule.TRAILING_YEAR_START}'", "d1": "add_months(d0, 12)"},
+        tables={"orders": Warehouse(spark, tables_dir).orders},
+    )
+
+
+def write_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export all orders as spreadsheet-ready CSV, a folder per market, and read them back."""
+    order_date = F.to_date("ordered_at").alias("order_date")
+    orders = Warehouse(spark, tables_dir).orders
+    export = unique_orders(orders, "market_id", order_date, "segment", "amount", "note")
+    folder = scratch_folder(spark, "order-export")
+    write_csv_parts(export, folder, partition_by=["market_id"])
+    return read_csv_parts(spark, folder, export.schema)
+
+
+def row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each market and month has enough orders to be extracted, and to be built."""
+    tables = Warehouse(spark, tables_dir)
+    months = periods_between(F.lit(schedule.FIRST_MONTH), F.lit(schedule.CURRENT_MONTH))
+    expected = tables.markets.select("market_id", F.explode(months).alias("period"))
+    orders = unique_orders(tables.orders, "market_id", period_of("ordered_at").alias("period"))
+    return gates.row_count_gate(orders, expected, ["market_id", "period"])
+
+
+def guarded_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh last month's stored daily orders with this month's, market by market."""
+    tables = Warehouse(spark, tables_dir)
+    markets = tables.markets.select("market_id")
+
+    def extract(month: date) -> DataFrame:
+        month_end = shifted(F.lit(month), 1).cast("timestamp_ntz")
+        in_month = (F.col("ordered_at") >= start_of(month)) & (F.col("ordered_at") < month_end)
+        return daily_market_orders(tables.orders.where(in_month)).join(markets, "market_id", "left_semi")
+
+    last_month = extract(schedule.PREVIOUS_MONTH)
+    store = DatasetTable(spark, scratch_folder(spark, "daily-orders"), last_month.schema, ["market_id"])
+    store.upsert(last_month)
+    report = refresh_table(store, extract(schedule.CURRENT_MONTH), markets)
+    stored = (
+        store.read()
+        .groupBy("market_id")
+        .agg(
+            F.count("*").alias("n_stored"),
+            F.sum("n_orders").alias("stored_orders"),
+            F.max("order_date").alias("latest_date"),
+        )
+    )
+    return (
+        report.outcomes.select("market_id", "status", "n_candidate")
+        .join(stored, "market_id", "left")
+        .fillna({"n_stored": 0, "stored_orders": 0})
+    )
+
+
+def refresh_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save every market's scorecard, growth and first-order extracts, refusing short ones."""
+    report = refresh_markets(
+        Warehouse(spark, tables_dir), scratch_folder(spark, "data"), ExtractVariables(schedule.AS_OF)
+    )
+    return report.outcomes.select("market_id", "extract_kind", "n_rows", "status", "control_total")
+
+
+def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly run: refresh every market's extracts and publish them as audited pages."""
+    report = run_weekly(
+        Warehouse(spark, tables_dir),
+        scratch_folder(spark, "data"),
+        ExtractVariables(schedule.AS_OF),
+        BuildOptions(scratch_folder(spark, "pages"), schedule.BUILD_TIME),
+    )
+    return report.outcomes
+
+
+def scorecard_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a stored scorecard from successive loads, revising the months each one touches."""
+    orders = Warehouse(spark, tables_dir).orders
+    stored = StoredScorecard(spark, scratch_folder(spark, "scorecard"))
+    for number, (start, end) in enumerate(pairwise([None, *schedule.LOAD_BORDERS, None]), start=1):
+        load = orders.where(F.col("received_at") >= start_of(start)) if start else orders
+        load = load.where(F.col("received_at") < start_of(end)) if end else load
+        stored.absorb(load, label=str(number))
+    return stored.read().withColumn("last_load", F.col("last_load").cast("int"))

@@ -1,0 +1,57 @@
+"""The streaming jobs, run to completion over a replay of the warehouse's tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.warehouse import Warehouse
+from boardpress.streaming.arrivals import replay
+from boardpress.streaming.orders import track_daily_scorecard, track_first_orders, track_growth_states
+from boardpress.streaming.uploads import keep_last_good, screen_arrivals
+
+
+def _replayed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return replay(Warehouse(spark, tables_dir), table, scratch_folder(spark, "landing"))
+
+
+def stream_daily_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily scorecard kept current from the order stream, despite replays and late orders."""
+    orders = _replayed(spark, tables_dir, "service_orders")
+    scorecard, query = track_daily_scorecard(orders, scratch_folder(spark, "daily-scorecard"))
+    query.awaitTermination()
+    return scorecard.read().drop("last_load").withColumnRenamed("period", "order_date")
+
+
+def stream_growth_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's months labelled new, retained or returning as orders stream in."""
+    orders = _replayed(spark, tables_dir, "service_orders")
+    states, query = track_growth_states(orders, scratch_folder(spark, "growth-states"))
+    query.awaitTermination()
+    return states.read()
+
+
+def stream_first_second_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's first and second order, from the signup and order streams."""
+    signups = _replayed(spark, tables_dir, "signups")
+    orders = _replayed(spark, tables_dir, "service_orders")
+    accounts, query = track_first_orders(signups, orders, scratch_folder(spark, "first-orders"))
+    query.awaitTermination()
+    return accounts.read()
+
+
+def stream_upload_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict on each pushed extract as it arrives, with the rejected ones quarantined."""
+    uploads = _replayed(spark, tables_dir, "extract_uploads")
+    screen, query = screen_arrivals(uploads, scratch_folder(spark, "screening"))
+    query.awaitTermination()
+    return screen.verdicts.read()
+
+
+def stream_last_good_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest sound copy of every extract after the uploads have streamed in."""
+    uploads = _replayed(spark, tables_dir, "extract_uploads")
+    files = Warehouse(spark, tables_dir).files
+    extracts, query = keep_last_good(uploads, files, scratch_folder(spark, "last-good"))
+    query.awaitTermination()
+    return extracts.summary()
