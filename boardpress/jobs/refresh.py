@@ -7,7 +7,7 @@ that fails does so before anything has been replaced.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -123,8 +123,7 @@ def refresh_markets(
     report = save_extracts(_stacked(records), _stacked(expected), data_folder)
     written = fetch_files(report.outcomes.where(F.col("status") == "written"), data_folder)
     totals = column_totals(written, ["path"], F.col("control_column"))
-    outcomes = materialize(report.outcomes.join(totals, "path", "left"))
-    return RunReport(report.job, outcomes, report.n_failures)
+    return replace(report, outcomes=materialize(report.outcomes.join(totals, "path", "left")))
 
 
 def _stacked(tables: Sequence[DataFrame]) -> DataFrame:

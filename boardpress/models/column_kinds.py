@@ -36,35 +36,40 @@ _SIGNUP_KINDS = {
     "channel": HARMLESS,
     "platform": HARMLESS,
 }
-# A column is described by the share of its values that match each of these.
-_SHAPES = (
-    r"\p{IsHangul}",
-    r"[a-z]",
-    r"[A-Z]",
-    r"[0-9]",
-    r" ",
-    r"-",
-    r"\A-?[0-9]++(\.[0-9]++)?\z",
-    r"\A(19..|200.)-..-..",
-)
+# A column is described by the share of its values with each shape. No shape names a script, so
+# that what is learned from one language's names holds for another's.
+_SHAPES = {
+    "has a letter": r"\p{L}",
+    "has a digit": r"[0-9]",
+    "has a hyphen": r"-",
+    "words only": r"\A[\p{L} .'-]++\z",
+    "a word, then a number": r"\p{L},? [0-9]",
+    "a number": r"\A-?[0-9]++(\.[0-9]++)?\z",
+    "a date before 2010": r"\A(19..|200.)-..-..",
+}
+# More distinct values than this say how long a file is, not what kind its column is.
+_MANY_VALUES = 20
 
 
-def _profiles(cells: DataFrame, column: Sequence[str]) -> DataFrame:
-    """Each column's ``features``: fixed-size aggregates, so no value is ever shuffled."""
+def _features() -> list[Column]:
+    """Aggregates of a fixed size that describe a column, so that no value is ever shuffled."""
     value = F.col("value")
-    matches = [*(value.rlike(shape) for shape in _SHAPES), PHONE.found_in(value), EMAIL.found_in(value)]
+    matches = [*map(value.rlike, _SHAPES.values()), PHONE.found_in(value), EMAIL.found_in(value)]
     n_distinct = F.approx_count_distinct(value, 0.1)
-    features = [
+    return [
         *(F.avg(match.cast("int")) for match in matches),
         F.avg(F.log(F.length(value))),
         F.stddev_pop(F.log(F.length(value))),
         n_distinct / F.count(value),
-        F.least(n_distinct, F.lit(20)).cast("double"),
+        F.least(n_distinct, F.lit(_MANY_VALUES)).cast("double"),
     ]
+
+
+def _profiles(cells: DataFrame, column: Sequence[str]) -> DataFrame:
     return (
-        cells.where(value != "")
+        cells.where(F.col("value") != "")
         .groupBy(*column)
-        .agg(F.count(value).alias("n_values"), F.array(*features).alias("features"))
+        .agg(F.count("*").alias("n_values"), F.array(*_features()).alias("features"))
     )
 
 
@@ -97,9 +102,12 @@ def classify_columns(files: DataFrame, signups: DataFrame, seed: int = 0) -> Mod
         )
     )
     kinds = F.lit(list(KINDS))
+    # A column with nothing in it is harmless. That example keeps the fit defined on any input.
+    blank = files.sparkSession.range(0, 1, 1, 1).select(F.lit(HARMLESS), F.lit([0.0] * len(_features())))
     examples = materialize(
         _known_columns(signups)
         .union(columns.select("header_kind", "features"))
+        .union(blank)
         .select((F.array_position(kinds, F.col("kind")) - 1).alias("kind_no"), "features")
     )
     forest = RandomForestClassifier(labelCol="kind_no", numTrees=20, maxDepth=8, seed=seed)

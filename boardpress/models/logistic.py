@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,18 +19,22 @@ MIN_TRAIT_EXAMPLES = 30
 _NUMBER_PREFIX = "x_"
 
 
-def with_evidence(
-    rows: DataFrame, numbers: Mapping[str, Column], traits: Mapping[str, Column]
+def as_evidence(
+    rows: DataFrame, keep: Sequence[str], numbers: Mapping[str, Column], traits: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the model's inputs. A null number counts as zero; a null trait is a trait of its own."""
+    """The ``keep`` columns and the model's inputs. A null number is zero; a null trait is a trait."""
     named = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items())
-    inputs = {_NUMBER_PREFIX + name: F.zeroifnull(n.cast("double")) for name, n in numbers.items()}
-    return rows.withColumns({**inputs, "traits": F.array(*named)})
+    return rows.select(
+        *keep,
+        *(F.zeroifnull(n.cast("double")).alias(_NUMBER_PREFIX + name) for name, n in numbers.items()),
+        F.array(*named).alias("traits"),
+    )
 
 
 def fit_logistic(examples: DataFrame, outcome: str, ridge: float = 0.002) -> PipelineModel:
-    """Fit the chance of the boolean ``outcome`` on stored ``with_evidence`` rows, as ``score``.
+    """Fit the chance of the boolean ``outcome`` on stored ``as_evidence`` rows.
 
+    The model adds that chance to rows as ``score``, and as ``log_odds``.
     Reweighted least squares converges in a handful of passes, where gradient descent takes
     dozens. One blank example of each outcome is added, as in Laplace's rule, which keeps the fit
     finite when the examples are few or all alike.
@@ -45,7 +49,9 @@ def fit_logistic(examples: DataFrame, outcome: str, ridge: float = 0.002) -> Pip
             inputCol="traits", outputCol="known_traits", vocabSize=MAX_TRAITS, minDF=MIN_TRAIT_EXAMPLES
         ),
         VectorAssembler(inputCols=[*numbers, "known_traits"], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-4, predictionCol="score"),
+        GeneralizedLinearRegression(
+            family="binomial", regParam=ridge, tol=1e-4, predictionCol="score", linkPredictionCol="log_odds"
+        ),
     ]
     return Pipeline(stages=stages).fit(labelled.union(prior))
 

@@ -1,4 +1,4 @@
-"""Who will place a first order, who will churn, and who would take up the pass.
+"""Who will place a first order, and who will churn.
 
 Each model sees only what was known before the period it predicts.
 """
@@ -10,19 +10,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardpress.functions.periods import month_number, shifted, start_of, through
-from boardpress.models.logistic import fit_logistic, score_quality, with_evidence
+from boardpress.functions.periods import month_number, start_of, through
+from boardpress.models.logistic import as_evidence, fit_logistic, score_quality
 from boardpress.models.results import ModelRun
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted
 from boardpress.operators.metrics.orders import customer_months
-from boardpress.operators.metrics.passes import adoption_dates
 from boardpress.sources.scratch import materialize
 
-# Keeps a propensity strictly between 0 and 1, so that every weight is finite.
-_PROPENSITY_MARGIN = 1e-6
 
-
-def _account_traits() -> dict[str, Column]:
+def account_traits() -> dict[str, Column]:
     """What a signups row says about an account. Personal values count only as given or not."""
     age = F.year("signup_at") - F.year("birth_date")
     return {
@@ -35,12 +31,13 @@ def _account_traits() -> dict[str, Column]:
 
 
 def signup_evidence(signups: DataFrame) -> DataFrame:
-    """Signups with the inputs that a saved first-order model needs in order to score them."""
+    """``user_id``, ``signup_at`` and the inputs that a saved first-order model scores."""
     time_of_year = 2 * F.pi() * F.dayofyear("signup_at") / 365.25
-    return with_evidence(
+    return as_evidence(
         signups,
+        keep=["user_id", "signup_at"],
         numbers={"season_sine": F.sin(time_of_year), "season_cosine": F.cos(time_of_year)},
-        traits={**_account_traits(), "market": F.col("market_id")},
+        traits={**account_traits(), "market": F.col("market_id")},
     )
 
 
@@ -61,12 +58,7 @@ def predict_first_orders(
     is_training = F.col("signup_at") < start_of(train_before)
     is_scored = (F.col("signup_at") >= start_of(first_day)) & through("signup_at", last_day)
     evidence = signup_evidence(signups.where(is_training | is_scored))
-    inputs = [name for name in evidence.columns if name not in signups.columns]
-    accounts = materialize(
-        account_waits(evidence.select("user_id", "signup_at", *inputs), orders).withColumn(
-            "converted", converted(horizon_days)
-        )
-    )
+    accounts = materialize(account_waits(evidence, orders).withColumn("converted", converted(horizon_days)))
     model = fit_logistic(accounts.where(is_training), "converted")
     scored = model.transform(accounts.where(is_scored)).select("user_id", "converted", "score")
     return ModelRun(scored, score_quality(scored, "converted"), model)
@@ -93,9 +85,7 @@ def churn_evidence(orders: DataFrame, signups: DataFrame) -> DataFrame:
     }
     churned = ~(F.lead(month).over(history) - month).eqNullSafe(1)
     months = customer_months(orders).join(signups, "user_id", "left").withColumn("churned", churned)
-    evidence = with_evidence(months, numbers, _account_traits())
-    inputs = [name for name in evidence.columns if name not in months.columns]
-    return evidence.select("user_id", "period", "churned", *inputs)
+    return as_evidence(months, ["user_id", "period", "churned"], numbers, account_traits())
 
 
 def predict_churn(orders: DataFrame, signups: DataFrame, month: date) -> ModelRun:
@@ -108,74 +98,3 @@ def predict_churn(orders: DataFrame, signups: DataFrame, month: date) -> ModelRu
     scored = model.transform(customers.where(F.col("period") == month))
     scored = scored.select("user_id", "churned", "score")
     return ModelRun(scored, score_quality(scored, "churned"), model)
-
-
-def weigh_pass_adopters(
-    orders: DataFrame, passes: DataFrame, signups: DataFrame, quarter: date
-) -> ModelRun:
-    """Compare those who took up the pass in ``quarter`` (its first day) with others like them.
-
-    The study covers customers who ordered in the quarter before and had no pass yet. Frequent
-    customers adopt more often, so each non-adopter is weighted by its odds of adopting. The report
-    gives the effect on the following quarter's orders, and the balance of earlier ones.
-    """
-    offset = month_number("period") - month_number(F.lit(quarter))
-
-    def orders_in(first: int, last: int) -> Column:
-        return F.sum(F.when(offset.between(first, last), F.col("n_orders")).otherwise(0))
-
-    customers = (
-        customer_months(orders)
-        .groupBy("user_id")
-        .agg(
-            orders_in(-3, -1).alias("orders_before"),
-            orders_in(3, 5).alias("orders_after"),
-            orders_in(-1, -1).alias("orders_last_month"),
-            orders_in(-6, -4).alias("orders_earlier"),
-            (-F.min(offset)).alias("tenure"),
-        )
-        .where(F.col("orders_before") > 0)
-        .join(adoption_dates(passes), "user_id", "left")
-        .where(F.col("adopted_on").isNull() | (F.col("adopted_on") >= quarter))
-        .withColumn("adopted", (F.col("adopted_on") < shifted(F.lit(quarter), 3)).eqNullSafe(True))
-        .join(signups, "user_id", "left")
-    )
-    # Counts enter on a scale that levels off. On an open-ended one, a corporate account without a
-    # pass would get huge odds and outweigh all the other non-adopters.
-    counts = ("orders_before", "orders_last_month", "orders_earlier", "tenure")
-    numbers = {name: F.log1p(name) for name in counts}
-    evidence = with_evidence(customers, numbers, _account_traits())
-    facts = ["user_id", "adopted", "orders_before", "orders_after"]
-    inputs = [name for name in evidence.columns if name not in customers.columns]
-    studied = materialize(evidence.select(*facts, *inputs))
-
-    model = fit_logistic(studied, "adopted")
-    propensity = F.least(F.greatest("score", F.lit(_PROPENSITY_MARGIN)), F.lit(1 - _PROPENSITY_MARGIN))
-    weighted = model.transform(studied).select(
-        *facts,
-        propensity.alias("propensity"),
-        F.when(F.col("adopted"), 1.0).otherwise(propensity / (1 - propensity)).alias("weight"),
-    )
-    return ModelRun(weighted, _effect_report(weighted), model)
-
-
-def _effect_report(weighted: DataFrame) -> dict[str, float | None]:
-    """Adopters minus the rest. Imbalance is in standard deviations of the adopters' orders."""
-    adopted = F.col("adopted")
-
-    def gap(figure: str, weight: Column) -> Column:
-        def mean(group: Column) -> Column:
-            return F.try_divide(F.sum(F.when(group, weight * F.col(figure))), F.sum(F.when(group, weight)))
-
-        return mean(adopted) - mean(~adopted)
-
-    spread = F.stddev(F.when(adopted, F.col("orders_before")))
-    report = weighted.agg(
-        F.count_if(adopted).alias("n_adopters"),
-        F.count_if(~adopted).alias("n_others"),
-        gap("orders_after", F.col("weight")).alias("effect"),
-        gap("orders_after", F.lit(1)).alias("effect_unweighted"),
-        F.try_divide(gap("orders_before", F.col("weight")), spread).alias("imbalance"),
-        F.try_divide(gap("orders_before", F.lit(1)), spread).alias("imbalance_unweighted"),
-    )
-    return report.first().asDict()

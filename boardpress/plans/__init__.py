@@ -4,6 +4,6 @@ A plan wires a warehouse's tables to the operators and jobs, with the dates in `
 warehouse is only read: whatever a plan's job writes goes to a new folder under the session's
 ``spark.checkpoint.dir``. To choose dates and folders yourself, call the job directly.
 
-Where SQL can state a plan's result, ``sql/<plan>.sql`` does so for DuckDB, and the tests hold
-the plan to it.
+Where SQL can state a plan's result, ``<plan>.sql`` beside it does so for DuckDB, and the tests
+hold the plan to that.
 """

@@ -12,12 +12,14 @@ from boardpress.plans import extracts, metrics, predictions, privacy, publishing
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+_AREAS = (refresh, extracts, privacy, publishing, metrics, streams, predictions)
+
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
     return {
         name: member
-        for module in (refresh, extracts, privacy, publishing, metrics, streams, predictions)
+        for module in _AREAS
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -27,9 +29,9 @@ def all_plans() -> dict[str, Plan]:
 
 def plan_sql() -> dict[str, str]:
     """DuckDB SQL over views named like the warehouse's tables, for the plans that have it."""
-    files = sorted((resources.files(__package__) / "sql").iterdir(), key=lambda file: file.name)
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files
+        for module in _AREAS
+        for file in resources.files(module).iterdir()
         if file.name.endswith(".sql")
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardpress.models import anomalies, column_kinds, forecast, projection, propensity
+from boardpress.models import adoption, anomalies, column_kinds, forecast, projection, propensity
 from boardpress.operators.extracts.metric_rows import FIGURE_KEY, merge_by_key
 from boardpress.plans import schedule
 from boardpress.sources.scratch import scratch_folder
@@ -30,9 +30,7 @@ def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pass_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights that make non-adopters comparable with those who chose to take up the pass."""
     tables = Warehouse(spark, tables_dir)
-    run = propensity.weigh_pass_adopters(
-        tables.orders, tables.passes, tables.signups, schedule.PASS_STUDY_QUARTER
-    )
+    run = adoption.weigh_non_adopters(tables.orders, tables.passes, tables.signups, schedule.PASS_STUDY_QUARTER)
     return run.save(scratch_folder(spark, "pass-study")).predictions
 
 

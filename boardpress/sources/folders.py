@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType
 
 from boardpress.sources.paths import qualified
+from boardpress.sources.scratch import materialize
 
 Renderer = Callable[[Iterator[dict[str, Any]]], Iterable[bytes | str]]
 
@@ -175,6 +176,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries.where("NOT is_folder").select("path")
 
 
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """A snapshot of the ``listed`` paths that exist, as ``path, content, modified_at``.
+
+    Jobs scan their files more than once. The snapshot opens each file a single time, and makes
+    sure that the bytes published are the bytes screened even if the folder changes meanwhile.
+    """
+    fetched = fetch_files(listed.select("path").distinct(), folder)
+    return materialize(fetched.where(fetched["content"].isNotNull()))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A whole folder as ``path, content, modified_at``, the form every job takes files in."""
-    return fetch_files(list_files(spark, folder), folder)
+    """A snapshot of a whole folder, in the form that every job takes its files in."""
+    return read_files(list_files(spark, folder), folder)

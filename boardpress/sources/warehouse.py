@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardpress.sources import paths
+
 SCHEMAS = {
     "service_orders": (
         "order_id bigint, user_id bigint, market_id bigint, segment string,"
@@ -40,7 +42,16 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Scan one table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def register_views(self) -> None:
+        """Make the tables that are present available to SQL under their own names."""
+        for name in SCHEMAS:
+            if paths.exists(self.spark, self._path(name)):
+                self.table(name).createOrReplaceTempView(name)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def _documents(self, name: str, key: str) -> DataFrame:
         """Scan a table whose rows are whole documents, which are costly to decode and search.
