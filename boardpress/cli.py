@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, verify
 from boardpress.jobs.refresh import ExtractVariables, refresh_markets, save_extracts
 from boardpress.jobs.report import RunReport
-from boardpress.jobs.weekly import BARE_TEMPLATE, run_weekly
+from boardpress.jobs.weekly import run_weekly
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.plans.listing import all_plans
 from boardpress.session import build_session
@@ -65,15 +65,15 @@ def _check(tables: Warehouse, args: argparse.Namespace) -> RunReport:
 
 def _weekly(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Refresh every market's extracts and publish them."""
-    template = args.template.read_text(encoding="utf-8") if args.template else BARE_TEMPLATE
-    return run_weekly(tables, args.data, ExtractVariables(args.as_of), _build_options(args), template)
+    templates = {kind: Path(file).read_text(encoding="utf-8") for kind, file in args.template}
+    return run_weekly(tables, args.data, ExtractVariables(args.as_of), _build_options(args), templates)
 
 
-def _variable(text: str) -> tuple[str, str]:
-    name, separator, expression = text.partition("=")
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=EXPRESSION, got {text!r}")
-    return name.strip(), expression
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name.strip(), value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,12 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="DIR", help="a new folder to write the result to, as Parquet")
     extract.add_argument("sql", type=Path, help="a file holding one Spark SQL query")
     extract.add_argument("path", help="the extract's name inside the data folder")
-    extract.add_argument(
-        "--var", type=_variable, action="append", default=[], metavar="NAME=SQL", help="a session variable"
-    )
+    repeatable = {"type": _assignment, "action": "append", "default": []}
+    extract.add_argument("--var", metavar="NAME=SQL", help="a session variable", **repeatable)
     building.add_argument("--data", metavar="DIR", help="read the extracts from here, not from extract_files")
     building.add_argument("--only", metavar="TEXT", help="build only boards or templates so named")
-    weekly.add_argument("--template", type=Path, metavar="FILE", help="the HTML template of every page")
+    weekly.add_argument("--template", metavar="KIND=FILE", help="the HTML for an extract", **repeatable)
     for each in (extract, refresh, weekly):
         each.add_argument("--data", required=True, metavar="DIR", help="the data folder to write to")
     for each in (refresh, weekly):

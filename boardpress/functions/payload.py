@@ -36,6 +36,8 @@ def payload_in(html: Column) -> Column:
 
 
 def from_payload(payload: Column) -> Column:
-    """The text inside a payload; null unless that is strictly padded base64 of valid UTF-8."""
-    is_padded = (F.octet_length(payload) % 4 == 0) & payload.rlike(r"\A[A-Za-z0-9+/]++={0,2}\z")
+    """The text inside a page's payload; null unless that is strictly padded base64 of valid UTF-8."""
+    size = F.octet_length(payload)
+    padding = size - F.octet_length(F.substring_index(payload, "=", 1))
+    is_padded = (size > 0) & (size % 4 == 0) & (padding <= 1 + payload.endswith("==").cast("int"))
     return F.when(is_padded, F.try_validate_utf8(F.unbase64(payload).cast("string")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardpress.functions.periods import Grain, period_of, shifted
+from boardpress.functions.periods import Grain, period_of
 from boardpress.operators.metrics.growth import growth_state
 from boardpress.operators.metrics.orders import (
     MONEY,
@@ -21,36 +21,46 @@ from boardpress.operators.metrics.orders import (
     unique_orders,
 )
 from boardpress.operators.skew import narrowed_to
-from boardpress.sources.scratch import materialize
-from boardpress.sources.stores import AppendLog, KeyedTable
+from boardpress.sources.stores import AppendLog, DatasetTable, KeyedTable
 
 
-def _touched_by(orders: DataFrame, grain: Grain) -> Column:
-    """Whether a stored row's ``period`` is one that the orders fall in.
-
-    The periods, whose number the calendar bounds, become constants so that scans skip the rest.
-    """
-    periods = orders.agg(F.collect_set(period_of("ordered_at", grain))).first()[0]
-    listed = ", ".join(f"DATE '{period}'" for period in periods)
-    return F.expr(f"period IN ({listed})") if periods else F.lit(False)
+class _OrderLedger:
+    """The few columns needed of every order seen so far, each order once."""
 
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain):
+        self.grain = grain
+        self._log = AppendLog(
+            spark,
+            folder,
+            "order_id bigint, received_at timestamp_ntz, period date, segment string, user_id bigint,"
+            " amount decimal(18,2)",
+        )
 
-def _admit(ledger: AppendLog, unique: DataFrame, earlier: DataFrame, label: str) -> DataFrame:
-    """Record and return the orders that are not among the ``earlier`` ones."""
-    unseen = unique.join(earlier, "order_id", "left_anti")
-    return ledger.append(unseen.sortWithinPartitions("period"), label)
+    def admit(self, orders: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+        """Record a load. Returns its unseen orders, and the earlier ones of the periods it touches.
+
+        The load's periods, which the calendar bounds, and its span of receipt times become
+        constants, so that the scans skip the rest of the ledger. A replay has the receipt time
+        of its original.
+        """
+        period = period_of("ordered_at", self.grain)
+        periods, first, last = orders.agg(
+            F.collect_set(period), F.min("received_at").cast("string"), F.max("received_at").cast("string")
+        ).first()
+        listed = ", ".join(f"DATE '{day}'" for day in periods) or "NULL"
+        earlier = self._log.read(before=label).where(f"period IN ({listed})")
+        span = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
+        originals = earlier.where(F.col("received_at").between(*span))
+        columns = ["received_at", period.alias("period"), segment_label(), "user_id", "amount"]
+        unseen = unique_orders(orders, *columns).join(originals, "order_id", "left_anti")
+        return self._log.append(unseen.sortWithinPartitions("period"), label), earlier
 
 
 class StoredScorecard:
     """The scorecard per period and segment, with the ``last_load`` that changed each row."""
 
     def __init__(self, spark: SparkSession, folder: str, grain: Grain = "month"):
-        self.grain = grain
-        self._ledger = AppendLog(
-            spark,
-            f"{folder}/orders",
-            "order_id bigint, period date, segment string, user_id bigint, amount decimal(18,2)",
-        )
+        self._ledger = _OrderLedger(spark, f"{folder}/orders", grain)
         self._table = KeyedTable(
             spark,
             f"{folder}/scorecard",
@@ -68,12 +78,7 @@ class StoredScorecard:
         if self._table.has(label):
             return
         key = self._table.key
-        is_touched = _touched_by(orders, self.grain)
-        earlier = self._ledger.read(before=label).where(is_touched)
-        period = period_of("ordered_at", self.grain).alias("period")
-        unique = unique_orders(orders, period, segment_label(), "user_id", "amount")
-        unseen = _admit(self._ledger, unique, earlier, label)
-
+        unseen, earlier = self._ledger.admit(orders, label)
         is_new = F.col("is_new")
         added = (
             unseen.select(*key, "user_id", "amount", F.lit(True).alias("is_new"))
@@ -87,7 +92,7 @@ class StoredScorecard:
             )
         )
         revised = (
-            added.unionByName(self.read().where(is_touched), allowMissingColumns=True)
+            added.unionByName(self.read(), allowMissingColumns=True)
             .groupBy(*key)
             .agg(
                 *(F.sum(figure).alias(figure) for figure in ("n_customers", "n_orders", "revenue")),
@@ -102,9 +107,7 @@ class StoredGrowthStates:
     """Each customer's active months, labelled ``new``, ``retained`` or ``returning``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = AppendLog(
-            spark, f"{folder}/orders", "order_id bigint, period date, user_id bigint"
-        )
+        self._ledger = _OrderLedger(spark, f"{folder}/orders", "month")
         self._table = KeyedTable(
             spark,
             f"{folder}/states",
@@ -120,11 +123,7 @@ class StoredGrowthStates:
         """Add a load's unseen orders, and correct the labels of the months that they affect."""
         if self._table.has(label):
             return
-        orders = customer_orders(orders)
-        is_touched = _touched_by(orders, "month")
-        unique = unique_orders(orders, period_of("ordered_at").alias("period"), "user_id")
-        unseen = _admit(self._ledger, unique, self._ledger.read(before=label).where(is_touched), label)
-
+        unseen, _ = self._ledger.admit(customer_orders(orders), label)
         stored = narrowed_to(self.read(), unseen, "user_id").select(
             "user_id",
             "period",
@@ -147,19 +146,28 @@ class StoredGrowthStates:
         self._table.upsert(months.where(is_changed), label)
 
 
+def _earliest_two(events: DataFrame, within: Column) -> DataFrame:
+    """Each account's two earliest orders per value of ``within``, and its signup.
+
+    Spark applies such a limit on the map side too, so a busy account never fills one task.
+    """
+    group = Window.partitionBy("user_id", F.col("order_id").isNull(), within)
+    rank = F.row_number().over(group.orderBy("ordered_at", "order_id"))
+    return events.withColumn("rank", rank).where(F.col("rank") <= 2).drop("rank")
+
+
 class StoredFirstOrders:
     """Each account's first two orders since its signup.
 
-    A row keeps only the orders that could still turn out to be those two: the two earliest of
-    each day while the signup is unknown, and just two from then on.
+    Beside the signup, only the orders that could still turn out to be those two are stored: the
+    two earliest of each day while the signup is unknown, and just two from then on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(
+        self._table = DatasetTable(
             spark,
             f"{folder}/accounts",
-            "user_id bigint, signup_date date,"
-            " earliest array<struct<ordered_at: timestamp_ntz, order_id: bigint>>",
+            "user_id bigint, signup_date date, ordered_at timestamp_ntz, order_id bigint",
             ["user_id"],
         )
 
@@ -172,16 +180,22 @@ class StoredFirstOrders:
 
     def read(self) -> DataFrame:
         """One row per account with a signup: its first two orders and the days to each."""
-        first, second = F.get("earliest", 0), F.get("earliest", 1)
-        first_date, second_date = F.to_date(first["ordered_at"]), F.to_date(second["ordered_at"])
+        order = F.when(F.col("order_id").isNotNull(), F.struct("ordered_at", "order_id"))
+        first_date, second_date = F.to_date("first.ordered_at"), F.to_date("second.ordered_at")
         return (
             self._table.read()
+            .groupBy("user_id")
+            .agg(
+                F.max("signup_date").alias("signup_date"),
+                F.min(order).alias("first"),
+                F.nullif(F.max(order), F.min(order)).alias("second"),
+            )
             .where(F.col("signup_date").isNotNull())
             .select(
                 "user_id",
                 "signup_date",
-                first["order_id"].alias("first_order_id"),
-                second["order_id"].alias("second_order_id"),
+                F.col("first.order_id").alias("first_order_id"),
+                F.col("second.order_id").alias("second_order_id"),
                 F.datediff(first_date, "signup_date").alias("days_to_first"),
                 F.datediff(second_date, first_date).alias("days_to_second"),
             )
@@ -191,38 +205,17 @@ class StoredFirstOrders:
         """Merge signups and orders, in whatever order they come, and store the changed accounts."""
         if self._table.has(label):
             return
-        # A signup has no order day, so it is ranked on its own. Spark applies the limit of two
-        # on the map side, which keeps a busy account's day from landing whole in one task.
-        same_day = Window.partitionBy("user_id", F.to_date("ordered_at"))
-        order = F.when(F.col("order_id").isNotNull(), F.struct("ordered_at", "order_id"))
-        arrived = materialize(
-            events.distinct()
-            .withColumn("rank", F.row_number().over(same_day.orderBy("ordered_at", "order_id")))
-            .where(F.col("rank") <= 2)
-            .groupBy("user_id")
-            .agg(F.min("signup_date").alias("new_signup"), F.collect_list(order).alias("new_orders"))
+        account, day, since = Window.partitionBy("user_id"), F.to_date("ordered_at"), F.col("since")
+        arrived = _earliest_two(events.distinct(), day).withColumn("is_new", F.lit(True))
+        stored = narrowed_to(self._table.read(), events, "user_id").withColumn("is_new", F.lit(False))
+        eligible = (
+            arrived.unionByName(stored)
+            .repartition("user_id")
+            .groupBy(*events.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .withColumn("since", F.max("signup_date").over(account))
+            .where(~(day < since).eqNullSafe(True))
         )
-        signup_date = F.coalesce("signup_date", "new_signup")
-        known = F.sort_array(F.array_union("new_orders", F.coalesce("earliest", "new_orders")))
-        merged = (
-            arrived.join(narrowed_to(self._table.read(), arrived, "user_id"), "user_id", "left")
-            .select(
-                "user_id",
-                F.struct("signup_date", "earliest").alias("stored"),
-                signup_date.alias("signup_date"),
-                known.alias("known"),
-            )
-            .withColumn("earliest", _still_candidates(F.col("known"), F.col("signup_date")))
-        )
-        self._table.upsert(merged.where(F.struct("signup_date", "earliest") != F.col("stored")), label)
-
-
-def _still_candidates(orders: Column, signup_date: Column) -> Column:
-    """Those of an account's sorted orders that can be its first two on or after the signup."""
-
-    def day(order: Column) -> Column:
-        return F.to_date(order["ordered_at"])
-
-    two_a_day = F.filter(orders, lambda order, at: ~day(order).eqNullSafe(day(F.get(orders, at - 2))))
-    first_two = F.slice(F.filter(orders, lambda order: day(order) >= signup_date), 1, 2)
-    return F.when(signup_date.isNull(), two_a_day).otherwise(first_two)
+        candidates = _earliest_two(eligible, F.when(since.isNull(), day))
+        changed = candidates.withColumn("is_changed", F.bool_or("is_new").over(account)).where("is_changed")
+        self._table.upsert(changed, label)

@@ -49,7 +49,7 @@ def rebuild_after_push(
 
     The outcomes are those of a build, plus each board's ``n_changed_files``.
     """
-    changed = apply_push(store, uploads, push_id).where("is_change")
+    changed = materialize(apply_push(store, uploads, push_id).where("is_change").select("path"))
     affected = (
         catalog.sources.join(changed, "path", "left_semi")
         .groupBy("dataset")

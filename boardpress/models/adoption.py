@@ -89,7 +89,8 @@ def weigh_non_adopters(orders: DataFrame, passes: DataFrame, signups: DataFrame,
     following quarter, and the balance of those in the quarter before, with and without weights.
     """
     studied = materialize(_studied_customers(orders, passes, signups, quarter))
-    scored = fit_logistic(studied, "adopted").transform(studied).withColumn("log_odds", _bounded(F.col("log_odds")))
+    model = fit_logistic(studied, "adopted")
+    scored = model.transform(studied).withColumn("log_odds", _bounded(F.col("log_odds")))
     propensity = 1 / (1 + F.exp(-_bounded(F.col("log_odds") + _balancing_term(scored))))
     weighted = scored.select(*_FACTS, propensity.alias("propensity")).withColumn(
         "weight", F.when(F.col("adopted"), 1.0).otherwise(F.col("propensity") / (1 - F.col("propensity")))

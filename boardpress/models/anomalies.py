@@ -32,7 +32,7 @@ def score_figures(figures: DataFrame, threshold: float = 6.0, min_points: int =
 
     ``figures`` has one ``value`` per dataset, segment, metric and ``period``, so the calendar bounds
     each window here. A daily series has a weekly season, any other a yearly one. A series shorter
-    than ``min_points`` is not judged and has null scores.
+    than ``min_points`` has null scores.
     """
     series = Window.partitionBy(*SERIES_KEY)
     nearby = series.orderBy("period").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)

@@ -7,9 +7,7 @@ over to columns with harmless ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from boardpress.functions.findings import first_that_applies
 from boardpress.functions.periods import period_of
 from boardpress.functions.pii import EMAIL, PHONE, TOKENS_BY_KIND, PiiRules
 from boardpress.models.results import ModelRun
-from boardpress.operators.extracts.records import read_cells
+from boardpress.operators.extracts.records import NUMBER_PATTERN, read_columns
 from boardpress.sources.scratch import materialize
 
 HARMLESS = "harmless"
@@ -44,76 +42,81 @@ _SHAPES = {
     "has a hyphen": r"-",
     "words only": r"\A[\p{L} .'-]++\z",
     "a word, then a number": r"\p{L},? [0-9]",
-    "a number": r"\A-?[0-9]++(\.[0-9]++)?\z",
+    "a number": NUMBER_PATTERN,
+    "a long integer": r"\A[0-9]{7,}+\z",
     "a date before 2010": r"\A(19..|200.)-..-..",
 }
 # More distinct values than this say how long a file is, not what kind its column is.
 _MANY_VALUES = 20
+# That this few values all differ is no sign that each stands for a person.
+_FEW_VALUES = 5
 
 
-def _features() -> list[Column]:
-    """Aggregates of a fixed size that describe a column, so that no value is ever shuffled."""
+def _features(n_values: Column, n_distinct: Column) -> list[Column]:
+    """Aggregates of a fixed size that describe a column, so that no ``value`` is ever shuffled."""
     value = F.col("value")
     matches = [*map(value.rlike, _SHAPES.values()), PHONE.found_in(value), EMAIL.found_in(value)]
-    n_distinct = F.approx_count_distinct(value, 0.1)
     return [
         *(F.avg(match.cast("int")) for match in matches),
         F.avg(F.log(F.length(value))),
         F.stddev_pop(F.log(F.length(value))),
-        n_distinct / F.count(value),
+        n_distinct / (n_values + _FEW_VALUES),
         F.least(n_distinct, F.lit(_MANY_VALUES)).cast("double"),
     ]
 
 
-def _profiles(cells: DataFrame, column: Sequence[str]) -> DataFrame:
+def _extract_columns(files: DataFrame) -> DataFrame:
+    """The files' columns, each described by its distinct values and labelled by its header."""
+    named = {
+        kind: F.size(PiiRules(tokens).tokens_in(F.col("label"))) > 0
+        for kind, tokens in TOKENS_BY_KIND.items()
+    }
     return (
-        cells.where(F.col("value") != "")
-        .groupBy(*column)
-        .agg(F.count("*").alias("n_values"), F.array(*_features()).alias("features"))
+        read_columns(files)
+        .withColumn("n_values", F.size("values").cast("long"))
+        .withColumn("value", F.explode(F.array_distinct("values")))
+        .groupBy("path", "field_no", "label", "n_values")
+        .agg(F.array(*_features(F.col("n_values"), F.count("*"))).alias("features"))
+        .withColumn("header_kind", first_that_applies(named, HARMLESS))
     )
 
 
-def _kind_by_header(label: Column) -> Column:
-    named = {kind: F.size(PiiRules(tokens).tokens_in(label)) > 0 for kind, tokens in TOKENS_BY_KIND.items()}
-    return first_that_applies(named, HARMLESS)
-
-
 def _known_columns(signups: DataFrame) -> DataFrame:
-    """Each week's signups, profiled as if someone had exported them."""
-    cells = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value"))
-            for name, kind in _SIGNUP_KINDS.items()
-        )
+    """Each week's signups as if someone had exported them, and one harmless empty column.
+
+    The latter keeps the fit defined when there is nothing else to learn from.
+    """
+    cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in _SIGNUP_KINDS)))
+    features = _features(F.count("*"), F.approx_count_distinct("value", 0.1))
+    exported = (
+        signups.select(period_of("signup_at", "week").alias("week"), cells.alias("position", "value"))
+        .where(F.col("value") != "")
+        .groupBy("week", "position")
+        .agg(F.array(*features).alias("features"))
+        .select(F.lit(list(_SIGNUP_KINDS.values()))[F.col("position")].alias("kind"), "features")
     )
-    exported = signups.select(period_of("signup_at", "week").alias("week"), F.inline(cells))
-    return _profiles(exported, ["week", "name", "kind"]).select("kind", "features")
+    empty = signups.sparkSession.range(0, 1, 1, 1).select(F.lit(HARMLESS), F.lit([0.0] * len(features)))
+    return exported.union(empty)
 
 
-def classify_columns(files: DataFrame, signups: DataFrame, seed: int = 0) -> ModelRun:
+def classify_columns(files: DataFrame, signups: DataFrame) -> ModelRun:
     """Give every extract column that has values a ``predicted_kind`` and a ``personal_score``.
 
     ``is_hidden`` marks the columns worth a look: personal by their values, harmless by their
     header. No data value is returned.
     """
-    columns = materialize(
-        _profiles(read_cells(files), ["path", "field_no", "label"]).withColumn(
-            "header_kind", _kind_by_header(F.col("label"))
-        )
-    )
+    columns = materialize(_extract_columns(files))
     kinds = F.lit(list(KINDS))
-    # A column with nothing in it is harmless. That example keeps the fit defined on any input.
-    blank = files.sparkSession.range(0, 1, 1, 1).select(F.lit(HARMLESS), F.lit([0.0] * len(_features())))
     examples = materialize(
         _known_columns(signups)
         .union(columns.select("header_kind", "features"))
-        .union(blank)
         .select((F.array_position(kinds, F.col("kind")) - 1).alias("kind_no"), "features")
     )
-    forest = RandomForestClassifier(labelCol="kind_no", numTrees=20, maxDepth=8, seed=seed)
-    model = forest.fit(examples.withColumn("features", array_to_vector("features")))
+    # A ridge spreads the evidence over all the features that tell a kind apart. Trees would settle on
+    # one, such as an exact length, and miss columns that differ from the examples in just that.
+    regression = LogisticRegression(labelCol="kind_no", family="multinomial", regParam=0.002, maxIter=30)
+    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
 
-    predicted_kind = kinds[F.col("prediction").cast("int")]
     is_personal, is_flagged = F.col("predicted_kind") != HARMLESS, F.col("header_kind") != HARMLESS
     predictions = (
         model.transform(columns.withColumn("features", array_to_vector("features")))
@@ -123,7 +126,7 @@ def classify_columns(files: DataFrame, signups: DataFrame, seed: int = 0) -> Mod
             "label",
             "n_values",
             "header_kind",
-            predicted_kind.alias("predicted_kind"),
+            kinds[F.col("prediction").cast("int")].alias("predicted_kind"),
             (1 - vector_to_array("probability")[0]).alias("personal_score"),
         )
         .withColumn("is_hidden", is_personal & ~is_flagged)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.periods import month_number, start_of, through
 from boardpress.models.logistic import as_evidence, fit_logistic, score_quality
 from boardpress.models.results import ModelRun
-from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted
+from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted, order_days
 from boardpress.operators.metrics.orders import customer_months
 from boardpress.sources.scratch import materialize
 
@@ -58,7 +58,8 @@ def predict_first_orders(
     is_training = F.col("signup_at") < start_of(train_before)
     is_scored = (F.col("signup_at") >= start_of(first_day)) & through("signup_at", last_day)
     evidence = signup_evidence(signups.where(is_training | is_scored))
-    accounts = materialize(account_waits(evidence, orders).withColumn("converted", converted(horizon_days)))
+    waits = account_waits(evidence, order_days(orders))
+    accounts = materialize(waits.withColumn("converted", converted(horizon_days)))
     model = fit_logistic(accounts.where(is_training), "converted")
     scored = model.transform(accounts.where(is_scored)).select("user_id", "converted", "score")
     return ModelRun(scored, score_quality(scored, "converted"), model)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from boardpress.functions.csv_text import fields_of
 from boardpress.functions.findings import first_that_applies
-from boardpress.functions.text import count_line_feeds, first_line
+from boardpress.functions.text import after_first_line, count_line_feeds, first_line, lines_of
 from boardpress.operators.columns import with_costly_columns
-from boardpress.operators.extracts.merging import describe_entries, merged_lines, summarize_datasets
+from boardpress.operators.extracts.merging import describe_entries, placed_texts, summarize_datasets
 from boardpress.operators.extracts.records import parse_files
 from boardpress.operators.gates import MIN_BOARD_ROWS
 from boardpress.operators.skew import with_group_aggregates
@@ -89,16 +89,23 @@ def reconcile_counts(files: DataFrame) -> DataFrame:
 
 
 def repeated_lines(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """The non-empty body lines that a board holds more than once, and would count twice."""
+    """The non-empty body lines that a board holds more than once, and would count twice.
+
+    Each entry emits its lines and then its distinct lines once more. Counting the latter gives
+    ``n_files`` in the same shuffle, where a distinct count would need a second one.
+    """
+    bodies = with_costly_columns(placed_texts(sources, files), body=lines_of(after_first_line(F.col("text"))))
+    emitted = F.posexplode(F.concat("body", F.array_distinct("body"))).alias("position", "line")
+    line_no = F.when(F.col("position") < F.col("n_rows"), F.col("rows_before") + F.col("position") + 1)
     return (
-        merged_lines(sources, files)
-        .where((F.col("line_no") > 0) & (F.col("line") != ""))
+        bodies.select("dataset", "rows_before", "n_rows", emitted)
+        .where(F.col("line") != "")
         .groupBy("dataset", "line")
         .agg(
-            F.count("*").alias("n_copies"),
-            F.count_distinct("file_ord").alias("n_files"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
+            F.count(line_no).alias("n_copies"),
+            F.count_if(line_no.isNull()).alias("n_files"),
+            F.min(line_no).alias("first_line"),
+            F.max(line_no).alias("last_line"),
         )
         .where(F.col("n_copies") > 1)
     )

@@ -5,28 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpress.functions.charsets import cp949_enabled, from_cp949, was_cp949
 from boardpress.functions.findings import first_that_applies
-from boardpress.functions.text import (
-    BOM,
-    LF,
-    first_line,
-    is_blank,
-    lines_of,
-    uniform_line_ends,
-)
+from boardpress.functions.text import BOM, LF, first_line, is_blank, lines_of, uniform_line_ends
 from boardpress.operators.columns import with_costly_columns
-from boardpress.session import temporary_settings
-
-# Java's name for Windows code page 949; what Java calls cp949 is a different IBM charset.
-_CP949 = "x-windows-949"
-# With these, `decode` accepts that charset and marks bad bytes instead of failing the job.
-# It captures them when it is resolved, so they need not stay set.
-_LENIENT_DECODING = {
-    "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
-}
-# The mark for bad bytes, and the private characters that Java makes of unassigned ones.
-_NOT_CP949 = r"[\x{FFFD}\x{E000}-\x{F8FF}]"
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -43,14 +25,14 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     encoding, text = F.col("encoding"), F.col("text")
     raw_text = (
-        F.when(encoding == "cp949", F.decode(content, _CP949))
+        F.when(encoding == "cp949", from_cp949(content))
         .when(encoding == "utf8_bom", F.substr(content, F.lit(len(BOM.encode()) + 1)).cast("string"))
         .otherwise(as_utf8)
     )
-    with temporary_settings(files.sparkSession, _LENIENT_DECODING):
+    with cp949_enabled(files.sparkSession):
         files = with_costly_columns(files, text=raw_text)
 
-    is_valid = (encoding != "cp949") | ~text.rlike(_NOT_CP949)
+    is_valid = (encoding != "cp949") | was_cp949(text)
     files = with_costly_columns(files, text=F.when(is_valid, uniform_line_ends(text)))
     faults = {"undecodable": text.isNull(), "empty": is_blank(first_line(text))}
     return files.withColumns(

@@ -71,13 +71,26 @@ def place_entries(entries: DataFrame) -> DataFrame:
 def entries_of(datasets: DataFrame, sources: DataFrame) -> DataFrame:
     """The entries of summarised datasets, with their dataset's columns and ``is_first``."""
     entries = sources.join(datasets, "dataset")
-    return entries.withColumn("is_first", F.col("file_ord") == F.col("first_ord")).drop("first_ord")
+    is_first = F.col("file_ord") == F.col("first_ord")
+    return materialize(entries.withColumn("is_first", is_first).drop("first_ord"))
+
+
+def with_contents(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Add its file's ``content`` to each entry, spreading out the entries of a widely shared file.
+
+    Files are joined whole and taken apart afterwards, which is far cheaper than shuffling lines.
+    """
+    return salted_join(entries, files.select("path", "content"), "path", ["dataset", "file_ord"])
 
 
 def with_texts(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Add its file's ``text`` to each entry, spreading out the entries of a widely shared file."""
-    contents = salted_join(entries, files.select("path", "content"), "path", ["dataset", "file_ord"])
-    return decode_files(contents.drop("fault")).drop("content", "encoding", "fault")
+    """Add its file's decoded ``text`` to each entry."""
+    return decode_files(with_contents(entries, files)).drop("content", "encoding", "fault")
+
+
+def placed_texts(sources: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``place_entries`` rows of all sound datasets, each with its ``text``."""
+    return with_texts(materialize(place_entries(describe_entries(sources, files))), files)
 
 
 def contribution() -> Column:
@@ -88,9 +101,8 @@ def contribution() -> Column:
 
 def merged_lines(sources: DataFrame, files: DataFrame) -> DataFrame:
     """``dataset, line_no, file_ord, line`` for every merged line. Columns are not aligned."""
-    placed = materialize(place_entries(describe_entries(sources, files)))
     return (
-        explode_lines(with_texts(placed, files), "dataset", "file_ord", "is_first", "rows_before")
+        explode_lines(placed_texts(sources, files), "dataset", "file_ord", "is_first", "rows_before")
         .where(F.col("is_first") | (F.col("line_no") > 0))
         .withColumn("line_no", F.col("rows_before") + F.col("line_no"))
         .select("dataset", "line_no", "file_ord", "line")

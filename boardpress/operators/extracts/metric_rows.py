@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpress.functions.findings import first_that_applies
 from boardpress.functions.periods import month_number, period_of, shifted
 from boardpress.functions.text import null_if_empty
 from boardpress.operators.columns import with_costly_columns
+from boardpress.operators.extracts.merging import with_contents
 from boardpress.operators.extracts.records import explode_records, parse_files
-from boardpress.operators.skew import salted_join
 
 METRIC_COLUMNS = ("period", "segment", "metric", "value")
 FIGURE_KEY = ("dataset", "period", "segment", "metric")
@@ -20,8 +22,8 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
-def typed_records(files: DataFrame) -> DataFrame:
-    """Every data record with a ``status``, its columns matched by name.
+def typed_records(files: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Every data record with its file's ``keep`` columns and a ``status``. Columns are matched by name.
 
     An ``ok`` record has the four typed columns. A ``ragged``, ``bad_period`` or ``bad_value`` one
     has its raw ``fields`` instead. A file that cannot be loaded at all gives one row with a null
@@ -38,7 +40,7 @@ def typed_records(files: DataFrame) -> DataFrame:
     ]
     rows = explode_records(
         parsed.withColumn("records", records),
-        "path",
+        *keep,
         "rejection",
         F.size(labels).alias("width"),
         *positions,
@@ -58,7 +60,7 @@ def typed_records(files: DataFrame) -> DataFrame:
     }
     is_ok = F.col("status") == "ok"
     return rows.withColumn("status", F.coalesce(rejection, first_that_applies(checks, "ok"))).select(
-        "path",
+        *keep,
         F.when(rejection.isNull(), F.col("record_no")).alias("record_no"),
         "status",
         F.when(is_ok, period).alias("period"),
@@ -69,13 +71,10 @@ def typed_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _labelled_records(files: DataFrame) -> DataFrame:
-    """The sound records that say which series they belong to."""
-    return typed_records(files).where("status = 'ok' AND segment IS NOT NULL AND metric IS NOT NULL")
-
-
-def _per_entry(sources: DataFrame, per_file: DataFrame) -> DataFrame:
-    return salted_join(sources, per_file, "path", ["dataset", "file_ord"])
+def _board_records(sources: DataFrame, files: DataFrame) -> DataFrame:
+    """Each entry's sound records that say which series they belong to."""
+    records = typed_records(with_contents(sources, files), keep=["dataset", "file_ord"])
+    return records.where("status = 'ok' AND segment IS NOT NULL AND metric IS NOT NULL")
 
 
 def merge_by_key(sources: DataFrame, files: DataFrame) -> DataFrame:
@@ -84,40 +83,27 @@ def merge_by_key(sources: DataFrame, files: DataFrame) -> DataFrame:
     ``n_versions`` counts the records with that key and ``conflicting`` says whether their values
     disagree. Files that are missing or cannot be loaded add nothing.
     """
-    per_file = (
-        _labelled_records(files)
-        .groupBy("path", "period", "segment", "metric")
-        .agg(
-            F.max_by("value", "record_no").alias("value"),
-            F.count("*").alias("n_versions"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-    )
-    disagree: Column = F.min("lowest") < F.max("highest")
+    # One number instead of a struct, which would force Spark to sort instead of hashing.
+    recency = F.shiftleft(F.col("file_ord").cast("long"), 32) + F.col("record_no")
     return (
-        _per_entry(sources, per_file)
+        _board_records(sources, files)
         .groupBy(*FIGURE_KEY)
         .agg(
-            F.max_by("value", "file_ord").alias("value"),
+            F.max_by("value", recency).alias("value"),
             F.max("file_ord").alias("file_ord"),
-            F.sum("n_versions").alias("n_versions"),
-            disagree.eqNullSafe(True).alias("conflicting"),
+            F.count("*").alias("n_versions"),
+            (F.min("value") < F.max("value")).eqNullSafe(True).alias("conflicting"),
         )
     )
 
 
 def period_gaps(sources: DataFrame, files: DataFrame) -> DataFrame:
     """Every run of months without a value between two months of a board's series that have one."""
-    per_file = (
-        _labelled_records(files)
-        .where(F.col("value").isNotNull())
-        .select("path", "segment", "metric", period_of("period").alias("month"))
-    )
     following = F.lead("month").over(Window.partitionBy(*SERIES_KEY).orderBy("month"))
     return (
-        _per_entry(sources, per_file)
-        .select(*SERIES_KEY, "month")
+        _board_records(sources, files)
+        .where(F.col("value").isNotNull())
+        .select(*SERIES_KEY, period_of("period").alias("month"))
         .distinct()
         .withColumn("following", following)
         .select(

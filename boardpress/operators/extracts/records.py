@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from boardpress.functions.text import null_if_empty
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.decoding import decode_files
 
+NUMBER_PATTERN = r"\A-?[0-9]++(\.[0-9]++)?\z"
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Decode the files and add ``records``, header included, and the header's ``labels``.
@@ -51,49 +53,44 @@ def read_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def read_cells(files: DataFrame, **file_facts: Column) -> DataFrame:
-    """One ``path, field_no, label, value`` row per non-empty field under a header field.
+def read_columns(files: DataFrame, **file_facts: Column) -> DataFrame:
+    """One ``path, field_no, label, n_records, values`` row per field of a file's header.
 
-    Every column also gets one row with a null value, which keeps an empty column visible in
-    aggregates. ``file_facts`` adds columns computed once per parsed file.
+    ``values`` holds the column's non-empty fields. A file is in one task already, so it is turned
+    into columns there and nothing is shuffled. ``file_facts`` adds columns computed per file.
     """
-    facts = [fact.alias(name) for name, fact in file_facts.items()]
-    records = explode_records(parse_files(files), "path", "labels", *facts)
-    is_header = F.col("record_no") == 0
-    return (
-        records.select("*", F.posexplode("fields").alias("position", "value"))
-        .where(is_header | ((F.col("position") < F.size("labels")) & (F.col("value") != "")))
-        .select(
-            "path",
-            (F.col("position") + 1).alias("field_no"),
-            null_if_empty(F.get("labels", F.col("position"))).alias("label"),
-            F.when(~is_header, F.col("value")).alias("value"),
-            *file_facts,
+    body = F.transform(F.slice("records", 2, F.size("records")), fields_of)
+    tables = with_costly_columns(parse_files(files), body=body, **file_facts)
+
+    def column(label: Column, position: Column) -> Column:
+        fields = F.transform("body", lambda record: F.get(record, position))
+        return F.struct(
+            (position + 1).alias("field_no"),
+            F.when(label != "", label).alias("label"),
+            F.size("body").cast("long").alias("n_records"),
+            F.filter(fields, lambda value: value != "").alias("values"),
         )
-    )
 
+    return tables.select("path", F.inline(F.transform("labels", column)), *file_facts)
 
-def profile_columns(files: DataFrame) -> DataFrame:
-    """For every column of every file: how full it is, how varied, how numeric and how wide."""
-    column = ["path", "field_no", "label", "n_records"]
-    value = F.col("value")
 
-    def n_cells(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+def count_where(values: Column | str, condition: Callable[[Column], Column]) -> Column:
+    """How many elements of an array satisfy the condition."""
+    return F.size(F.filter(values, condition)).cast("long")
 
-    return (
-        read_cells(files, n_records=F.size("records") - 1)
-        .groupBy(*column, "value")
-        .count()
-        .groupBy(*column)
-        .agg(
-            n_cells(value.isNotNull()).alias("n_filled"),
-            (F.col("n_records") - n_cells(value.isNotNull())).alias("n_blank"),
-            F.count(value).alias("n_distinct"),
-            n_cells(value.rlike(r"\A-?[0-9]++(\.[0-9]++)?\z")).alias("n_numeric"),
-            F.zeroifnull(F.max(F.length(value))).cast("long").alias("max_length"),
-        )
-        .drop("n_records")
+
+def profile_columns(files: DataFrame) -> DataFrame:
+    """For every column of every file: how full it is, how varied, how numeric and how wide."""
+    n_filled = F.size("values").cast("long")
+    return read_columns(files).select(
+        "path",
+        "field_no",
+        "label",
+        n_filled.alias("n_filled"),
+        (F.col("n_records") - n_filled).alias("n_blank"),
+        F.size(F.array_distinct("values")).cast("long").alias("n_distinct"),
+        count_where("values", lambda value: value.rlike(NUMBER_PATTERN)).alias("n_numeric"),
+        F.zeroifnull(F.array_max(F.transform("values", F.length))).cast("long").alias("max_length"),
     )
 
 

@@ -65,7 +65,7 @@ def screen_uploads(uploads: DataFrame, rules: PiiRules = DEFAULT_RULES) -> DataF
     """Add to each upload a ``verdict``, with its ``n_rows`` and personal-data ``n_findings``.
 
     The verdict is ``deletion``, ``undecodable``, ``empty``, ``pii``, ``no_rows`` or ``accepted``.
-    Every upload is judged alone, so this works on a stream as well.
+    Every upload is screened alone, so this works on a stream as well.
     """
     text, is_usable = F.col("text"), F.col("fault").isNull()
     findings = F.concat(rules.tokens_in(first_line(text)), rules.rules_in(after_first_line(text)))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.operators.skew import with_group_aggregates
+from boardpress.operators.skew import lookup_table, with_group_aggregates
 from boardpress.sources.scratch import materialize
 
 
@@ -25,17 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest neighbour."""
-    # Stored, so that it is shuffled apart from its aggregation and a hot root can be split.
-    smallest = materialize(
-        edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
-    )
-    stepped = edges.join(smallest, F.col("root") == F.col("via"), "left")
+    smallest = lookup_table(edges.toDF("root", "above"), "root", smallest=F.min("above"))
+    stepped = edges.join(smallest, "root", "left")
     return stepped.select("node", F.coalesce("smallest", "root").alias("root"))
 
 

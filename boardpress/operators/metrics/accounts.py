@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from boardpress.functions.periods import period_of, start_of
 from boardpress.operators.graph import chain_roots, connected_components
-from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted
-from boardpress.operators.metrics.orders import customer_orders
-from boardpress.operators.skew import with_group_aggregates
+from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted, order_days
+from boardpress.operators.skew import lookup_table, with_group_aggregates
 from boardpress.sources.scratch import materialize
 
 
@@ -44,8 +43,7 @@ def link_accounts(signups: DataFrame) -> DataFrame:
     Every account gets ``person_id``, the smallest id in its group, and the group's size.
     """
     repeats = _repeat_accounts(signups)
-    # Stored, so that it is shuffled apart from its aggregation and a huge group can be split.
-    sizes = materialize(repeats.groupBy("person_id").agg(F.count("*").alias("n_repeats")))
+    sizes = lookup_table(repeats, "person_id", n_repeats=F.count("*"))
     return (
         _with_person(signups, repeats)
         .join(sizes, "person_id", "left")
@@ -65,13 +63,16 @@ def conversion_by_person(
     person_signups = (
         _with_person(signups, repeats).groupBy(as_customer).agg(F.min("signup_at").alias("signup_at"))
     )
-    person_orders = _with_person(customer_orders(orders), repeats).select(
-        as_customer, "order_id", "ordered_at"
+    account_days = materialize(order_days(orders))
+    person_days = (
+        _with_person(account_days, repeats)
+        .groupBy(as_customer, "order_date")
+        .agg((F.bool_or("has_several") | (F.count("*") > 1)).alias("has_several"))
     )
 
-    def rates(members: DataFrame, their_orders: DataFrame, unit: str) -> DataFrame:
+    def rates(members: DataFrame, days: DataFrame, unit: str) -> DataFrame:
         return (
-            account_waits(members.where(F.col("signup_at") < start_of(before)), their_orders)
+            account_waits(members.where(F.col("signup_at") < start_of(before)), days)
             .groupBy(period_of("signup_date").alias("cohort"))
             .agg(
                 F.count("*").alias(f"n_{unit}s"),
@@ -80,8 +81,8 @@ def conversion_by_person(
         )
 
     return (
-        rates(signups, orders, "account")
-        .join(rates(person_signups, person_orders, "person"), "cohort", "left")
+        rates(signups, account_days, "account")
+        .join(rates(person_signups, person_days, "person"), "cohort", "left")
         .fillna({"n_persons": 0})
         .select("cohort", "n_accounts", "n_persons", "account_rate", "person_rate")
     )

@@ -41,15 +41,16 @@ def _first_two_dates(days: DataFrame) -> DataFrame:
     )
 
 
-def account_waits(signups: DataFrame, orders: DataFrame) -> DataFrame:
+def account_waits(signups: DataFrame, days: DataFrame) -> DataFrame:
     """Accounts with a signup time, plus ``signup_date``, ``days_to_first`` and ``days_to_second``.
 
-    Orders dated before the signup are ignored. A wait is null while that order has not come.
+    ``days`` are ``order_days`` rows, of which those before the signup are ignored. A wait is null
+    while that order has not come.
     """
     accounts = signups.where(F.col("signup_at").isNotNull()).withColumn(
         "signup_date", F.to_date("signup_at")
     )
-    days = order_days(orders).withColumnRenamed("user_id", "ordered_by")
+    days = days.withColumnRenamed("user_id", "ordered_by")
     since_signup = [F.col("ordered_by") == F.col("user_id"), F.col("order_date") >= F.col("signup_date")]
     return _first_two_dates(accounts.join(days, since_signup, "left")).select(
         *accounts.columns,
@@ -76,7 +77,7 @@ def cohort_rates(
     order). ``by`` names signup columns whose values each get their own table.
     """
     accounts = account_waits(
-        signups.where(through("signup_at", as_of)), orders.where(through("ordered_at", as_of))
+        signups.where(through("signup_at", as_of)), order_days(orders.where(through("ordered_at", as_of)))
     )
     has_first = converted(horizon_days)
     cohorts = accounts.groupBy(*by, period_of("signup_date").alias("cohort")).agg(
@@ -101,7 +102,7 @@ def conversion_curve(
 
     Accounts of equal age and wait are counted together before being spread over the days.
     """
-    accounts = account_waits(signups.where(through("signup_at", as_of)), orders)
+    accounts = account_waits(signups.where(through("signup_at", as_of)), order_days(orders))
     alike = accounts.groupBy(
         period_of("signup_date").alias("cohort"),
         F.least(F.datediff(F.lit(as_of), "signup_date"), F.lit(horizon_days)).alias("age"),
@@ -133,7 +134,7 @@ def channel_effects(
     ``mix_effect`` is what a channel's changed share of signups explains and ``rate_effect`` what
     its changed rate does. Over a cohort's channels the two add up to its whole change.
     """
-    accounts = account_waits(signups.where(F.col("signup_at") < start_of(before)), orders)
+    accounts = account_waits(signups.where(F.col("signup_at") < start_of(before)), order_days(orders))
     counts = accounts.groupBy(
         period_of("signup_date").alias("month"), or_unknown("channel").alias("channel")
     ).agg(F.count("*").alias("signups"), F.count_if(converted(horizon_days)).alias("converts"))

@@ -176,19 +176,11 @@ def suppress_small_cells(orders: DataFrame, markets: DataFrame, min_customers: i
     is still too small. Only the orders of small cells are aggregated a second time.
     """
     cell = ["period", "market_id", "segment"]
-    listed = orders.join(markets, "market_id", "left_semi").select(
-        "order_id",
-        period_of("ordered_at").alias("period"),
-        "market_id",
-        segment_label(),
-        "user_id",
-        "amount",
-    )
-    cells = materialize(listed.distinct().groupBy(*cell).agg(*scorecard_figures()))
+    listed = _orders_by_segment(orders, "month", ["market_id"]).join(markets, "market_id", "left_semi")
+    cells = materialize(listed.groupBy(*cell).agg(*scorecard_figures()))
     is_large = F.col("n_customers") >= min_customers
     pools = (
         listed.join(cells.where(~is_large), cell, "left_semi")
-        .distinct()
         .groupBy("period", "market_id", F.lit(POOLED_SEGMENT).alias("segment"))
         .agg(*scorecard_figures())
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from boardpress.functions.pii import DEFAULT_RULES, EMAIL, PHONE, PiiRules
 from boardpress.functions.text import first_line
+from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.decoding import decode_files, explode_lines
-from boardpress.operators.extracts.records import read_cells
+from boardpress.operators.extracts.records import read_columns
+
+_PLAIN_INTEGER = r"\A(0|-?[1-9][0-9]{0,18})\z"
 
 
 def _digits(phone: Column) -> Column:
@@ -63,22 +66,24 @@ def account_id_columns(
 
     ``header_flagged`` says whether the guard would have stopped the file for its header anyway.
     """
-    column = ["path", "field_no", "label", "header_flagged"]
     header_flagged = F.size(rules.tokens_in(first_line(F.col("text")))) > 0
-    number = F.col("value").try_cast("long")
-    # All the values of a column that cannot be an id collapse into one row before the lookup.
-    candidates = (
-        read_cells(files, header_flagged=header_flagged)
-        .where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy(*column, F.when(number.cast("string") == F.col("value"), number).alias("user_id"))
-        .count()
+    columns = with_costly_columns(
+        read_columns(files, header_flagged=header_flagged), values=F.array_distinct("values")
+    )
+    candidates = with_costly_columns(
+        columns,
+        n_distinct=F.size("values").cast("long"),
+        integers=F.filter("values", lambda value: value.rlike(_PLAIN_INTEGER)),
     )
-    accounts = signups.select("user_id", F.lit(True).alias("is_account"))
+    enough = F.greatest(F.lit(min_accounts), min_share * F.col("n_distinct"))
+    column = ["path", "field_no", "label", "n_distinct", "header_flagged"]
+    # Only columns with enough integers to qualify at all are looked up.
     return (
-        candidates.join(accounts, "user_id", "left")
+        candidates.where(F.size("integers") >= enough)
+        .select(*column, F.explode(F.col("integers").try_cast("array<bigint>")).alias("user_id"))
+        .join(signups, "user_id", "left_semi")
         .groupBy(*column)
-        .agg(F.sum("count").alias("n_distinct"), F.count("is_account").alias("n_accounts"))
-        .where(F.col("n_accounts") >= F.greatest(F.lit(min_accounts), min_share * F.col("n_distinct")))
+        .agg(F.count("*").alias("n_accounts"))
+        .where(F.col("n_accounts") >= enough)
         .select("path", "field_no", "label", "n_distinct", "n_accounts", "header_flagged")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.types import StringType, StructField
 
 from boardpress.functions.pii import DEFAULT_RULES, PiiRules
 from boardpress.functions.text import after_first_line, column_named, first_line
+from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.merging import describe_entries, place_entries
-from boardpress.operators.extracts.records import read_cells
+from boardpress.operators.extracts.records import count_where, read_columns
 from boardpress.operators.publishing.snapshots import page_data
 
 # The merged lines, header included, that a quick look at the top of a board would cover.
@@ -77,15 +79,13 @@ def column_findings(files: DataFrame, rules: PiiRules = DEFAULT_RULES) -> DataFr
 
     No data value is returned, so the result can be handed to a file's owner.
     """
-    counts = {f"n_{rule.name}": rule.found_in(F.col("value")) for rule in rules.value_rules}
-    has_finding = reduce(Column.__or__, (F.col(name) > 0 for name in counts), F.col("label_flagged"))
+    counts = {f"n_{rule.name}": count_where("values", rule.found_in) for rule in rules.value_rules}
+    label_flagged = F.size(rules.tokens_in(F.col("label"))) > 0
+    has_finding = reduce(or_, (F.col(name) > 0 for name in counts), F.col("label_flagged"))
     return (
-        read_cells(files)
-        .groupBy("path", "field_no", "label")
-        .agg(*(F.count_if(found).alias(name) for name, found in counts.items()))
-        .withColumn("label_flagged", F.size(rules.tokens_in(F.col("label"))) > 0)
+        with_costly_columns(read_columns(files), label_flagged=label_flagged, **counts)
         .where(has_finding)
-        .select("path", "field_no", "label", "label_flagged", *counts)
+        .drop("n_records", "values")
     )
 
 

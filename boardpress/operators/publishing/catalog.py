@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardpress.sources.scratch import materialize
 from boardpress.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,8 @@ class Catalog:
 
     def restricted_to(self, boards: DataFrame) -> Catalog:
         """The catalog of just these boards."""
-        return Catalog(boards, self.sources.join(boards, "dataset", "left_semi"), self.templates)
+        sources = materialize(self.sources.join(boards, "dataset", "left_semi"))
+        return Catalog(boards, sources, self.templates)
 
 
 def mark_static(boards: DataFrame, sources: DataFrame) -> DataFrame:

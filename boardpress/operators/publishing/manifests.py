@@ -29,10 +29,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def manifest_rows(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """What the manifests say about ``pages``, as one row per page and source file."""
+    """What the manifests say about ``pages``: a row for each, then one for each of its source files."""
     listed = sources.select("dataset", "file_ord", F.col("path").alias("src"))
     facts = ["dataset", "board_ord", "build_id", "built_at", "n_rows", "n_bytes"]
-    return pages.select(manifest_path(), *facts).join(listed, "dataset", "left")
+    own_rows = pages.select(manifest_path(), *facts)
+    return own_rows.join(listed, "dataset").unionByName(own_rows, allowMissingColumns=True)
 
 
 def _json(value: str | int | None) -> str:
@@ -46,8 +47,8 @@ def render_manifest(rows: Iterator[dict[str, Any]]) -> Iterator[str]:
         yield "," if position else f'{{\n  "build_id": {_json(page["build_id"])},\n  "boards": ['
         yield f'\n    {{"out": {_json(page["dataset"])}, "rows": {_json(page["n_rows"])}'
         yield f', "bytes": {_json(page["n_bytes"])}'
-        if page["src"] is not None:
-            yield f', "src": [{_json(page["src"])}'
+        if first_entry := next(entries, None):
+            yield f', "src": [{_json(first_entry["src"])}'
             yield from (f", {_json(entry['src'])}" for entry in entries)
             yield "]"
         yield "}"

@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardpress.sources.scratch import materialize
+
 # A hot key is spread over at most this many tasks.
 MAX_SALTS = 1024
 # Only this many keys are salted, which bounds the list that is broadcast. Every other key
@@ -18,6 +20,8 @@ MAX_SALTS = 1024
 MAX_HOT_KEYS = 1000
 # The largest measured set of keys that is broadcast to filter another table.
 MAX_FILTER_BYTES = 32 << 20
+# What a key takes in a hash table beyond its own text.
+_BYTES_PER_KEY = 32
 
 
 def salted_join(
@@ -32,13 +36,11 @@ def salted_join(
     A key that ``many`` repeats often is split over several tasks by a hash of ``spread_by``,
     and only that key's ``heavy`` rows are copied to each. ``many`` is read twice.
     """
-    hot_keys = F.broadcast(
-        many.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), key)
-        .limit(MAX_HOT_KEYS)
-    )
+    demand = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+    hottest = demand.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).head(MAX_HOT_KEYS)
+    if not hottest:
+        return many.join(heavy, key)
+    hot_keys = F.broadcast(many.sparkSession.createDataFrame(hottest, demand.schema))
     n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(MAX_SALTS))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -46,7 +48,8 @@ def salted_join(
 
     spread = salted(many, F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = salted(heavy, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copied, [key, "_salt"]).drop("_salt")
+    # A broadcast join would leave all the copies of a row in the task that made them.
+    return spread.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -55,12 +58,22 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The keys of ``wanted`` are measured and broadcast only if they are small. Otherwise ``rows``
     is returned whole and the later join does the filtering, with the same result.
     """
-    keys = wanted.select(key)
-    row_overhead = 32
-    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + row_overhead)).first()[0]
+    keys = materialize(wanted.select(key).dropna().distinct())
+    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY)).first()[0]
     if (size or 0) > MAX_FILTER_BYTES:
         return rows
-    return rows.join(F.broadcast(keys.dropna()), key, "left_semi")
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
+def lookup_table(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates per ``key``, to be joined to rows among which that key may be hot.
+
+    Spark splits a hot join partition only if both sides come fresh from a shuffle, and it would
+    not shuffle an aggregate again by its own key. Returning the key as an aggregate makes it do so.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_key"))
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return grouped.agg(F.min(key).alias(key), *named).drop("_key")
 
 
 def with_group_aggregates(

@@ -12,7 +12,7 @@ from boardpress.sources.warehouse import Warehouse
 
 
 def first_order_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each recent signup's chance of a first order, judged from its signup alone."""
+    """Each recent signup's chance of a first order, from its signup alone."""
     tables = Warehouse(spark, tables_dir)
     run = propensity.predict_first_orders(
         tables.signups, tables.orders, schedule.TRAINING_SIGNUPS_BEFORE, *schedule.SCORED_SIGNUPS
@@ -30,7 +30,9 @@ def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pass_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights that make non-adopters comparable with those who chose to take up the pass."""
     tables = Warehouse(spark, tables_dir)
-    run = adoption.weigh_non_adopters(tables.orders, tables.passes, tables.signups, schedule.PASS_STUDY_QUARTER)
+    run = adoption.weigh_non_adopters(
+        tables.orders, tables.passes, tables.signups, schedule.PASS_STUDY_QUARTER
+    )
     return run.save(scratch_folder(spark, "pass-study")).predictions
 
 

@@ -28,6 +28,12 @@ def pii_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return guard.gate_verdicts(tables.sources, tables.files)
 
 
+def publishable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged lines that the gate hands on: those of the boards that pass, and no others."""
+    tables = Warehouse(spark, tables_dir)
+    return guard.passing_lines(tables.sources, tables.files)
+
+
 def pii_scan_blind_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in deep lines, header values, dropped headers and static pages."""
     tables = Warehouse(spark, tables_dir)

@@ -12,7 +12,7 @@ from boardpress.functions.payload import build_id_at
 from boardpress.jobs import loads
 from boardpress.jobs.build import BuildOptions, build, resume, verify
 from boardpress.jobs.pushes import open_file_store, rebuild_after_push
-from boardpress.operators.publishing import audits, manifests, snapshots
+from boardpress.operators.publishing import audits, manifests, previews, snapshots
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.plans import schedule
 from boardpress.sources.output_folder import fetch_manifests, restore_pages
@@ -34,7 +34,7 @@ def _over_live_pages(tables: Warehouse, built_at: datetime = schedule.BUILD_TIME
 
 
 def _has_page() -> Column:
-    return F.col("page_sha256").isNotNull()
+    return F.col("n_bytes").isNotNull()
 
 
 def _n_audit_findings() -> Column:
@@ -53,6 +53,18 @@ def bake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.bake(catalog, pack_snapshots(spark, tables_dir), build_id_at(schedule.BUILD_TIME))
 
 
+def site_build_preflight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each site can be built whole, and the first board that would stop it."""
+    tables = Warehouse(spark, tables_dir)
+    return previews.site_verdicts(Catalog.of(tables), tables.files)
+
+
+def push_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boards that the pushed files would break, mend or resize, before anything is applied."""
+    tables = Warehouse(spark, tables_dir)
+    return previews.push_effects(Catalog.of(tables), tables.files, tables.uploads)
+
+
 def build_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, screen, write and audit every board's page, with a manifest per site."""
     tables = Warehouse(spark, tables_dir)

@@ -18,20 +18,26 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from boardpress.sources.paths import qualified
 from boardpress.sources.scratch import materialize
 
 Renderer = Callable[[Iterator[dict[str, Any]]], Iterable[bytes | str]]
 
+# The largest file that is read into a row. Text of this size is the most that Java can decode.
+MAX_CONTENT_BYTES = 10**9
+
 _ESCAPED_FOLDER = ".escaped"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 1024
 _BATCH_BYTES = 32 << 20
 _WRITE_BUFFER_BYTES = 64 << 10
 _LISTING_SCHEMA = "path string, is_folder boolean"
+_FETCHED = pa.schema({"content": pa.binary(), "modified_at": pa.timestamp("us"), "file_size": pa.int64()})
 
 
 def _connect(folder_uri: str) -> tuple[fs.FileSystem, str]:
@@ -103,45 +109,53 @@ def write_files(
     rows.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
 
 
+def _fetch(file_system: fs.FileSystem, location: str) -> dict[str, Any]:
+    info = file_system.get_file_info(location)
+    if not info.is_file:
+        return {}
+    found = {"modified_at": info.mtime, "file_size": info.size}
+    if info.size <= MAX_CONTENT_BYTES:
+        with file_system.open_input_file(location) as stream:
+            found["content"] = stream.read()
+    return found
+
+
 def fetch_files(rows: DataFrame, folder: str, path_column: str = "path") -> DataFrame:
-    """Add the ``content`` and ``modified_at`` of the file that each row names, null if absent.
+    """Add ``content``, ``modified_at`` and ``file_size`` of the file each row names; null if absent.
 
-    Only the named files are opened and the folder is never listed.
+    A file above ``MAX_CONTENT_BYTES`` has a size but no content. Only the named files are opened,
+    and the folder is never listed.
     """
     folder_uri = qualified(rows.sparkSession, folder)
-
-    def with_files(batch: pa.RecordBatch, contents: list, times: list) -> pa.RecordBatch:
-        batch = batch.append_column("content", pa.array(contents, pa.binary()))
-        return batch.append_column("modified_at", pa.array(times, pa.timestamp("us")))
+    schema = StructType([*rows.schema, *from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)])
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _connect(folder_uri)
         for batch in batches:
-            start, n_bytes, contents, times = 0, 0, [], []
+            files, n_bytes = [], 0
             for end, path in enumerate(batch.column(path_column).to_pylist(), start=1):
-                info = file_system.get_file_info(_location(root, path))
-                if info.is_file:
-                    with file_system.open_input_file(info.path) as stream:
-                        contents.append(stream.read())
-                    times.append(info.mtime)
-                    n_bytes += info.size
-                else:
-                    contents.append(None)
-                    times.append(None)
+                files.append(_fetch(file_system, _location(root, path)))
+                n_bytes += files[-1].get("file_size", 0)
                 if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
-                    yield with_files(batch.slice(start, end - start), contents, times)
-                    start, n_bytes, contents, times = end, 0, [], []
+                    named = batch.slice(end - len(files), len(files))
+                    fetched = pa.RecordBatch.from_pylist(files, _FETCHED)
+                    yield pa.record_batch(named.columns + fetched.columns, schema.names)
+                    files, n_bytes = [], 0
 
-    added = [StructField("content", BinaryType()), StructField("modified_at", TimestampNTZType())]
-    schema = StructType([*rows.schema.fields, *added])
     return _dealt_out(rows, path_column).mapInArrow(fetch_partition, schema)
 
 
+def whole_content() -> Column:
+    """The ``content`` of a fetched file that exists, failing the job rather than skipping a large one."""
+    return F.coalesce("content", F.raise_error(F.concat(F.lit("Too large to read into a row: "), "path")))
+
+
 def _dealt_out(names: DataFrame, path_column: str) -> DataFrame:
-    """Spread names over a fixed number of tasks: their size says nothing about their files'."""
+    """Spread names over all the cores, since their own size says nothing about their files'."""
     spark = names.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return names.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), path_column)
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
+    return names.repartition(n_tasks, path_column)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +181,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(found, batch.schema)
 
         listed = entries.mapInArrow(list_partition, _LISTING_SCHEMA)
-        return listed.where(~listed["path"].rlike(r"(\A|/)\."))
+        return listed.where(~F.col("path").rlike(r"(\A|/)\."))
 
     top = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
     entries = descend(top, recursive=False)
@@ -182,8 +196,8 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     Jobs scan their files more than once. The snapshot opens each file a single time, and makes
     sure that the bytes published are the bytes screened even if the folder changes meanwhile.
     """
-    fetched = fetch_files(listed.select("path").distinct(), folder)
-    return materialize(fetched.where(fetched["content"].isNotNull()))
+    present = fetch_files(listed.select("path").distinct(), folder).where(F.col("file_size").isNotNull())
+    return materialize(present.select("path", whole_content().alias("content"), "modified_at"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

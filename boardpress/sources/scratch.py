@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardpress.sources import paths
 from boardpress.sources.stores import write_table
 
 
@@ -30,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, fixes the rows for every later reader, and gives the optimizer
-    their true size, so that it broadcasts them only if they really are small.
+    their true size, so that it broadcasts them only if they really are small. The table's folder,
+    which is new and made here, is removed when the Spark application ends.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = scratch_folder(rows.sparkSession, "stage")
+    stored = write_table(rows, folder)
+    file_system, own_folder = paths.resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return stored

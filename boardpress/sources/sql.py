@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Variables belong to the whole session, so threads take turns to bind theirs.
+_VARIABLES_IN_USE = threading.Lock()
+
 
 def run_query(
     spark: SparkSession,
@@ -22,7 +26,7 @@ def run_query(
     dropped again so that one extract cannot leak settings into the next. ``tables`` names
     DataFrames that the query reads as ``{name}``.
     """
-    with ExitStack() as declared:
+    with _VARIABLES_IN_USE, ExitStack() as declared:
         for name, expression in (variables or {}).items():
             if not name.isidentifier():
                 raise ValueError(f"Not a valid variable name: {name!r}")

@@ -65,9 +65,11 @@ class AppendLog:
             self._write(self._current(parts), 1, parts[-1].last, "folded")
 
     def _current(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows that a reader sees, given all the live parts."""
         return self._scan(parts)
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        """A run of updates as one update with the same effect."""
         return self._scan(parts)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
@@ -148,13 +150,16 @@ class DatasetTable(AppendLog):
         # The first part is usually by far the largest. It is only filtered, never regrouped.
         rows = self._scan(parts[:1])
         if len(parts) > 1:
-            untouched = _filter_by(rows, self._scan(parts[1:]), self.key, "left_anti")
+            untouched = _filter_by(rows, self._keys(self._scan(parts[1:])), self.key, "left_anti")
             rows = untouched.unionByName(self._combined(parts[1:]))
         return rows.where(~F.col("_deleted"))
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         return self._newest(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
+    def _keys(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*self.key).distinct()
+
     def _newest(self, updates: DataFrame) -> DataFrame:
         versions = updates.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         return _filter_by(updates, versions, [*self.key, "_version"], "left_semi")
@@ -167,6 +172,9 @@ class KeyedTable(DatasetTable):
         """Those of ``rows`` that the table does not already hold exactly as they are."""
         return _filter_by(rows, self.read(), self.schema.names, "left_anti")
 
+    def _keys(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*self.key)
+
     def _newest(self, updates: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in updates.columns if name not in self.key))
         newest = updates.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))

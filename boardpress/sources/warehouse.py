@@ -32,6 +32,8 @@ SCHEMAS = {
     "build_manifests": "manifest_id bigint, site string, archived_at timestamp_ntz, body string",
 }
 
+_SMALL_BYTES_PER_CORE = 32 << 20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -61,7 +63,8 @@ class Warehouse:
         """
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) <= cores:
+        n_files, n_bytes = paths.usage(self.spark, self._path(name))
+        if 2 * n_files <= cores and n_bytes <= cores * _SMALL_BYTES_PER_CORE:
             return rows.repartition(cores, key)
         return rows
 

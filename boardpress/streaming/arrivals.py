@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from boardpress.sources import paths
 from boardpress.sources.warehouse import SCHEMAS, Warehouse
 
 # Keeps a micro-batch to a size that can be retried cheaply, however large the backlog is.
@@ -38,7 +39,7 @@ def replay(warehouse: Warehouse, table: str, folder: str, n_batches: int = 3) ->
     rows = warehouse.table(table)
     rows_per_file = math.ceil(rows.count() / (n_batches * _REPLAY_FILES_PER_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(warehouse.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    n_files, _ = paths.usage(warehouse.spark, folder)
     files_per_batch = min(max(math.ceil(n_files / n_batches), 1), MAX_FILES_PER_BATCH)
     return read_arrivals(warehouse.spark, folder, table, files_per_batch)
 

@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from boardpress.jobs.incremental import StoredFirstOrders, StoredGrowthStates, StoredScorecard
 from boardpress.streaming.arrivals import feed
 
+# Columns are not pruned across a micro-batch boundary, so they are chosen before it.
+_COUNTED = ("order_id", "user_id", "segment", "ordered_at", "received_at", "amount")
+
 
 def track_daily_scorecard(
     orders: DataFrame, folder: str, every: str | None = None
 ) -> tuple[StoredScorecard, StreamingQuery]:
     """Keep a scorecard per day and segment in ``folder``. A late order revises its own day."""
     scorecard = StoredScorecard(orders.sparkSession, folder, grain="day")
-    needed = orders.select("order_id", "user_id", "segment", "ordered_at", "amount")
-    return scorecard, feed(needed, scorecard, f"{folder}/checkpoint", every)
+    return scorecard, feed(orders.select(*_COUNTED), scorecard, f"{folder}/checkpoint", every)
 
 
 def track_growth_states(
@@ -23,8 +25,7 @@ def track_growth_states(
 ) -> tuple[StoredGrowthStates, StreamingQuery]:
     """Keep each customer's monthly growth state in ``folder``, corrected when late orders come."""
     states = StoredGrowthStates(orders.sparkSession, folder)
-    needed = orders.select("order_id", "user_id", "ordered_at")
-    return states, feed(needed, states, f"{folder}/checkpoint", every)
+    return states, feed(orders.select(*_COUNTED), states, f"{folder}/checkpoint", every)
 
 
 def track_first_orders(

@@ -17,7 +17,7 @@ from boardpress.sources.stores import AppendLog, KeyedTable
 from boardpress.sources.warehouse import SCHEMAS
 from boardpress.streaming.arrivals import feed
 
-_JUDGED_UPLOAD = f"{SCHEMAS['extract_uploads']}, verdict string"
+_SCREENED_UPLOAD = f"{SCHEMAS['extract_uploads']}, verdict string"
 
 
 class UploadScreen:
@@ -29,8 +29,8 @@ class UploadScreen:
 
     def __init__(self, spark: SparkSession, folder: str, rules: PiiRules = DEFAULT_RULES):
         self.rules = rules
-        self.accepted = AppendLog(spark, f"{folder}/accepted", _JUDGED_UPLOAD)
-        self.quarantine = AppendLog(spark, f"{folder}/quarantine", _JUDGED_UPLOAD)
+        self.accepted = AppendLog(spark, f"{folder}/accepted", _SCREENED_UPLOAD)
+        self.quarantine = AppendLog(spark, f"{folder}/quarantine", _SCREENED_UPLOAD)
         self.verdicts = AppendLog(
             spark,
             f"{folder}/verdicts",
@@ -38,15 +38,15 @@ class UploadScreen:
         )
 
     def absorb(self, uploads: DataFrame, label: str) -> None:
-        """Judge the uploads not yet in the log. The log is written last and marks them as done."""
+        """Screen the uploads not yet in the log. The log is written last and marks them as done."""
         if self.verdicts.has(label):
             return
         unseen = uploads.dropDuplicates(["upload_id"]).join(self.verdicts.read(), "upload_id", "left_anti")
-        judged = materialize(screen_uploads(unseen, self.rules))
+        checked = materialize(screen_uploads(unseen, self.rules))
         may_pass = F.col("verdict").isin("accepted", "deletion")
-        self.accepted.append(judged.where(may_pass), label)
-        self.quarantine.append(judged.where(~may_pass), label)
-        self.verdicts.append(judged, label)
+        self.accepted.append(checked.where(may_pass), label)
+        self.quarantine.append(checked.where(~may_pass), label)
+        self.verdicts.append(checked, label)
 
 
 class LastGoodExtracts:
@@ -67,8 +67,8 @@ class LastGoodExtracts:
         if self.files.has(label):
             return
         is_good = (F.array_size("records") > self.min_records).eqNullSafe(True)
-        judged = materialize(parse_files(uploads).select(*uploads.columns, is_good.alias("is_good")))
-        self.refused.upsert(judged.where("NOT is_good").select("upload_id", "path").distinct(), label)
+        checked = materialize(parse_files(uploads).select(*uploads.columns, is_good.alias("is_good")))
+        self.refused.upsert(checked.where("NOT is_good").select("upload_id", "path").distinct(), label)
 
         # An initial file has no upload id, and gives way to a good upload of any age.
         stored = (
@@ -77,7 +77,7 @@ class LastGoodExtracts:
             .select("path", F.struct(F.col("modified_at").alias("pushed_at"), "upload_id").alias("held"))
         )
         newer = (
-            latest_uploads(judged.where("is_good"))
+            latest_uploads(checked.where("is_good"))
             .join(stored, "path", "left")
             .where(F.col("held").isNull() | (F.struct("pushed_at", "upload_id") > F.col("held")))
         )

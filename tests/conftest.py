@@ -18,11 +18,14 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = build_session(
         "boardpress-tests",
-        "local[*]",
+        # All cores, and a second attempt for a failed task as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.debug.maxToStringFields": "1000",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with summer time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Santiago",
@@ -45,7 +48,7 @@ def generated_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """A generated warehouse large enough to judge estimates and models on."""
+    """A generated warehouse large enough to assess estimates and models on."""
     return _generated("sf0.1")
 
 

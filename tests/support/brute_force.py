@@ -83,6 +83,9 @@ class _Tables:
             if at or entry is entries[0]
         ]
 
+    def _merged_rows(self, dataset):
+        return ((dataset, at, *line) for at, line in enumerate(self._numbered(dataset, self._files)))
+
     @cached_property
     def _merged(self):
         numbered = {dataset: self._numbered(dataset, self._files) for dataset in self._sources}
@@ -109,7 +112,7 @@ class _Extracts(_Tables):
 
     def union_extracts(self):
         for dataset in self._sources:
-            yield from ((dataset, at, *line) for at, line in enumerate(self._numbered(dataset, self._files)))
+            yield from self._merged_rows(dataset)
 
     def audit_sources(self):
         for dataset, entries in self._sources.items():
@@ -250,6 +253,11 @@ class _Privacy(_Tables):
         for dataset, lines in self._merged.items():
             yield dataset, plain.n_findings(lines), not plain.n_findings(lines)
 
+    def publishable_lines(self):
+        for dataset, lines in self._merged.items():
+            if not plain.n_findings(lines):
+                yield from self._merged_rows(dataset)
+
     def _spots(self, board):
         lines, entries = self._merged.get(board.dataset, []), self._sources.get(board.dataset)
         template = "" if entries else self._templates.get(board.template_name, "")
@@ -353,6 +361,20 @@ class _Publishing(_Tables):
             status = "no_data" if status in ("missing", "undecodable", "empty", "no_rows") else status
             yield board.dataset, BUILD_ID, status, html, n_rows, plain.size(html)
 
+    def site_build_preflight(self):
+        in_order = sorted(self._rows("boards"), key=lambda board: board.board_ord)
+        for site, boards in _grouped((board.site, board) for board in in_order).items():
+            statuses = ((board.dataset, self._built(board, self._files)[0]) for board in boards)
+            refused = [refusal for refusal in statuses if refusal[1] not in ("ok", "static")]
+            yield site, len(boards), len(refused), *(refused[0] if refused else (None, None))
+
+    def push_impact(self):
+        updated = self._files | self._pushed
+        for board in self._rows("boards"):
+            before, after = self._built(board, self._files)[:2], self._built(board, updated)[:2]
+            if before != after:
+                yield board.dataset, *before, *after, before[0] == "ok" != after[0]
+
     def build_boards(self):
         for board in self._rows("boards"):
             status, n_rows, html = self._built(board, self._files)

@@ -47,20 +47,24 @@ def query(tables_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(table):
+def _collected(rows):
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
+def tuples(rows):
     """The rows of a DataFrame or an Arrow table."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _collected(rows).columns)))
 
 
 def assert_same_rows(actual, expected):
-    """Compare a DataFrame with rows in any order. Only floats may differ, by rounding error."""
-    is_float = [data_type == "double" for _, data_type in actual.dtypes]
+    """Compare a DataFrame or Arrow table with rows in any order. Only floats may differ, very slightly."""
+    actual = _collected(actual)
+    is_float = [pa.types.is_floating(data_type) for data_type in actual.schema.types]
     actual, expected = tuples(actual), [tuple(row) for row in expected]
 
     def exact(row):
         """The row with each float reduced to whether it is null."""
-        return tuple(value is None if inexact else value for value, inexact in zip(row, is_float, strict=True))
+        return tuple(cell is None if inexact else cell for cell, inexact in zip(row, is_float, strict=True))
 
     def floats(rows):
         return {(exact(row), at): row[at] or 0.0 for row in rows for at in range(len(row)) if is_float[at]}

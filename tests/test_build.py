@@ -1,4 +1,4 @@
-"""The build jobs, judged by the files they leave. The personal data here is made up."""
+"""The build jobs, checked by the files they leave. The personal data here is made up."""
 
 import base64
 import json

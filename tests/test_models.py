@@ -157,8 +157,8 @@ def test_planted_faults_are_found_among_real_series(spark, generated_dir):
     planted = figures.withColumn("planted", F.pmod(F.xxhash64(*FIGURE_KEY), F.lit(200)) == 0).withColumn(
         "value", F.expr("if(planted, 10 * value, value)")
     )
-    judged = score_figures(planted).where("score IS NOT NULL")
-    share_flagged = dict(tuples(judged.groupBy("planted").agg(F.avg(F.col("is_anomaly").cast("int")))))
+    checked = score_figures(planted).where("score IS NOT NULL")
+    share_flagged = dict(tuples(checked.groupBy("planted").agg(F.avg(F.col("is_anomaly").cast("int")))))
     assert share_flagged[True] > 0.9
     assert share_flagged[False] < 0.005
 

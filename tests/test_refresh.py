@@ -1,4 +1,4 @@
-"""Refreshing extracts and loading folders, judged by what ends up stored."""
+"""Refreshing extracts and loading folders, checked by what ends up stored."""
 
 import csv
 import io

@@ -4,14 +4,17 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from boardpress.session import temporary_settings
 from boardpress.sources.csv_extracts import as_csv_records, read_csv_parts, write_csv_files, write_csv_parts
 from boardpress.sources.folders import fetch_files, read_folder, write_files
+from boardpress.sources.large_files import scan_lines
 from boardpress.sources.scratch import scratch_folder
 from boardpress.sources.sql import run_query
+from tests.support import plain
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
 BOM = b"\xef\xbb\xbf"
@@ -58,6 +61,36 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     assert folder_contents(tmp_path) == {"f": b"old"}
 
 
+def test_a_task_lost_in_mid_file_is_retried_to_the_same_bytes(spark, tmp_path):
+    def lost_at_first(rows):
+        for row in rows:
+            yield row["content"]
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    pieces = spark.range(5).selectExpr("'f' AS path", "id", "string(id) AS content")
+    write_files(pieces, str(tmp_path), order_by=["id"], render=lost_at_first)
+    assert folder_contents(tmp_path) == {"f": b"01234"}
+
+
+def test_files_read_in_several_splits_give_the_same_lines(spark, tmp_path):
+    rows = "".join(f"{n},똠\r{n}\r\n" + "\n" * (n % 3) for n in range(3000))
+    # The corrupted files are made up for the test.
+    files = {
+        "padded": ("\r\n" * 9000 + rows + "\n" * 20_000).encode("utf-8-sig"),
+        "cp949": b"\xc3\xa9\n" * 9000 + rows.encode("cp949"),
+        "bad_at_the_end": rows.encode() + b"\xff",
+        "final_cr": b"a\r\r\n\r",
+        "no_final_lf": "a\nb\r".encode("utf-8-sig"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(name, *line) for name, content in files.items() for line in enumerate(plain.lines(content))]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        lines = scan_lines(spark, str(tmp_path))
+        assert_same_rows(lines.withColumn("uri", F.substring_index("uri", "/", -1)), expected)
+
+
 def test_large_files_are_fetched_in_several_batches(spark, tmp_path):
     for number in range(40):
         (tmp_path / str(number)).write_bytes(bytes(9_000_000 + number))
