@@ -5,13 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, verify
+from boardpress.functions.payload import build_id_in
+from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume, verify
+from boardpress.jobs.pushes import open_file_store, rebuild_after_push
 from boardpress.jobs.refresh import ExtractVariables, refresh_markets, save_extracts
 from boardpress.jobs.report import RunReport
 from boardpress.jobs.weekly import run_weekly
@@ -21,6 +24,7 @@ from boardpress.session import build_session
 from boardpress.sources.csv_extracts import as_csv_records
 from boardpress.sources.folders import read_files
 from boardpress.sources.output_folder import fetch_pages
+from boardpress.sources.scratch import materialize
 from boardpress.sources.sql import run_query
 from boardpress.sources.warehouse import Warehouse
 
@@ -29,6 +33,10 @@ def _build_options(args: argparse.Namespace) -> BuildOptions:
     return BuildOptions(args.out, args.built_at or datetime.now(timezone.utc), args.allow_pii)
 
 
+def _files(tables: Warehouse, args: argparse.Namespace) -> DataFrame:
+    return read_files(tables.sources, args.data) if args.data else tables.files
+
+
 def _run(tables: Warehouse, args: argparse.Namespace) -> None:
     """Run a ready-made query and show or save its result."""
     result = all_plans()[args.plan](tables.spark, tables.folder)
@@ -54,8 +62,20 @@ def _refresh(tables: Warehouse, args: argparse.Namespace) -> RunReport:
 
 def _build(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Build the boards into an output folder."""
-    files = read_files(tables.sources, args.data) if args.data else tables.files
-    return build(Catalog.of(tables), files, _build_options(args), args.only)
+    return build(Catalog.of(tables), _files(tables, args), _build_options(args), args.only)
+
+
+def _resume(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Finish the sites that a stopped build left half done."""
+    pages = fetch_pages(tables.boards.select("dataset"), args.out)
+    stamps = materialize(pages.select("dataset", build_id_in(F.col("html")).alias("build_id")))
+    return resume(Catalog.of(tables), _files(tables, args), stamps, _build_options(args))
+
+
+def _push(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Apply extract_uploads to a stored data folder and rebuild the boards that change."""
+    store = open_file_store(args.store, tables.files)
+    return rebuild_after_push(Catalog.of(tables), store, tables.uploads, args.push_id, _build_options(args))
 
 
 def _check(tables: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -76,38 +96,46 @@ def _assignment(text: str) -> tuple[str, str]:
     return name.strip(), value
 
 
+_REPEATABLE = {"type": _assignment, "action": "append", "default": []}
+_ARGUMENTS = {
+    "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "a name from the list command"},
+    "sql": {"type": Path, "help": "a file holding one Spark SQL query"},
+    "path": {"help": "the extract's name inside the data folder"},
+    "--tables": {"metavar": "DIR", "help": "the warehouse folder"},
+    "--data": {"metavar": "DIR", "help": "the data folder; where optional, extract_files stands in for it"},
+    "--out": {"metavar": "DIR", "help": "the output folder"},
+    "--store": {"metavar": "DIR", "help": "the stored data folder; it starts as extract_files"},
+    "--push-id": {"help": "a name for this push; applying it a second time changes nothing"},
+    "--save": {"metavar": "DIR", "help": "a new folder to write the result to, as Parquet"},
+    "--var": {"metavar": "NAME=SQL", "help": "a session variable", **_REPEATABLE},
+    "--template": {"metavar": "KIND=FILE", "help": "the HTML for one kind of extract", **_REPEATABLE},
+    "--only": {"metavar": "TEXT", "help": "build only boards with this in their or their template's name"},
+    "--as-of": {"type": date.fromisoformat, "help": "the last complete day of business"},
+    "--built-at": {"type": datetime.fromisoformat, "help": "the build time; now by default"},
+    "--allow-pii": {"action": "store_true", "help": "skip the personal-data guard; never for a public site"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boardpress", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(action=None)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, required: Sequence[str], optional: Sequence[str] = ()) -> None:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.add_argument("--tables", required=True, metavar="DIR", help="the warehouse folder")
         added.set_defaults(action=action)
-        return added
-
-    run, extract, refresh = command("run", _run), command("extract", _extract), command("refresh", _refresh)
-    building, check, weekly = command("build", _build), command("check", _check), command("weekly", _weekly)
-
-    run.add_argument("plan", choices=all_plans(), metavar="PLAN")
-    run.add_argument("--save", metavar="DIR", help="a new folder to write the result to, as Parquet")
-    extract.add_argument("sql", type=Path, help="a file holding one Spark SQL query")
-    extract.add_argument("path", help="the extract's name inside the data folder")
-    repeatable = {"type": _assignment, "action": "append", "default": []}
-    extract.add_argument("--var", metavar="NAME=SQL", help="a session variable", **repeatable)
-    building.add_argument("--data", metavar="DIR", help="read the extracts from here, not from extract_files")
-    building.add_argument("--only", metavar="TEXT", help="build only boards or templates so named")
-    weekly.add_argument("--template", metavar="KIND=FILE", help="the HTML for an extract", **repeatable)
-    for each in (extract, refresh, weekly):
-        each.add_argument("--data", required=True, metavar="DIR", help="the data folder to write to")
-    for each in (refresh, weekly):
-        each.add_argument("--as-of", required=True, type=date.fromisoformat, help="the last complete day")
-    for each in (building, check, weekly):
-        each.add_argument("--out", required=True, metavar="DIR", help="the output folder")
-    for each in (building, weekly):
-        each.add_argument("--built-at", type=datetime.fromisoformat, help="the build time; now by default")
-        each.add_argument("--allow-pii", action="store_true", help="skip the personal-data guard")
+        for argument in ("--tables", *required, *optional):
+            added.add_argument(argument, **_ARGUMENTS[argument]).required = argument not in optional
+
+    building = ["--built-at", "--allow-pii"]
+    command("run", _run, ["plan"], ["--save"])
+    command("extract", _extract, ["--data", "sql", "path"], ["--var"])
+    command("refresh", _refresh, ["--data", "--as-of"])
+    command("build", _build, ["--out"], ["--data", "--only", *building])
+    command("resume", _resume, ["--out"], ["--data", *building])
+    command("push", _push, ["--store", "--push-id", "--out"], building)
+    command("check", _check, ["--out"])
+    command("weekly", _weekly, ["--data", "--as-of", "--out"], ["--template", *building])
     return parser
 
 

@@ -25,6 +25,11 @@ def build_id_at(built_at: datetime) -> str:
     return in_utc(built_at).strftime(BUILD_ID_FORMAT)
 
 
+def build_id_in(html: Column) -> Column:
+    """The build id that a page shows, or null if its template had no place for one."""
+    return F.regexp_substr(html, F.lit(r"\b[0-9]{8}-[0-9]{6}\b"))
+
+
 def to_payload(text: Column) -> Column:
     """Padded base64 of the text's UTF-8, without the line breaks that Spark inserts."""
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))

@@ -3,7 +3,8 @@
 Orders may be replayed, or arrive any length of time late, and none may be dropped. What must be
 remembered therefore grows with the history, so it is kept in Parquet tables, sorted by period so
 that a load reads back only the periods it touches. Each class has ``absorb(rows, label)``, which
-takes a weekly load as well as a micro-batch, and does nothing if that label is already in.
+takes a weekly load as well as a micro-batch, and does nothing if that label is already in. A load
+that was interrupted must be repeated under the same label.
 """
 
 from __future__ import annotations

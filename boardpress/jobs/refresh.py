@@ -106,16 +106,19 @@ def refresh_markets(
     the file, and is null if the extract was refused. Any refusal fails the run.
     """
     records, expected = [], []
-    for position, extract in enumerate(extracts):
+    for number, extract in enumerate(extracts):
         path = _extract_path(extract.kind)
         rows = extract.compute(warehouse, variables)
         columns = [name for name in rows.columns if name not in _PER_MARKET]
-        records.append(as_csv_records(rows, path, columns, extract.order_by))
+        # Each kind sorts by other columns, so its position gets a field of its own in the stack.
+        own_position = F.struct(F.col("position").alias(extract.kind))
+        lines = as_csv_records(rows, path, columns, extract.order_by)
+        records.append(lines.withColumn("position", own_position))
         expected.append(
             warehouse.markets.select(
                 "market_id",
                 F.lit(extract.kind).alias("extract_kind"),
-                F.lit(position).alias("extract_no"),
+                F.lit(number).alias("extract_no"),
                 F.lit(extract.control_column).alias("control_column"),
                 path.alias("path"),
             )

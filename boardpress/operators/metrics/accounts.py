@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.periods import period_of, start_of
 from boardpress.operators.graph import chain_roots, connected_components
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted, order_days
-from boardpress.operators.skew import lookup_table, with_group_aggregates
+from boardpress.operators.skew import lookup_table
 from boardpress.sources.scratch import materialize
 
 
@@ -26,10 +26,13 @@ def _repeat_accounts(signups: DataFrame) -> DataFrame:
         F.col("value").rlike("[^0-]")
     )
     # Linking each holder of a contact to its first holder is enough, and linear in their number.
-    links = with_group_aggregates(
-        contacts, ["kind", "value"], "user_id", first_holder=(F.min, "user_id")
+    shared = materialize(
+        contacts.groupBy("kind", "value")
+        .agg(F.min("user_id").alias("first_holder"), F.count("*").alias("n_holders"))
+        .where(F.col("n_holders") > 1)
     )
-    return connected_components(links.select("user_id", "first_holder")).toDF("user_id", "person_id")
+    links = contacts.join(shared, ["kind", "value"]).select("user_id", "first_holder")
+    return connected_components(links).toDF("user_id", "person_id")
 
 
 def _with_person(rows: DataFrame, repeats: DataFrame) -> DataFrame:

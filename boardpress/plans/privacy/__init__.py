@@ -48,7 +48,7 @@ def pii_column_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The guard's rules applied to every column of the business tables."""
     tables = Warehouse(spark, tables_dir)
-    return sweeps.scan_tables({name: tables.table(name) for name in BUSINESS_TABLES})
+    return sweeps.scan_tables({name: tables.as_stored(name) for name in BUSINESS_TABLES})
 
 
 def published_pii_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

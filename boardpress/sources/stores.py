@@ -176,9 +176,9 @@ class KeyedTable(DatasetTable):
         return updates.select(*self.key)
 
     def _newest(self, updates: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in updates.columns if name not in self.key))
-        newest = updates.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
-        return newest.select(*self.key, "_row.*")
+        # One aggregate per column, so that a reader pays only for the columns it uses.
+        values = (F.max_by(name, "_version").alias(name) for name in updates.columns if name not in self.key)
+        return updates.groupBy(*self.key).agg(*values)
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -46,11 +46,16 @@ class Warehouse:
         """Scan one table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def as_stored(self, name: str) -> DataFrame:
+        """Scan a table with all the columns it really has, declared or not."""
+        return self.spark.read.parquet(self._path(name))
+
     def register_views(self) -> None:
-        """Make the tables that are present available to SQL under their own names."""
-        for name in SCHEMAS:
-            if paths.exists(self.spark, self._path(name)):
-                self.table(name).createOrReplaceTempView(name)
+        """Make every table in the folder available to SQL under its own name."""
+        for child in paths.child_names(self.spark, self.folder):
+            name = child.removesuffix(".parquet")
+            if name != child and name.isidentifier():
+                self.as_stored(name).createOrReplaceTempView(name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

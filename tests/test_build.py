@@ -15,6 +15,7 @@ from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume,
 from boardpress.jobs.report import RunFailed
 from boardpress.operators.publishing.assembly import render_page
 from boardpress.operators.publishing.catalog import Catalog
+from boardpress.sources import folders
 from boardpress.sources.output_folder import fetch_pages
 from tests.support.odd_tables import HEADER, TEMPLATE, metric_csv, page_with
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
@@ -124,6 +125,29 @@ def test_a_push_that_stopped_before_its_build_is_completed_by_a_rerun(spark, cat
     assert folder_contents(options.output_folder) == after
 
 
+def test_a_page_too_large_to_inspect_is_written_whole_and_reported(spark, catalog, options, monkeypatch):
+    page = page_with(MERGED, BUILD_ID).encode()
+    monkeypatch.setattr(folders, "MAX_CONTENT_BYTES", len(page) - 1)
+    report = build(catalog, files_frame(spark, FILES), options)
+    assert tuples(report.failures.select("n_bytes", "audit_findings")) == [(len(page), ["page_too_large"])]
+    assert folder_contents(options.output_folder)["s/growth.html"] == page
+    with pytest.raises(Exception, match="Too large to read into a row: s/growth.html"):
+        folders.read_files(frame(spark, [("s/growth.html",)], "path string"), options.output_folder)
+
+
+def test_a_file_shared_by_many_boards_reaches_them_all(spark, catalog, options):
+    names = [f"s/{number}.html" for number in range(600)]
+    crowded = replace(
+        catalog,
+        boards=frame(spark, [(name, "s", at, "data") for at, name in enumerate(names)], "boards"),
+        sources=frame(spark, [(name, 0, "첫째.csv") for name in names], "board_sources"),
+    )
+    assert not build(crowded, files_frame(spark, FILES), options).failed
+    written = folder_contents(options.output_folder)
+    assert {written[name].decode() for name in names} == {page_with(metric_csv(2), BUILD_ID)}
+    assert [entry["out"] for entry in json.loads(written["_manifests/s.json"])["boards"]] == names
+
+
 def test_each_audit_check(spark):
     sound, shortest = page_with(metric_csv(2)), "a,b\n" + "1" * 23 + "\n"
     pages = {

@@ -1,10 +1,12 @@
 """The command line, from a SQL file to an audited site."""
 
+from datetime import datetime
+
 import pytest
 
 from boardpress.cli import main
 from tests.support import plain
-from tests.support.odd_tables import TEMPLATE
+from tests.support.odd_tables import TEMPLATE, metric_csv, page_with
 from tests.support.tables import folder_contents, write_warehouse
 
 
@@ -14,8 +16,10 @@ def run(spark, tmp_path):
     tables = write_warehouse(
         tmp_path / "tables",
         markets=[(market_id, f"m{market_id}") for market_id in range(12)],
-        boards=[("index.html", "site", 0, "plain")],
-        board_sources=[("index.html", 0, "markets.csv")],
+        boards=[("index.html", "site", 0, "plain"), ("other.html", "site", 1, "plain")],
+        board_sources=[("index.html", 0, "markets.csv"), ("other.html", 0, "markets.csv")],
+        extract_files=[("markets.csv", metric_csv(2).encode())],
+        extract_uploads=[(1, "markets.csv", metric_csv(3).encode(), datetime(2026, 9, 2))],
         board_templates=[("plain", TEMPLATE)],
     )
     return lambda command, *args: main([command, "--tables", tables, *map(str, args)])
@@ -38,6 +42,16 @@ def test_extract_build_and_check(run, tmp_path, capsys):
     assert run("build", "--out", out, "--only", "nothing") == 1
 
 
+def test_resume_and_push(run, tmp_path):
+    out = tmp_path / "out"
+    assert run("build", "--out", out, "--built-at", "2026-09-01") == 0
+    assert run("build", "--out", out, "--built-at", "2026-09-02", "--only", "index") == 0
+    assert run("resume", "--out", out) == 0
+    assert (out / "other.html").read_text() == page_with(metric_csv(2), "20260902-000000")
+    assert run("push", "--store", tmp_path / "store", "--push-id", "1", "--out", out, "--built-at", "2026-09-03") == 0
+    assert (out / "other.html").read_text() == page_with(metric_csv(3), "20260903-000000")
+
+
 def test_a_refresh_without_orders_fails_and_writes_nothing(run, tmp_path):
     assert run("refresh", "--data", tmp_path / "data", "--as-of", "2026-08-31") == 1
     assert not (tmp_path / "data").exists()
