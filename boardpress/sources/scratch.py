@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boardpress.sources import paths
 from boardpress.sources.stores import write_table
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,5 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "stage")
     stored = write_table(rows, folder)
     file_system, own_folder = paths.resolve(rows.sparkSession, folder)
-    file_system.deleteOnExit(own_folder)
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(file_system.delete, own_folder, True)
+    else:
+        file_system.deleteOnExit(own_folder)
     return stored
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block as soon as the block ends.
+
+    A stream that runs for months would otherwise keep those of all its micro-batches.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield

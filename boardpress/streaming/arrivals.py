@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boardpress.sources import paths
+from boardpress.sources.scratch import short_lived_scratch
 from boardpress.sources.warehouse import SCHEMAS, Warehouse
 
 # Keeps a micro-batch to a size that can be retried cheaply, however large the backlog is.
@@ -52,9 +53,14 @@ def feed(
     By default the query takes what has arrived and stops; ``every``, such as ``"5 minutes"``, keeps
     it running. A checkpoint folder belongs to its target: keep or abandon the two together.
     """
+
+    def absorb_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            target.absorb(rows, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: target.absorb(rows, f"batch-{number}"))
+        stream.writeStream.foreachBatch(absorb_batch)
         .option("checkpointLocation", checkpoint_folder)
         .trigger(**trigger)
         .start()

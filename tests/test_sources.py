@@ -9,10 +9,11 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from boardpress.session import temporary_settings
+from boardpress.sources import paths
 from boardpress.sources.csv_extracts import as_csv_records, read_csv_parts, write_csv_files, write_csv_parts
 from boardpress.sources.folders import fetch_files, read_folder, write_files
 from boardpress.sources.large_files import scan_lines
-from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from boardpress.sources.sql import run_query
 from tests.support import plain
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
@@ -32,12 +33,12 @@ def test_a_folder_round_trips_byte_for_byte(spark, tmp_path):
 
 
 def test_a_path_from_the_data_cannot_leave_the_folder(spark, tmp_path):
-    paths = ["../up", str(tmp_path / "absolute"), "a//b", "a/b", "a/./b", "", "x" * 300, "nul\0", ".escaped/x"]
-    files = files_frame(spark, {path: path for path in paths})
+    names = ["../up", str(tmp_path / "absolute"), "a//b", "a/b", "a/./b", "", "x" * 300, "nul\0", ".escaped/x"]
+    files = files_frame(spark, {path: path for path in names})
     write_files(files, str(tmp_path / "out"))
     assert [child.name for child in tmp_path.iterdir()] == ["out"]
     fetched = fetch_files(files.select("path"), str(tmp_path / "out"))
-    assert_same_rows(fetched.select("path", "content"), [(path, path.encode()) for path in paths])
+    assert_same_rows(fetched.select("path", "content"), [(path, path.encode()) for path in names])
 
 
 def test_pieces_are_written_in_order_and_other_files_stay(spark, tmp_path):
@@ -136,6 +137,18 @@ def test_a_variable_name_cannot_carry_sql(spark):
         run_query(spark, "SELECT 1", {"a` INT; --": "1"})
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    def is_stored(rows):
+        return all(paths.exists(spark, file) for file in rows.inputFiles())
+
+    before = materialize(spark.range(1))
+    with short_lived_scratch():
+        inside = materialize(spark.range(2))
+        assert inside.count() == 2
+    after = materialize(spark.range(3))
+    assert [is_stored(rows) for rows in (before, inside, after)] == [True, False, True]
+
+
 def _cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

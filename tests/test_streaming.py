@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from boardpress.sources.stores import AppendLog
-from boardpress.streaming.arrivals import read_arrivals
+from boardpress.sources.warehouse import Warehouse
+from boardpress.streaming.arrivals import feed, read_arrivals, replay
 from boardpress.streaming.orders import track_daily_scorecard, track_first_orders, track_growth_states
 from boardpress.streaming.uploads import keep_last_good, screen_arrivals
 from tests.support import plain
@@ -72,6 +74,15 @@ def despite_crashes(monkeypatch):
     return run
 
 
+def test_a_replay_brings_every_row_in_several_batches(spark, odd_dir, tmp_path):
+    tables, sizes = Warehouse(spark, odd_dir), {}
+    counter = SimpleNamespace(absorb=lambda rows, label: sizes.update({label: rows.count()}))
+    stream = replay(tables, "service_orders", str(tmp_path / "landing"))
+    feed(stream, counter, str(tmp_path / "checkpoint")).awaitTermination()
+    assert list(sizes) == ["batch-0", "batch-1", "batch-2"]
+    assert sum(sizes.values()) == tables.orders.count()
+
+
 def test_the_daily_scorecard_counts_replays_once_and_revises_late_days(spark, tmp_path, despite_crashes):
     orders = Landing(spark, tmp_path, "service_orders")
 
