@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.operators.skew import lookup_table, with_group_aggregates
+from boardpress.operators.skew import lookup_table
 from boardpress.sources.scratch import materialize
 
 
@@ -25,22 +25,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return lookup_table(edges, "node", smallest=F.min("root"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest neighbour."""
-    smallest = lookup_table(edges.toDF("root", "above"), "root", smallest=F.min("above"))
-    stepped = edges.join(smallest, "root", "left")
+    stepped = edges.join(_smallest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
     return stepped.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    known = with_group_aggregates(edges, ["node"], "root", smallest=(F.min, "root"))
-    is_smallest = F.col("root") == F.col("smallest")
-    moved = F.when(is_smallest, F.col("node")).otherwise(F.col("root"))
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    known = edges.join(_smallest_neighbours(edges), "node")
     return known.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

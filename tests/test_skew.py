@@ -1,6 +1,7 @@
 """The skew-proof joins and windows against plain ones, and the graph walks against known shapes."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from boardpress.operators import graph, skew
 from boardpress.session import temporary_settings
+from tests.support.plan_shapes import physical_plan
 from tests.support.tables import assert_same_rows, frame, tuples
 
 SHUFFLED_JOINS = {
@@ -43,6 +45,19 @@ def test_a_filter_too_large_to_broadcast_is_left_to_the_join(spark, rows, monkey
     assert skew.narrowed_to(rows, frame(spark, [(1,), (1,), (None,)], "key long"), "key").count() == n_rows
 
 
+def test_a_join_back_to_a_lookup_table_has_its_hot_partition_split(spark):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    small_partitions = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with temporary_settings(spark, SHUFFLED_JOINS | small_partitions):
+        joined = rows.join(skew.lookup_table(rows, "key", n=F.count("*")), "key")
+        assert Counter(row.n for row in joined.collect()) == {1: 100_000, 100_000: 100_000}
+        assert "skew=true" in physical_plan(joined)
+
+
 def test_group_aggregates_equal_a_window(rows):
     group = Window.partitionBy("key")
     expected = rows.select("*", F.min("position").over(group), F.sum("value").over(group))
