@@ -18,10 +18,10 @@ MAX_SALTS = 1024
 # Only this many keys are salted, which bounds the list that is broadcast. Every other key
 # holds under a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
-# The largest measured set of keys that is broadcast to filter another table.
-MAX_FILTER_BYTES = 32 << 20
-# What a key takes in a hash table beyond its own text.
-_BYTES_PER_KEY = 32
+# The largest measured table that is broadcast. A larger one is joined by a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
+# What a row takes in a hash table beyond its own text.
+_BYTES_PER_ROW = 32
 
 
 def salted_join(
@@ -52,17 +52,21 @@ def salted_join(
     return spread.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, before any shuffle, the rows that a later join with ``wanted`` cannot use.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` is small enough to be sent to every executor."""
+    size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES
 
-    The keys of ``wanted`` are measured and broadcast only if they are small. Otherwise ``rows``
-    is returned whole and the later join does the filtering, with the same result.
-    """
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Hint a stored table for broadcast if it proves small. Joins give the same rows either way."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``; without a shuffle if those keys are few."""
     keys = materialize(wanted.select(key).dropna().distinct())
-    size = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY)).first()[0]
-    if (size or 0) > MAX_FILTER_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows.join(broadcast_if_small(keys), key, "left_semi")
 
 
 def lookup_table(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:

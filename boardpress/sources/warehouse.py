@@ -60,13 +60,13 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _documents(self, name: str, key: str) -> DataFrame:
+    def dealt_out(self, name: str, key: str) -> DataFrame:
         """Scan a table whose rows are whole documents, which are costly to decode and search.
 
         A small table in a few Parquet files would keep most cores idle, so it is dealt out
         over all of them. A table that the scan already splits well is not shuffled.
         """
-        rows = self.table(name)
+        rows = self.table(name) if name in SCHEMAS else self.as_stored(name)
         cores = self.spark.sparkContext.defaultParallelism
         n_files, n_bytes = paths.usage(self.spark, self._path(name))
         if 2 * n_files <= cores and n_bytes <= cores * _SMALL_BYTES_PER_CORE:
@@ -111,7 +111,7 @@ class Warehouse:
     @property
     def files(self) -> DataFrame:
         """The data folder, one row per extract file."""
-        return self._documents("extract_files", "path")
+        return self.dealt_out("extract_files", "path")
 
     @property
     def uploads(self) -> DataFrame:
@@ -121,9 +121,9 @@ class Warehouse:
     @property
     def pages(self) -> DataFrame:
         """The output folder as earlier builds left it, one row per page."""
-        return self._documents("published_reports", "dataset")
+        return self.dealt_out("published_reports", "dataset")
 
     @property
     def manifests(self) -> DataFrame:
         """The archived JSON manifests of earlier builds."""
-        return self._documents("build_manifests", "manifest_id")
+        return self.dealt_out("build_manifests", "manifest_id")

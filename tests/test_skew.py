@@ -41,7 +41,7 @@ def test_a_salted_join_is_whole_and_spreads_the_hot_key(spark, rows, monkeypatch
 
 @pytest.mark.parametrize(("limit", "n_rows"), [(1000, 120), (10, 6000)])
 def test_a_filter_too_large_to_broadcast_is_left_to_the_join(spark, rows, monkeypatch, limit, n_rows):
-    monkeypatch.setattr(skew, "MAX_FILTER_BYTES", limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     assert skew.narrowed_to(rows, frame(spark, [(1,), (1,), (None,)], "key long"), "key").count() == n_rows
 
 
