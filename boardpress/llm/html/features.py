@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 from boardpress.llm.html.dom import CLUTTER, HINTS, TAG, TAGS, Forest
+from boardpress.llm.tasks import run_starts
 
 _CLUTTER_TAGS = [TAG[name] for name in ("aside", "dialog", "footer", "form", "header", "menu", "nav")]
 _ARTICLE_TAGS = [TAG["article"], TAG["main"]]
 _ARTICLE_HINTS = 1 << HINTS.index("article") | 1 << HINTS.index("main")
-_SHARES = (0.001, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999)
+_SHARES = (0, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999)
 _LENGTHS = (1, 16, 48, 128, 512, 2048)
 
 
@@ -19,16 +20,20 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     is_text = forest.tag == TAG["#text"]
     prose = np.maximum(chars - linked - marked, 0)
     is_clutter = np.isin(forest.tag, _CLUTTER_TAGS) | (forest.hints & CLUTTER > 0)
+    is_article = np.isin(forest.tag, _ARTICLE_TAGS) | (forest.hints & _ARTICLE_HINTS > 0)
 
-    titles = forest.sum_below((forest.tag == TAG["h1"]) & (2 * prose > chars))
-    has_title, page_has_title = titles > 0, forest.of_page(titles) > 0
-    passed = np.cumsum((forest.tag == TAG["h1"]) & has_title)
-    before_title = (passed - forest.of_page(passed) < forest.of_page(titles)) & ~has_title
+    # A heading in a small piece of clutter, outside any article, is a logo or a caption.
+    in_margin = forest.sum_above(is_clutter & (2 * prose < forest.of_page(prose))) > 0
+    may_be_title = (2 * prose > chars) & (~in_margin | (forest.sum_above(is_article & ~is_clutter) > 0))
+    is_title = _titles(forest, may_be_title, forest.sum_above(is_clutter))
+    has_title = forest.sum_below(is_title) > 0
+    page_has_title, passed = forest.of_page(has_title), np.cumsum(is_title)
+    before_title = page_has_title & ~has_title & (passed == forest.of_page(passed))
 
     # Text that no clutter encloses. An element around a title is a frame, whatever it is called.
     in_clutter = forest.sum_above(is_clutter & ~has_title) > 0
     free = forest.sum_below(prose * (is_text & ~in_clutter))
-    is_declared = (np.isin(forest.tag, _ARTICLE_TAGS) | (forest.hints & _ARTICLE_HINTS > 0)) & (free > 0)
+    is_declared = is_article & (free > 0)
     declared_below, declared_above = forest.sum_below(is_declared) > 0, forest.sum_above(is_declared) > 0
 
     # The free text in a node's own paragraphs, which is largest in the body of an article.
@@ -36,22 +41,28 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     is_paragraph = (forest.depth > 0) & ((n_blocks == 1) | (forest.tag == TAG["p"]))
     paragraphs = np.bincount(forest.parent, free * is_paragraph, len(free)) * ~is_paragraph
     most = np.maximum.reduceat(paragraphs, forest.levels[0])[forest.page]
-    holds_most = forest.sum_below((paragraphs == most) & (most > 0)) > 0
+    is_body = (paragraphs == most) & (most > 0)
+    holds_body, in_body = forest.sum_below(is_body) > 0, forest.sum_above(is_body) > 0
+
+    # The title's section is the lowest element that holds free text after the title as well.
+    sections = has_title & (forest.sum_below(free * (is_text & ~before_title & (forest.sum_above(is_title) == 0))) > 0)
+    in_section = forest.sum_above(sections & (forest.sum_below(sections) == 1)) > 0
 
     def share(part: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, int]:
         return np.searchsorted(_SHARES, part / np.maximum(whole, 1)), len(_SHARES) + 1
 
     tag, length = (forest.tag, len(TAGS)), (np.searchsorted(_LENGTHS, chars, "right"), len(_LENGTHS) + 1)
     traits = [
-        _crossed(tag),
+        _crossed(tag, in_section | in_body),
         _crossed(tag, has_title),
         _crossed(length, is_text),
         _crossed(share(linked, chars), is_text, n_blocks > 1),
         _crossed(share(marked, chars), is_text),
         _crossed(share(free, forest.of_page(free)), is_paragraph),
         _crossed(share(paragraphs, most), is_paragraph),
-        _crossed(is_clutter, has_title, holds_most, n_blocks > 3),
-        _crossed(before_title, has_title, page_has_title, holds_most),
+        _crossed(is_clutter, has_title, holds_body, n_blocks > 3),
+        _crossed(before_title, has_title, page_has_title, holds_body),
+        _crossed(in_section, in_body, holds_body, has_title, page_has_title),
         _crossed(declared_above, declared_below, forest.of_page(declared_below), is_declared),
         *(_crossed(forest.hints >> bit & 1 > 0, has_title) for bit in range(len(HINTS))),
     ]
@@ -59,6 +70,21 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     return np.stack([values for values, _ in traits]) + (np.cumsum(sizes) - sizes)[:, None], int(sizes.sum())
 
 
+def _titles(forest: Forest, is_eligible: np.ndarray, clutter_above: np.ndarray) -> np.ndarray:
+    """Mark the likeliest title of each page: its last ``h1``, since a logo comes first, or else its first ``h2``.
+
+    Among headings of one rank, those with the least clutter around them are preferred.
+    """
+    headings = np.flatnonzero(np.isin(forest.tag, [TAG["h1"], TAG["h2"]]) & is_eligible)
+    is_minor = forest.tag[headings] == TAG["h2"]
+    headings, is_minor = (values[~is_minor | (clutter_above[headings] == 0)] for values in (headings, is_minor))
+    position = np.where(is_minor, headings, -headings)
+    ranked = headings[np.lexsort((position, clutter_above[headings], is_minor, forest.page[headings]))]
+    is_title = np.zeros(len(forest.tag), bool)
+    is_title[ranked[run_starts(forest.page[ranked])]] = True
+    return is_title
+
+
 def _crossed(*factors: np.ndarray | tuple[np.ndarray, int]) -> tuple[np.ndarray, int]:
     """Number each combination of flags and of ``(values, how many there can be)``."""
     combined, total = 0, 1

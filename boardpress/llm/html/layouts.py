@@ -34,8 +34,13 @@ class _Composer:
         self._chance = chance
         self._style = chance.choice(["elements", "elements", "names", "names", "both", "neither"])
         self._content: list[str] = []
+        self._in_article = False
 
     def page(self) -> tuple[str, str]:
+        body = self._chance.choices([self._nested, self._tabular, self._bare], [88, 8, 4])[0]()
+        return (f"<body>{body}</body>" if self._often(0.9) else body), "\n".join(self._content)
+
+    def _nested(self) -> str:
         before = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         middle = "" if self._often(0.03) else self._article()
         if self._often(0.5):
@@ -43,11 +48,17 @@ class _Composer:
             middle = self._part("main", self._some(0.2, self._menu, self._sidebar) + middle + beside)
         middle = self._some(0.2, self._sidebar) + middle
         middle += self._some(0.3, self._comments, self._sidebar, self._advert, self._form)
-        body = self._framed(before + self._framed(middle) + self._some(0.8, self._footer) + self._some(0.2, self._notice))
-        if self._often(0.04):
-            self._content = []
-            body = self._some(0.5, self._title) + self._body(with_clutter=False)
-        return (f"<body>{body}</body>" if self._often(0.9) else body), "\n".join(self._content)
+        after = self._some(0.8, self._footer) + self._some(0.2, self._notice)
+        return self._framed(before + self._framed(middle) + after)
+
+    def _tabular(self) -> str:
+        middle = self._chance.choice([self._article, self._bare])
+        rows = [[self._header], [self._menu, middle, self._sidebar], [self._chance.choice([self._footer, self._blurb])]]
+        cells = ("".join(f"<td>{make()}" for make in row if make == middle or self._often(0.7)) for row in rows)
+        return "<table>" + "".join(f"<tr>{row}" for row in cells if row) + "</table>"
+
+    def _bare(self) -> str:
+        return self._some(0.7, self._title) + self._body(with_clutter=False)
 
     def _often(self, probability: float) -> bool:
         return self._chance.random() < probability
@@ -72,24 +83,30 @@ class _Composer:
         """Wrap a part of the page as this site would."""
         is_semantic = self._style in ("elements", "both") and kind in _SEMANTIC and self._often(0.85)
         tag = _SEMANTIC[kind] if is_semantic else self._chance.choice(["div", "div", "div", "section"])
-        if self._style == "neither" or (is_semantic and self._style == "elements"):
+        is_unnamed = self._style == "neither" or (kind != "article" and not self._in_article and self._often(0.1))
+        if is_unnamed or (is_semantic and self._style == "elements"):
             return f"<{tag}>{inner}</{tag}>"
         prefix = self._name(self._chance.choice(["article", "main", "frame"])) + "-" if self._often(0.25) else ""
         return f'<{tag} class="{prefix}{self._name(kind)}">{inner}</{tag}>'
 
     def _framed(self, inner: str) -> str:
-        while self._often(0.3):
-            name = self._name("frame") + self._some(0.15, lambda: "-" + self._name(self._chance.choice(list(HINT_WORDS))))
-            frames = ["<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<form>{}</form>", f'<div class="{name}">{{}}</div>']
+        deeper = 0.9 if self._often(0.03) else 0.3
+        while self._often(deeper):
+            # A frame may be named after anything that it holds, as in "has-sidebar".
+            held = self._name(self._chance.choice(list(HINT_WORDS)))
+            named = f'<div class="{self._name("frame")}-{held if self._often(0.15) else "x"}">{{}}</div>'
+            frames = ["<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<form>{}</form>", named]
             inner = self._chance.choices(frames, [4, 1, 0.3, 0 if self._style == "neither" else 6])[0].format(inner)
         return inner
 
     def _article(self) -> str:
+        self._in_article = True
         inner = self._some(0.85, self._title) + self._some(0.15, self._extras)
         body = self._body(with_clutter=True)
         inner += self._chance.choice([body, body, body, f"<div>{body}</div>", self._part("article", body)])
         if self._style != "neither":
             inner += self._some(0.15, self._extras, self._sidebar, self._footer, self._comments)
+        self._in_article = False
         return self._part(self._chance.choice(["article", "article", "main"]), inner)
 
     def _title(self) -> str:
@@ -102,15 +119,14 @@ class _Composer:
         longest = self._chance.choice([8, 60, 300, 300])
         blocks = []
         for _ in range(int(16 ** self._chance.random())):
-            blocks.append(paragraph.format(self._paragraph(longest)) + self._some(0.2, self._structure))
+            blocks.append(paragraph.format(self._with_links(self._kept(longest))) + self._some(0.2, self._structure))
             if with_clutter and self._often(0.08):
                 marked = [] if self._style == "neither" else [self._advert, self._advert, self._sidebar, self._notice]
                 blocks.append(self._chance.choice([self._form, self._hidden, self._menu, *marked])())
         return "".join(blocks)
 
-    def _paragraph(self, longest: int) -> str:
-        text = self._kept(longest)
-        n_links = self._chance.randint(0, text.count(" ") // 2) if self._often(0.2) else 0
+    def _with_links(self, text: str) -> str:
+        n_links = self._chance.randint(0, (text.count(" ") + 1) // 2) if self._often(0.2) else 0
         return text.replace("words", '<a href="/">words</a>', n_links)
 
     def _structure(self) -> str:
@@ -119,7 +135,7 @@ class _Composer:
             [
                 ("{}", "<h2>{}</h2>", 1, 10),
                 ("{}", "<h3>{}</h3>", 1, 10),
-                ("{}", self._chance.choice(["<h4>{}</h4>", "<h5>{}</h5>", "<h6>{}</h6>"]), 1, 10),
+                ("{}", "<h{0}>{{}}</h{0}>".format(self._chance.choice("14456")), 1, 10),
                 ("{}", "<pre>{}</pre>", 1, 80),
                 ("<ul>{}</ul>", "<li>{}</li>", 6, 25),
                 ("<ol>{}</ol>", "<li>{}", 6, 25),
@@ -140,7 +156,7 @@ class _Composer:
         return outer.format("".join(map(item.format, links)))
 
     def _blurb(self, length: int = 40) -> str:
-        return self._chance.choice(["{}<br>", "<p>{}</p>"]).format(self._words(length))
+        return self._chance.choice(["{}<br>", "<p>{}</p>"]).format(self._with_links(self._words(length)))
 
     def _heading(self) -> str:
         return self._chance.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(self._words(4))
@@ -152,7 +168,7 @@ class _Composer:
         return self._part("menu", self._links(3))
 
     def _header(self) -> str:
-        logo = self._chance.choice(['<a href="/">{}</a>', '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>"])
+        logo = self._chance.choice(['<a href="/">{}</a>', '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<p>{}</p>"])
         return self._part("header", logo.format(self._words(4)) + self._some(0.4, self._blurb, self._menu, self._form))
 
     def _footer(self) -> str:

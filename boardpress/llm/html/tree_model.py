@@ -20,6 +20,8 @@ from boardpress.llm.html.features import node_features
 CLUTTER, FRAME, CONTENT = STATES = range(3)
 
 _PAGES_PER_STEP = 25
+# Step sizes for the weights, of which some twenty add up at each node, and for the edges.
+_RATES = (0.25, 1.5)
 
 
 def sum_product(forest: Forest, nodes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +52,7 @@ class ContentModel:
     edges: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: Sequence[tuple[str, str]], epochs: int = 5, rate: float = 0.3) -> ContentModel:
+    def fit(cls, labelled: Sequence[tuple[str, str]], epochs: int = 10) -> ContentModel:
         """Maximise the likelihood of pages given as ``(html, main text)``, a block on each line, by Adagrad."""
         if not labelled:
             raise ValueError("There are no labelled pages to learn from.")
@@ -65,7 +67,7 @@ class ContentModel:
         parameters = model.weights, model.edges
         squares = [np.ones_like(values) for values in parameters]
         for step in steps * epochs:
-            for values, history, gradient in zip(parameters, squares, model._gradients(*step)):
+            for values, history, rate, gradient in zip(parameters, squares, _RATES, model._gradients(*step)):
                 history += gradient**2
                 values += rate * gradient / np.sqrt(history)
         return model
@@ -90,7 +92,10 @@ class ContentModel:
         surplus = np.tile(truth - marginals, (len(features), 1))
         of_weights = [np.bincount(features.ravel(), column, len(self.weights)) for column in surplus.T]
         children = np.flatnonzero(forest.depth)
-        return np.column_stack(of_weights), truth[forest.parent[children]].T @ truth[children] - pairs
+        of_edges = truth[forest.parent[children]].T @ truth[children] - pairs
+        # Clutter can stand anywhere. Were it to count against its parent, enough adverts would sink an article.
+        of_edges[:, CLUTTER] = 0
+        return np.column_stack(of_weights), of_edges
 
 
 def _states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:

@@ -29,7 +29,7 @@ _SPACE_MARK = "▁"
 # No piece reaches across these borders, so the segments between them are encoded on their own.
 _SEGMENTS = re.compile(r" *[^ \n]+| +|\n")
 _BAD_BYTE = re.compile("[\udc80-\udcff]")
-_MEMO_ENTRIES = 340_000
+_MEMO_ENTRIES = 680_000
 _MEMO_KEY_CHARS = 40
 
 
@@ -83,6 +83,7 @@ class PieceModel:
             prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
             self._next_shorter[piece] = next((p for p in prefixes if p in self._ids or len(p) == 1), None)
         self._matcher.make_automaton()
+        self._joined = {piece[at : at + 2] for piece in self._ids for at in range(len(piece) - 1)}
         self._fits, self._encoded = _Memo(self._survives_merging), _Memo(self._encode_segment)
         self._refuse_other_kinds(listing)
 
@@ -115,6 +116,9 @@ class PieceModel:
             return _BAD_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
     def _encode_segment(self, segment: str) -> bytes:
+        # A last character that no piece joins to the one before, such as a comma, makes no new word.
+        if 1 < len(segment) <= _MEMO_KEY_CHARS and segment[-2:] not in self._joined:
+            return self._encoded[segment[:-1]] + self._encoded[segment[-1]]
         ids = self._ids
         return b"".join([ids.get(piece) or self._spelled_out(piece) for piece in self._search(segment)])
 

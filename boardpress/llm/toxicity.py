@@ -2,7 +2,8 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and a window is flagged if the toxic dictionary makes it shorter
-by a calibrated number of bytes. The flagged windows give the document's score.
+by a calibrated number of bytes. The passage with the most flags gives the document's score, so no
+amount of clean text can dilute a toxic passage.
 
 Two things keep a single abusive word from drowning in the noise of a compressor. Words are
 respelled as codes of eight bytes, so that a dictionary matches a whole word or none of it. And
@@ -27,6 +28,7 @@ from boardpress.llm.tasks import slices
 from boardpress.llm.words import hashed_words, shingle_set
 
 WINDOW_WORDS = 32
+PASSAGE_WINDOWS = 24
 # The size of each of a dictionary's two parts: the wording of its own class, and the common one.
 PART_BYTES = 1 << 15
 
@@ -82,16 +84,14 @@ def fit_toxicity(
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts, toxic = _without_near_copies(_sample(keyed_texts(docs), marks, max_examples, max_bytes))
-    common = _trained([window for words in texts[::_FOLDS] for window in _windows(words)])
-
     gains = [None] * len(texts)
     for fold in range(_FOLDS):
         others = np.flatnonzero(np.arange(len(texts)) % _FOLDS != fold)
-        dictionaries = _train_dictionaries([texts[i] for i in others], toxic[others], common)
+        dictionaries = _train_dictionaries([texts[i] for i in others], toxic[others])
         gains[fold::_FOLDS] = dictionaries.gains(texts[fold::_FOLDS])
     fits = {threshold: _logistic_fit(_features(gains, threshold), toxic) for threshold in _THRESHOLDS}
     best = min(fits, key=lambda threshold: fits[threshold][0])
-    return ToxicityModel(_train_dictionaries(texts, toxic, common), best, fits[best][1])
+    return ToxicityModel(_train_dictionaries(texts, toxic), best, fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -154,17 +154,16 @@ def _windows(words: np.ndarray) -> Iterator[bytes]:
     return (data[at : at + size] for at in range(0, len(data), size))
 
 
-def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, common: bytes) -> Dictionaries:
+def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     if toxic.all() or not toxic.any():
-        return Dictionaries(common, common)
+        return Dictionaries(bytes(PART_BYTES), bytes(PART_BYTES))
     classes = [[words for words, label in zip(texts, toxic) if label == wanted] for wanted in (True, False)]
     usage = [np.sort(np.concatenate([shingle_set(words, 1) for words in own])) for own in classes]
-    parts = []
-    for own, own_usage, other_usage in zip(classes, usage, reversed(usage)):
-        words = pa.array(np.concatenate(own))
-        typical = words.filter(pc.is_in(words, pa.array(_typical_words(own_usage, other_usage))))
-        parts.append(_trained(list(_windows(typical.to_numpy()))) + common)
-    return Dictionaries(*parts)
+    typical = [_typical_words(*usage), _typical_words(*reversed(usage))]
+    words = pa.array(np.concatenate(texts))
+    is_common = pc.invert(pc.is_in(words, pa.array(np.concatenate(typical))))
+    common = _trained(words.filter(is_common).to_numpy())
+    return Dictionaries(*(_trained(own) + common for own in typical))
 
 
 def _typical_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -176,12 +175,12 @@ def _typical_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return words[(evidence >= _MIN_EVIDENCE) & (here / len(own) >= _MIN_LIFT * there / len(other))]
 
 
-def _trained(windows: list[bytes]) -> bytes:
-    """Dictionary content of ``PART_BYTES``. Text that fits whole needs no trainer to choose from it."""
-    content = b"".join(windows)
+def _trained(words: np.ndarray) -> bytes:
+    """Dictionary content of ``PART_BYTES``. Words that fit whole need no trainer to choose among them."""
+    content = words.tobytes()
     if len(content) > PART_BYTES:
-        content = zstandard.train_dictionary(PART_BYTES, windows, k=64, d=8, split_point=1.0).as_bytes()
-    return content.rjust(PART_BYTES, b"\0")
+        content = zstandard.train_dictionary(PART_BYTES, list(_windows(words)), k=64, d=8, split_point=1.0).as_bytes()
+    return content.rjust(PART_BYTES, b"\xff")
 
 
 def _compressor(content: bytes):
@@ -193,10 +192,16 @@ def _compressor(content: bytes):
 
 
 def _features(gains: Iterable[np.ndarray], threshold: int) -> np.ndarray:
-    counts = np.array([(np.count_nonzero(own >= threshold), len(own)) for own in gains]).reshape(-1, 2)
-    flagged, windows = counts.T
-    share = flagged / np.maximum(windows, 1)
-    return np.column_stack([np.ones(len(counts)), np.log1p(flagged), 4 * np.sqrt(share)])
+    """A constant, and the number and the density of the flags in each text's worst passage."""
+    flags, windows = np.array([_worst_passage(own, threshold) for own in gains]).reshape(-1, 2).T
+    return np.column_stack([np.ones(len(flags)), np.log1p(flags), 4 * np.sqrt(flags / np.maximum(windows, 1))])
+
+
+def _worst_passage(gains: np.ndarray, threshold: int) -> tuple[int, int]:
+    """The flags and the windows of the passage with most flags. A window has one per multiple of the threshold."""
+    totals = np.concatenate([[0], np.cumsum(np.maximum(gains, 0) // threshold)])
+    length = min(PASSAGE_WINDOWS, len(gains))
+    return (totals[length:] - totals[: len(totals) - length]).max(), length
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
