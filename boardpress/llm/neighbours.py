@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardpress.llm.kmeans_tree import KMeansTree
 from boardpress.llm.tables import stage
-from boardpress.llm.tasks import expand, map_rows, per_worker, run_starts
+from boardpress.llm.tasks import expand, map_rows, per_worker, run_starts, runs_of
 
 # A task holds one shard of about this many vectors at a time. A larger leaf spans several shards.
 SHARD_ROWS = 4096
@@ -120,7 +120,8 @@ class VectorIndex:
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = shard = None
-            for (number, is_query), runs in itertools.groupby(_runs(batches), lambda run: run[0]):
+            for turn, runs in itertools.groupby(runs_of(batches, "turn"), lambda run: run[0]):
+                number, is_query = divmod(turn, 2)
                 if not is_query:
                     loaded, shard = number, _Shard(pa.concat_batches([rows for _, rows in runs]), length)
                 elif number == loaded:
@@ -132,8 +133,9 @@ class VectorIndex:
         stored = self.rows.withColumn("shard", F.floor(place / shard_rows))
         asking = usable_vectors(queries).where(F.size("vector") == length)
         routed = map_rows(asking, route, "shard long, vec_id long, vector array<double>, leaves array<int>")
-        together = stored.unionByName(routed, allowMissingColumns=True).withColumn("is_query", leaf.isNull())
-        shards = together.repartition("shard").sortWithinPartitions("shard", "is_query")
+        # A task sees a shard's vectors first, and then streams its queries past them.
+        together = stored.unionByName(routed, allowMissingColumns=True).repartition("shard")
+        shards = together.withColumn("turn", 2 * F.col("shard") + leaf.isNull().cast("int")).sortWithinPartitions("turn")
         return _top(shards.mapInArrow(scan, _MATCHES), k).select("query_id", "rank", "vec_id", "score")
 
     def _draw(self, vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
@@ -184,15 +186,6 @@ class _Shard:
         return products
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut sorted batches wherever the shard changes or its queries begin."""
-    for batch in batches:
-        keys = 2 * batch["shard"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
-        starts = run_starts(keys)
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            yield divmod(int(keys[start]), 2), batch.slice(start, stop - start)
-
-
 def _top(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)

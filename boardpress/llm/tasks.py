@@ -41,6 +41,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(start, stop - start)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches wherever an integer column changes: each run of rows, after its value."""
+    for batch in batches:
+        values = batch[column].to_numpy()
+        starts = run_starts(values)
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield int(values[start]), batch.slice(start, stop - start)
+
+
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as tuples, for rows that are much work each.
 
