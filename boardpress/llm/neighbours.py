@@ -135,7 +135,8 @@ class VectorIndex:
         routed = map_rows(asking, route, "shard long, vec_id long, vector array<double>, leaves array<int>")
         # A task sees a shard's vectors first, and then streams its queries past them.
         together = stored.unionByName(routed, allowMissingColumns=True).repartition("shard")
-        shards = together.withColumn("turn", 2 * F.col("shard") + leaf.isNull().cast("int")).sortWithinPartitions("turn")
+        in_order = 2 * F.col("shard") + leaf.isNull().cast("int")
+        shards = together.withColumn("turn", in_order).sortWithinPartitions("turn")
         return _top(shards.mapInArrow(scan, _MATCHES), k).select("query_id", "rank", "vec_id", "score")
 
     def _draw(self, vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:

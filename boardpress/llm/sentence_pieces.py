@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -103,8 +103,8 @@ class PieceModel:
     def decode(self, packed: bytes) -> str:
         """The text of packed ids. Each fallback byte that is no part of a character becomes U+FFFD."""
         ids = np.frombuffer(packed, "<u4")
-        controls = np.flatnonzero(self._is_control[ids]).tolist()
-        runs = [ids[start + 1 : stop] for start, stop in zip([-1, *controls], [*controls, len(ids)]) if stop > start + 1]
+        borders = [-1, *np.flatnonzero(self._is_control[ids]).tolist(), len(ids)]
+        runs = [ids[start + 1 : stop] for start, stop in pairwise(borders) if stop > start + 1]
         text = "".join(map(self._decode_run, runs))
         return text[1:] if runs and runs[0][:1].tobytes() in self._opens_word else text
 

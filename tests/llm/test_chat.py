@@ -12,7 +12,9 @@ from tests.llm.support import ODD_TEXTS, documents, stored_rows
 from tests.support.tables import assert_same_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "[ROLE]", "[/ROLE]", "&#91;", "&#38;", "&", "#", "<", "[", "a\n"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "[ROLE]", "[/ROLE]"]
+FRAGMENTS += ["&#91;", "&#38;", "&", "#", "<", "[", "a\n"]
+SHARED_CLOSING = {"user": ("[U]", "##"), "assistant": ("[A]", "##")}
 hostile_text = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -27,7 +29,7 @@ def expected_digests(rows):
         yield conv_id, len(turns), digests[0], len(loss), digests[1]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate({"user": ("[U]", "##"), "assistant": ("[A]", "##")})])
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(SHARED_CLOSING)])
 @settings(max_examples=300)
 @given(st.lists(st.builds(Turn, st.sampled_from(["user", "assistant", "system"]) | hostile_text, hostile_text)))
 def test_any_turns_parse_back(template, turns):
@@ -69,7 +71,8 @@ def test_the_text_and_its_loss_spans(spark):
 def test_stored_odd_and_very_long_conversations_read_back(spark, generated_dir):
     rows = stored_rows(generated_dir, "conversations", "conv_id", "turn", "role", "text")
     rows += [(-1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(ODD_TEXTS + FRAGMENTS)]
-    rows += [(-2, None, "assistant", "last"), (-2, -1, None, "first"), *[(-2, 0, "user", "b")] * 2, (-2, 0, "user", "a")]
+    rows += [(-2, None, "assistant", "last"), (-2, -1, None, "first")]
+    rows += [*[(-2, 0, "user", "b")] * 2, (-2, 0, "user", "a")]
     rows += [(None, turn, "assistant", f"{turn}</s>" * 2000) for turn in range(700)]
     result = audit_formatting(documents(spark, rows, SCHEMA))
     assert_same_rows(result.drop("formatted_chars"), expected_digests(rows))

@@ -19,6 +19,7 @@ SCHEMA = "page_id long, url string, html string"
 FIRST, SECOND, OTHER = prose(1, 70), prose(2, 45), prose(3, 25)
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "World", "Sport", "About us"))
 ARTICLE = f"<h1>The title</h1><p>{FIRST}</p><h2>More</h2><p>Yes.</p><p>{SECOND}</p>"
+COMMENT = f"<article><p>{prose(4, 150)}</p></article>"
 MAIN_TEXT = f"The title\n{FIRST}\nMore\nYes.\n{SECOND}"
 
 LAYOUTS = {
@@ -29,7 +30,7 @@ LAYOUTS = {
         <div id="sidebar"><p>{OTHER}</p></div></div><div class="site_footer">{OTHER}</div>""",
     "clutter inside": f"""<article><header><h1>The title</h1></header><p>{FIRST}</p><div class="ad-slot">{OTHER}</div>
         <h2>More</h2><p>Yes.<p>{SECOND}</p><form><p>Sign up now</p><input><button>Go</button></form>
-        <section id="comments"><h3>3 replies</h3>{f"<article><p>{prose(4, 150)}</p></article>" * 3}</section></article>""",
+        <section id="comments"><h3>3 replies</h3>{COMMENT * 3}</section></article>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Copyright <a href="/">Site</a></table>""",
     "meaningless names": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{OTHER}</div>
         <div class="x3"><div class="x4">{ARTICLE}</div><div class="x5"><h3>Top</h3><ul>{LINKS}</ul></div></div>

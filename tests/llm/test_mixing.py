@@ -65,7 +65,8 @@ def test_the_query_meets_the_weights_of_the_domains(spark, generated_dir):
 
 
 def test_odd_rows(spark):
-    used = [(1, "a b", None, None), (None, "c", "en", "a"), *[(2, "d", "en", "a")] * 2, (3, prose(0, 90_000), "de", "a")]
+    used = [(1, "a b", None, None), (None, "c", "en", "a"), *[(2, "d", "en", "a")] * 2]
+    used.append((3, prose(0, 90_000), "de", "a"))
     unused = [(4, None, "en", "a"), (5, " \n", "xx", "only blank")]
     mixed = mix_sources(documents(spark, used + unused, SCHEMA), Recipe(share=2, max_epochs=2))
     assert_same_rows(mixed, [(*row, *CLASHING) for row in used * 2])

@@ -50,9 +50,9 @@ def test_clustered_vectors_need_few_visits_and_a_hot_vector_spans_shards(spark,
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [3e200, 4e200]), (2, [0.0, 1e-200]), (1, [0.0, -5.0]), (3, [-1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [3e200, 4e200]), (2, [0.0, 1e-200]), (1, [0.0, -5.0])]
     rows += [(50, None), (100, [0.0, -0.0]), (4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (8, [])]
-    rows += [(None, [1.0, 0.0]), (150, [1.0, 0.0, 0.0])]
+    rows += [(3, [-1.0, 0.0]), (None, [1.0, 0.0]), (150, [1.0, 0.0, 0.0])]
     table = documents(spark, rows, SCHEMA)
     result = VectorIndex(table).search(table.where("vec_id % 50 = 0"), k=5, visits=1)
     assert_same_rows(result, [(0, 1, 7, 0.6), (0, 2, 1, 0.0), (0, 3, 2, 0.0), (0, 4, 3, -1.0)])

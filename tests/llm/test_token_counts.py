@@ -50,7 +50,9 @@ def test_the_query_equals_the_library(spark, generated_dir):
     assert_same_rows(plans.token_counts(spark, generated_dir), expected)
 
 
-@pytest.mark.parametrize(("name", "max_frequent"), [(plans.WORD_TOKENIZER, 0), (plans.WORD_TOKENIZER, 500), (plans.PIECE_MODEL, 50)])
+@pytest.mark.parametrize(
+    ("name", "max_frequent"), [(plans.WORD_TOKENIZER, 0), (plans.WORD_TOKENIZER, 500), (plans.PIECE_MODEL, 50)]
+)
 def test_odd_rows_whatever_share_is_broadcast(spark, name, max_frequent):
     rows = odd_documents()
     expected = [(doc_id, len((text or "").encode()), library_count(name)(text or "")) for doc_id, text in rows]

@@ -23,7 +23,8 @@ def text(seed, n_words, n_insults=0):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, text(number, 30 + number, 3 * (number % 5 == 0))) for number in range(400)]
-    labels = [(number, int(number % 5 == 0)) for number in range(400)] + [(0, 1), (5, 0), (1, None), (None, 1), (999, 1)]
+    labels = [(number, int(number % 5 == 0)) for number in range(400)]
+    labels += [(0, 1), (5, 0), (1, None), (None, 1), (999, 1)]
     return fit_toxicity(documents(spark, [*rows, (7, None), (None, "no id")]), frame(spark, labels, LABELS))
 
 
