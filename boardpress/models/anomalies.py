@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpress.operators.extracts.metric_rows import SERIES_KEY
+from boardpress.operators.skew import lookup_table
+from boardpress.sources.scratch import materialize
 
 # The level is the median of this many points on either side and the point itself.
 _NEIGHBOURS = 6
@@ -17,6 +19,8 @@ _NEIGHBOURS = 6
 _MAD_TO_SIGMA = 1.4826
 # No series is trusted to be steadier than this, about 5% from point to point.
 _MIN_SPREAD = 0.05
+# The usual spread of a metric counts as much as this many points of one of its series.
+_POOLED_POINTS = 3
 
 
 def _to_log_scale(value: Column) -> Column:
@@ -27,12 +31,13 @@ def _from_log_scale(scaled: Column) -> Column:
     return F.signum(scaled) * F.expm1(F.abs(scaled))
 
 
-def score_figures(figures: DataFrame, threshold: float = 6.0, min_points: int = 6) -> DataFrame:
+def score_figures(figures: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Add each figure's ``expected_value``, a robust z ``score`` and whether it ``is_anomaly``.
 
     ``figures`` has one ``value`` per dataset, segment, metric and ``period``, so the calendar bounds
-    each window here. A daily series has a weekly season, any other a yearly one. A series shorter
-    than ``min_points`` has null scores.
+    each window here. A daily series has a weekly season, any other a yearly one. Every figure is
+    scored: a series' spread is a blend of its own and that of its metric, so a short one leans on
+    the others.
     """
     series = Window.partitionBy(*SERIES_KEY)
     nearby = series.orderBy("period").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
@@ -42,7 +47,6 @@ def score_figures(figures: DataFrame, threshold: float = 6.0, min_points: int =
     is_daily = F.datediff(F.max("period").over(series), F.min("period").over(series)) < 3 * n_points
     levelled = figures.where(F.col("value").isNotNull()).withColumns(
         {
-            "n_points": n_points,
             "phase": F.when(is_daily, F.dayofweek("period")).otherwise(F.month("period")),
             "level": F.percentile(scaled, 0.5).over(nearby),
         }
@@ -58,11 +62,16 @@ def score_figures(figures: DataFrame, threshold: float = 6.0, min_points: int =
     # A point that is itself a median has no residual and says nothing about the spread. Small
     # counts vary by chance alone, by about their square root.
     residual = scaled - F.col("expected")
-    typical = F.median(F.when(F.abs(residual) > 1e-9, F.abs(residual))).over(series)
+    miss = F.when(F.abs(residual) > 1e-9, F.abs(residual))
+    measured = materialize(
+        fitted.withColumns({"n_misses": F.count(miss).over(series), "log_miss": F.log(F.median(miss).over(series))})
+    )
+    pooled = lookup_table(measured, "metric", pooled_log_miss=F.avg("log_miss"))
+    own = F.zeroifnull(F.col("n_misses") * F.col("log_miss"))
+    typical = F.exp((own + _POOLED_POINTS * F.col("pooled_log_miss")) / (F.col("n_misses") + _POOLED_POINTS))
     counting_noise = F.exp(-F.abs("expected") / 2)
     spread = F.greatest(_MAD_TO_SIGMA * typical, counting_noise, F.lit(_MIN_SPREAD))
-    return fitted.select(
-        *figures.columns,
-        _from_log_scale(F.col("expected")).alias("expected_value"),
-        F.when(F.col("n_points") >= min_points, residual / spread).alias("score"),
-    ).withColumn("is_anomaly", (F.abs("score") > threshold).eqNullSafe(True))
+    scored = measured.join(pooled, "metric", "left").select(
+        *figures.columns, _from_log_scale(F.col("expected")).alias("expected_value"), (residual / spread).alias("score")
+    )
+    return scored.withColumn("is_anomaly", F.abs("score") > threshold)

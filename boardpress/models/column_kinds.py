@@ -103,13 +103,15 @@ def classify_columns(files: DataFrame, signups: DataFrame) -> ModelRun:
     """Give every extract column that has values a ``predicted_kind`` and a ``personal_score``.
 
     ``is_hidden`` marks the columns worth a look: personal by their values, harmless by their
-    header. No data value is returned.
+    header. No data value is returned. A fifth of the files, by the hash of their path, is kept out
+    of training, and the report says how often their columns are given the kind of their header.
     """
+    is_held_out = F.pmod(F.xxhash64("path"), F.lit(5)) == 0
     columns = materialize(_extract_columns(files))
     kinds = F.lit(list(KINDS))
     examples = materialize(
         _known_columns(signups)
-        .union(columns.select("header_kind", "features"))
+        .union(columns.where(~is_held_out).select("header_kind", "features"))
         .select((F.array_position(kinds, F.col("kind")) - 1).alias("kind_no"), "features")
     )
     # A ridge spreads the evidence over all the features that tell a kind apart. Trees would settle on
@@ -131,10 +133,14 @@ def classify_columns(files: DataFrame, signups: DataFrame) -> ModelRun:
         )
         .withColumn("is_hidden", is_personal & ~is_flagged)
     )
+    agrees = (F.col("predicted_kind") == F.col("header_kind")).cast("int")
     report = predictions.agg(
         F.count("*").alias("n_columns"),
         F.count_if(is_flagged).alias("n_flagged_by_header"),
         F.count_if(is_flagged & is_personal).alias("n_confirmed_by_values"),
         F.count_if("is_hidden").alias("n_hidden"),
+        F.count_if(is_held_out).alias("n_held_out"),
+        F.avg(F.when(is_held_out, agrees)).alias("held_out_accuracy"),
+        F.avg(F.when(is_held_out & is_flagged, is_personal.cast("int"))).alias("held_out_recall"),
     )
     return ModelRun(predictions, report.first().asDict(), model)

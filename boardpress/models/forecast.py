@@ -10,8 +10,7 @@ from __future__ import annotations
 import math
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,38 +23,33 @@ BASELINE_WEEKS = 8
 
 _WEEKS_PER_YEAR = 365.25 / 7
 _HARMONICS = 3
-# With fewer weeks than this, trend and season cannot be told apart and the shape is flat.
-_MIN_WEEKS_FOR_SHAPE = 78
+# The ridge on the yearly trend, on early growth and on each wave, in units of a recent week's weight.
+# A short history, in which trend and season cannot be told apart, thus gives a nearly flat shape.
+_TREND_RIDGE, _GROWTH_RIDGE, _WAVE_RIDGE = 0.01, 0.1, 0.3
 # The age, in weeks, at which a week counts half: for the shape, and for a market's level.
 _SHAPE_HALF_LIFE = 52
 _LEVEL_HALF_LIFE = 6
 
 
-def _recency(half_life: int) -> Column:
-    return F.pow(2, F.col("week") / half_life)
-
-
-def _business_shape(history: DataFrame) -> Column:
-    """Fit log orders of all markets on a trend and yearly waves; return the fit for any ``week``."""
-    totals = history.groupBy("week").agg(F.sum("n_orders").alias("n_orders"))
-    n_weeks, first_week = totals.agg(F.count("*"), F.min("week")).first()
-    if n_weeks < _MIN_WEEKS_FOR_SHAPE:
+def _business_shape(history: DataFrame, n_weeks: int) -> Column:
+    """Fit log orders of all markets on a trend and yearly waves; return the fit for each ``week``."""
+    # One row per week, so the calendar bounds what is collected.
+    totals = sorted(history.groupBy("week").agg(F.sum("n_orders")).collect())
+    if not totals:
         return F.lit(1.0)
-    years = F.col("week") / _WEEKS_PER_YEAR
-    waves = [
-        wave(2 * math.pi * cycles * years)
-        for cycles in range(1, _HARMONICS + 1)
-        for wave in (F.sin, F.cos)
-    ]
-    terms = [years, F.log1p(F.col("week") - first_week), *waves]
+    weeks, n_orders = np.array(totals, float).T
+    timeline = np.arange(weeks[0], n_weeks)
+    years = timeline / _WEEKS_PER_YEAR
+    waves = [wave(2 * math.pi * cycles * years) for cycles in range(1, _HARMONICS + 1) for wave in (np.sin, np.cos)]
+    terms = np.column_stack([np.ones_like(years), years, np.log1p(timeline - weeks[0]), *waves])
+    ridge = np.diag([0, _TREND_RIDGE, _GROWTH_RIDGE, *[_WAVE_RIDGE] * len(waves)])
+
     # The log of a count is the less noisy the larger the count is.
-    examples = totals.select(
-        array_to_vector(F.array(*terms)).alias("features"),
-        F.log("n_orders").alias("label"),
-        (F.col("n_orders") * _recency(_SHAPE_HALF_LIFE)).alias("weight"),
-    )
-    fit = LinearRegression(solver="normal", weightCol="weight").fit(materialize(examples))
-    return F.exp(sum((float(b) * term for b, term in zip(fit.coefficients, terms)), F.lit(fit.intercept)))
+    weights = n_orders * 2 ** (weeks / _SHAPE_HALF_LIFE)
+    seen = terms[(weeks - weeks[0]).astype(int)]
+    weighted = seen.T * weights / weights.max()
+    coefficients = np.linalg.solve(weighted @ seen + ridge, weighted @ np.log(n_orders))
+    return F.get(F.lit(np.exp(terms @ coefficients)), F.col("week") - int(weeks[0]))
 
 
 def forecast_weekly_orders(
@@ -86,7 +80,7 @@ def forecast_weekly_orders(
         .join(counts, ["market_id", "week"], "left")
         .fillna({"n_orders": 0})
         .join(markets, "market_id")
-        .withColumn("shape", _business_shape(counts.where(is_past)))
+        .withColumn("shape", _business_shape(counts.where(is_past), n_weeks))
     )
 
     def past_total(amount: Column) -> Column:
@@ -94,7 +88,7 @@ def forecast_weekly_orders(
 
     week_start = F.date_add(F.lit(first_week), 7 * week)
     days_open = F.greatest(F.least(F.datediff("closed_on", week_start) + 1, F.lit(7)), F.lit(0))
-    recency = _recency(_LEVEL_HALF_LIFE)
+    recency = F.pow(2, week / _LEVEL_HALF_LIFE)
     level = F.zeroifnull(F.try_divide(past_total(recency * n_orders), past_total(recency * F.col("shape"))))
     baseline = past_total(F.when(week >= -BASELINE_WEEKS, n_orders).otherwise(0)) / BASELINE_WEEKS
     forecast = materialize(

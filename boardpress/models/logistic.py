@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model knows at most this many traits, each seen in at least this many examples. Any other
-# trait, such as one never seen before, adds nothing to a score.
-MAX_TRAITS = 256
-MIN_TRAIT_EXAMPLES = 30
+# However many traits there are, they are hashed into this many columns. Each gets two, so that two
+# traits that meet in one can still be told apart. The ridge shrinks the rare ones.
+TRAIT_COLUMNS = 512
 
 _NUMBER_PREFIX = "x_"
 
@@ -23,7 +23,7 @@ def as_evidence(
     rows: DataFrame, keep: Sequence[str], numbers: Mapping[str, Column], traits: Mapping[str, Column]
 ) -> DataFrame:
     """The ``keep`` columns and the model's inputs. A null number is zero; a null trait is a trait."""
-    named = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items())
+    named = (F.concat_ws("=", F.lit(name + copy), traits[name].cast("string")) for name in traits for copy in "12")
     return rows.select(
         *keep,
         *(F.zeroifnull(n.cast("double")).alias(_NUMBER_PREFIX + name) for name, n in numbers.items()),
@@ -36,24 +36,22 @@ def fit_logistic(examples: DataFrame, outcome: str, ridge: float = 0.002) -> Pip
 
     The model adds that chance to rows as ``score``, and as ``log_odds``.
     Reweighted least squares converges in a handful of passes, where gradient descent takes
-    dozens. One blank example of each outcome is added, as in Laplace's rule, which keeps the fit
-    finite when the examples are few or all alike.
+    dozens. One nearly blank example of each outcome is added, as in Laplace's rule, which keeps the
+    fit finite when the examples are few or all alike, and defined for a column that none of them uses.
     """
     numbers = [name for name in examples.columns if name.startswith(_NUMBER_PREFIX)]
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        *(F.lit(0.0) for _ in numbers), F.array().cast("array<string>"), F.col("id").cast("double")
-    )
-    labelled = examples.select(*numbers, "traits", F.col(outcome).cast("double").alias("label"))
-    stages = [
-        CountVectorizer(
-            inputCol="traits", outputCol="known_traits", vocabSize=MAX_TRAITS, minDF=MIN_TRAIT_EXAMPLES
-        ),
-        VectorAssembler(inputCols=[*numbers, "known_traits"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", regParam=ridge, tol=1e-4, predictionCol="score", linkPredictionCol="log_odds"
-        ),
+    encoders = [
+        HashingTF(inputCol="traits", outputCol="hashed_traits", numFeatures=TRAIT_COLUMNS),
+        VectorAssembler(inputCols=[*numbers, "hashed_traits"], outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(labelled.union(prior))
+    encoded = PipelineModel(encoders).transform(examples)
+    labelled = encoded.select("features", F.col(outcome).cast("double").alias("label"))
+    nearly_blank = array_to_vector(F.array_repeat(F.lit(0.001), len(numbers) + TRAIT_COLUMNS))
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(nearly_blank, F.col("id").cast("double"))
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=ridge, tol=1e-4, predictionCol="score", linkPredictionCol="log_odds"
+    )
+    return PipelineModel([*encoders, regression.fit(labelled.union(prior))])
 
 
 def score_quality(scored: DataFrame, outcome: str) -> dict[str, float | None]:

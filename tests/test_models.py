@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -14,6 +14,7 @@ from boardpress.models.adoption import weigh_non_adopters
 from boardpress.models.anomalies import score_figures
 from boardpress.models.column_kinds import classify_columns
 from boardpress.models.forecast import forecast_weekly_orders
+from boardpress.models.logistic import as_evidence, fit_logistic
 from boardpress.models.propensity import predict_churn, predict_first_orders, signup_evidence
 from boardpress.operators.extracts.metric_rows import FIGURE_KEY, merge_by_key
 from boardpress.plans import predictions, schedule
@@ -145,10 +146,35 @@ def test_a_yearly_peak_is_no_anomaly_but_a_slipped_digit_is(spark):
         return Decimal((1000 + 17 * (month % 5)) * (4 if month % 12 == 11 else 1) * (10 if month == 16 else 1))
 
     rows = [("d", date(2023 + month // 12, month % 12 + 1, 1), "s", "m", value(month)) for month in range(36)]
-    rows += [("d", date(2023, month, 1), "s", "too short", value(16 * month)) for month in range(1, 5)]
+    rows += [("d", date(2023, month - 12, 1), "short", "m", value(month)) for month in range(13, 18)]
+    rows += [("d", date(2023, 1, 1), "s", "a single point", value(0))]
     figures = frame(spark, rows, "dataset string, period date, segment string, metric string, value decimal(18,2)")
-    (flagged,) = score_figures(figures).where("is_anomaly").collect()
-    assert (flagged.period, flagged.expected_value) == (date(2024, 5, 1), pytest.approx(1030, rel=0.05))
+    scored = score_figures(figures)
+    assert scored.where("score IS NOT NULL").count() == len(rows)
+    assert sorted(tuples(scored.where("is_anomaly").select("segment", "period", "expected_value"))) == [
+        ("s", date(2024, 5, 1), pytest.approx(1030, rel=0.05)),
+        ("short", date(2023, 4, 1), pytest.approx(1030, rel=0.05)),
+    ]
+
+
+def test_each_of_300_traits_is_learned(spark):
+    rows = spark.range(6000).selectExpr("id % 300 AS kind", "id % 2 = 0 AS outcome")
+    examples = as_evidence(rows, ["kind", "outcome"], {}, {"kind": F.col("kind")})
+    scored = fit_logistic(examples, "outcome").transform(examples)
+    assert scored.where("(score > 0.5) = outcome").select("kind").distinct().count() >= 297
+
+
+def test_one_more_week_of_history_barely_moves_a_forecast(spark):
+    start = datetime(2026, 7, 6)
+    days = [start - timedelta(weeks=age) for age in range(1, 79) for _ in range(round(200 * 0.98**age))]
+    orders = frame(spark, [(at, at, 1, "s", day, day) for at, day in enumerate(days)], "service_orders")
+    last_weeks = []
+    for n_weeks in (77, 78):
+        known = orders.where(f"ordered_at >= '{start - timedelta(weeks=n_weeks)}'")
+        run = forecast_weekly_orders(known, frame(spark, [(1, "m")], "markets"), start.date())
+        last_weeks.append(max(tuples(run.predictions.select("week_start", "forecast_orders")))[1])
+    assert last_weeks[0] == pytest.approx(last_weeks[1], rel=0.005)
+    assert last_weeks[0] == pytest.approx(200 / 0.98**7, rel=0.03)
 
 
 def test_planted_faults_are_found_among_real_series(spark, generated_dir):
@@ -172,7 +198,9 @@ def test_personal_columns_are_recognised_under_harmless_headers(spark, generated
     ]
     tables = Warehouse(spark, generated_dir)
     files = tables.files.union(files_frame(spark, {"disguised": "\n".join(["a,b,c,d,e", *lines])}))
-    columns = classify_columns(files, tables.signups).predictions
+    run = classify_columns(files, tables.signups)
+    columns = run.predictions
+    assert run.report["n_held_out"] > 100 and run.report["held_out_accuracy"] > 0.95
     assert_same_rows(
         columns.where("path = 'disguised'").select("label", "predicted_kind", "is_hidden"),
         zip("abcde", ["name", "address", "device_id", "harmless", "harmless"], [True, True, True, False, False]),
