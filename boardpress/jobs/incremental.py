@@ -2,13 +2,16 @@
 
 Orders may be replayed, or arrive any length of time late, and none may be dropped. What must be
 remembered therefore grows with the history, so it is kept in Parquet tables, sorted by period so
-that a load reads back only the periods it touches. Each class has ``absorb(rows, label)``, which
-takes a weekly load as well as a micro-batch, and does nothing if that label is already in. A load
-that was interrupted must be repeated under the same label.
+that a load reads back only the periods it touches. Of those it shuffles only the rows with its own
+keys, so its cost follows the load and not the history. Each class has ``absorb(rows, label)``,
+which takes a weekly load as well as a micro-batch, and does nothing if that label is already in.
+A load that was interrupted must be repeated under the same label.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +24,21 @@ from boardpress.operators.metrics.orders import (
     total_money,
     unique_orders,
 )
-from boardpress.operators.skew import narrowed_to
+from boardpress.operators.skew import key_filter
+from boardpress.sources.scratch import materialize
 from boardpress.sources.stores import AppendLog, DatasetTable, KeyedTable
 
 
+def matching(
+    table: AppendLog, load: DataFrame, key: Sequence[str], before: str | None = None, where: Column | None = None
+) -> DataFrame:
+    """The stored rows that share their ``key`` with a row of the load. ``where`` lets the scan skip others."""
+    if table.is_blank(before):
+        return table.read(before)
+    has_key = key_filter(load, key)
+    return table.read(before, only=lambda rows: has_key(rows if where is None else rows.where(where)))
+
+
 class _OrderLedger:
     """The few columns needed of every order seen so far, each order once."""
 
@@ -37,24 +51,28 @@ class _OrderLedger:
             " amount decimal(18,2)",
         )
 
-    def admit(self, orders: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """Record a load. Returns its unseen orders, and the earlier ones of the periods it touches.
+    def admit(self, orders: DataFrame, label: str) -> tuple[DataFrame, Column]:
+        """Record a load. Returns its unseen orders, and a test for the periods that it touches.
 
         The load's periods, which the calendar bounds, and its span of receipt times become
         constants, so that the scans skip the rest of the ledger. A replay has the receipt time
         of its original.
         """
-        period = period_of("ordered_at", self.grain)
-        periods, first, last = orders.agg(
-            F.collect_set(period), F.min("received_at").cast("string"), F.max("received_at").cast("string")
+        period = period_of("ordered_at", self.grain).alias("period")
+        load = materialize(unique_orders(orders, "received_at", period, segment_label(), "user_id", "amount"))
+        periods, first, last = load.agg(
+            F.collect_set("period"), F.min("received_at").cast("string"), F.max("received_at").cast("string")
         ).first()
-        listed = ", ".join(f"DATE '{day}'" for day in periods) or "NULL"
-        earlier = self._log.read(before=label).where(f"period IN ({listed})")
-        span = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
-        originals = earlier.where(F.col("received_at").between(*span))
-        columns = ["received_at", period.alias("period"), segment_label(), "user_id", "amount"]
-        unseen = unique_orders(orders, *columns).join(originals, "order_id", "left_anti")
-        return self._log.append(unseen.sortWithinPartitions("period"), label), earlier
+        is_touched = F.expr("period IN ({})".format(", ".join(f"DATE '{day}'" for day in periods) or "NULL"))
+        in_span = F.col("received_at").between(*(F.lit(moment).cast("timestamp_ntz") for moment in (first, last)))
+        originals = matching(self._log, load, ["order_id"], label, is_touched & in_span)
+        unseen = load.join(originals, "order_id", "left_anti")
+        return self._log.append(unseen.sortWithinPartitions("period"), label), is_touched
+
+    def known_customers(self, unseen: DataFrame, label: str, is_touched: Column) -> DataFrame:
+        """Those ``period, segment, user_id`` of a load that an earlier one had too, with repeats."""
+        key = ["period", "segment", "user_id"]
+        return matching(self._log, unseen, key, label, is_touched).select(*key)
 
 
 class StoredScorecard:
@@ -79,7 +97,8 @@ class StoredScorecard:
         if self._table.has(label):
             return
         key = self._table.key
-        unseen, earlier = self._ledger.admit(orders, label)
+        unseen, is_touched = self._ledger.admit(orders, label)
+        earlier = self._ledger.known_customers(unseen, label, is_touched)
         is_new = F.col("is_new")
         added = (
             unseen.select(*key, "user_id", "amount", F.lit(True).alias("is_new"))
@@ -93,7 +112,7 @@ class StoredScorecard:
             )
         )
         revised = (
-            added.unionByName(self.read(), allowMissingColumns=True)
+            added.unionByName(self._table.read(only=lambda rows: rows.where(is_touched)), allowMissingColumns=True)
             .groupBy(*key)
             .agg(
                 *(F.sum(figure).alias(figure) for figure in ("n_customers", "n_orders", "revenue")),
@@ -125,7 +144,7 @@ class StoredGrowthStates:
         if self._table.has(label):
             return
         unseen, _ = self._ledger.admit(customer_orders(orders), label)
-        stored = narrowed_to(self.read(), unseen, "user_id").select(
+        stored = matching(self._table, unseen, ["user_id"]).select(
             "user_id",
             "period",
             F.col("n_orders").alias("n_stored"),
@@ -207,8 +226,8 @@ class StoredFirstOrders:
         if self._table.has(label):
             return
         account, day, since = Window.partitionBy("user_id"), F.to_date("ordered_at"), F.col("since")
-        arrived = _earliest_two(events.distinct(), day).withColumn("is_new", F.lit(True))
-        stored = narrowed_to(self._table.read(), events, "user_id").withColumn("is_new", F.lit(False))
+        arrived = materialize(_earliest_two(events.distinct(), day)).withColumn("is_new", F.lit(True))
+        stored = matching(self._table, arrived, ["user_id"]).withColumn("is_new", F.lit(False))
         eligible = (
             arrived.unionByName(stored)
             .repartition("user_id")

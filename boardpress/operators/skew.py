@@ -7,6 +7,7 @@ join straight back onto an aggregate, or a join whose input is small but whose o
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ MAX_SALTS = 1024
 MAX_HOT_KEYS = 1000
 # The largest measured table that is broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
+# Bounds a broadcast Bloom filter. With 16 million keys it lets 3% of the other rows through.
+MAX_BLOOM_WORDS = 1 << 21
 # What a row takes in a hash table beyond its own text.
 _BYTES_PER_ROW = 32
 
@@ -63,10 +66,33 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``key`` occurs in ``wanted``, which shuffles hardly any of the others.
+
+    Few keys are broadcast. Many are joined by a shuffle, after a Bloom filter of bounded size has
+    dropped nearly all the rows that cannot match. A key with a null matches nothing.
+    """
+    keys = materialize(wanted.select(*key).dropna().distinct())
+    is_few = fits_broadcast(keys)
+    joins = [(F.broadcast(keys), list(key))] if is_few else [_bloom_filter(keys), (keys, list(key))]
+    return lambda rows: reduce(lambda kept, join: kept.join(*join, "left_semi"), joins, rows).select(*rows.columns)
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A table of 64-bit words and the condition to join it on. All the bits of a key lie in one word."""
+    hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    word_no = F.pmod(F.shiftright(hashed, 24), F.lit(min(keys.count(), MAX_BLOOM_WORDS)))
+    mask = F.lit(0)
+    for shift in (0, 6, 12, 18):
+        bit_no = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit_no))
+    words = materialize(keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word")))
+    return F.broadcast(words), (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(mask) == mask)
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``; without a shuffle if those keys are few."""
-    keys = materialize(wanted.select(key).dropna().distinct())
-    return rows.join(broadcast_if_small(keys), key, "left_semi")
+    """The rows whose ``key`` occurs in ``wanted``."""
+    return key_filter(wanted, [key])(rows)
 
 
 def lookup_table(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:

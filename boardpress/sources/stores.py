@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,8 @@ from boardpress.sources import paths
 # subfolders that a read opens logarithmic in the number of updates.
 FOLD_AFTER = 16
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _LABEL = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"v(\d+)-(\d+)-({_LABEL})-[0-9a-f]{{8}}")
 
@@ -54,9 +56,17 @@ class AppendLog:
         self._commit(rows, label, deleted=F.lit(False))
         return self._scan([self._update(label)]).select(*self.schema.names)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table now, or as it was before the update labelled ``before``."""
-        return self._current(self._live_parts(before)).select(*self.schema.names)
+    def is_blank(self, before: str | None = None) -> bool:
+        """Whether no update is stored, or none was before the one labelled ``before``."""
+        return not self._live_parts(before)
+
+    def read(self, before: str | None = None, only: RowFilter | None = None) -> DataFrame:
+        """The table now, or as it was before the update labelled ``before``.
+
+        ``only`` is applied to each update before they are merged, so the rest of the table is never
+        shuffled. In a table with keys it must keep or drop all the rows of a key.
+        """
+        return self._current(self._live_parts(before), only).select(*self.schema.names)
 
     def compact(self) -> None:
         """Rewrite the whole table as one subfolder, after which reads are plain scans."""
@@ -64,19 +74,20 @@ class AppendLog:
         if len(parts) > 1:
             self._write(self._current(parts), 1, parts[-1].last, "folded")
 
-    def _current(self, parts: Sequence[_Part]) -> DataFrame:
+    def _current(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
         """The rows that a reader sees, given all the live parts."""
-        return self._scan(parts)
+        return self._scan(parts, only)
 
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+    def _combined(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
         """A run of updates as one update with the same effect."""
-        return self._scan(parts)
+        return self._scan(parts, only)
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_deleted", "boolean")
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        return only(rows) if only else rows
 
     def _parts(self) -> list[_Part]:
         parts = []
@@ -146,16 +157,17 @@ class DatasetTable(AppendLog):
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._commit(rows, label or uuid.uuid4().hex, deleted)
 
-    def _current(self, parts: Sequence[_Part]) -> DataFrame:
+    def _current(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
         # The first part is usually by far the largest. It is only filtered, never regrouped.
-        rows = self._scan(parts[:1])
+        rows = self._scan(parts[:1], only)
         if len(parts) > 1:
-            untouched = _filter_by(rows, self._keys(self._scan(parts[1:])), self.key, "left_anti")
-            rows = untouched.unionByName(self._combined(parts[1:]))
+            untouched = _filter_by(rows, self._keys(self._scan(parts[1:], only)), self.key, "left_anti")
+            rows = untouched.unionByName(self._combined(parts[1:], only))
         return rows.where(~F.col("_deleted"))
 
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._newest(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+    def _combined(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
+        rows = self._scan(parts, only)
+        return self._newest(rows) if len(parts) > 1 else rows
 
     def _keys(self, updates: DataFrame) -> DataFrame:
         return updates.select(*self.key).distinct()

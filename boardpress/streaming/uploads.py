@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardpress.functions.pii import DEFAULT_RULES, PiiRules
 from boardpress.functions.text import sha256
+from boardpress.jobs.incremental import matching
 from boardpress.jobs.pushes import open_file_store
 from boardpress.operators.extracts.records import parse_files
 from boardpress.operators.extracts.uploads import latest_uploads, screen_uploads
@@ -41,7 +42,8 @@ class UploadScreen:
         """Screen the uploads not yet in the log. The log is written last and marks them as done."""
         if self.verdicts.has(label):
             return
-        unseen = uploads.dropDuplicates(["upload_id"]).join(self.verdicts.read(), "upload_id", "left_anti")
+        known = matching(self.verdicts, uploads, ["upload_id"])
+        unseen = uploads.dropDuplicates(["upload_id"]).join(known, "upload_id", "left_anti")
         checked = materialize(screen_uploads(unseen, self.rules))
         may_pass = F.col("verdict").isin("accepted", "deletion")
         self.accepted.append(checked.where(may_pass), label)
@@ -72,7 +74,7 @@ class LastGoodExtracts:
 
         # An initial file has no upload id, and gives way to a good upload of any age.
         stored = (
-            self.files.read()
+            matching(self.files, checked, ["path"])
             .where(F.col("upload_id").isNotNull())
             .select("path", F.struct(F.col("modified_at").alias("pushed_at"), "upload_id").alias("held"))
         )

@@ -1,7 +1,9 @@
 """Reading physical plans."""
 
 import re
+import uuid
 from contextlib import contextmanager
+from types import SimpleNamespace
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -33,3 +35,24 @@ def refusing_scale_hazards():
 
     with patch.object(DataFrameWriter, "__init__", check_first):
         yield
+
+
+@contextmanager
+def measuring(spark):
+    """Count the rows that the jobs inside the block shuffle, and list the plans that they write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    work, start_writing = SimpleNamespace(n_shuffled=0, plans=[]), DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        work.plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    context.setJobGroup(group, "measured")
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        yield work
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    work.n_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
