@@ -10,22 +10,20 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boardpress.functions.payload import build_id_in
 from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume, verify
+from boardpress.jobs.loads import transcode
 from boardpress.jobs.pushes import open_file_store, rebuild_after_push
-from boardpress.jobs.refresh import ExtractVariables, refresh_markets, save_extracts
+from boardpress.jobs.refresh import ExtractVariables, refresh_markets
 from boardpress.jobs.report import RunReport
+from boardpress.jobs.sql_extracts import SqlExtract, refresh_queries
 from boardpress.jobs.weekly import run_weekly
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.plans.listing import all_plans
 from boardpress.session import build_session
-from boardpress.sources.csv_extracts import as_csv_records
-from boardpress.sources.folders import read_files
-from boardpress.sources.output_folder import fetch_pages
+from boardpress.sources.folders import read_folder, read_in_pieces
+from boardpress.sources.output_folder import inspect_folder, read_build_ids
 from boardpress.sources.scratch import materialize
-from boardpress.sources.sql import run_query
 from boardpress.sources.warehouse import Warehouse
 
 
@@ -34,7 +32,7 @@ def _build_options(args: argparse.Namespace) -> BuildOptions:
 
 
 def _files(tables: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return read_files(tables.sources, args.data) if args.data else tables.files
+    return read_in_pieces(tables.sources, args.data) if args.data else tables.files
 
 
 def _run(tables: Warehouse, args: argparse.Namespace) -> None:
@@ -47,12 +45,21 @@ def _run(tables: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _extract(tables: Warehouse, args: argparse.Namespace) -> RunReport:
-    """Run a SQL file and save its result as one CSV extract, unless it is too short."""
+    """Run SQL files and save each result as a CSV extract, unless it is too short."""
+    if len(args.jobs) % 2:
+        raise SystemExit("Each SQL file must be followed by the name of its extract.")
+    extracts = [
+        SqlExtract(path, Path(sql).read_text(encoding="utf-8"), dict(args.var), args.parts)
+        for sql, path in zip(args.jobs[::2], args.jobs[1::2])
+    ]
     tables.register_views()
-    rows = run_query(tables.spark, args.sql.read_text(encoding="utf-8"), dict(args.var))
-    in_query_order = rows.withColumn("_position", F.monotonically_increasing_id())
-    records = as_csv_records(in_query_order, F.lit(args.path), rows.columns, ["_position"])
-    return save_extracts(records, tables.spark.sql("SELECT ? AS path", [args.path]), args.data)
+    return refresh_queries(tables.spark, extracts, args.data)
+
+
+def _transcode(tables: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a data folder as UTF-8 with uniform line ends, setting aside what cannot be read."""
+    files = read_folder(tables.spark, args.data) if args.data else tables.files
+    transcode(files, args.out).groupBy("status").count().show()
 
 
 def _refresh(tables: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -67,20 +74,21 @@ def _build(tables: Warehouse, args: argparse.Namespace) -> RunReport:
 
 def _resume(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Finish the sites that a stopped build left half done."""
-    pages = fetch_pages(tables.boards.select("dataset"), args.out)
-    stamps = materialize(pages.select("dataset", build_id_in(F.col("html")).alias("build_id")))
+    stamps = materialize(read_build_ids(tables.boards.select("dataset"), args.out))
     return resume(Catalog.of(tables), _files(tables, args), stamps, _build_options(args))
 
 
 def _push(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Apply extract_uploads to a stored data folder and rebuild the boards that change."""
     store = open_file_store(args.store, tables.files)
+    if args.compact:
+        store.compact()
     return rebuild_after_push(Catalog.of(tables), store, tables.uploads, args.push_id, _build_options(args))
 
 
 def _check(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Audit an output folder without changing it."""
-    return verify(Catalog.of(tables), fetch_pages(tables.boards.select("dataset"), args.out))
+    return verify(Catalog.of(tables), inspect_folder(tables.boards.select("dataset"), args.out))
 
 
 def _weekly(tables: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -99,8 +107,7 @@ def _assignment(text: str) -> tuple[str, str]:
 _REPEATABLE = {"type": _assignment, "action": "append", "default": []}
 _ARGUMENTS = {
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "a name from the list command"},
-    "sql": {"type": Path, "help": "a file holding one Spark SQL query"},
-    "path": {"help": "the extract's name inside the data folder"},
+    "jobs": {"nargs": "+", "metavar": "SQL PATH", "help": "a file with one Spark SQL query, then its extract's name"},
     "--tables": {"metavar": "DIR", "help": "the warehouse folder"},
     "--data": {"metavar": "DIR", "help": "the data folder; where optional, extract_files stands in for it"},
     "--out": {"metavar": "DIR", "help": "the output folder"},
@@ -112,6 +119,8 @@ _ARGUMENTS = {
     "--only": {"metavar": "TEXT", "help": "build only boards with this in their or their template's name"},
     "--as-of": {"type": date.fromisoformat, "help": "the last complete day of business"},
     "--built-at": {"type": datetime.fromisoformat, "help": "the build time; now by default"},
+    "--parts": {"action": "store_true", "help": "write each extract in parallel, as a new folder of CSV files"},
+    "--compact": {"action": "store_true", "help": "first fold the earlier pushes into one, to speed up reading"},
     "--allow-pii": {"action": "store_true", "help": "skip the personal-data guard; never for a public site"},
 }
 
@@ -129,11 +138,12 @@ def _parser() -> argparse.ArgumentParser:
 
     building = ["--built-at", "--allow-pii"]
     command("run", _run, ["plan"], ["--save"])
-    command("extract", _extract, ["--data", "sql", "path"], ["--var"])
+    command("extract", _extract, ["--data", "jobs"], ["--var", "--parts"])
+    command("transcode", _transcode, ["--out"], ["--data"])
     command("refresh", _refresh, ["--data", "--as-of"])
     command("build", _build, ["--out"], ["--data", "--only", *building])
     command("resume", _resume, ["--out"], ["--data", *building])
-    command("push", _push, ["--store", "--push-id", "--out"], building)
+    command("push", _push, ["--store", "--push-id", "--out"], ["--compact", *building])
     command("check", _check, ["--out"])
     command("weekly", _weekly, ["--data", "--as-of", "--out"], ["--template", *building])
     return parser

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 DATA_MARKER = "__BAKED_CSV__"
 BUILD_ID_MARKER = "__BUILD_ID__"
 BUILD_ID_FORMAT = "%Y%m%d-%H%M%S"
+BUILD_ID_PATTERN = "[0-9]{8}-[0-9]{6}"
 PAYLOAD_PATTERN = r"\}\)\('([A-Za-z0-9+/=]{40,})'\)"
 
+# What an audit looks for in a page: the markers should be gone, and a script should be there.
+SCRIPT_TAG = "<script"
+PAGE_MARKS = (DATA_MARKER, BUILD_ID_MARKER, SCRIPT_TAG)
+
 
 def in_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
@@ -25,11 +30,6 @@ def build_id_at(built_at: datetime) -> str:
     return in_utc(built_at).strftime(BUILD_ID_FORMAT)
 
 
-def build_id_in(html: Column) -> Column:
-    """The build id that a page shows, or null if its template had no place for one."""
-    return F.regexp_substr(html, F.lit(r"\b[0-9]{8}-[0-9]{6}\b"))
-
-
 def to_payload(text: Column) -> Column:
     """Padded base64 of the text's UTF-8, without the line breaks that Spark inserts."""
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))

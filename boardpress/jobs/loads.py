@@ -64,10 +64,7 @@ def recover_page_data(pages: DataFrame, folder: str) -> None:
 
 def load_manifests(manifests: DataFrame, folder: str) -> SplitTable:
     """Load the entries of archived manifests, and quarantine the documents that are not valid."""
-    parsed = parse_manifests(manifests)
-    is_valid = F.col("is_valid")
-    slim = parsed.withColumn("body", F.when(~is_valid, F.col("body")))
-    loaded, quarantined = write_with_quarantine(slim, folder, is_valid)
+    loaded, quarantined = write_with_quarantine(parse_manifests(manifests), folder, F.col("is_valid"))
     return SplitTable(manifest_entries(loaded), quarantined.select(*manifests.columns))
 
 

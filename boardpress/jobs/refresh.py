@@ -14,14 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpress.functions.periods import period_of
 from boardpress.jobs.report import RunReport
 from boardpress.operators.extracts.records import column_totals
 from boardpress.operators.gates import MIN_EXTRACT_ROWS, count_expected
-from boardpress.operators.metrics.first_orders import HORIZON_DAYS, cohort_rates
+from boardpress.operators.metrics.first_orders import HORIZON_DAYS, rates_from_days
 from boardpress.operators.metrics.growth import growth_scoreboard
-from boardpress.operators.metrics.scorecard import scorecard
-from boardpress.sources.csv_extracts import as_csv_records, write_csv_files
-from boardpress.sources.folders import fetch_files
+from boardpress.operators.metrics.orders import daily_facts, scorecard_figures
+from boardpress.operators.metrics.scorecard import with_period_totals
+from boardpress.sources.csv_extracts import as_csv_records, read_csv_blocks, stage_records, write_csv_files
 from boardpress.sources.scratch import materialize
 from boardpress.sources.stores import DatasetTable
 from boardpress.sources.warehouse import Warehouse
@@ -41,40 +42,47 @@ class ExtractVariables:
 class MarketExtract:
     """A metric table that is saved as one CSV file per market.
 
-    ``compute`` returns all markets at once, with a ``market_id`` column. ``control_column`` is
-    summed from the saved file, as a check that it arrived whole.
+    ``compute`` is given the ``daily_facts`` of the orders, the warehouse and the variables. It returns
+    all markets at once, with a ``market_id`` column. ``control_column`` is summed from the saved
+    file, as a check that it arrived whole.
     """
 
     kind: str
-    compute: Callable[[Warehouse, ExtractVariables], DataFrame]
+    compute: Callable[[DataFrame, Warehouse, ExtractVariables], DataFrame]
     order_by: tuple[str, ...]
     control_column: str
 
 
+def _scorecards(facts: DataFrame, *_: object) -> DataFrame:
+    listed = facts.dropna(subset=_PER_MARKET).withColumn("period", period_of("order_date"))
+    return with_period_totals(listed, _PER_MARKET, scorecard_figures(already_counted=True))
+
+
+def _growth(facts: DataFrame, *_: object) -> DataFrame:
+    listed = facts.dropna(subset=_PER_MARKET).withColumnRenamed("order_date", "ordered_at")
+    return growth_scoreboard(listed, by=_PER_MARKET)
+
+
+def _first_orders(facts: DataFrame, tables: Warehouse, variables: ExtractVariables) -> DataFrame:
+    days = facts.where(F.col("order_date") <= variables.as_of).select(
+        "user_id", "order_date", (F.col("n_orders") > 1).alias("has_several")
+    )
+    return rates_from_days(tables.signups, days, variables.as_of, variables.horizon_days, _PER_MARKET)
+
+
 STANDARD_EXTRACTS = (
-    MarketExtract(
-        "scorecard",
-        lambda tables, _: scorecard(tables.orders, by=_PER_MARKET),
-        order_by=("period", "is_total", "segment"),
-        control_column="n_orders",
-    ),
-    MarketExtract(
-        "growth",
-        lambda tables, _: growth_scoreboard(tables.orders, by=_PER_MARKET),
-        order_by=("period",),
-        control_column="n_retained",
-    ),
-    MarketExtract(
-        "first_order",
-        lambda tables, variables: cohort_rates(
-            tables.signups, tables.orders, variables.as_of, variables.horizon_days, _PER_MARKET
-        ),
-        order_by=("cohort",),
-        control_column="n_first",
-    ),
+    MarketExtract("scorecard", _scorecards, order_by=("period", "is_total", "segment"), control_column="n_orders"),
+    MarketExtract("growth", _growth, order_by=("period",), control_column="n_retained"),
+    MarketExtract("first_order", _first_orders, order_by=("cohort",), control_column="n_first"),
 )
 
 
+def control_totals(blocks: DataFrame, key: str) -> DataFrame:
+    """The ``control_total`` of each ``key``, from blocks of its CSV and the name of its ``control_column``."""
+    totals = column_totals(blocks, [key], lambda label: label == F.col("control_column"))
+    return totals.select(key, F.col("control_total").cast("long"))
+
+
 def save_extracts(
     records: DataFrame, expected: DataFrame, data_folder: str, min_rows: int = MIN_EXTRACT_ROWS
 ) -> RunReport:
@@ -82,7 +90,7 @@ def save_extracts(
 
     The outcomes are ``expected`` plus ``n_rows`` and a ``status``, ``written`` or ``refused``.
     """
-    staged = materialize(records)
+    staged = stage_records(records)
     status = F.when(F.col("n_rows") >= min_rows, "written").otherwise("refused")
     outcomes = materialize(count_expected(staged, expected, ["path"]).withColumn("status", status))
     passed = outcomes.where(F.col("status") == "written")
@@ -103,12 +111,14 @@ def refresh_markets(
     """Run every extract for every listed market and save it as ``market-<id>/<kind>.csv``.
 
     There is one outcome per market and ``extract_kind``. Its ``control_total`` is read back from
-    the file, and is null if the extract was refused. Any refusal fails the run.
+    the file, and is null if the extract was refused. Any refusal fails the run. The orders are
+    scanned once, for all extracts.
     """
+    facts = materialize(daily_facts(warehouse.orders, warehouse.markets))
     records, expected = [], []
     for number, extract in enumerate(extracts):
         path = _extract_path(extract.kind)
-        rows = extract.compute(warehouse, variables)
+        rows = extract.compute(facts, warehouse, variables)
         columns = [name for name in rows.columns if name not in _PER_MARKET]
         # Each kind sorts by other columns, so its position gets a field of its own in the stack.
         own_position = F.struct(F.col("position").alias(extract.kind))
@@ -124,8 +134,7 @@ def refresh_markets(
             )
         )
     report = save_extracts(_stacked(records), _stacked(expected), data_folder)
-    written = fetch_files(report.outcomes.where(F.col("status") == "written"), data_folder)
-    totals = column_totals(written, ["path"], F.col("control_column"))
+    totals = control_totals(read_csv_blocks(report.outcomes.where("status = 'written'"), data_folder), "path")
     return replace(report, outcomes=materialize(report.outcomes.join(totals, "path", "left")))
 
 

@@ -16,11 +16,13 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     The encoding is chosen for the whole file, since a CP949 line can happen to be valid UTF-8:
     ``utf8_bom`` or ``utf8`` if all of it is valid UTF-8, else ``cp949``, else null. ``fault`` is
-    ``undecodable``, ``empty`` when the first line is blank, or null for a usable file.
+    ``undecodable``, ``empty`` when the first line is blank, or null for a usable file. The pieces
+    of a large file bring that choice with them, as ``is_utf8``.
     """
     content = F.col("content")
     as_utf8 = content.cast("string")
-    tried = F.when(~F.is_valid_utf8(as_utf8), "cp949").when(as_utf8.startswith(BOM), "utf8_bom")
+    is_utf8 = F.col("is_utf8") if "is_utf8" in files.columns else F.is_valid_utf8(as_utf8)
+    tried = F.when(~is_utf8, "cp949").when(as_utf8.startswith(BOM), "utf8_bom")
     files = with_costly_columns(files, encoding=tried.otherwise("utf8"))
 
     encoding, text = F.col("encoding"), F.col("text")
@@ -40,6 +42,11 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
 
 
+def piece_offset(files: DataFrame) -> Column:
+    """Where in its file each row of ``files`` begins, which is zero unless they were read in pieces."""
+    return (F.col("offset") if "offset" in files.columns else F.lit(0).cast("long")).alias("offset")
+
+
 def usable_files(files: DataFrame) -> DataFrame:
     """The decoded files that have no fault."""
     return decode_files(files).where(F.col("fault").isNull())

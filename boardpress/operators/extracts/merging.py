@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpress.functions.text import LF, after_first_line, count_line_feeds
-from boardpress.operators.extracts.decoding import decode_files, explode_lines
+from boardpress.operators.extracts.decoding import decode_files, explode_lines, piece_offset
 from boardpress.operators.skew import salted_join, with_running_totals
 from boardpress.sources.scratch import materialize
 
@@ -19,10 +19,12 @@ def describe_entries(sources: DataFrame, files: DataFrame, **facts: Column) -> D
     """Every entry with its file's ``fault``, which may be ``missing``, and ``n_rows``.
 
     ``n_rows`` counts the lines after the first. ``facts`` adds further small columns, computed
-    from the file's ``text``. The text itself is not shuffled.
+    from the file's ``text``. The text itself is not shuffled. An entry whose file was read in
+    pieces has a row for each, with its ``offset``.
     """
     described = decode_files(files).select(
         "path",
+        piece_offset(files),
         F.lit(True).alias("is_present"),
         "fault",
         count_line_feeds(F.col("text")).alias("n_rows"),
@@ -41,7 +43,7 @@ def summarize_datasets(entries: DataFrame, **figures: Column) -> DataFrame:
     A missing file outranks other faults, among which the earliest in the list is reported.
     """
     fault = F.col("fault")
-    precedence = F.when(fault.isNotNull(), F.struct(fault != "missing", "file_ord"))
+    precedence = F.when(fault.isNotNull(), F.struct(fault != "missing", "file_ord", fault == "empty"))
     return entries.groupBy("dataset").agg(
         F.min("file_ord").alias("first_ord"),
         F.min_by(fault, precedence).alias("fault"),
@@ -80,7 +82,8 @@ def with_contents(entries: DataFrame, files: DataFrame) -> DataFrame:
 
     Files are joined whole and taken apart afterwards, which is far cheaper than shuffling lines.
     """
-    return salted_join(entries, files.select("path", "content"), "path", ["dataset", "file_ord"])
+    needed = [name for name in ("path", "offset", "is_utf8", "content") if name in files.columns]
+    return salted_join(entries, files.select(*needed), "path", ["dataset", "file_ord"])
 
 
 def with_texts(entries: DataFrame, files: DataFrame) -> DataFrame:

@@ -94,12 +94,18 @@ def profile_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def column_totals(files: DataFrame, key: Sequence[str], label: Column) -> DataFrame:
-    """The ``control_total`` of each file: the sum of the integer column with that header label."""
-    position = F.array_position("labels", label).cast("int").alias("position")
-    return (
-        explode_records(parse_files(files), *key, position)
-        .where(F.col("record_no") > 0)
-        .groupBy(*key)
-        .agg(F.sum(F.get("fields", F.col("position") - 1).try_cast("long")).alias("control_total"))
+def column_totals(files: DataFrame, key: Sequence[str], is_summed: Callable[[Column], Column]) -> DataFrame:
+    """Per ``key``: the ``header``, ``n_records`` and, as ``control_total``, the sum of some columns.
+
+    ``is_summed`` chooses those by their label. The rows of a key may be blocks of one file, each
+    under its header.
+    """
+    positions = F.transform("labels", lambda label, at: F.when(is_summed(label), at))
+    parsed = with_costly_columns(parse_files(files), summed=F.array_compact(positions))
+    records = explode_records(parsed, *key, "summed").select("*", F.posexplode_outer("summed").alias("turn", "at"))
+    is_data, number = F.col("record_no") > 0, F.get("fields", F.col("at")).try_cast("decimal(28,2)")
+    return records.groupBy(*key).agg(
+        F.max(F.when(~is_data, F.array_join("fields", ","))).alias("header"),
+        F.count_if(is_data & (F.zeroifnull("turn") == 0)).alias("n_records"),
+        F.zeroifnull(F.sum(F.when(is_data, number))).cast("decimal(28,2)").alias("control_total"),
     )

@@ -111,7 +111,8 @@ def order_value_error(orders: DataFrame) -> DataFrame:
     This is the cluster-robust error, the closed form of what resampling customers estimates:
     the root of the summed squares of each customer's residual, over the number of orders.
     Customers with equally many orders share an expected spend, so their squared residuals
-    follow from the mean and variance of their spend, and the orders are read only once.
+    follow from the mean and variance of their spend, and the orders are read only once. The error
+    has ten significant digits, since the last bits of a sum depend on how the rows are partitioned.
     """
     n_orders, n_customers = F.col("n_orders"), F.col("n_customers")
     alike = (
@@ -133,6 +134,6 @@ def order_value_error(orders: DataFrame) -> DataFrame:
         .agg(
             F.sum(n_customers).alias("n_customers"),
             F.max("mean_amount").alias("mean_amount"),
-            (F.sqrt(squares) / F.sum(n_orders * n_customers)).alias("std_error"),
+            F.format_string("%.9e", F.sqrt(squares) / F.sum(n_orders * n_customers)).cast("double").alias("std_error"),
         )
     )

@@ -76,9 +76,14 @@ def cohort_rates(
     A rate is null until the month's last signup has had its whole horizon (two for the second
     order). ``by`` names signup columns whose values each get their own table.
     """
-    accounts = account_waits(
-        signups.where(through("signup_at", as_of)), order_days(orders.where(through("ordered_at", as_of)))
-    )
+    return rates_from_days(signups, order_days(orders.where(through("ordered_at", as_of))), as_of, horizon_days, by)
+
+
+def rates_from_days(
+    signups: DataFrame, days: DataFrame, as_of: date, horizon_days: int, by: Sequence[str]
+) -> DataFrame:
+    """``cohort_rates`` from the ``order_days`` up to ``as_of``. A day's orders may be split over several rows."""
+    accounts = account_waits(signups.where(through("signup_at", as_of)), days)
     has_first = converted(horizon_days)
     cohorts = accounts.groupBy(*by, period_of("signup_date").alias("cohort")).agg(
         F.count("*").alias("n_signups"),

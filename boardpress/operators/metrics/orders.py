@@ -30,11 +30,14 @@ def total_money(amount: Column | str) -> Column:
     return F.zeroifnull(F.sum(amount)).cast(MONEY)
 
 
-def scorecard_figures() -> list[Column]:
-    """Ordering customers, orders (those of guests too) and revenue, over unique orders."""
+def scorecard_figures(already_counted: bool = False) -> list[Column]:
+    """Ordering customers, orders (those of guests too) and revenue.
+
+    The rows are unique orders, or groups of them that are ``already_counted`` in ``n_orders``.
+    """
     return [
         F.count_distinct("user_id").alias("n_customers"),
-        F.count("*").alias("n_orders"),
+        (F.sum("n_orders") if already_counted else F.count("*")).alias("n_orders"),
         total_money("amount").alias("revenue"),
     ]
 
@@ -69,6 +72,22 @@ def customer_months(orders: DataFrame) -> DataFrame:
     )
 
 
+def daily_facts(orders: DataFrame, markets: DataFrame) -> DataFrame:
+    """``n_orders`` and their ``amount`` per market, customer, ``order_date`` and ``segment``.
+
+    Orders of no listed market still count for their customer, but are not told apart any further.
+    """
+    listed = markets.select("market_id", F.col("market_id").alias("listed_id"))
+    order_date = F.to_date("ordered_at").alias("order_date")
+    segment = F.when(F.col("listed_id").isNotNull(), F.col("segment")).alias("segment")
+    return (
+        unique_orders(orders, "market_id", "user_id", order_date, segment_label(), "amount")
+        .join(listed, "market_id", "left")
+        .groupBy(F.col("listed_id").alias("market_id"), "user_id", "order_date", segment)
+        .agg(F.count("*").alias("n_orders"), F.sum("amount").alias("amount"))
+    )
+
+
 def daily_market_orders(orders: DataFrame) -> DataFrame:
     """``n_orders`` per market and ``order_date``."""
     return (
@@ -82,7 +101,8 @@ def order_faults(orders: DataFrame, signups: DataFrame, markets: DataFrame) -> D
     """One ``order_id, code`` row per check that an order fails.
 
     Both lookups are plain equi-joins of two scans or shuffles, so adaptive execution splits
-    the partition of a hot customer or market, and that of the guests.
+    the partition of a hot customer or market. Guests have no account to meet, and are spread
+    over the tasks by their order ids.
     """
     facts = orders.groupBy(
         "order_id",
@@ -93,13 +113,12 @@ def order_faults(orders: DataFrame, signups: DataFrame, markets: DataFrame) -> D
         (F.col("amount") < 0).alias("is_negative"),
         (F.col("received_at") < F.col("ordered_at")).alias("came_early"),
     ).agg(F.count("*").alias("n_copies"))
-    accounts = signups.select(
-        "user_id", F.to_date("signup_at").alias("signup_date"), F.lit(True).alias("has_account")
-    )
+    accounts = signups.select(F.col("user_id").alias("account_id"), F.to_date("signup_at").alias("signup_date"))
+    is_own = (F.coalesce("user_id", "order_id") == F.col("account_id")) & F.col("user_id").isNotNull()
     listed = markets.select("market_id", F.lit(True).alias("is_listed"))
     checks = {
         "repeated": F.col("n_copies") > 1,
-        "unknown_user": F.col("user_id").isNotNull() & F.col("has_account").isNull(),
+        "unknown_user": F.col("user_id").isNotNull() & F.col("account_id").isNull(),
         "before_signup": F.col("order_date") < F.col("signup_date"),
         "unknown_market": F.col("is_listed").isNull(),
         "no_segment": F.col("lacks_segment"),
@@ -109,6 +128,6 @@ def order_faults(orders: DataFrame, signups: DataFrame, markets: DataFrame) -> D
     }
     return (
         facts.join(listed, "market_id", "left")
-        .join(accounts, "user_id", "left")
+        .join(accounts, is_own, "left")
         .select("order_id", F.explode(codes_that_apply(checks)).alias("code"))
     )

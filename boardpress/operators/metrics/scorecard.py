@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpress.functions.periods import Grain, month_number, period_of
@@ -33,11 +33,15 @@ def scorecard(orders: DataFrame, grain: Grain = "month", by: Sequence[str] = ())
 
     ``by`` names order columns, such as ``market_id``, whose values each get their own scorecard.
     """
+    return with_period_totals(_orders_by_segment(orders, grain, by), by, scorecard_figures())
+
+
+def with_period_totals(rows: DataFrame, by: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+    """The ``figures`` per ``period`` and ``segment``, and once more per period as the segment ``ALL``."""
     keys = [*by, "period"]
     return (
-        _orders_by_segment(orders, grain, by)
-        .groupingSets([[*keys, "segment"], keys], *keys, "segment")
-        .agg((F.grouping("segment") == 1).alias("is_total"), *scorecard_figures())
+        rows.groupingSets([[*keys, "segment"], keys], *keys, "segment")
+        .agg((F.grouping("segment") == 1).alias("is_total"), *figures)
         .withColumn("segment", F.coalesce("segment", F.lit(ALL)))
     )
 

@@ -10,8 +10,12 @@ from boardpress.functions.text import first_line
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.decoding import decode_files, explode_lines
 from boardpress.operators.extracts.records import read_columns
+from boardpress.operators.skew import salted_join
+from boardpress.sources.scratch import materialize
 
 _PLAIN_INTEGER = r"\A(0|-?[1-9][0-9]{0,18})\z"
+# A contact that many accounts share multiplies its sightings, so few of those make a task's share.
+_SIGHTINGS_PER_TASK = 16
 
 
 def _digits(phone: Column) -> Column:
@@ -27,10 +31,23 @@ _CONTACTS = ((PHONE, "phone", _digits), (EMAIL, "email", _mailbox))
 
 
 def accounts_in_files(files: DataFrame, signups: DataFrame) -> DataFrame:
-    """Per file, account and rule: the ``first_line`` and ``n_lines`` showing the account's contact.
+    """Per file, account and rule: the ``first_line`` and ``n_lines`` showing the account's contact."""
+    return _contacts_in(decode_files(files), "path", signups)
 
-    Sightings are counted per file and contact before they meet the accounts, so a value repeated
-    on every line joins once.
+
+def accounts_in_pages(data: DataFrame, signups: DataFrame) -> DataFrame:
+    """``dataset, user_id`` for each account that a page's ``text`` names: by a contact, or by its id in a field."""
+    fields = F.array_distinct(F.split("text", "[,\n]"))
+    ids = F.filter(fields, lambda field: field.rlike(_PLAIN_INTEGER)).try_cast("array<bigint>")
+    by_id = data.select("dataset", F.explode(ids).alias("user_id")).join(signups, "user_id", "left_semi")
+    return _contacts_in(data, "dataset", signups).select("dataset", "user_id").unionByName(by_id).distinct()
+
+
+def _contacts_in(texts: DataFrame, key: str, signups: DataFrame) -> DataFrame:
+    """Match the phone numbers and email addresses in each ``text`` with those of the accounts.
+
+    Sightings are counted per text and contact before they meet the accounts, so a value repeated
+    on every line joins once. A contact that is seen in many texts is spread over tasks.
     """
     on_line, on_record = [], []
     for rule, column, comparable in _CONTACTS:
@@ -41,18 +58,19 @@ def accounts_in_files(files: DataFrame, signups: DataFrame) -> DataFrame:
     def has_contact(text: str) -> Column:
         return PHONE.found_in(F.col(text)) | EMAIL.found_in(F.col(text))
 
-    sightings = (
-        explode_lines(decode_files(files).where(has_contact("text")), "path")
+    ruled = F.concat_ws(":", "rule", "contact")
+    sightings = materialize(
+        explode_lines(texts.where(has_contact("text")), key)
         .where(has_contact("line"))
-        .select("path", "line_no", F.explode(F.create_map(*on_line)).alias("rule", "contacts"))
+        .select(key, "line_no", F.explode(F.create_map(*on_line)).alias("rule", "contacts"))
         .withColumn("contact", F.explode("contacts"))
-        .groupBy("path", "rule", "contact")
+        .groupBy(key, ruled.alias("contact"))
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("n_lines"))
     )
-    holders = signups.select("user_id", F.explode(F.create_map(*on_record)).alias("rule", "contact"))
-    return sightings.join(holders.where(F.col("contact") != ""), ["rule", "contact"]).select(
-        "path", "user_id", "rule", "first_line", "n_lines"
-    )
+    on_file = signups.select("user_id", F.explode(F.create_map(*on_record)).alias("rule", "contact"))
+    holders = on_file.where(F.col("contact") != "").withColumn("contact", ruled)
+    matched = salted_join(sightings, holders, "contact", [key], _SIGHTINGS_PER_TASK)
+    return matched.select(key, "user_id", "rule", "first_line", "n_lines")
 
 
 def account_id_columns(

@@ -60,7 +60,7 @@ def screen_datasets(
         n_tokens=F.size(rules.tokens_in(first_line(text))),
         matched=rules.rules_in(after_first_line(text)),
     )
-    n_findings: Column = F.min_by("n_tokens", "file_ord").cast("long")
+    n_findings: Column = F.min_by("n_tokens", F.when(F.col("offset") == 0, F.col("file_ord"))).cast("long")
     for rule in rules.value_rules:
         n_findings += F.bool_or(F.array_contains("matched", rule.name)).cast("long")
     return summarize_datasets(entries, n_findings=n_findings)

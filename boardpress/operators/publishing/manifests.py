@@ -6,12 +6,9 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +17,61 @@ from boardpress.functions.text import sha256
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.publishing.audits import inspect_pages
 from boardpress.operators.skew import with_previous
-from boardpress.sources.output_folder import manifest_path
+from boardpress.session import temporary_settings
+from boardpress.sources.folders import joined_content
+from boardpress.sources.output_folder import AFTER_BOARDS, BEFORE_BOARD, manifest_path
 from boardpress.sources.scratch import materialize
 
 # The values are variants because a typed JSON reader would turn the number 5 into the text "5".
 _MANIFEST = "struct<build_id: variant, built_at: variant, boards: array<variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# JSON allows a key to be repeated. The last one counts.
+_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+MANIFEST_ORDER = ("board_ord", "dataset", "step", "file_ord")
 
-def manifest_rows(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """What the manifests say about ``pages``: a row for each, then one for each of its source files."""
-    listed = sources.select("dataset", "file_ord", F.col("path").alias("src"))
-    facts = ["dataset", "board_ord", "build_id", "built_at", "n_rows", "n_bytes"]
-    own_rows = pages.select(manifest_path(), *facts)
-    return own_rows.join(listed, "dataset").unionByName(own_rows, allowMissingColumns=True)
 
+def _json(value: str) -> Column:
+    listed = F.to_json(F.array(value))
+    return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
-def _json(value: str | int | None) -> str:
-    return json.dumps(value, ensure_ascii=False)
 
+def manifest_pieces(pages: DataFrame, sources: DataFrame) -> DataFrame:
+    """The JSON text about ``pages``, in pieces to be put in ``MANIFEST_ORDER``.
 
-def render_manifest(rows: Iterator[dict[str, Any]]) -> Iterator[str]:
-    """One site's document from its sorted ``manifest_rows``, streamed however long it is."""
-    for position, (_, entries) in enumerate(groupby(rows, key=itemgetter("dataset"))):
-        page = next(entries)
-        yield "," if position else f'{{\n  "build_id": {_json(page["build_id"])},\n  "boards": ['
-        yield f'\n    {{"out": {_json(page["dataset"])}, "rows": {_json(page["n_rows"])}'
-        yield f', "bytes": {_json(page["n_bytes"])}'
-        if first_entry := next(entries, None):
-            yield f', "src": [{_json(first_entry["src"])}'
-            yield from (f", {_json(entry['src'])}" for entry in entries)
-            yield "]"
-        yield "}"
-    yield f'\n  ],\n  "built_at": {_json(page["built_at"])}\n}}\n'
+    A board has a piece that opens it, one for each source file and one that closes it, so neither
+    a site nor a list of sources is ever gathered in a value. The first and the last of them also
+    carry, as ``frame``, what the document says before and after its boards.
+    """
+
+    def piece(rows: DataFrame, step: int, content: Column, **more: Column) -> DataFrame:
+        placed = rows.select(manifest_path(), "board_ord", "dataset", content.alias("content"), *more.values())
+        return placed.toDF(*placed.columns[:4], *more).withColumn("step", F.lit(step))
+
+    def unless_static(text: str) -> Column:
+        return F.when(F.col("first_ord").isNotNull(), text).otherwise("")
+
+    facts = (_json(name) for name in ("dataset", "n_rows", "n_bytes"))
+    opening = F.format_string(f',{BEFORE_BOARD}%s, "rows": %s, "bytes": %s%s', *facts, unless_static(', "src": ['))
+    head = F.format_string('{\n  "build_id": %s,\n  "boards": [', _json("build_id"))
+    tail = F.format_string(f"{AFTER_BOARDS}%s\n}}\n", _json("built_at"))
+    listed = pages.join(sources.select("dataset", "file_ord", F.col("path").alias("src")), "dataset")
+    source = F.concat(F.when(F.col("file_ord") > F.col("first_ord"), ", ").otherwise(""), _json("src"))
+    return (
+        piece(pages, 0, opening, frame=head)
+        .unionByName(piece(listed, 1, source, file_ord=F.col("file_ord")), allowMissingColumns=True)
+        .unionByName(piece(pages, 2, F.concat(unless_static("]"), F.lit("}")), frame=tail), allowMissingColumns=True)
+    )
+
+
+def render_manifest(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes | pa.Buffer]:
+    """One site's document from its sorted ``manifest_pieces``, without the comma before its first board."""
+    pieces = next(batches)
+    yield pieces["frame"][0].as_buffer()
+    yield joined_content(pieces).slice(1)
+    for pieces in batches:
+        yield joined_content(pieces)
+    yield pieces["frame"][-1].as_buffer()
 
 
 def _if_of_type(value: Column, sql_type: str) -> Column:
@@ -78,6 +97,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     A body is valid if all of it is one object with a text ``build_id`` and a ``boards`` array.
     Spark's parser ignores whatever follows the first value, so the body is parsed as the first
     element of an array, and must be followed directly by a seal that it cannot itself contain.
+    The result is stored, and keeps the ``body`` only where it is not valid.
     """
     sealed = F.concat(F.lit("["), "body", F.lit(',{"build_id":"'), "seal", F.lit('"}]'))
     parsed = with_costly_columns(
@@ -86,12 +106,14 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     )
     is_whole = _if_of_type(F.get("pair", 1)["build_id"], "STRING") == F.col("seal")
     manifest = F.when(is_whole, F.get("pair", 0))
-    return parsed.select(
+    read = parsed.select(
         *manifests.columns,
         _if_of_type(manifest["build_id"], "STRING").alias("build_id"),
         _if_of_type(manifest["built_at"], "STRING").alias("built_at"),
         F.transform(manifest["boards"], _typed_entry).alias("entries"),
     ).withColumn("is_valid", F.col("build_id").isNotNull() & F.col("entries").isNotNull())
+    with temporary_settings(manifests.sparkSession, _REPEATED_KEYS):
+        return materialize(read.withColumn("body", F.when(~F.col("is_valid"), F.col("body"))))
 
 
 def manifest_entries(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.payload import build_id_at
 from boardpress.functions.text import byte_size, sha256
 from boardpress.jobs import loads
+from boardpress.jobs.history import FigureHistory
 from boardpress.jobs.pushes import apply_push, open_file_store
 from boardpress.operators.extracts import checks, decoding, merging, metric_rows, records, uploads
 from boardpress.plans import schedule
@@ -100,3 +101,11 @@ def apply_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", byte_size("content").alias("n_bytes"), sha256("content").alias("content_sha256")
     )
     return actions.drop("is_change").join(stored, "path", "full").fillna({"action": "untouched"})
+
+
+def figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each figure of the extracts has had across the pushes, and when it held."""
+    tables = Warehouse(spark, tables_dir)
+    history = FigureHistory(scratch_folder(spark, "figure-history"), tables.files)
+    history.absorb(tables.uploads, "uploads")
+    return history.read()

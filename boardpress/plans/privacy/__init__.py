@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boardpress.functions.text import sha256
+from boardpress.jobs.withdrawal import LivePages
 from boardpress.operators.privacy import exposure, guard, sweeps
+from boardpress.sources.scratch import scratch_folder
 from boardpress.sources.warehouse import Warehouse
 
 BUSINESS_TABLES = ("service_orders", "signups", "pass_periods", "markets")
@@ -66,3 +70,17 @@ def person_level_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The file columns that hold account ids, whatever their header says."""
     tables = Warehouse(spark, tables_dir)
     return exposure.account_id_columns(tables.files, tables.signups)
+
+
+def withdraw_exposed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the public pages with personal data out of the live set, and count the accounts to notify."""
+    tables = Warehouse(spark, tables_dir)
+    live = LivePages(scratch_folder(spark, "live-pages"), scratch_folder(spark, "restricted"), tables.pages)
+    outcomes = live.withdraw_exposed(tables.signups, "sweep").outcomes
+    remaining = live.pages.read().select("dataset", sha256("html").alias("page_sha256"))
+    n_accounts = F.when(F.col("action") == "withdrawn", F.zeroifnull("count")).alias("n_accounts")
+    return (
+        outcomes.join(live.notifications.read().groupBy("dataset").count(), "dataset", "left")
+        .join(remaining, "dataset", "left")
+        .select("dataset", "action", n_accounts, "page_sha256")
+    )

@@ -12,6 +12,8 @@ from boardpress.functions.payload import build_id_at
 from boardpress.jobs import loads
 from boardpress.jobs.build import BuildOptions, build, resume, verify
 from boardpress.jobs.pushes import open_file_store, rebuild_after_push
+from boardpress.jobs.weekly import publish_table
+from boardpress.operators.metrics.orders import unique_orders
 from boardpress.operators.publishing import audits, manifests, previews, snapshots
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.plans import schedule
@@ -111,21 +113,34 @@ def rebuild_on_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def build_large_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every order as one extract, and screen, publish and audit it as one board, whatever its size."""
+    order_date = F.to_date("ordered_at").alias("order_date")
+    orders = unique_orders(Warehouse(spark, tables_dir).orders, order_date, "market_id", "segment", "amount")
+    data_folder = scratch_folder(spark, "data")
+    report = publish_table(orders, "orders", "order_id", "amount", data_folder, _into_empty_folder(spark))
+    n_findings = F.when(_has_page(), _n_audit_findings()).alias("n_audit_findings")
+    return report.outcomes.select(
+        "extract_bytes", "status", "n_rows", "n_bytes", "page_sha256", n_findings, "control_total"
+    )
+
+
 def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every board and read back the entries of the manifests that the build wrote."""
     tables, options = Warehouse(spark, tables_dir), _into_empty_folder(spark)
     build(Catalog.of(tables), tables.files, options)
     written = manifests.parse_manifests(fetch_manifests(tables.boards, options.output_folder))
+    entry_no = (F.col("n_before") + F.col("entry_no")).alias("entry_no")
     src = F.array_join("src", "|").alias("src")
     return manifests.manifest_entries(written).select(
-        "site", "entry_no", "dataset", "build_id", "built_at", "n_rows", "n_bytes", src
+        "site", entry_no, "dataset", "build_id", "built_at", "n_rows", "n_bytes", src
     )
 
 
 def audit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The checks that each board's published page fails."""
     tables = Warehouse(spark, tables_dir)
-    return verify(Catalog.of(tables), tables.pages).outcomes
+    return verify(Catalog.of(tables), audits.inspect_pages(tables.pages)).outcomes
 
 
 def unpack_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from boardpress.functions.periods import period_of, periods_between, shifted, st
 from boardpress.jobs.build import BuildOptions
 from boardpress.jobs.incremental import StoredScorecard
 from boardpress.jobs.refresh import ExtractVariables, refresh_markets, refresh_table
+from boardpress.jobs.sql_extracts import refresh_queries, standard_extracts
 from boardpress.jobs.weekly import run_weekly
 from boardpress.operators import gates
+from boardpress.operators.extracts.records import column_totals
 from boardpress.operators.metrics.orders import daily_market_orders, unique_orders
 from boardpress.plans import schedule
-from boardpress.sources.csv_extracts import read_csv_parts, write_csv_parts
-from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.csv_extracts import read_csv_blocks, read_csv_parts, write_csv_parts
+from boardpress.sources.scratch import materialize, scratch_folder
 from boardpress.sources.sql import run_query
 from boardpress.sources.stores import DatasetTable
 from boardpress.sources.warehouse import Warehouse
@@ -102,6 +105,30 @@ def refresh_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.outcomes.select("market_id", "extract_kind", "n_rows", "status", "control_total")
 
 
+def refresh_sql_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the standard SQL extracts at a month's end and early in the next, and read back their files."""
+    tables, folder = Warehouse(spark, tables_dir), scratch_folder(spark, "data")
+    named = {"orders": tables.orders, "signups": tables.signups}
+
+    def run(as_of: date) -> DataFrame:
+        outcomes = refresh_queries(spark, standard_extracts(as_of), folder, named).outcomes
+        blocks = read_csv_blocks(outcomes.select("path"), folder)
+        stored = column_totals(blocks, ["path"], lambda label: label.startswith("n_"))
+        return materialize(
+            outcomes.join(stored, "path", "left").select(
+                F.lit(as_of).alias("as_of"),
+                F.substring_index("path", ".", 1).alias("job"),
+                "n_rows",
+                "status",
+                "header",
+                F.col("n_records").alias("n_stored"),
+                F.col("control_total").cast("long"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(run, schedule.SQL_REFRESH_DAYS))
+
+
 def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly run: refresh every market's extracts and publish them as audited pages."""
     report = run_weekly(

@@ -16,6 +16,9 @@ MATURE_BEFORE = date(2026, 6, 1)
 BUILD_TIME = datetime(2026, 9, 1)
 PUSH_BUILD_TIME = datetime(2026, 9, 8)
 
+# The SQL extracts are run at the end of a month, and again nine days into the next.
+SQL_REFRESH_DAYS = (date(2026, 7, 31), date(2026, 8, 9))
+
 # The Mondays on which one load of orders ends and the next begins.
 LOAD_BORDERS = (date(2026, 8, 24), date(2026, 8, 31))
 

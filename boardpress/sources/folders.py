@@ -2,87 +2,148 @@
 
 Extracts, pages and manifests are addressed by name, which Spark's own file formats cannot do:
 they choose part-file names when writing, and skip zero-byte files when reading. Here a folder
-is a table with one row per file: its ``path`` inside the folder and its ``content``.
+is a table of each file's ``path`` inside it and its ``content``, whole or in pieces.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boardpress.sources.large_files import OpenFile, chunk_bytes, line_piece
 from boardpress.sources.paths import qualified
 from boardpress.sources.scratch import materialize
 
-Renderer = Callable[[Iterator[dict[str, Any]]], Iterable[bytes | str]]
-
-# The largest file that is read into a row. Text of this size is the most that Java can decode.
-MAX_CONTENT_BYTES = 10**9
+Renderer = Callable[[Iterator[pa.RecordBatch]], Iterable[bytes | pa.Buffer]]
+Reader = Callable[[OpenFile, dict[str, Any]], Iterable[dict[str, Any]]]
 
 _ESCAPED_FOLDER = ".escaped"
+# Beside a file that is kept under its digest lies one with this suffix, which holds its real path.
+_NAME_SUFFIX = ".name"
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 1024
 _BATCH_BYTES = 32 << 20
 _WRITE_BUFFER_BYTES = 64 << 10
+_FILES_PER_TASK = 1000
+_BYTES_PER_TASK = 128 << 20
 _LISTING_SCHEMA = "path string, is_folder boolean"
-_FETCHED = pa.schema({"content": pa.binary(), "modified_at": pa.timestamp("us"), "file_size": pa.int64()})
-
-
-def _connect(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder_uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _location(root: str, path: str) -> str:
-    """Where a file lives.
+class _Folder:
+    """A folder as a task sees it.
 
-    Paths come from data. One that would leave the folder, alias another path or be refused by
-    the file system is kept under its digest instead.
+    Paths come from data. One that would leave the folder, alias another path, be refused by the
+    file system or clash with another, as ``a`` does with ``a/b``, is kept under its digest instead.
     """
-    names = path.split("/")
-    is_plain = (
-        all(name not in ("", ".", "..") and len(name.encode()) <= _MAX_NAME_BYTES for name in names)
-        and names[0] != _ESCAPED_FOLDER
-        and "\0" not in path
-        and len(path.encode()) <= _MAX_PATH_BYTES
-    )
-    if is_plain:
-        return f"{root}/{path}"
-    return f"{root}/{_ESCAPED_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}"
-
-
-def _put(file_system: fs.FileSystem, location: str, pieces: Iterable[bytes | str]) -> None:
-    """Write a draft beside the target, then rename it, so that no reader sees half a file."""
-    parent = posixpath.dirname(location)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(parent)
-    stream = file_system.open_output_stream(draft, None, _WRITE_BUFFER_BYTES)
-    try:
-        with stream:
-            for piece in pieces:
-                stream.write(piece.encode() if isinstance(piece, str) else piece)
-        file_system.move(draft, location)
-    except Exception:
-        file_system.delete_file(draft)
-        raise
-
-
-def _contents(rows: Iterator[dict[str, Any]]) -> Iterator[bytes | str]:
-    return map(itemgetter("content"), rows)
+
+    def __init__(self, uri: str):
+        scheme, _, rest = uri.partition(":")
+        if scheme == "file":
+            self.files, self.root = fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        else:
+            scheme = "s3" if scheme == "s3a" else scheme
+            self.files, self.root = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
+
+    def find(self, path: str) -> fs.FileInfo | None:
+        """The file of that path, if there is one."""
+        places = filter(None, [self._plain(path), self._escaped(path)])
+        return next((info for info in map(self.files.get_file_info, places) if info.is_file), None)
+
+    def put(self, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
+        """Write a draft, then rename it, so that no reader sees half a file."""
+        draft = f"{self.root}/.{uuid.uuid4().hex}.draft"
+        self.files.create_dir(self.root)
+        stream = self.files.open_output_stream(draft, None, _WRITE_BUFFER_BYTES)
+        try:
+            with stream:
+                for piece in pieces:
+                    stream.write(piece)
+            if not self._move_unless_clashing(draft, self._plain(path)):
+                self.files.create_dir(f"{self.root}/{_ESCAPED_FOLDER}")
+                with self.files.open_output_stream(self._escaped(path) + _NAME_SUFFIX, None) as name:
+                    name.write(path.encode())
+                self.files.move(draft, self._escaped(path))
+        except Exception:
+            self.files.delete_file(draft)
+            raise
+
+    def entries(self, path: str, recursive: bool) -> Iterator[dict[str, Any]]:
+        """The ``path`` and ``is_folder`` of what a subfolder holds."""
+        selector = fs.FileSelector(f"{self.root}/{path}".rstrip("/"), recursive=recursive)
+        for info in self.files.get_file_info(selector):
+            found = info.path[len(self.root) + 1 :]
+            if found.startswith(f"{_ESCAPED_FOLDER}/"):
+                if found.endswith(_NAME_SUFFIX):
+                    with self.files.open_input_file(info.path) as name:
+                        yield {"path": name.read().decode(), "is_folder": False}
+            elif info.type in (fs.FileType.File, fs.FileType.Directory) and not _DRAFT.fullmatch(found):
+                yield {"path": found, "is_folder": not info.is_file}
+
+    def _plain(self, path: str) -> str | None:
+        names = path.split("/")
+        is_plain = (
+            all(name not in ("", ".", "..") and len(name.encode()) <= _MAX_NAME_BYTES for name in names)
+            and names[0] != _ESCAPED_FOLDER
+            and not _DRAFT.fullmatch(names[0])
+            and "\0" not in path
+            and len(path.encode()) <= _MAX_PATH_BYTES
+        )
+        return f"{self.root}/{path}" if is_plain else None
+
+    def _escaped(self, path: str) -> str:
+        return f"{self.root}/{_ESCAPED_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}"
+
+    def _move_unless_clashing(self, draft: str, location: str | None) -> bool:
+        """Clashes are found by trying, which also covers files of earlier runs and of other tasks."""
+        if location is None or self._is_folder(location):
+            return False
+        try:
+            self.files.create_dir(posixpath.dirname(location))
+            self.files.move(draft, location)
+        except OSError:
+            above = (location[: slash.start()] for slash in re.compile("/").finditer(location, len(self.root) + 1))
+            if any(self.files.get_file_info(place).is_file for place in above) or self._is_folder(location):
+                return False
+            raise
+        return True
+
+    def _is_folder(self, location: str) -> bool:
+        return self.files.get_file_info(location).type == fs.FileType.Directory
+
+
+def joined_content(rows: pa.RecordBatch) -> pa.Buffer:
+    """The ``content`` of all the rows, end to end."""
+    content = rows["content"].cast(pa.large_binary())
+    all_in_one = pa.LargeListArray.from_arrays([0, len(content)], content)
+    return pc.binary_join(all_in_one, pa.scalar(b"", content.type))[0].as_buffer()
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    return map(joined_content, batches)
+
+
+def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        for path, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield path, batch.slice(start, stop - start)
 
 
 def write_files(
@@ -92,74 +153,83 @@ def write_files(
 
     Without ``order_by`` each row is a whole file and nothing is shuffled. With it, a file is
     the ``content`` of all its rows in that order, streamed out without being held in memory.
-    ``render`` can turn a file's rows into bytes in another way. Text is written as UTF-8.
-    A retried task writes the same bytes again, so losing an executor is harmless.
+    ``render`` can turn a file's batches of rows into bytes in another way. Text is written as
+    UTF-8. A retried task writes the same bytes again, so losing an executor is harmless.
     """
     folder_uri = qualified(rows.sparkSession, folder)
     if order_by:
         rows = rows.repartition("path").sortWithinPartitions("path", *order_by)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(folder_uri)
-        records = (record for batch in batches for record in batch.to_pylist())
-        for path, file_rows in groupby(records, key=itemgetter("path")):
-            _put(file_system, _location(root, path), render(file_rows))
+        target = _Folder(folder_uri)
+        for path, runs in groupby(_runs_by_path(batches), key=itemgetter(0)):
+            target.put(path, render(map(itemgetter(1), runs)))
         return iter(())
 
     rows.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
 
 
-def _fetch(file_system: fs.FileSystem, location: str) -> dict[str, Any]:
-    info = file_system.get_file_info(location)
-    if not info.is_file:
-        return {}
-    found = {"modified_at": info.mtime, "file_size": info.size}
-    if info.size <= MAX_CONTENT_BYTES:
-        with file_system.open_input_file(location) as stream:
-            found["content"] = stream.read()
-    return found
+def scan_files(
+    rows: DataFrame, folder: str, read: Reader, schema: str, path_column: str = "path"
+) -> DataFrame:
+    """Open the file that each row names, and add the ``schema`` columns that ``read`` gets from it.
 
+    ``read`` is given the open file and the row, and yields any number of results. A row without
+    a file gives one result, all null. The folder is never listed. ``rows`` is read twice.
+    """
+    return _scan_in_place(_dealt_out(rows, [path_column], rows.count()), folder, read, schema, path_column)
 
-def fetch_files(rows: DataFrame, folder: str, path_column: str = "path") -> DataFrame:
-    """Add ``content``, ``modified_at`` and ``file_size`` of the file each row names; null if absent.
 
-    A file above ``MAX_CONTENT_BYTES`` has a size but no content. Only the named files are opened,
-    and the folder is never listed.
-    """
-    folder_uri = qualified(rows.sparkSession, folder)
-    schema = StructType([*rows.schema, *from_arrow_schema(_FETCHED, prefer_timestamp_ntz=True)])
+def _scan_in_place(rows: DataFrame, folder: str, read: Reader, schema: str, path_column: str) -> DataFrame:
+    folder_uri, added = qualified(rows.sparkSession, folder), StructType.fromDDL(schema)
+    added_schema, names = to_arrow_schema(added), rows.columns + added.names
+
+    def results(source: _Folder, batch: pa.RecordBatch) -> Iterator[tuple[int, dict[str, Any]]]:
+        for at, row in enumerate(batch.to_pylist()):
+            if info := source.find(row[path_column]):
+                with source.files.open_input_file(info.path) as stream:
+                    yield from ((at, result) for result in read(OpenFile(stream, info.size, info.mtime), row))
+            else:
+                yield at, {}
+
+    def widened(batch: pa.RecordBatch, found: list[tuple[int, dict[str, Any]]]) -> pa.RecordBatch:
+        owners, values = map(list, zip(*found))
+        read_columns = pa.RecordBatch.from_pylist(values, added_schema).columns
+        return pa.record_batch(batch.take(owners).columns + read_columns, names)
 
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _connect(folder_uri)
+    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = _Folder(folder_uri)
         for batch in batches:
-            files, n_bytes = [], 0
-            for end, path in enumerate(batch.column(path_column).to_pylist(), start=1):
-                files.append(_fetch(file_system, _location(root, path)))
-                n_bytes += files[-1].get("file_size", 0)
-                if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
-                    named = batch.slice(end - len(files), len(files))
-                    fetched = pa.RecordBatch.from_pylist(files, _FETCHED)
-                    yield pa.record_batch(named.columns + fetched.columns, schema.names)
-                    files, n_bytes = [], 0
+            found, n_bytes = [], 0
+            for at, result in results(source, batch):
+                found.append((at, result))
+                n_bytes += len(result.get("content", b""))
+                if n_bytes >= _BATCH_BYTES:
+                    yield widened(batch, found)
+                    found, n_bytes = [], 0
+            if found:
+                yield widened(batch, found)
 
-    return _dealt_out(rows, path_column).mapInArrow(fetch_partition, schema)
+    return rows.mapInArrow(scan_partition, StructType([*rows.schema, *added]))
 
 
-def whole_content() -> Column:
-    """The ``content`` of a fetched file that exists, failing the job rather than skipping a large one."""
-    return F.coalesce("content", F.raise_error(F.concat(F.lit("Too large to read into a row: "), "path")))
+def _dealt_out(rows: DataFrame, by: Sequence[str], n_files: int = 0, n_bytes: int = 0) -> DataFrame:
+    """Spread names by the number and size of their files, about which their own size says nothing."""
+    needed = math.ceil(n_files / _FILES_PER_TASK + n_bytes / _BYTES_PER_TASK)
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *by)
 
 
-def _dealt_out(names: DataFrame, path_column: str) -> DataFrame:
-    """Spread names over all the cores, since their own size says nothing about their files'."""
-    spark = names.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
-    return names.repartition(n_tasks, path_column)
+def fetch_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the whole ``content`` and the ``modified_at`` of the file at each ``path``; null if absent."""
+
+    def whole(file: OpenFile, _: dict[str, Any]) -> list[dict[str, Any]]:
+        return [{"content": file.read(0, file.size), "modified_at": file.modified_at}]
+
+    return scan_files(rows, folder, whole, "content binary, modified_at timestamp_ntz")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file under a folder, apart from names that start with a dot.
+    """The ``path`` of every file under a folder.
 
     The top two levels are listed one at a time, to share the subfolders among the executors.
     """
@@ -167,39 +237,53 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def descend(entries: DataFrame, recursive: bool) -> DataFrame:
         def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _connect(folder_uri)
+            source = _Folder(folder_uri)
             for batch in batches:
-                is_folder = batch.column("is_folder").to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                for path in batch.filter(is_folder).column("path").to_pylist():
-                    selector = fs.FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
-                    found = [
-                        {"path": info.path[len(root) + 1 :], "is_folder": not info.is_file}
-                        for info in file_system.get_file_info(selector)
-                        if info.type in (fs.FileType.File, fs.FileType.Directory)
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        listed = entries.mapInArrow(list_partition, _LISTING_SCHEMA)
-        return listed.where(~F.col("path").rlike(r"(\A|/)\."))
-
-    top = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
-    entries = descend(top, recursive=False)
-    entries = descend(_dealt_out(entries, "path"), recursive=False)
-    entries = descend(_dealt_out(entries, "path"), recursive=True)
+                yield batch.filter(pc.invert(batch["is_folder"]))
+                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(source.entries(path, recursive)), batch.schema)
+
+        return materialize(_dealt_out(entries, ["path"], entries.count()).mapInArrow(list_partition, _LISTING_SCHEMA))
+
+    entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
+    for recursive in (False, False, True):
+        entries = descend(entries, recursive)
     return entries.where("NOT is_folder").select("path")
 
 
-def read_files(listed: DataFrame, folder: str) -> DataFrame:
-    """A snapshot of the ``listed`` paths that exist, as ``path, content, modified_at``.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A snapshot of a whole folder as ``path, content, modified_at``, the form that every job takes."""
+    return materialize(fetch_files(list_files(spark, folder), folder).where(F.col("content").isNotNull()))
 
-    Jobs scan their files more than once. The snapshot opens each file a single time, and makes
-    sure that the bytes published are the bytes screened even if the folder changes meanwhile.
-    """
-    present = fetch_files(listed.select("path").distinct(), folder).where(F.col("file_size").isNotNull())
-    return materialize(present.select("path", whole_content().alias("content"), "modified_at"))
 
+def read_in_pieces(listed: DataFrame, folder: str) -> DataFrame:
+    """A snapshot of the ``listed`` paths that exist, for a build: ``path, offset, content, is_utf8``.
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of a whole folder, in the form that every job takes its files in."""
-    return read_files(list_files(spark, folder), folder)
+    A file of any size is read by many tasks, as the ``line_piece`` of each chunk, and ``is_utf8``
+    holds for the file as a whole. A build scans its files twice; the snapshot makes sure that the
+    bytes published are the bytes screened even if the folder changes meanwhile.
+    """
+
+    def ranges(file: OpenFile, _: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        for offset in range(0, max(file.size, 1), chunk_bytes()):
+            yield {"offset": offset, "stop": min(offset + chunk_bytes(), file.size), "version": _version(file)}
+
+    def piece(file: OpenFile, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        if _version(file) != row["version"]:
+            yield {}
+        elif (content := line_piece(file, row["offset"], row["stop"])) is not None:
+            yield {"content": content}
+
+    measured = scan_files(listed.select("path").distinct(), folder, ranges, "offset long, stop long, version string")
+    wanted = materialize(measured.where(F.col("offset").isNotNull()))
+    totals = wanted.agg(F.count("*"), F.zeroifnull(F.sum(F.col("stop") - F.col("offset")))).first()
+    read = _scan_in_place(_dealt_out(wanted, ["path", "offset"], *totals), folder, piece, "content binary", "path")
+    content = F.coalesce("content", F.raise_error(F.concat(F.lit("Replaced while it was being read: "), "path")))
+    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
+    pieces = materialize(read.select("path", "offset", content.alias("content"), is_utf8.alias("is_utf8")))
+    foreign = materialize(pieces.where("NOT is_utf8").select("path", "is_utf8").distinct())
+    return pieces.drop("is_utf8").join(foreign, "path", "left").fillna({"is_utf8": True})
+
+
+def _version(file: OpenFile) -> str:
+    return f"{file.size} {file.modified_at}"

@@ -1,74 +1,91 @@
-"""Extracts too large for one row, read line by line in as many tasks as they have splits."""
+"""Reading a file of any size in chunks, and cutting it into parts that each make sense alone.
+
+This runs inside tasks. It only finds borders and moves bytes; Spark decodes and parses the parts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from datetime import datetime
 
-from boardpress.functions.charsets import cp949_enabled, from_cp949, was_cp949
-from boardpress.functions.text import BOM, LF
-from boardpress.sources.scratch import materialize
+import pyarrow as pa
 
-_SPLIT = ["uri", "split_start"]
+# How much of a file is read at once, and about how large its parts are. No result depends on it.
+CHUNK_BYTES = 8 << 20
 
+_END_OF_FILLED_LINE = re.compile(rb"[^\r\n]\r?\n")
+_STAND_IN_HEADER = b"-\n"
 
-def _describe_splits(raw: DataFrame) -> DataFrame:
-    """For each split of a decodable file: the file's encoding, and how to number the split's rows.
 
-    ``shift`` turns a row id into a line number. ``last_filled`` is the number of the file's last
-    line, and ``unterminated`` that of a final line without an LF.
-    """
-    value, row_id = F.col("value"), F.col("row_id")
-    with cp949_enabled(raw.sparkSession):
-        splits = raw.groupBy(*_SPLIT, "file_size").agg(
-            F.min(row_id).alias("first_id"),
-            F.count("*").alias("n_rows"),
-            F.sum(F.octet_length(value) + 1).alias("n_bytes"),
-            F.bool_and(F.is_valid_utf8(value)).alias("is_utf8"),
-            F.bool_and(was_cp949(from_cp949(value.cast("binary")))).alias("is_cp949"),
-            F.min(F.when(~value.isin("", "\r"), row_id)).alias("first_text_id"),
-            F.max(F.when(~value.isin("", "\r"), row_id)).alias("last_text_id"),
-        )
-    file = Window.partitionBy("uri")
-    to_position = F.sum("n_rows").over(file.orderBy("split_start")) - F.col("n_rows") - F.col("first_id")
-    # The reader drops a BOM and every LF, so the sizes tell whether the last line had one.
-    ends_in_lf = (F.col("file_size") - F.sum("n_bytes").over(file)).isin(0, len(BOM.encode()))
-    placed = splits.withColumns(
-        {"to_position": to_position, "unterminated": F.when(~ends_in_lf, F.sum("n_rows").over(file) - 1)}
-    )
-    first = F.least(F.min(F.col("first_text_id") + F.col("to_position")).over(file), "unterminated")
-    last = F.greatest(F.max(F.col("last_text_id") + F.col("to_position")).over(file), "unterminated")
-    return placed.select(
-        *_SPLIT,
-        F.bool_and("is_utf8").over(file).alias("is_utf8"),
-        F.bool_and("is_cp949").over(file).alias("is_cp949"),
-        (F.col("to_position") - first).alias("shift"),
-        (last - first).alias("last_filled"),
-        (F.col("unterminated") - first).alias("unterminated"),
-    ).where("is_utf8 OR is_cp949")
-
-
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``uri, line_no, line`` for a file of any size, or for all the files under a folder.
-
-    The lines are those of ``file_lines``, except that a file without any text gives none. A first
-    pass settles each file's encoding and counts the rows of each split, so that the second can
-    number the lines where it reads them, without sorting.
+def chunk_bytes() -> int:
+    """The size of a chunk."""
+    return CHUNK_BYTES
+
+
+@dataclass(frozen=True)
+class OpenFile:
+    """A file that is open for reading at any position."""
+
+    stream: pa.NativeFile
+    size: int
+    modified_at: datetime | None = None
+
+    def read(self, start: int, stop: int) -> bytes:
+        """The bytes from ``start`` to before ``stop``, or to the end."""
+        count = min(stop, self.size) - start
+        return self.stream.read_at(count, start) if count > 0 else b""
+
+    def chunks(self, start: int = 0, stop: int | None = None, multiple_of: int = 1) -> Iterator[bytes]:
+        """A range of the file, chunk by chunk."""
+        stop, step = self.size if stop is None else stop, max(CHUNK_BYTES // multiple_of, 1) * multiple_of
+        return (self.read(at, min(at + step, stop)) for at in range(start, stop, step))
+
+    def search(self, pattern: re.Pattern[bytes], start: int, longest: int) -> tuple[int, int]:
+        """The span of the first match from ``start`` on, or an empty one at the end of the file.
+
+        No match may be longer than ``longest`` bytes. Reads begin small, since most matches are near.
+        """
+        step = min(CHUNK_BYTES, 1 << 14)
+        while start < self.size:
+            match = pattern.search(self.read(start, start + step + longest))
+            if match and match.start() < step:
+                return start + match.start(), start + match.end()
+            start, step = start + step, min(CHUNK_BYTES, 8 * step)
+        return self.size, self.size
+
+
+def line_piece(file: OpenFile, start: int, stop: int) -> bytes | None:
+    """The whole lines that belong to a range of bytes, as a file of their own; None if there are none.
+
+    A piece ends after a line that is not empty, so stripping its outer line feeds loses nothing.
+    Each but the first gets a stand-in header, which merging drops as it does that of any later file.
     """
-    raw = spark.read.text(path, lineSep=LF, recursiveFileLookup=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
-    value, line_no = F.col("value"), F.col("line_no")
-    numbered = (
-        raw.join(materialize(_describe_splits(raw)), _SPLIT)
-        .withColumn("line_no", F.col("row_id") + F.col("shift"))
-        .where(line_no.between(0, F.col("last_filled")))
-    )
-    text = F.when(F.col("is_utf8"), value).otherwise(from_cp949(value.cast("binary")))
-    line = F.when(line_no == F.col("unterminated"), text).otherwise(F.regexp_replace(text, r"\r\z", ""))
-    with cp949_enabled(spark):
-        return numbered.select("uri", "line_no", line.alias("line"))
+    _, end = file.search(_END_OF_FILLED_LINE, stop, 3)
+    if start == 0:
+        return file.read(0, end)
+    _, begin = file.search(_END_OF_FILLED_LINE, start, 3)
+    return _STAND_IN_HEADER + file.read(begin, end) if begin < end else None
+
+
+def csv_blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Regroup the chunks of a well-quoted CSV file into blocks of whole records, each under the header."""
+    header, held = b"", b""
+    for chunk in chunks:
+        if end := _last_record_end(held):
+            yield header + held[:end]
+            header, held = header or re.match(rb'(?:[^"\n]+|"[^"]*")*\n', held)[0], held[end:]
+        held += chunk
+    yield header + held
+
+
+def _last_record_end(data: bytes) -> int:
+    """The position after the last line feed outside quotes, or zero."""
+    end, n_quotes = len(data), data.count(b'"')
+    while (line_feed := data.rfind(b"\n", 0, end)) >= 0:
+        n_quotes -= data.count(b'"', line_feed, end)
+        if n_quotes % 2 == 0:
+            break
+        end = line_feed
+    return line_feed + 1

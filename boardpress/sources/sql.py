@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
@@ -24,7 +25,7 @@ def run_query(
     use earlier ones; write ``session.name`` where a column has the same name. Their values are
     bound into the plan as constants, which lets filters on them reach the scan, and they are
     dropped again so that one extract cannot leak settings into the next. ``tables`` names
-    DataFrames that the query reads as ``{name}``.
+    DataFrames that the query reads as ``{name}``; any other brace is part of the SQL.
     """
     with _VARIABLES_IN_USE, ExitStack() as declared:
         for name, expression in (variables or {}).items():
@@ -35,4 +36,10 @@ def run_query(
             spark.sql(f"DECLARE VARIABLE `{name}` {data_type}")
             declared.callback(spark.sql, f"DROP TEMPORARY VARIABLE `{name}`")
             spark.sql(f"SET VARIABLE `{name}` = {expression}")
-        return spark.sql(query, **(tables or {}))
+        return spark.sql(_escape_braces(query, tables), **tables) if tables else spark.sql(query)
+
+
+def _escape_braces(query: str, tables: Mapping[str, DataFrame]) -> str:
+    """Double every brace that is not part of a table's placeholder, for Spark's formatter."""
+    placeholder = "|".join(re.escape(f"{{{name}}}") for name in tables)
+    return re.sub(f"({placeholder})|[{{}}]", lambda match: match[1] or 2 * match[0], query)

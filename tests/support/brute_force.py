@@ -34,6 +34,10 @@ def _grouped(pairs):
     return dict(groups)
 
 
+def _contact(rule, text):
+    return rule, re.sub(r"\D", "", text) if rule == "phone" else text.strip(" ").lower()
+
+
 class _Tables:
     def __init__(self, folder):
         self.folder = folder
@@ -170,16 +174,34 @@ class _Extracts(_Tables):
             return "bad_value", None, None, None, None
         return "ok", day, segment or None, metric or None, Decimal(value) if value else None
 
-    def load_metric_extracts(self):
+    def _typed_records(self, content):
         names = ["period", "segment", "metric", "value"]
-        for path, (header, *body) in self._records.items():
-            if any(header.count(name) != 1 for name in names):
-                continue
-            for at, fields in enumerate(body, start=1):
-                if len(fields) != len(header):
-                    yield path, at, "ragged", None, None, None, None
-                else:
-                    yield path, at, *self._typed(*(fields[header.index(name)] for name in names))
+        header, *body = plain.records(content) or [[]]
+        if any(header.count(name) != 1 for name in names):
+            return
+        for at, fields in enumerate(body, start=1):
+            if len(fields) != len(header):
+                yield at, "ragged", None, None, None, None
+            else:
+                yield at, *self._typed(*(fields[header.index(name)] for name in names))
+
+    def load_metric_extracts(self):
+        for path, content in self._files.items():
+            yield from ((path, *record) for record in self._typed_records(content))
+
+    def figure_history(self):
+        initial = {file.path: (file.modified_at, file.content) for file in self._rows("extract_files")}
+        pushed = _grouped((upload.path, (upload.pushed_at, upload.content)) for upload in self._uploads)
+        for path in initial.keys() | pushed.keys():
+            runs = {}
+            for version, (time, content) in enumerate([initial.get(path, (None, None)), *pushed.get(path, [])]):
+                held = {row[2:5]: row[5] for row in self._typed_records(content or b"") if row[3] and row[4]}
+                for figure, run in list(runs.items()):
+                    if figure not in held or held[figure] != run[1]:
+                        yield path, *figure, *runs.pop(figure), time, "revised" if figure in held else "removed"
+                for figure, value in held.items():
+                    runs.setdefault(figure, (version, value, time))
+            yield from ((path, *figure, *run, None, None) for figure, run in runs.items())
 
     def _figures(self):
         by_path = _grouped((row[0], row[3:]) for row in self.load_metric_extracts() if row[4] and row[5])
@@ -294,25 +316,41 @@ class _Privacy(_Tables):
                 yield from ((dataset, "header", token, 0, 1) for token in plain.tokens(lines[0]))
                 yield from ((dataset, "value", rule, at[0], len(at)) for rule, at in plain.hits(lines).items())
 
-    def exposed_accounts(self):
-        def contact(rule, text):
-            return rule, re.sub(r"\D", "", text) if rule == "phone" else text.strip(" ").lower()
-
-        holders = _grouped(
-            (contact(rule, getattr(account, rule) or ""), account.user_id)
+    @cached_property
+    def _holders(self):
+        return _grouped(
+            (_contact(rule, getattr(account, rule) or ""), account.user_id)
             for account in self._rows("signups")
             for rule in plain.RULES
         )
+
+    def _contacted(self, line):
+        """``user_id, rule`` for each account whose contact is on the line."""
+        for rule in plain.RULES:
+            for match in plain.matches(rule, line):
+                yield from ((user_id, rule) for user_id in self._holders.get(_contact(rule, match), []))
+
+    def exposed_accounts(self):
         sightings = _grouped(
-            ((path, user_id, rule), at)
+            ((path, *found), at)
             for path, content in self._files.items()
             for at, line in enumerate(plain.lines(content))
-            for rule in plain.RULES
-            for match in plain.matches(rule, line)
-            for user_id in holders.get(contact(rule, match), [])
+            for found in self._contacted(line)
         )
         yield from ((*key, min(lines), len(set(lines))) for key, lines in sightings.items())
 
+    def withdraw_exposed_pages(self):
+        ids = {str(account.user_id) for account in self._rows("signups")}
+        with_findings = {dataset for dataset, *_ in self.published_pii_sweep()}
+        for dataset, html in self._pages.items():
+            lines = plain.page_lines(html)
+            named = {str(user_id) for line in lines for user_id, _ in self._contacted(line)}
+            named |= ids.intersection(",".join(lines).split(","))
+            if dataset in with_findings or len(named) >= 10:
+                yield dataset, "withdrawn", len(named), None
+            else:
+                yield dataset, "kept" if lines else "unchecked", None, plain.digest(html)
+
     def person_level_extracts(self):
         ids = {str(account.user_id) for account in self._rows("signups")}
         for column, values, _ in self._columns():
@@ -475,6 +513,41 @@ class _Publishing(_Tables):
             compared = zip(("other_build", "bytes_differ", "rows_differ"), listed[page.dataset], actual)
             yield page.dataset, listed[page.dataset][0], next((code for code, a, b in compared if a != b), "ok")
 
+    def build_large_board(self):
+        def field(value):
+            text = "" if value is None else str(value)
+            return '"' + text.replace('"', '""') + '"' if re.search('[",\r\n]', text) else text
+
+        columns = "order_id, ordered_at::DATE, market_id, segment, amount"
+        orders = tuples(query(self.folder, f"SELECT DISTINCT {columns} FROM service_orders ORDER BY 1"))
+        records = ["order_date,market_id,segment,amount", *(",".join(map(field, order[1:])) for order in orders)]
+        extract = "".join(record + "\n" for record in records).encode("utf-8-sig")
+        lines = plain.lines(extract)
+        if plain.n_findings(lines) or not orders:
+            yield len(extract), "pii" if orders else "no_rows", None, None, None, None, None
+        else:
+            page = f"<script>let v='{BUILD_ID}',d=(s=>{{return s}})('{plain.payload(lines)}')</script>"
+            facts = len(lines) - 1, len(page), plain.digest(page), len(plain.audit(page, False))
+            yield len(extract), "ok", *facts, sum(order[-1] or 0 for order in orders)
+
+    def refresh_sql_extracts(self):
+        stored = {}
+        for as_of in (date(2026, 7, 31), date(2026, 8, 9)):
+            jobs = {
+                "scorecard": plan_sql()["nsm_scorecard"],
+                "month_to_date": "SELECT ordered_at::DATE AS order_date, count(DISTINCT order_id) AS n_orders"
+                f" FROM service_orders WHERE ordered_at >= '{as_of.replace(day=1)}' GROUP BY 1",
+                "growth": plan_sql()["growth_scoreboard"],
+                "first_order": plan_sql()["first_order_yoy"].replace("2026-08-31", str(as_of)),
+            }
+            for job, sql in jobs.items():
+                so_far = f"(FROM service_orders WHERE ordered_at::DATE <= '{as_of}')"
+                rows = query(self.folder, sql.replace("service_orders", so_far))
+                if len(rows) >= 10:
+                    total = sum(sum(rows[name].to_pylist()) for name in rows.column_names if name.startswith("n_"))
+                    stored[job] = ",".join(rows.column_names), len(rows), total
+                yield as_of, job, len(rows), "written" if len(rows) >= 10 else "refused", *stored.get(job, [None] * 3)
+
     def refresh_and_publish(self):
         """Without ``n_bytes``. Only a scorecard has labels, or figures long enough to match a rule."""
         cells = query(

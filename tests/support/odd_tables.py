@@ -223,6 +223,8 @@ def _manifests(pages):
         body("20260301-000000", entry(2**63 - 1, bytes=1.0)),
         body("z", entry("5", bytes=True), 7, None, [], {"out": 5}, {"rows": 1}),
         body("", {"out": "bare"}),
+        body("repeated key", entry(1)).replace('"rows": 1', '"rows": 1, "rows": 2'),
+        body("repeated id", entry(1)).replace('"build_id"', '"build_id": 5, "build_id"'),
         body(5, entry(1)),
         body("cut", entry(1))[:-3],
         body("trailing", entry(1)) + " x",

@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,9 +15,13 @@ from boardpress.jobs import pushes
 from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume, verify
 from boardpress.jobs.report import RunFailed
 from boardpress.operators.publishing.assembly import render_page
+from boardpress.operators.publishing.audits import inspect_pages
 from boardpress.operators.publishing.catalog import Catalog
-from boardpress.sources import folders
-from boardpress.sources.output_folder import fetch_pages
+from boardpress.operators.publishing.manifests import manifest_entries, parse_manifests
+from boardpress.sources import large_files
+from boardpress.sources.folders import read_in_pieces, write_files
+from boardpress.sources.output_folder import fetch_manifests, inspect_folder, read_build_ids
+from tests.support import plain
 from tests.support.odd_tables import HEADER, TEMPLATE, metric_csv, page_with
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
@@ -67,7 +72,7 @@ def test_a_sound_build_writes_pages_and_manifests_and_repeats_exactly(spark, cat
         "built_at": "2026-09-01T00:00:00+00:00",
     }
     build(catalog, files_frame(spark, FILES), options)
-    assert not verify(catalog, fetch_pages(catalog.boards, options.output_folder)).failed
+    assert not verify(catalog, inspect_folder(catalog.boards, options.output_folder)).failed
     assert folder_contents(options.output_folder) == written
 
 
@@ -125,14 +130,51 @@ def test_a_push_that_stopped_before_its_build_is_completed_by_a_rerun(spark, cat
     assert folder_contents(options.output_folder) == after
 
 
-def test_a_page_too_large_to_inspect_is_written_whole_and_reported(spark, catalog, options, monkeypatch):
-    page = page_with(MERGED, BUILD_ID).encode()
-    monkeypatch.setattr(folders, "MAX_CONTENT_BYTES", len(page) - 1)
-    report = build(catalog, files_frame(spark, FILES), options)
-    assert tuples(report.failures.select("n_bytes", "audit_findings")) == [(len(page), ["page_too_large"])]
-    assert folder_contents(options.output_folder)["s/growth.html"] == page
-    with pytest.raises(Exception, match="Too large to read into a row: s/growth.html"):
-        folders.read_files(frame(spark, [("s/growth.html",)], "path string"), options.output_folder)
+def test_a_build_in_tiny_chunks_equals_one_from_whole_files(spark, catalog, options, tmp_path, monkeypatch):
+    rows = "".join(f"{n},똠\r{n}\r\n" + "\n" * (n % 3) for n in range(12))
+    # The corrupted files are made up for the test.
+    files = {
+        "padded": ("\r\n" * 20 + rows + "\n" * 30 + "last\r\r\n" + "\n" * 30).encode("utf-8-sig"),
+        "cp949 only at the end": b"\xc3\xa9\n" * 20 + rows.encode("cp949"),
+        "bad at the end": b" \n" + rows.encode() + b"\xff",
+        "blank lines inside": rows + " \n\ufeff\n" * 9 + "name\r",
+        "blank header": " \n" + rows,
+        "contact at the end": rows + "010-1234-5678",
+        "header only": "a,b" * 9 + "\n" * 30,
+        "nothing": "",
+    }
+    sources = [(name, 0, name) for name in [*files, "absent"]]
+    sources += [("both", 1, "padded"), ("both", 2, "cp949 only at the end")]
+    boards = [(name, "s", at, "data") for at, name in enumerate([*files, "absent", "both"])]
+    catalog = replace(catalog, boards=frame(spark, boards, "boards"), sources=frame(spark, sources, "board_sources"))
+    whole = build(catalog, files_frame(spark, files), options)
+    assert set(statuses(whole).values()) == {"ok", "undecodable", "empty", "pii", "no_rows", "missing"}
+
+    monkeypatch.setattr(large_files, "CHUNK_BYTES", 7)
+    data, out = str(tmp_path / "data"), str(tmp_path / "chunked")
+    write_files(files_frame(spark, files), data)
+    chunked = build(catalog, read_in_pieces(catalog.sources, data), replace(options, output_folder=out))
+    written = folder_contents(out)
+    assert written == folder_contents(options.output_folder)
+    assert sorted(tuples(chunked.outcomes)) == sorted(tuples(whole.outcomes))
+    assert all(row.page_sha256 == plain.digest(written.get(row.dataset)) for row in chunked.outcomes.collect())
+    assert set(tuples(read_build_ids(catalog.boards, out).select("build_id"))) == {(BUILD_ID,), (None,)}
+    entries = manifest_entries(parse_manifests(fetch_manifests(catalog.boards, out)))
+    listed = [board["out"] for board in json.loads(written["_manifests/s.json"])["boards"]]
+    assert_same_rows(entries.selectExpr("n_before + entry_no", "dataset"), enumerate(listed, 1))
+
+
+def test_boards_whose_names_clash_all_get_their_pages(spark, catalog, options):
+    names = ["a", "a/b.html", "a/b.html/c", "_manifests"]
+    clashing = replace(
+        catalog,
+        boards=frame(spark, [(name, "s", at, "data") for at, name in enumerate(names)], "boards"),
+        sources=frame(spark, [(name, 0, "첫째.csv") for name in names], "board_sources"),
+    )
+    for build_options in (options, a_day_later(options)):
+        report = build(clashing, files_frame(spark, FILES), build_options)
+        digest = plain.digest(page_with(metric_csv(2), build_id_at(build_options.built_at)))
+        assert_same_rows(report.outcomes.select("dataset", "page_sha256"), [(name, digest) for name in names])
 
 
 def test_a_file_shared_by_many_boards_reaches_them_all(spark, catalog, options):
@@ -168,7 +210,7 @@ def test_each_audit_check(spark):
         frame(spark, [], "board_templates"),
     )
     live = frame(spark, [(name, None, html) for name, html in pages.items() if html], "published_reports")
-    report = verify(catalog, live)
+    report = verify(catalog, inspect_pages(live))
     assert_same_rows(report.outcomes, expected)
     assert report.n_failures == len(expected)
 
@@ -177,7 +219,8 @@ def test_each_audit_check(spark):
 def test_streamed_base64_equals_that_of_the_whole(chunks):
     data = [{"slot": 1, "content": chunk} for chunk in chunks]
     pieces = [{"slot": 0, "content": b"<"}, *data, {"slot": 2, "content": b">"}]
-    assert b"".join(render_page(iter(pieces))) == b"<" + base64.b64encode(b"".join(chunks)) + b">"
+    batches = pa.Table.from_pylist(pieces).to_batches(max_chunksize=3)
+    assert b"".join(render_page(iter(batches))) == b"<" + base64.b64encode(b"".join(chunks)) + b">"
 
 
 def test_a_build_id_is_in_utc():

@@ -42,13 +42,27 @@ def test_extract_build_and_check(run, tmp_path, capsys):
     assert run("build", "--out", out, "--only", "nothing") == 1
 
 
+def test_several_extracts_in_one_run_and_a_transcoded_folder(run, tmp_path):
+    short, long, data = tmp_path / "short.sql", tmp_path / "long.sql", tmp_path / "data"
+    short.write_text("SELECT label FROM markets LIMIT 9")
+    long.write_text("SELECT label FROM markets")
+    assert run("extract", short, "short.csv", long, "long.csv", "--data", data) == 1
+    (data / "korean.csv").write_bytes("똠\r\n1".encode("cp949"))
+    assert run("transcode", "--data", data, "--out", tmp_path / "tidy") == 0
+    assert folder_contents(tmp_path / "tidy" / "extracts") == {
+        "long.csv": (data / "long.csv").read_bytes(),
+        "korean.csv": "똠\n1\n".encode("utf-8-sig"),
+    }
+
+
 def test_resume_and_push(run, tmp_path):
     out = tmp_path / "out"
     assert run("build", "--out", out, "--built-at", "2026-09-01") == 0
     assert run("build", "--out", out, "--built-at", "2026-09-02", "--only", "index") == 0
     assert run("resume", "--out", out) == 0
     assert (out / "other.html").read_text() == page_with(metric_csv(2), "20260902-000000")
-    assert run("push", "--store", tmp_path / "store", "--push-id", "1", "--out", out, "--built-at", "2026-09-03") == 0
+    pushed = ["--push-id", "1", "--built-at", "2026-09-03", "--compact"]
+    assert run("push", "--store", tmp_path / "store", "--out", out, *pushed) == 0
     assert (out / "other.html").read_text() == page_with(metric_csv(3), "20260903-000000")
 
 

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from boardpress.jobs import loads
 from boardpress.jobs.build import BuildOptions
-from boardpress.jobs.refresh import ExtractVariables, refresh_table, save_extracts
-from boardpress.jobs.weekly import run_weekly
+from boardpress.jobs.refresh import ExtractVariables, refresh_markets, refresh_table, save_extracts
+from boardpress.jobs.sql_extracts import SqlExtract, refresh_queries
+from boardpress.jobs.weekly import publish_table, run_weekly
 from boardpress.operators.metrics.first_orders import cohort_rates
 from boardpress.operators.metrics.growth import growth_scoreboard
 from boardpress.operators.metrics.scorecard import scorecard
+from boardpress.sources import large_files
 from boardpress.sources.csv_extracts import as_csv_records
 from boardpress.sources.stores import DatasetTable
 from boardpress.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.odd_tables import HEADER, metric_csv, page_with
+from tests.support.plan_shapes import measuring
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
 AS_OF = date(2026, 8, 31)
@@ -96,6 +99,44 @@ def test_the_weekly_run_publishes_each_markets_own_tables(spark, odd_dir, tmp_pa
     assert folder_contents(tmp_path) == written
 
 
+def test_a_refresh_scans_the_orders_once(spark, odd_dir, tmp_path):
+    with measuring(spark) as work:
+        refresh_markets(Warehouse(spark, odd_dir), str(tmp_path), ExtractVariables(AS_OF))
+    assert "".join(work.plans).count("service_orders.parquet") == 1
+
+
+def test_a_short_or_broken_sql_extract_keeps_its_file_and_stops_no_other(spark, tmp_path):
+    below_n = "SELECT id FROM {numbers} WHERE id < n ORDER BY id DESC"
+    extracts = [
+        SqlExtract("nine", below_n, {"n": "9"}),
+        SqlExtract("without its variable", below_n),
+        SqlExtract("broken", "SELECT if(id < 14, id, raise_error('no')) AS id FROM {numbers}"),
+        SqlExtract("new/ten", below_n, {"half": "5", "n": "2 * half"}),
+        SqlExtract("parts", below_n, {"n": "20"}, in_parts=True),
+    ]
+    for extract in extracts[:3]:
+        (tmp_path / extract.path).write_text("old")
+    report = refresh_queries(spark, extracts, str(tmp_path), {"numbers": spark.range(20)})
+    outcomes = [(9, "refused"), (None, "failed"), (None, "failed"), (10, "written"), (20, "written")]
+    assert tuples(report.outcomes.select("n_rows", "status")) == outcomes and report.n_failures == 3
+    written = folder_contents(tmp_path)
+    assert [written[extract.path] for extract in extracts[:3]] == [b"old"] * 3
+    assert plain.lines(written["new/ten"]) == ["id", *map(str, range(9, -1, -1))]
+    assert spark.read.csv(str(tmp_path / "parts"), header=True).count() == 20
+
+
+@pytest.mark.parametrize(("count", "outcome"), [(40, ("ok", 120, 780)), (0, ("no_rows", None, None))])
+def test_a_table_is_published_and_totalled_in_tiny_chunks(spark, tmp_path, monkeypatch, count, outcome):
+    monkeypatch.setattr(large_files, "CHUNK_BYTES", 11)
+    rows = frame(spark, [(-n, '똠,"\n\n9', n) for n in range(count)], "position int, note string, n int")
+    options = BuildOptions(str(tmp_path / "out"), datetime(2026, 9, 1))
+    (row,) = publish_table(rows, "all", "position", "n", str(tmp_path / "data"), options).outcomes.collect()
+    written = folder_contents(tmp_path)
+    assert (row.status, row.n_rows, row.control_total) == outcome
+    assert row.extract_bytes == len(written["data/all.csv"])
+    assert row.page_sha256 == plain.digest(written.get("out/all.html"))
+
+
 def test_a_load_quarantines_records_and_files_with_the_reason(spark, tmp_path):
     # The corrupted files are made up for the test.
     files = {"mixed": metric_csv(1) + "soon,a,b,1\n", "other": "a\n1", "open": HEADER + '"', "noise": b"\xff"}

@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boardpress.operators import graph, skew
+from boardpress.operators.privacy.exposure import accounts_in_files
 from boardpress.session import temporary_settings
 from tests.support.plan_shapes import physical_plan
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_same_rows, files_frame, frame, tuples
 
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,10 +40,20 @@ def test_a_salted_join_is_whole_and_spreads_the_hot_key(spark, rows, monkeypatch
         assert max(count for _, count in tuples(hot_shares)) < 2000
 
 
-@pytest.mark.parametrize(("limit", "n_rows"), [(1000, 120), (10, 6000)])
-def test_a_filter_too_large_to_broadcast_is_left_to_the_join(spark, rows, monkeypatch, limit, n_rows):
+@pytest.mark.parametrize("limit", [1000, 10])
+def test_a_key_filter_gives_the_same_rows_whether_or_not_it_is_broadcast(spark, rows, monkeypatch, limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
-    assert skew.narrowed_to(rows, frame(spark, [(1,), (1,), (None,)], "key long"), "key").count() == n_rows
+    narrowed = skew.narrowed_to(rows, frame(spark, [(1,), (1,), (None,)], "key long"), "key")
+    assert_same_rows(narrowed, tuples(rows.where("key = 1")))
+
+
+def test_a_contact_in_many_files_and_accounts_is_spread_over_tasks(spark):
+    # The number is made up for the test.
+    files = files_frame(spark, {f"{number}.csv": "memo\n010-1234-5678" for number in range(400)})
+    signups = frame(spark, [{"user_id": number, "phone": "01012345678"} for number in range(300)], "signups")
+    with temporary_settings(spark, SHUFFLED_JOINS):
+        shares = dict(tuples(accounts_in_files(files, signups).groupBy(F.spark_partition_id()).count())).values()
+    assert sum(shares) == 400 * 300 and max(shares) < sum(shares) / 3
 
 
 def test_a_join_back_to_a_lookup_table_has_its_hot_partition_split(spark):

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from boardpress.session import temporary_settings
 from boardpress.sources import paths
-from boardpress.sources.csv_extracts import as_csv_records, read_csv_parts, write_csv_files, write_csv_parts
-from boardpress.sources.folders import fetch_files, read_folder, write_files
-from boardpress.sources.large_files import scan_lines
+from boardpress.sources.csv_extracts import (
+    as_csv_records,
+    read_csv_parts,
+    stage_records,
+    write_csv_files,
+    write_csv_parts,
+)
+from boardpress.sources.folders import fetch_files, joined_content, read_folder, write_files
 from boardpress.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from boardpress.sources.sql import run_query
-from tests.support import plain
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
 BOM = b"\xef\xbb\xbf"
@@ -23,22 +27,23 @@ BOM = b"\xef\xbb\xbf"
 
 def test_a_folder_round_trips_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "폴더 100% [x]"
-    files = {"top.csv": b"1", "a/empty.csv": b"", "a/b/c/d/한 글+%20[1].gz": b"\xff\0", "_a/_b": b"2"}
+    files = {"top.csv": b"1", "a/empty.csv": b"", "a/b/c/d/한 글+%20[1].gz": b"\xff\0", "_a/_b": b"2", ".a/.b": b"3"}
     write_files(files_frame(spark, files), str(folder))
     assert folder_contents(folder) == files
-    (folder / "a" / ".hidden").write_text("skipped")
+    (folder / f".{'0' * 32}.draft").write_text("left by a lost executor")
     read = read_folder(spark, str(folder))
     assert_same_rows(read.select("path", "content"), files.items())
     assert read.where(F.col("modified_at").isNull()).isEmpty()
 
 
 def test_a_path_from_the_data_cannot_leave_the_folder(spark, tmp_path):
-    names = ["../up", str(tmp_path / "absolute"), "a//b", "a/b", "a/./b", "", "x" * 300, "nul\0", ".escaped/x"]
+    names = ["../up", str(tmp_path / "absolute"), "a", "a//b", "a/b", "a/./b", "", "x" * 300, "nul\0", ".escaped/x"]
     files = files_frame(spark, {path: path for path in names})
     write_files(files, str(tmp_path / "out"))
     assert [child.name for child in tmp_path.iterdir()] == ["out"]
     fetched = fetch_files(files.select("path"), str(tmp_path / "out"))
-    assert_same_rows(fetched.select("path", "content"), [(path, path.encode()) for path in names])
+    for read in (fetched, read_folder(spark, str(tmp_path / "out"))):
+        assert_same_rows(read.select("path", "content"), [(path, path.encode()) for path in names])
 
 
 def test_pieces_are_written_in_order_and_other_files_stay(spark, tmp_path):
@@ -53,7 +58,7 @@ def test_pieces_are_written_in_order_and_other_files_stay(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     def breaks_halfway(_):
-        yield "half"
+        yield b"half"
         raise OSError("disk full")
 
     (tmp_path / "f").write_text("old")
@@ -63,9 +68,9 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
 
 
 def test_a_task_lost_in_mid_file_is_retried_to_the_same_bytes(spark, tmp_path):
-    def lost_at_first(rows):
-        for row in rows:
-            yield row["content"]
+    def lost_at_first(batches):
+        for batch in batches:
+            yield joined_content(batch)
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("executor lost")
 
@@ -74,24 +79,6 @@ def test_a_task_lost_in_mid_file_is_retried_to_the_same_bytes(spark, tmp_path):
     assert folder_contents(tmp_path) == {"f": b"01234"}
 
 
-def test_files_read_in_several_splits_give_the_same_lines(spark, tmp_path):
-    rows = "".join(f"{n},똠\r{n}\r\n" + "\n" * (n % 3) for n in range(3000))
-    # The corrupted files are made up for the test.
-    files = {
-        "padded": ("\r\n" * 9000 + rows + "\n" * 20_000).encode("utf-8-sig"),
-        "cp949": b"\xc3\xa9\n" * 9000 + rows.encode("cp949"),
-        "bad_at_the_end": rows.encode() + b"\xff",
-        "final_cr": b"a\r\r\n\r",
-        "no_final_lf": "a\nb\r".encode("utf-8-sig"),
-    }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    expected = [(name, *line) for name, content in files.items() for line in enumerate(plain.lines(content))]
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        lines = scan_lines(spark, str(tmp_path))
-        assert_same_rows(lines.withColumn("uri", F.substring_index("uri", "/", -1)), expected)
-
-
 def test_large_files_are_fetched_in_several_batches(spark, tmp_path):
     for number in range(40):
         (tmp_path / str(number)).write_bytes(bytes(9_000_000 + number))
@@ -113,11 +100,22 @@ def test_every_csv_part_stands_alone_and_reads_back(spark, tmp_path):
 
 def test_a_named_csv_file_is_sorted_quoted_and_free_of_exponents(spark, tmp_path):
     rows = frame(spark, [(10, None, 1e7), (2, 'p"q,r', 1e-7), (3, "a\rb", None)], "n int, `a,b` string, rate double")
-    write_csv_files(as_csv_records(rows, F.lit("x/y.csv"), rows.columns, ["n"]), str(tmp_path))
+    write_csv_files(stage_records(as_csv_records(rows, F.lit("x/y.csv"), rows.columns, ["n"])), str(tmp_path))
     text = b'n,"a,b",rate\n2,"p""q,r",0.000000\n3,"a\rb",\n10,,10000000.000000\n'
     assert folder_contents(tmp_path) == {"x/y.csv": BOM + text}
 
 
+def test_a_csv_file_of_many_chunks_keeps_its_order(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("29999 - id AS n").repartition(5)
+    write_csv_files(stage_records(as_csv_records(rows, F.lit("n.csv"), ["n"], ["n"])), str(tmp_path))
+    assert folder_contents(tmp_path) == {"n.csv": BOM + b"n\n" + b"".join(b"%d\n" % n for n in range(30_000))}
+
+
+def test_braces_in_a_query_are_left_alone(spark):
+    query = "SELECT id, '{}{other}{{' FROM {numbers} WHERE string(id) RLIKE '[0-9]{4}'"
+    assert tuples(run_query(spark, query, tables={"numbers": spark.range(1001)})) == [(1000, "{}{other}{{")]
+
+
 def test_later_variables_see_earlier_ones_and_none_outlives_the_call(spark):
     variables = {"d0": "DATE '2025-01-31'", "d1": "add_months(d0, 1)", "top": "(SELECT max(id) FROM range(5))"}
     result = run_query(spark, "SELECT d1, id FROM {numbers} WHERE id > top", variables, {"numbers": spark.range(6)})
