@@ -89,10 +89,11 @@ class DigestIndex:
                 (F.spark_partition_id() % _SALTS).alias("salt"),
             )
         )
-        newcomers = self.unseen(digests.groupBy("digest").agg(F.max("key.doc_id").alias("keep_id")))
-        newcomers.write.insertInto(self._table)
+        # Staged, or Spark would move the anti-join before the aggregate and take every copy through it.
+        figures = F.count("*").alias("n"), F.max("key.doc_id").alias("last")
+        shares = stage(digests.groupBy("digest", "salt").agg(*figures))
+        self.unseen(shares.groupBy("digest").agg(F.max("last").alias("keep_id"))).write.insertInto(self._table)
 
-        shares = self._bucketed(digests.groupBy("digest", "salt").count())
-        groups = shares.withColumn("group_size", F.sum("count").over(Window.partitionBy("digest")))
+        groups = self._bucketed(shares).withColumn("group_size", F.sum("n").over(Window.partitionBy("digest")))
         verdicts = digests.join(groups.join(self.entries().hint("merge"), "digest"), ["digest", "salt"])
         return verdicts.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("keep_id")))
