@@ -21,7 +21,7 @@ TAG = {name: number for number, name in enumerate(TAGS)}
 HINT_WORDS = {
     "article": "article* blog* entry* hentry post posts prose story* text",
     "main": "body content* main* primary",
-    "frame": "col column container* grid has inner layout outer page row site with wrap*",
+    "frame": "col column container* grid inner layout outer page row site wrap*",
     "menu": "breadcrumb* crumb* links menu* nav* pager pagination skip tabs toc toolbar topbar topnav",
     "header": "brand* hdr head header* logo masthead top",
     "footer": "bottom colophon contentinfo copyright foot footer* ftr legal",
@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A class such as "has-sidebar" says nothing about what the element itself is.
+_STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(\d{9,})")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -138,8 +140,9 @@ class _Reader:
             self._end_block()
             while (innermost := self._open[-1][0]) == "p" or innermost in _CLOSES.get(name, ()):
                 self._pop()
-            tag = TAG.get(name, TAG["#custom"])
-            self.nodes.append((self._open[-1][1], len(self._open), tag, self._hints(attributes), 0, 0, 0))
+            # The classes of a body list whatever the page has somewhere.
+            tag, hints = TAG.get(name, TAG["#custom"]), 0 if name == "body" else self._hints(attributes)
+            self.nodes.append((self._open[-1][1], len(self._open), tag, hints, 0, 0, 0))
             self._open.append((name, len(self.nodes) - 1))
             self._open_names[name] += 1
         elif name == "a":
@@ -192,7 +195,7 @@ class _Reader:
         if attributes not in self._known_hints:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
-            words = " ".join(_NAME_PART.findall(names)).lower()
+            words = " ".join(_NAME_PART.findall(_STATE_NAME.sub("", names))).lower()
             hidden = "hidden" in values or values.get("aria-hidden") == "true"
             found = [pattern.search(words) for pattern in _HINT_PATTERNS]
             found.append(hidden or _INVISIBLE.search(values.get("style", "")))

@@ -14,7 +14,7 @@ from boardpress.llm.html.tree_model import ContentModel
 from boardpress.llm.tables import text_of
 from boardpress.llm.tasks import slices
 
-_STOCK_PAGES = 1500
+_STOCK_PAGES = 2500
 
 
 @cache

@@ -10,6 +10,7 @@ from boardpress.llm.tasks import run_starts
 _CLUTTER_TAGS = [TAG[name] for name in ("aside", "dialog", "footer", "form", "header", "menu", "nav")]
 _ARTICLE_TAGS = [TAG["article"], TAG["main"]]
 _ARTICLE_HINTS = 1 << HINTS.index("article") | 1 << HINTS.index("main")
+_BLOCKS_OF_A_FORM = 3
 _SHARES = (0, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999)
 _LENGTHS = (1, 16, 48, 128, 512, 2048)
 
@@ -18,13 +19,16 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     """The numbers of the features that hold, a row per trait and a column per node; and how many there are."""
     chars, linked, marked = map(forest.sum_below, (forest.chars, forest.linked, forest.marked))
     is_text = forest.tag == TAG["#text"]
-    prose = np.maximum(chars - linked - marked, 0)
+    n_blocks, prose = forest.sum_below(is_text), np.maximum(chars - linked - marked, 0)
+    is_small = 2 * prose < forest.of_page(prose)
     is_clutter = np.isin(forest.tag, _CLUTTER_TAGS) | (forest.hints & CLUTTER > 0)
+    # Some frameworks wrap a whole page in a form.
+    is_clutter &= (forest.tag != TAG["form"]) | (n_blocks <= _BLOCKS_OF_A_FORM) | is_small
     is_article = np.isin(forest.tag, _ARTICLE_TAGS) | (forest.hints & _ARTICLE_HINTS > 0)
 
-    # A heading in a small piece of clutter, outside any article, is a logo or a caption.
-    in_margin = forest.sum_above(is_clutter & (2 * prose < forest.of_page(prose))) > 0
-    may_be_title = (2 * prose > chars) & (~in_margin | (forest.sum_above(is_article & ~is_clutter) > 0))
+    # Outside an article, a heading that is a link or stands in a small piece of clutter is a logo or a caption.
+    in_margin = forest.sum_above(is_clutter & is_small) > 0
+    may_be_title = (2 * prose > chars) & ~in_margin | (chars > 0) & (forest.sum_above(is_article & ~is_clutter) > 0)
     is_title = _titles(forest, may_be_title, forest.sum_above(is_clutter))
     has_title = forest.sum_below(is_title) > 0
     page_has_title, passed = forest.of_page(has_title), np.cumsum(is_title)
@@ -35,9 +39,9 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     free = forest.sum_below(prose * (is_text & ~in_clutter))
     is_declared = is_article & (free > 0)
     declared_below, declared_above = forest.sum_below(is_declared) > 0, forest.sum_above(is_declared) > 0
+    in_innermost = forest.sum_above(is_declared & (forest.sum_below(is_declared) == 1)) > 0
 
     # The free text in a node's own paragraphs, which is largest in the body of an article.
-    n_blocks = forest.sum_below(is_text)
     is_paragraph = (forest.depth > 0) & ((n_blocks == 1) | (forest.tag == TAG["p"]))
     paragraphs = np.bincount(forest.parent, free * is_paragraph, len(free)) * ~is_paragraph
     most = np.maximum.reduceat(paragraphs, forest.levels[0])[forest.page]
@@ -57,13 +61,16 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
         _crossed(tag, has_title),
         _crossed(length, is_text),
         _crossed(share(linked, chars), is_text, n_blocks > 1),
+        _crossed(share(linked, chars), (2 * linked > chars)[forest.parent], is_paragraph),
+        _crossed(share(chars, forest.of_page(chars)), is_paragraph, in_clutter),
         _crossed(share(marked, chars), is_text),
-        _crossed(share(free, forest.of_page(free)), is_paragraph),
+        _crossed(share(free, forest.of_page(free)), is_paragraph, in_clutter),
         _crossed(share(paragraphs, most), is_paragraph),
         _crossed(is_clutter, has_title, holds_body, n_blocks > 3),
         _crossed(before_title, has_title, page_has_title, holds_body),
         _crossed(in_section, in_body, holds_body, has_title, page_has_title),
         _crossed(declared_above, declared_below, forest.of_page(declared_below), is_declared),
+        _crossed(in_section, page_has_title, in_innermost, declared_below, forest.of_page(declared_below)),
         *(_crossed(forest.hints >> bit & 1 > 0, has_title) for bit in range(len(HINTS))),
     ]
     sizes = np.array([size for _, size in traits])

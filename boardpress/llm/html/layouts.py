@@ -34,15 +34,17 @@ class _Composer:
         self._chance = chance
         self._style = chance.choice(["elements", "elements", "names", "names", "both", "neither"])
         self._content: list[str] = []
-        self._in_article = False
+        self._in_article = self._has_title = False
 
     def page(self) -> tuple[str, str]:
-        body = self._chance.choices([self._nested, self._tabular, self._bare], [88, 8, 4])[0]()
+        body = self._chance.choices([self._nested, self._tabular, self._bare, self._note], [85, 8, 4, 3])[0]()
         return (f"<body>{body}</body>" if self._often(0.9) else body), "\n".join(self._content)
 
     def _nested(self) -> str:
         before = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         middle = "" if self._often(0.03) else self._article()
+        if self._style != "neither" and self._often(0.06):
+            middle += self._advert() + self._part("article", self._body(with_clutter=False))
         if self._often(0.5):
             beside = self._some(0.4, self._advert, self._sidebar, self._comments)
             middle = self._part("main", self._some(0.2, self._menu, self._sidebar) + middle + beside)
@@ -60,6 +62,9 @@ class _Composer:
     def _bare(self) -> str:
         return self._some(0.7, self._title) + self._body(with_clutter=False)
 
+    def _note(self) -> str:
+        return self._chance.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._kept(100))
+
     def _often(self, probability: float) -> bool:
         return self._chance.random() < probability
 
@@ -92,9 +97,9 @@ class _Composer:
     def _framed(self, inner: str) -> str:
         deeper = 0.9 if self._often(0.03) else 0.3
         while self._often(deeper):
-            # A frame may be named after anything that it holds, as in "has-sidebar".
-            held = self._name(self._chance.choice(list(HINT_WORDS)))
-            named = f'<div class="{self._name("frame")}-{held if self._often(0.15) else "x"}">{{}}</div>'
+            # A frame around a title may be named after anything else that it holds, as in "layout-sidebar".
+            held = self._name(self._chance.choice(list(HINT_WORDS))) if self._has_title and self._often(0.15) else "x"
+            named = f'<div class="{self._name("frame")}-{held}">{{}}</div>'
             frames = ["<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<form>{}</form>", named]
             inner = self._chance.choices(frames, [4, 1, 0.3, 0 if self._style == "neither" else 6])[0].format(inner)
         return inner
@@ -111,7 +116,9 @@ class _Composer:
 
     def _title(self) -> str:
         tag = "h1" if self._often(0.9) else "h2"
-        title = f"<{tag}>{self._kept(20)}</{tag}>"
+        self._has_title = tag == "h1"
+        text = f'<a href="/">{self._kept(20)}</a>' if self._often(0.1) else self._kept(20)
+        title = f"<{tag}>{text}</{tag}>"
         return self._part("header", title) if tag == "h1" and self._often(0.15) else title
 
     def _body(self, with_clutter: bool) -> str:
@@ -126,7 +133,7 @@ class _Composer:
         return "".join(blocks)
 
     def _with_links(self, text: str) -> str:
-        n_links = self._chance.randint(0, (text.count(" ") + 1) // 2) if self._often(0.2) else 0
+        n_links = self._chance.randint(0, 15) if self._often(0.2) else 0
         return text.replace("words", '<a href="/">words</a>', n_links)
 
     def _structure(self) -> str:
@@ -137,6 +144,7 @@ class _Composer:
                 ("{}", "<h3>{}</h3>", 1, 10),
                 ("{}", "<h{0}>{{}}</h{0}>".format(self._chance.choice("14456")), 1, 10),
                 ("{}", "<pre>{}</pre>", 1, 80),
+                ("{}", '<p><a href="/">{}</a></p>', 1, 20),
                 ("<ul>{}</ul>", "<li>{}</li>", 6, 25),
                 ("<ol>{}</ol>", "<li>{}", 6, 25),
                 ("<dl>{}</dl>", self._chance.choice(["<dt>{}", "<dd>{}"]), 4, 25),
@@ -201,5 +209,6 @@ class _Composer:
         author = self._chance.choice(["", "<b>{}</b>", '<a href="/">{}</a>', "<div>{}</div>"])
         named = '<div class="comment">{}</div>' if self._style != "neither" else "<div>{}</div>"
         item = self._chance.choice([named, named, "<div>{}</div>", "<li>{}</li>", "<article>{}</article>", "{}"])
-        thread = self._several(6, lambda: item.format(f"{author.format(self._words(3))}<p>{self._words(200)}</p>"))
+        most = 100 if self._in_article and self._often(0.2) else 6
+        thread = self._several(most, lambda: item.format(f"{author.format(self._words(3))}<p>{self._words(200)}</p>"))
         return self._part("comments", self._some(0.6, self._heading) + thread + self._some(0.2, self._form))

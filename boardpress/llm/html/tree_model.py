@@ -22,6 +22,8 @@ CLUTTER, FRAME, CONTENT = STATES = range(3)
 _PAGES_PER_STEP = 25
 # Step sizes for the weights, of which some twenty add up at each node, and for the edges.
 _RATES = (0.25, 1.5)
+# One page with hundreds of nodes would otherwise shrink all later steps.
+_MAX_GRADIENT = 30
 
 
 def sum_product(forest: Forest, nodes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,7 @@ class ContentModel:
         squares = [np.ones_like(values) for values in parameters]
         for step in steps * epochs:
             for values, history, rate, gradient in zip(parameters, squares, _RATES, model._gradients(*step)):
+                gradient = np.clip(gradient, -_MAX_GRADIENT, _MAX_GRADIENT)
                 history += gradient**2
                 values += rate * gradient / np.sqrt(history)
         return model

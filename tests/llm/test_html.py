@@ -36,6 +36,13 @@ LAYOUTS = {
         <div class="x3"><div class="x4">{ARTICLE}</div><div class="x5"><h3>Top</h3><ul>{LINKS}</ul></div></div>
         <div class="x6"><p>{OTHER}</p></div>""",
     "bare": ARTICLE,
+    "in a form": f"""<form><div id="nav">{LINKS}</div><div id="main">{ARTICLE}</div><footer>{OTHER}</footer></form>""",
+    "links inside": f"""<nav>{LINKS}</nav><article><h1><a href="/">The title</a></h1><p>{FIRST}<h2>More</h2>
+        <p><a href="/">Yes.</a><p>{SECOND}</article>""",
+    "in two parts": f"""<div class="story"><h1>The title</h1><p>{FIRST}</div><div class="advert">{OTHER}</div>
+        <div class="story"><h2>More</h2><p>Yes.<p>{SECOND}</div>""",
+    "many comments": f"""<article>{ARTICLE}<div id="comments">{f"<p>{OTHER}" * 300}</div></article>""",
+    "many adverts": f"""<article>{ARTICLE}{f"<div class=ad>{OTHER}</div>" * 200}</article>""",
 }
 
 
