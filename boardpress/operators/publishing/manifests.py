@@ -45,8 +45,8 @@ def manifest_pieces(pages: DataFrame, sources: DataFrame) -> DataFrame:
     """
 
     def piece(rows: DataFrame, step: int, content: Column, **more: Column) -> DataFrame:
-        placed = rows.select(manifest_path(), "board_ord", "dataset", content.alias("content"), *more.values())
-        return placed.toDF(*placed.columns[:4], *more).withColumn("step", F.lit(step))
+        added = {"path": manifest_path(), "step": F.lit(step), "content": content, **more}
+        return rows.withColumns(added).select("board_ord", "dataset", *added)
 
     def unless_static(text: str) -> Column:
         return F.when(F.col("first_ord").isNotNull(), text).otherwise("")

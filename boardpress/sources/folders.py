@@ -248,7 +248,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
     for recursive in (False, False, True):
         entries = descend(entries, recursive)
-    return entries.where("NOT is_folder").select("path")
+    return entries.where("NOT is_folder").select("path").distinct()
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
