@@ -160,7 +160,8 @@ def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dicti
     classes = [[words for words, label in zip(texts, toxic) if label == wanted] for wanted in (True, False)]
     usage = [np.sort(np.concatenate([shingle_set(words, 1) for words in own])) for own in classes]
     typical = [_typical_words(*usage), _typical_words(*reversed(usage))]
-    words = pa.array(np.concatenate(texts))
+    # The trainer gains nothing from more than about a hundred times the size of its dictionary.
+    words = pa.array(np.concatenate(texts[:: sum(text.nbytes for text in texts) // (100 * PART_BYTES) + 1]))
     is_common = pc.invert(pc.is_in(words, pa.array(np.concatenate(typical))))
     common = _trained(words.filter(is_common).to_numpy())
     return Dictionaries(*(_trained(own) + common for own in typical))
