@@ -13,8 +13,9 @@ from boardpress.llm.tables import document_key, packed, stage, stage_lookup, tex
 
 LEAF = ["domain", "lang", "source"]
 
-# A draw has 62 bits. Its upper 14 name a block, and only one block of each leaf is ever sorted.
-_BITS_IN_BLOCK = 48
+# A draw has 62 bits. The end of a prefix is narrowed down by the bits above these positions in turn,
+# so that only a 16,384th of a leaf is ever sorted.
+_BLOCK_SHIFTS = (55, 48)
 
 
 @dataclass(frozen=True)
@@ -123,18 +124,18 @@ def _uses(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataFrame
 
 def _prefix_cuts(drawn: DataFrame) -> DataFrame:
     """For each leaf, the draw before which its last, partial epoch ends."""
-    leaf = [*LEAF, "whole", "rest"]
-    tokens = F.sum("n_tokens").alias("n_tokens")
-
-    def before(order: str) -> Column:
-        earlier = Window.partitionBy(*LEAF).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("n_tokens").over(earlier))
-
-    drawn = drawn.withColumn("block", F.shiftright("draw", _BITS_IN_BLOCK))
-    blocks = drawn.groupBy(*leaf, "block").agg(tokens).withColumn("room", F.col("rest") - before("block"))
-    borders = stage_lookup(blocks.where("room >= 0 AND room < n_tokens").select(*LEAF, "block", "room"))
-    bordering = drawn.join(borders, [*LEAF, "block"]).groupBy(*leaf, "room", "draw").agg(tokens)
-    decided = bordering.withColumn("taken", before("draw") + F.col("n_tokens") / 2 <= F.col("room"))
+
+    def running(rows: DataFrame, unit: str) -> DataFrame:
+        """The tokens of each ``unit``, and as ``rest`` what is left to take when its turn comes."""
+        earlier = Window.partitionBy(*LEAF).orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+        units = rows.groupBy(*LEAF, "whole", "rest", unit).agg(F.sum("n_tokens").alias("n_tokens"))
+        return units.withColumn("rest", F.col("rest") - F.zeroifnull(F.sum("n_tokens").over(earlier)))
+
+    for shift in _BLOCK_SHIFTS:
+        drawn = drawn.withColumn("block", F.shiftright("draw", shift))
+        borders = running(drawn, "block").where("rest >= 0 AND rest < n_tokens").select(*LEAF, "block", "rest")
+        drawn = drawn.drop("rest").join(stage_lookup(borders), [*LEAF, "block"])
+    decided = running(drawn, "draw").withColumn("taken", F.col("n_tokens") / 2 <= F.col("rest"))
     cut = F.coalesce(F.max(F.when(F.col("taken"), F.col("draw") + 1)), F.min("draw"))
     return decided.groupBy(*LEAF, "whole").agg(cut.alias("cut"))
 
