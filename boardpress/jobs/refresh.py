@@ -20,8 +20,8 @@ from boardpress.operators.extracts.records import column_totals
 from boardpress.operators.gates import MIN_EXTRACT_ROWS, count_expected
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS, rates_from_days
 from boardpress.operators.metrics.growth import growth_scoreboard
-from boardpress.operators.metrics.orders import daily_facts, scorecard_figures
-from boardpress.operators.metrics.scorecard import with_period_totals
+from boardpress.operators.metrics.orders import daily_facts
+from boardpress.operators.metrics.scorecard import scorecard_from_facts
 from boardpress.sources.csv_extracts import as_csv_records, read_csv_blocks, stage_records, write_csv_files
 from boardpress.sources.scratch import materialize
 from boardpress.sources.stores import DatasetTable
@@ -54,13 +54,13 @@ class MarketExtract:
 
 
 def _scorecards(facts: DataFrame, *_: object) -> DataFrame:
-    listed = facts.dropna(subset=_PER_MARKET).withColumn("period", period_of("order_date"))
-    return with_period_totals(listed, _PER_MARKET, scorecard_figures(already_counted=True))
+    return scorecard_from_facts(facts.dropna(subset=_PER_MARKET), _PER_MARKET)
 
 
 def _growth(facts: DataFrame, *_: object) -> DataFrame:
-    listed = facts.dropna(subset=_PER_MARKET).withColumnRenamed("order_date", "ordered_at")
-    return growth_scoreboard(listed, by=_PER_MARKET)
+    months = F.explode(F.collect_set(period_of("order_date"))).alias("ordered_at")
+    active = facts.dropna(subset=_PER_MARKET).groupBy(*_PER_MARKET, "user_id").agg(months)
+    return growth_scoreboard(active, by=_PER_MARKET)
 
 
 def _first_orders(facts: DataFrame, tables: Warehouse, variables: ExtractVariables) -> DataFrame:

@@ -33,10 +33,29 @@ def scorecard(orders: DataFrame, grain: Grain = "month", by: Sequence[str] = ())
 
     ``by`` names order columns, such as ``market_id``, whose values each get their own scorecard.
     """
-    return with_period_totals(_orders_by_segment(orders, grain, by), by, scorecard_figures())
+    return _with_period_totals(_orders_by_segment(orders, grain, by), by, scorecard_figures())
+
+
+def scorecard_from_facts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The monthly ``scorecard`` from ``daily_facts``, with one shuffle of each customer's month."""
+    month = [*by, "period", "user_id"]
+    days = F.inline(F.collect_list(F.struct("segment", "n_orders", "amount")))
+    together = facts.withColumn("period", period_of("order_date")).groupBy(*month).agg(days)
+    cells = together.groupBy(*month, "segment").agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("amount").alias("amount"),
+        F.row_number().over(Window.partitionBy(*month).orderBy("segment")).alias("cell_no"),
+    )
+    once_each = F.count(F.when(F.col("cell_no") == 1, F.col("user_id")))
+    figures = [
+        F.when(F.grouping("segment") == 1, once_each).otherwise(F.count("user_id")).alias("n_customers"),
+        F.sum("n_orders").alias("n_orders"),
+        total_money("amount").alias("revenue"),
+    ]
+    return _with_period_totals(cells, by, figures)
 
 
-def with_period_totals(rows: DataFrame, by: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+def _with_period_totals(rows: DataFrame, by: Sequence[str], figures: Sequence[Column]) -> DataFrame:
     """The ``figures`` per ``period`` and ``segment``, and once more per period as the segment ``ALL``."""
     keys = [*by, "period"]
     return (

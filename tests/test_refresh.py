@@ -99,10 +99,12 @@ def test_the_weekly_run_publishes_each_markets_own_tables(spark, odd_dir, tmp_pa
     assert folder_contents(tmp_path) == written
 
 
-def test_a_refresh_scans_the_orders_once(spark, odd_dir, tmp_path):
+def test_a_refresh_scans_the_orders_once_and_shuffles_them_few_times(spark, large_dir, tmp_path):
+    tables = Warehouse(spark, large_dir)
     with measuring(spark) as work:
-        refresh_markets(Warehouse(spark, odd_dir), str(tmp_path), ExtractVariables(AS_OF))
+        refresh_markets(tables, str(tmp_path), ExtractVariables(AS_OF))
     assert "".join(work.plans).count("service_orders.parquet") == 1
+    assert work.n_shuffled < 4.7 * tables.orders.count()
 
 
 def test_a_short_or_broken_sql_extract_keeps_its_file_and_stops_no_other(spark, tmp_path):
