@@ -4,7 +4,8 @@ A *window* is a string of ``min_bytes`` bytes. Its *anchor* is the substring of
 length that hashes lowest, so equal windows have equal anchors wherever they stand. Neighbouring
 windows mostly share their anchor and travel together as one *snippet*. Snippets are shuffled by
 anchor, which brings all the suffixes that could match into one task without sending each on its
-own. There they are sorted, and equal windows end up side by side.
+own. There they are sorted, and equal windows end up side by side. The anchors are divided into
+shards that fit in memory, and a task bundles its snippets for one shard into one row.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -23,28 +25,35 @@ from pyspark.sql import functions as F
 
 from boardpress.llm.suffix_sort import sort_suffixes
 from boardpress.llm.tables import keyed_texts, stage
-from boardpress.llm.tasks import expand, map_rows, run_starts, slices
+from boardpress.llm.tasks import expand, map_rows, run_starts, runs_of, slices
 from boardpress.llm.words import MIXER
 
 # An anchor is hot once it has been seen in this many further contexts, as a stock phrase is.
 # Its windows are then shuffled by their own hash instead. This changes the route, not the result.
-HOT_CONTEXTS = 32
+HOT_CONTEXTS = 256
 # Bounds the broadcast list of hot anchors. Any others take the usual route.
 MAX_HOT_ANCHORS = 1 << 17
+# About how many snippets a shard holds, and how many a task gathers before it bundles them.
+SHARD_SNIPPETS = 1 << 15
+GATHERED_SNIPPETS = 1 << 18
 
 # Longer texts are scanned in overlapping pieces of this size.
 _PIECE_BYTES = 1 << 18
+_MIN_SHARDS = 64
 # Positions are hashed this many at a time, which keeps the working arrays in the cache.
 _STRIDE = 1 << 15
 
-# A row without a snippet is a span that is already known to be repeated. ``lead`` is the
-# anchor's offset in the snippet, and ``span`` holds the start above bit 32 and the end below it.
-_SNIPPETS = "route long, doc_id long, text_hash long, span long, lead int, snippet binary"
+# A null snippet marks a span that is already known to be repeated. ``lead`` is the anchor's
+# offset in the snippet, and ``span`` holds the start above bit 32 and the end below it.
+_BUNDLES = (
+    "shard long, route array<long>, doc_id array<long>, text_hash array<long>, span array<long>,"
+    " lead array<int>, snippet array<binary>"
+)
 _SPANS = "doc_id long, text_hash long, span long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 4) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 3) -> DataFrame:
     """Cut from each text every byte in a ``min_bytes`` string that a smaller ``doc_id`` holds too.
 
     Returns ``doc_id, n_bytes, removed, kept`` for each row: the maximal removed byte ranges, ends
@@ -61,11 +70,12 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 4)
     texts = keyed_texts(docs).select("key", F.col("text").cast("binary").alias("data"))
     pieces = _pieces(texts, min_bytes)
     windows = _Windows(min_bytes)
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_anchors(pieces, windows))
+    hot_anchors, n_snippets = _census(pieces, windows)
+    hot, n_shards = docs.sparkSession.sparkContext.broadcast(hot_anchors), n_snippets // (waves * SHARD_SNIPPETS) + 1
 
     def repeats_in(wave: int) -> DataFrame:
-        snippets = pieces.mapInArrow(partial(windows.emit, hot=hot, wave=wave, waves=waves), _SNIPPETS)
-        shards = snippets.repartition("route").sortWithinPartitions("route", "doc_id")
+        emit = partial(windows.emit, hot=hot, wave=wave, waves=waves, n_shards=max(n_shards, _MIN_SHARDS))
+        shards = pieces.mapInArrow(emit, _BUNDLES).repartition("shard").sortWithinPartitions("shard")
         return stage(shards.mapInArrow(windows.find_repeats, _SPANS))
 
     spans = reduce(DataFrame.union, map(repeats_in, range(waves)))
@@ -82,11 +92,13 @@ def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     return placed.select("doc_id", "text_hash", "start", piece.alias("piece"))
 
 
-def _hot_anchors(pieces: DataFrame, windows: _Windows) -> np.ndarray:
-    counts = pieces.mapInArrow(windows.count_contexts, "route long, contexts long")
-    totals = counts.groupBy("route").agg(F.sum("contexts").alias("contexts"))
-    hottest = totals.where(F.col("contexts") >= HOT_CONTEXTS).orderBy(F.desc("contexts")).limit(MAX_HOT_ANCHORS)
-    return np.sort(hottest.toArrow()["route"].to_numpy())
+def _census(pieces: DataFrame, windows: _Windows) -> tuple[np.ndarray, int]:
+    """The hot anchors, sorted, and the number of snippets in the corpus."""
+    per_slice = pieces.mapInArrow(windows.count_contexts, "route long, n long")
+    counts = stage(per_slice.groupBy("route").agg(F.sum("n").alias("n")))
+    hottest = counts.dropna().where(F.col("n") >= HOT_CONTEXTS).orderBy(F.desc("n")).limit(MAX_HOT_ANCHORS)
+    total = counts.where("route IS NULL").first()
+    return np.sort(hottest.toArrow()["route"].to_numpy()), total.n if total else 0
 
 
 @dataclass(frozen=True)
@@ -100,7 +112,10 @@ class _Windows:
         return self.size // 16 * 8
 
     def count_contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many different snippets beyond the first each anchor has in a slice of text."""
+        """How many different snippets beyond the first each anchor has in a slice of text.
+
+        A row without a route counts all the snippets of the slice.
+        """
         for batch in slices(batches, "piece"):
             data, offsets = _flat(batch["piece"])
             starts, ends, anchors = self._runs(data, offsets)
@@ -109,51 +124,53 @@ class _Windows:
             again = _among(routes, ordered[1:][ordered[1:] == ordered[:-1]])
             _, first = np.unique(_classes(_gather(data, starts[again], ends[again])), return_index=True)
             routes, counts = np.unique(routes[again][first], return_counts=True)
-            yield pa.record_batch({"route": routes[counts > 1], "contexts": counts[counts > 1] - 1})
+            listed = pa.array([None, *routes[counts > 1].tolist()], pa.int64())
+            yield pa.record_batch({"route": listed, "n": np.append(len(starts), counts[counts > 1] - 1)})
 
     def emit(
-        self, batches: Iterable[pa.RecordBatch], hot: Broadcast, wave: int, waves: int
+        self, batches: Iterable[pa.RecordBatch], hot: Broadcast, wave: int, waves: int, n_shards: int
     ) -> Iterator[pa.RecordBatch]:
-        """The snippets of one wave. Of equal ones in a slice, only the earliest document's are sent."""
+        """The snippets of one wave, in bundles."""
+        gathered = []
         for batch in slices(batches, "piece"):
             data, offsets = _flat(batch["piece"])
             runs = self._routed_runs(data, offsets, hot.value)
-            routes, starts, ends, anchors = runs[:, (runs[0] >> 8) % waves == wave]
+            routes, starts, ends, anchors = runs[:, (runs[0] >> 48) % waves == wave]
             row = np.searchsorted(offsets, starts, "right") - 1
             shift = (batch["start"].to_numpy() - offsets[:-1])[row]
-            snippets = pa.record_batch(
-                {
-                    "route": routes,
-                    "doc_id": batch["doc_id"].take(row),
-                    "text_hash": batch["text_hash"].take(row),
-                    "span": (starts + shift) << 32 | (ends + shift),
-                    "lead": (anchors - starts).astype(np.int32),
-                    "snippet": _gather(data, starts, ends),
-                }
-            )
-            settled = _is_later(snippets["doc_id"].to_numpy(), _classes(snippets["snippet"]))
-            yield snippets.filter(~settled)
-            yield _as_known_spans(snippets.filter(settled), starts[settled], ends[settled])
+            snippets = {
+                "route": routes,
+                "doc_id": batch["doc_id"].take(row),
+                "text_hash": batch["text_hash"].take(row),
+                "span": (starts + shift) << 32 | (ends + shift),
+                "lead": (anchors - starts).astype(np.int32),
+                "snippet": _gather(data, starts, ends),
+            }
+            gathered.append(pa.record_batch(snippets))
+            if sum(map(len, gathered)) >= GATHERED_SNIPPETS:
+                yield _bundled(_without_known_repeats(pa.concat_batches(gathered)), n_shards)
+                gathered = []
+        if gathered:
+            yield _bundled(_without_known_repeats(pa.concat_batches(gathered)), n_shards)
 
     def find_repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The repeated spans among snippets that arrive sorted by route and document.
+        """The repeated spans in bundles that arrive sorted by shard.
 
-        Earlier documents come first, so each row's verdict is final. Of a route that goes on in
-        the next batch, only the distinct snippets are carried over.
+        A shard that a widely copied passage swells sheds its copies as they come.
         """
-        carried = []
-        for batch in batches:
-            known = batch["snippet"].is_null()
-            yield batch.filter(known).select(["doc_id", "text_hash", "span"])
-            rows = pa.concat_batches([*carried, batch.filter(pc.invert(known))])
-            if not len(rows):
-                continue
-            routes = rows["route"].to_numpy()
-            rows = rows.filter(_is_contested(routes, rows["doc_id"].to_numpy()) | (routes == routes[-1]))
-            distinct, copies = self._split_off_copies(rows)
-            yield copies.select(["doc_id", "text_hash", "span"])
-            yield self._repeated_windows(distinct)
-            carried = [distinct.filter(distinct["route"].to_numpy() == routes[-1])]
+        for _, runs in groupby(runs_of(batches, "shard"), itemgetter(0)):
+            held, room = [], 2 * SHARD_SNIPPETS
+            for _, bundles in runs:
+                rows = pa.record_batch({name: bundles[name].flatten() for name in bundles.schema.names[1:]})
+                yield rows.filter(rows["snippet"].is_null()).select(["doc_id", "text_hash", "span"])
+                held.append(rows.drop_null())
+                if sum(map(len, held)) > room:
+                    earliest, copies = self._split_off_copies(_by_route(held))
+                    yield copies
+                    held, room = [earliest], max(room, 2 * len(earliest))
+            earliest, copies = self._split_off_copies(_contested(_by_route(held)))
+            yield copies
+            yield self._repeated_windows(_contested(earliest))
 
     def _runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and anchor position of every run of windows that share their anchor."""
@@ -192,17 +209,15 @@ class _Windows:
         return np.hstack([np.stack([routes, starts, ends, anchors])[:, ~is_hot], windows])
 
     def _split_off_copies(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """Sort the first suffix of each snippet: the earliest of each kind, and its copies in later documents."""
+        """Sort each snippet's first suffix. Gives those that no earlier document has whole, and the others' spans."""
         data, offsets = _flat(rows["snippet"])
         lengths = np.diff(offsets)
         order, shared = sort_suffixes(data, offsets[:-1], lengths, rows["route"].to_numpy())
-        is_new = shared < lengths[order]
-        later = _is_later(rows["doc_id"].to_numpy()[order], np.cumsum(is_new) - 1)
-        return rows.take(order[is_new]), rows.take(order[later])
+        later = _is_later(rows["doc_id"].to_numpy()[order], np.cumsum(shared < lengths[order]) - 1)
+        return rows.take(order[~later]), rows.select(["doc_id", "text_hash", "span"]).take(order[later])
 
     def _repeated_windows(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Sort all suffixes of distinct snippets, and report the windows that an earlier document has."""
-        rows = rows.filter(_is_contested(rows["route"].to_numpy(), rows["doc_id"].to_numpy()))
+        """Sort all suffixes of the snippets, and give the spans of the windows that an earlier document has."""
         doc_ids = rows["doc_id"].to_numpy()
         data, offsets = _flat(rows["snippet"])
         row, offset = expand(np.diff(offsets) - self.size + 1)
@@ -222,18 +237,43 @@ class _Windows:
         return owners.set_column(2, "span", pa.array(begin << 32 | (begin + lengths)))
 
 
-def _as_known_spans(snippets: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Repeated snippets, joined where they overlap, without their bytes and on routes of their own."""
-    order = np.argsort(starts)
-    first, lengths = _overlapping(starts[order], ends[order])
-    rows = snippets.take(order[first])
-    begin = rows["span"].to_numpy() >> 32
+def _without_known_repeats(snippets: pa.RecordBatch) -> pa.RecordBatch:
+    """Of equal snippets, keep the earliest document's. The others go on as bare spans, on routes of their own."""
+    settled = _is_later(snippets["doc_id"].to_numpy(), _classes(snippets["snippet"]))
+    repeats = snippets.filter(settled)
+    spans = repeats["span"].to_numpy()
+    starts, ends = spans >> 32, spans & 0xFFFFFFFF
+    same_text = (np.diff(repeats["doc_id"].to_numpy()) == 0) & (np.diff(repeats["text_hash"].to_numpy()) == 0)
+    apart = np.ones(len(spans), bool)
+    apart[1:] = ~same_text | (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    first = np.flatnonzero(apart)
+    joined = repeats.take(first)
     changed = {
-        "route": rows["doc_id"].to_numpy() ^ begin << 32,
-        "span": begin << 32 | (begin + lengths),
-        "snippet": pa.nulls(len(rows), pa.binary()),
+        "route": joined["doc_id"].to_numpy() ^ starts[first],
+        "span": starts[first] << 32 | np.maximum.reduceat(ends, first),
+        "snippet": pa.nulls(len(first), pa.binary()),
     }
-    return pa.record_batch({name: changed.get(name, rows[name]) for name in rows.schema.names})
+    known = pa.record_batch({name: changed.get(name, joined[name]) for name in joined.schema.names})
+    return pa.concat_batches([snippets.filter(~settled), known])
+
+
+def _bundled(snippets: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
+    """One row per shard, with an array for each column."""
+    shards = snippets["route"].to_numpy() % n_shards
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    first = run_starts(shards[order])
+    offsets = np.append(first, len(order)).astype(np.int32)
+    arrays = {name: pa.ListArray.from_arrays(offsets, snippets[name].take(order)) for name in snippets.schema.names}
+    return pa.record_batch({"shard": shards[order[first]], **arrays})
+
+
+def _by_route(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(batches)
+    return rows.take(np.argsort(rows["route"].to_numpy()))
+
+
+def _contested(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.filter(_is_contested(rows["route"].to_numpy(), rows["doc_id"].to_numpy()))
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:

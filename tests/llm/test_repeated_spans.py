@@ -37,8 +37,8 @@ def assert_like_brute_force(spark, rows, size, waves):
 
 
 def sorted_suffixes(text, limit, cut, bases=None):
-    starts = np.arange(len(text))
-    return sort_suffixes(np.frombuffer(text, np.uint8), starts, np.minimum(len(text) - starts, limit), starts >= cut, bases)
+    data, starts = np.frombuffer(text, np.uint8), np.arange(len(text))
+    return sort_suffixes(data, starts, np.minimum(len(text) - starts, limit), starts >= cut, bases)
 
 
 @given(st.text("ab\0", max_size=150), st.integers(1, 70), st.integers(0, 150))
@@ -90,7 +90,8 @@ def test_borders_and_odd_rows(spark):
 
 
 def test_hot_phrases_and_groups_that_span_batches(spark, monkeypatch, request):
-    monkeypatch.setattr(repeated_spans, "HOT_CONTEXTS", 20)
+    for name, value in (("HOT_CONTEXTS", 20), ("SHARD_SNIPPETS", 8), ("GATHERED_SNIPPETS", 100)):
+        monkeypatch.setattr(repeated_spans, name, value)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
     chance = random.Random(3)
