@@ -80,6 +80,8 @@ def fit_toxicity(
     a text count once. The threshold and the weights are calibrated on texts that the dictionaries
     in use have not seen. Without examples of both classes no window is flagged, and every score
     lies near the share of toxic examples, or below one half if there are no examples.
+
+    A word is learned from about three toxic texts on, so each language needs a few dozen of them.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))

@@ -7,9 +7,9 @@ from tests.support.plan_shapes import refusing_scale_hazards
 COLUMNS = ("doc_id", "text", "lang", "source")
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, generated_dir, tmp_path):
-    rows = stored_rows(generated_dir, "documents", *COLUMNS)
-    labels = dict(stored_rows(generated_dir, "labels", "doc_id", "toxic"))
+def test_each_stage_acts_on_what_the_one_before_kept(spark, large_dir, tmp_path):
+    labels = dict(stored_rows(large_dir, "labels", "doc_id", "toxic"))
+    rows = [row for row in stored_rows(large_dir, "documents", *COLUMNS) if row[0] in labels]
     text = prose("planted", 300)
     rows += [(-3, text, "en", "src0"), (-2, text.upper(), "en", "src0"), (-1, f"{text} more", "en", "src0")]
     rows += [(doc_id and -1000 - doc_id, odd, None, None) for doc_id, odd in odd_documents()[1:]]
@@ -19,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, generated_dir, tmp_p
     with refusing_scale_hazards():
         for name, apply in corpus_pipeline.STAGES:
             assert docs.columns == columns
-            apply(spark, docs, generated_dir).write.parquet(str(tmp_path / name))
+            apply(spark, docs, large_dir).write.parquet(str(tmp_path / name))
             docs = spark.read.parquet(str(tmp_path / name))
             ids[name] = [row.doc_id for row in docs.select("doc_id").collect()]
 
