@@ -31,8 +31,10 @@ from boardpress.llm.tasks import map_rows, slices
 from boardpress.llm.words import MIXER, hashed_words, shingle_set
 from boardpress.operators.graph import connected_components
 
-# A tile compares two blocks of documents with about this many shingles each.
+# A tile compares two blocks of documents with up to about this many shingles each.
 BLOCK_SHINGLES = 1 << 18
+# Few probes are cheap to copy, so the other side is then cut finer, down to this many documents.
+_SMALLEST_BLOCK = 64
 
 _HASHES_PER_HALF = 4
 _SHINGLES_AT_ONCE = 2048
@@ -225,7 +227,10 @@ def _tiles(arenas: DataFrame) -> DataFrame:
         return F.greatest(F.least(by_size, F.count_if(chosen)), F.lit(1))
 
     probes, block, last_left = F.col("probes"), F.col("block"), F.col("n_probing") - 1
-    shapes = arenas.groupBy("arena").agg(n_blocks(probes).alias("n_probing"), n_blocks(~probes).alias("n_other"))
+    n_affordable = F.ceil(F.count_if(~probes) / F.greatest(F.count_if(probes), F.lit(_SMALLEST_BLOCK)))
+    shapes = arenas.groupBy("arena").agg(
+        n_blocks(probes).alias("n_probing"), F.greatest(n_blocks(~probes), n_affordable).alias("n_other")
+    )
     draw = F.xxhash64("node")
     blocked = arenas.join(stage_lookup(shapes), "arena").withColumn(
         "block", F.when(probes, F.pmod(draw, "n_probing")).otherwise(last_left + F.pmod(draw, "n_other"))
