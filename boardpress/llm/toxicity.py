@@ -8,7 +8,8 @@ amount of clean text can dilute a toxic passage.
 Two things keep a single abusive word from drowning in the noise of a compressor. Words are
 respelled as codes of eight bytes, so that a dictionary matches a whole word or none of it. And
 the wording that both classes use is trained once and ends both dictionaries, so that it costs the
-same under either.
+same under either. A long word is followed by the code of its stem, so that the forms of one word
+are learned together and an unseen form still matches.
 """
 
 from __future__ import annotations
@@ -27,14 +28,19 @@ from boardpress.llm.tables import keyed_texts, stage, without
 from boardpress.llm.tasks import slices
 from boardpress.llm.words import hashed_words, shingle_set
 
-WINDOW_WORDS = 32
+# The codes, of words and of stems, in a window.
+WINDOW_CODES = 32
 PASSAGE_WINDOWS = 24
+# A word's first letters stand in for its stem, which needs no knowledge of the language.
+STEM_LETTERS = 4
 # The size of each of a dictionary's two parts: the wording of its own class, and the common one.
 PART_BYTES = 1 << 15
 
 # A word belongs to one class if it is this many times as frequent there as in the other, and
 # the log-likelihood ratio against an even spread is at least this large.
-_MIN_LIFT, _MIN_EVIDENCE = 10, 6
+_MIN_LIFT, _MIN_EVIDENCE = 10, 8
+# Abuse is repeated where a harmless mention is not, so a word counts up to this often per text.
+_MAX_USES = 3
 _FOLDS = 4
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
 # Zstandard stores a block as it is unless it shrinks enough, which would hide a single match.
@@ -81,7 +87,7 @@ def fit_toxicity(
     in use have not seen. Without examples of both classes no window is flagged, and every score
     lies near the share of toxic examples, or below one half if there are no examples.
 
-    A word is learned from about three toxic texts on, so each language needs a few dozen of them.
+    A word or stem is learned from two toxic texts on, so each language needs at least a handful of them.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -135,7 +141,7 @@ def _sample(texts: DataFrame, marks: DataFrame, max_examples: int, max_bytes: in
 
 
 def _coded(texts: pa.Array) -> list[np.ndarray]:
-    return hashed_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
+    return hashed_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "), STEM_LETTERS)
 
 
 def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
@@ -152,7 +158,7 @@ def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarr
 
 
 def _windows(words: np.ndarray) -> Iterator[bytes]:
-    data, size = words.tobytes(), WINDOW_WORDS * words.itemsize
+    data, size = words.tobytes(), WINDOW_CODES * words.itemsize
     return (data[at : at + size] for at in range(0, len(data), size))
 
 
@@ -160,7 +166,7 @@ def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dicti
     if toxic.all() or not toxic.any():
         return Dictionaries(bytes(PART_BYTES), bytes(PART_BYTES))
     classes = [[words for words, label in zip(texts, toxic) if label == wanted] for wanted in (True, False)]
-    usage = [np.sort(np.concatenate([shingle_set(words, 1) for words in own])) for own in classes]
+    usage = [np.sort(np.concatenate([_counted_uses(words) for words in own])) for own in classes]
     typical = [_typical_words(*usage), _typical_words(*reversed(usage))]
     # The trainer gains nothing from more than about a hundred times the size of its dictionary.
     words = pa.array(np.concatenate(texts[:: sum(text.nbytes for text in texts) // (100 * PART_BYTES) + 1]))
@@ -169,13 +175,20 @@ def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dicti
     return Dictionaries(*(_trained(own) + common for own in typical))
 
 
+def _counted_uses(words: np.ndarray) -> np.ndarray:
+    ordered = np.sort(words)
+    further = ordered[_MAX_USES:]
+    return np.concatenate([ordered[:_MAX_USES], further[further != ordered[: len(further)]]])
+
+
 def _typical_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The words that mark a class. Each argument lists, sorted, a word once per text that uses it."""
+    """The words that mark a class, from the sorted ``_counted_uses`` of each. One text alone marks none."""
     words, here = np.unique(own, return_counts=True)
     there = np.searchsorted(other, words, "right") - np.searchsorted(other, words, "left")
     expected, observed = len(own) / (len(own) + len(other)), here / (here + there)
     evidence = here * np.log(observed / expected) + there * np.log(np.maximum(1 - observed, 1e-12) / (1 - expected))
-    return words[(evidence >= _MIN_EVIDENCE) & (here / len(own) >= _MIN_LIFT * there / len(other))]
+    is_frequent = (here > _MAX_USES) & (here / len(own) >= _MIN_LIFT * there / len(other))
+    return words[is_frequent & (evidence >= _MIN_EVIDENCE)]
 
 
 def _trained(words: np.ndarray) -> bytes:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +17,30 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_END = re.compile("[^ ](?= )")
 
 
-def hashed_words(texts: pa.Array) -> list[np.ndarray]:
-    """The hashes of each text's words, in order. Words lie between ASCII white space."""
+def hashed_words(texts: pa.Array, stem_letters: int | None = None) -> list[np.ndarray]:
+    """The hashes of each text's words, in order. Words lie between ASCII white space.
+
+    A word with more than ``stem_letters`` is followed by a second hash, of just that many of them.
+    """
     split = pc.ascii_split_whitespace(texts)
-    words = split.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    in_order = hashes[coded.indices.to_numpy()[is_word]]
-    bounds = np.concatenate([[0], np.cumsum(is_word)])[split.offsets.to_numpy()]
+    coded = split.flatten().dictionary_encode()
+    distinct, words = coded.dictionary, coded.indices.to_numpy()
+    lengths = pc.utf8_length(distinct).to_numpy()
+    hashes, is_used = _hashes(distinct, seed=0), lengths > 0
+    if stem_letters:
+        hashes = np.column_stack([hashes, _hashes(pc.utf8_slice_codeunits(distinct, 0, stem_letters), seed=1)])
+        is_used = np.column_stack([is_used, lengths > stem_letters])
+    is_used = is_used.take(words, axis=0).ravel()
+    in_order = hashes.take(words, axis=0).ravel()[is_used]
+    bounds = np.concatenate([[0], np.cumsum(is_used)])[split.offsets.to_numpy() * (2 if stem_letters else 1)]
     return [in_order[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 
+def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
+    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, values, repeat(seed)), np.uint64, len(values))
+
+
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """The distinct hashes of all runs of ``width`` words, sorted. Fewer words make one shingle."""
     if not len(words):

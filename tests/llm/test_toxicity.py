@@ -40,13 +40,21 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
         assert sum(outcomes) >= least * len(outcomes) > 0
 
 
-@pytest.mark.xfail(strict=True, reason="a handful of toxic examples do not teach the abuse of a language")
 def test_a_few_dozen_examples_in_four_languages_are_enough(spark, generated_dir):
     toxic = {doc_id for doc_id, label in stored_rows(generated_dir, "labels", "doc_id", "toxic") if label}
     caught = {row.doc_id for row in plans.toxicity_scores(spark, generated_dir).where("predicted = 1").collect()}
     assert len(toxic & caught) >= 0.8 * len(toxic)
 
 
+def test_an_unseen_form_of_an_insult_is_caught(spark):
+    forms = [f"zork{ending}" for ending in prose("endings", 123).split()]
+    rows = [(number, f"{text(number, 80)} {' '.join(forms[3 * number : 3 * number + 3])}") for number in range(200)]
+    labels = frame(spark, [(number, int(number < 40)) for number in range(200) if number != 40], LABELS)
+    docs = documents(spark, rows)
+    kept = drop_toxic(docs, fit_toxicity(docs, labels))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(41, 200))
+
+
 def test_held_out_labels_are_not_learned_from(spark, generated_dir):
     ids = [row.doc_id for row in plans.training_labels(spark, generated_dir).collect()]
     assert ids and all(zlib.crc32(str(doc_id).encode()) % 5 for doc_id in ids)
