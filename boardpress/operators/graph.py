@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.operators.skew import lookup_table
+from boardpress.operators.skew import lookup_table, salted_lookup
 from boardpress.sources.scratch import materialize
 
 
@@ -71,7 +71,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             F.col("node").alias("root"), F.struct("root", "depth", "done").alias("ahead")
         )
         jumped = materialize(
-            pending.join(ahead, "root", "left").select(
+            salted_lookup(pending, ahead, "root", "node", "left").select(
                 "node",
                 F.coalesce("ahead.root", "root").alias("root"),
                 (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.periods import period_of, start_of
 from boardpress.operators.graph import chain_roots, connected_components
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted, order_days
-from boardpress.operators.skew import lookup_table
+from boardpress.operators.skew import lookup_table, salted_lookup
 from boardpress.sources.scratch import materialize
 
 
@@ -22,16 +22,18 @@ def _repeat_accounts(signups: DataFrame) -> DataFrame:
         F.lower(F.trim("advertising_id")),
     )
     # Empty text and values of only zeros and hyphens are placeholders.
-    contacts = signups.select("user_id", F.posexplode(normalised).alias("kind", "value")).where(
-        F.col("value").rlike("[^0-]")
+    contacts = (
+        signups.select("user_id", F.posexplode(normalised).alias("kind", "value"))
+        .where(F.col("value").rlike("[^0-]"))
+        .select("user_id", F.concat_ws(":", "kind", "value").alias("contact"))
     )
     # Linking each holder of a contact to its first holder is enough, and linear in their number.
     shared = materialize(
-        contacts.groupBy("kind", "value")
+        contacts.groupBy("contact")
         .agg(F.min("user_id").alias("first_holder"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") > 1)
     )
-    links = contacts.join(shared, ["kind", "value"]).select("user_id", "first_holder")
+    links = salted_lookup(contacts, shared, "contact", "user_id").select("user_id", "first_holder")
     return connected_components(links).toDF("user_id", "person_id")
 
 
@@ -98,17 +100,14 @@ def trace_referrals(signups: DataFrame) -> DataFrame:
     marked ``in_loop`` and has no root.
     """
     accounts = signups.select(F.col("user_id").alias("referrer_id"))
-    invitations = materialize(
-        signups.join(accounts, "referrer_id", "left_semi").select("user_id", "referrer_id")
-    )
+    claims = signups.select("user_id", "referrer_id").where(F.col("referrer_id").isNotNull())
+    invitations = materialize(salted_lookup(claims, accounts, "referrer_id", "user_id").select(*claims.columns))
     roots = signups.join(invitations, "user_id", "left_anti").select(
         "user_id", F.col("user_id").alias("root_id"), F.lit(0).alias("depth"), "channel"
     )
-    reached = (
-        chain_roots(invitations.toDF("node", "parent"))
-        .toDF("user_id", "root_id", "depth")
-        .join(signups.select(F.col("user_id").alias("root_id"), "channel"), "root_id")
-    )
+    chains = chain_roots(invitations.toDF("node", "parent")).toDF("user_id", "root_id", "depth")
+    channels = signups.select(F.col("user_id").alias("root_id"), "channel")
+    reached = salted_lookup(chains, channels, "root_id", "user_id")
     invited = invitations.select("user_id").join(reached, "user_id", "left")
     return (
         roots.unionByName(invited)

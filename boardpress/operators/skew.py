@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,14 @@ MAX_SALTS = 1024
 # Only this many keys are salted, which bounds the list that is broadcast. Every other key
 # holds under a thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
+# A task takes about this many narrow rows of one hot key.
+LOOKUPS_PER_SALT = 1 << 18
 # The largest measured table that is broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
 # Bounds a broadcast Bloom filter. With 16 million keys it lets 3% of the other rows through.
 MAX_BLOOM_WORDS = 1 << 21
+# With this many keys to a word, a Bloom filter lets more than half of the other rows through.
+_KEYS_PER_FULL_WORD = 32
 # What a row takes in a hash table beyond its own text.
 _BYTES_PER_ROW = 32
 
@@ -33,8 +38,9 @@ def salted_join(
     key: str,
     spread_by: Sequence[str],
     rows_per_salt: int = 256,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner join of narrow rows to large ones, such as board sources to file contents.
+    """Join narrow rows to large ones, such as board sources to file contents.
 
     A key that ``many`` repeats often is split over several tasks by a hash of ``spread_by``,
     and only that key's ``heavy`` rows are copied to each. ``many`` is read twice.
@@ -42,7 +48,7 @@ def salted_join(
     demand = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
     hottest = demand.where(F.col("_n_salts") > 1).orderBy(F.desc("_n_salts")).head(MAX_HOT_KEYS)
     if not hottest:
-        return many.join(heavy, key)
+        return many.join(heavy, key, how)
     hot_keys = F.broadcast(many.sparkSession.createDataFrame(hottest, demand.schema))
     n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(MAX_SALTS))
 
@@ -52,7 +58,14 @@ def salted_join(
     spread = salted(many, F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = salted(heavy, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # A broadcast join would leave all the copies of a row in the task that made them.
-    return spread.hint("merge").join(copied, [key, "_salt"]).drop("_salt")
+    return spread.hint("merge").join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """A ``salted_join`` to a table of narrow rows. It stays balanced whatever the session's settings."""
+    return salted_join(rows, table, key, [spread_by], LOOKUPS_PER_SALT, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -78,6 +91,24 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     return lambda rows: reduce(lambda kept, join: kept.join(*join, "left_semi"), joins, rows).select(*rows.columns)
 
 
+def sparse_join(
+    rows: DataFrame, stored: DataFrame, key: str, how: Literal["inner", "left_semi", "left_anti"] = "inner"
+) -> DataFrame:
+    """Join large rows to a stored table that has the ``key`` of only a few, and leave the others unshuffled.
+
+    A table that proves small is broadcast. Of a larger one a Bloom filter of bounded size is, and
+    only the rows that pass it are shuffled; an anti-join then reads ``rows`` twice. So many keys
+    that they would fill the filter are joined in the plain way.
+    """
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    if stored.count() > _KEYS_PER_FULL_WORD * MAX_BLOOM_WORDS:
+        return rows.join(stored, key, how)
+    bloom = _bloom_filter(stored.select(key))
+    joined = rows.join(*bloom, "left_semi").join(stored, key, how)
+    return joined.unionByName(rows.join(*bloom, "left_anti")) if how == "left_anti" else joined
+
+
 def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
     """A table of 64-bit words and the condition to join it on. All the bits of a key lie in one word."""
     hashed = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))

@@ -8,9 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from boardpress.operators import graph, skew
+from boardpress.operators.metrics.accounts import link_accounts, trace_referrals
 from boardpress.operators.privacy.exposure import accounts_in_files
 from boardpress.session import temporary_settings
-from tests.support.plan_shapes import physical_plan
+from tests.support.plan_shapes import measuring, physical_plan
 from tests.support.tables import assert_same_rows, files_frame, frame, tuples
 
 SHUFFLED_JOINS = {
@@ -47,6 +48,38 @@ def test_a_key_filter_gives_the_same_rows_whether_or_not_it_is_broadcast(spark,
     assert_same_rows(narrowed, tuples(rows.where("key = 1")))
 
 
+def test_a_salted_lookup_keeps_the_rows_without_a_match(spark, rows, monkeypatch):
+    monkeypatch.setattr(skew, "LOOKUPS_PER_SALT", 50)
+    table = spark.range(0, 50, 3).selectExpr("id AS key", "-id AS payload")
+    with temporary_settings(spark, SHUFFLED_JOINS):
+        joined = skew.salted_lookup(rows, table, "key", "position", "left")
+        assert_same_rows(joined, tuples(rows.join(table, "key", "left")))
+        assert max(dict(tuples(joined.where("key = 0").groupBy(F.spark_partition_id()).count())).values()) < 2000
+
+
+def test_one_contact_and_one_inviter_behind_all_accounts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "LOOKUPS_PER_SALT", 10)
+    # The address is made up for the test.
+    accounts = [{"user_id": number, "email": "a@example.com", "referrer_id": 1} for number in range(2, 101)]
+    signups = frame(spark, [*accounts, {"user_id": 1, "email": "A@example.com", "channel": "ads"}], "signups")
+    assert_same_rows(link_accounts(signups), [(number, 1, 100) for number in range(1, 101)])
+    credited = trace_referrals(signups).select("user_id", "root_id", "depth", "root_channel")
+    assert_same_rows(credited, [(number, 1, int(number > 1), "ads") for number in range(1, 101)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("n_words", "most_shuffled"), [(1000, 400), (1, 6400)])
+def test_a_sparse_join_shuffles_only_likely_matches(spark, rows, monkeypatch, how, n_words, most_shuffled):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BLOOM_WORDS", n_words)
+    rows = rows.withColumn("position", F.nullif("position", F.lit(20)))
+    stored = spark.range(100).selectExpr("int(nullif(id, 7) * 60) AS position", "id")
+    with temporary_settings(spark, SHUFFLED_JOINS), measuring(spark) as work:
+        found = tuples(skew.sparse_join(rows, stored, "position", how))
+    assert_same_rows(rows.join(stored, "position", how), found)
+    assert work.n_shuffled < most_shuffled
+
+
 def test_a_contact_in_many_files_and_accounts_is_spread_over_tasks(spark):
     # The number is made up for the test.
     files = files_frame(spark, {f"{number}.csv": "memo\n010-1234-5678" for number in range(400)})
