@@ -30,6 +30,7 @@ from boardpress.llm.tables import kept_once, keyed_texts, stage, stage_lookup
 from boardpress.llm.tasks import map_rows, slices
 from boardpress.llm.words import MIXER, hashed_words, shingle_set
 from boardpress.operators.graph import connected_components
+from boardpress.operators.skew import sparse_join
 
 # A tile compares two blocks of documents with up to about this many shingles each.
 BLOCK_SHINGLES = 1 << 18
@@ -168,10 +169,8 @@ def _buckets(nodes: DataFrame) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the nodes that have a verified link."""
     members = _buckets(nodes)
-    candidates = stage_lookup(
-        nodes.select("node", "key", "n_shingles").join(members.select("node").distinct(), "node")
-    )
-    texts = stage(texts.join(candidates, "key").drop("key").dropDuplicates(["node"]))
+    candidates = stage(nodes.select("node", "key", "n_shingles").join(members.select("node").distinct(), "node"))
+    texts = stage(sparse_join(texts, candidates, "key").drop("key").dropDuplicates(["node"]))
 
     is_leader = F.col("node") == F.col("leader")
     stars = members.select(F.col("leader").alias("arena"), "node", is_leader.alias("probes"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.operators.skew import broadcast_if_small
+from boardpress.operators.skew import broadcast_if_small, sparse_join
 from boardpress.session import temporary_settings
 from boardpress.sources.scratch import materialize
 
@@ -51,20 +51,14 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stage(rows))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``document_key`` is not a ``key`` of ``unwanted``."""
-    keys = stage_lookup(unwanted.select("key").distinct())
-    return packed(docs, document_key().alias("key")).join(keys, "key", "left_anti").select("row.*")
-
-
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of each document that ``verdicts`` (``key, kept``, a row per row of ``docs``) keeps."""
     per_document = verdicts.groupBy("key").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = stage_lookup(per_document.where("NOT kept OR n_rows > 1").drop("n_rows"))
+    exceptions = stage(per_document.where("NOT kept OR n_rows > 1").drop("n_rows"))
     rows = packed(docs, document_key().alias("key"))
-    single = rows.join(exceptions, "key", "left_anti").select("row.*")
+    single = sparse_join(rows, exceptions, "key", "left_anti").select("row.*")
     if exceptions.where("kept").isEmpty():
         return single
-    repeated = rows.join(exceptions.where("kept"), "key", "left_semi")
+    repeated = sparse_join(rows, exceptions.where("kept"), "key", "left_semi")
     one_each = repeated.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return single.union(one_each.select("row.*"))

@@ -21,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.llm.tables import keyed_texts, stage, without
+from boardpress.llm.tables import keyed_texts, stage, text_of
 from boardpress.llm.tasks import slices
 from boardpress.llm.words import hashed_words, shingle_set
 
@@ -107,20 +107,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has no window to flag and scores like a short, clean one.
     """
-    return _scores(docs, model).select("key.doc_id", "score")
+    return _scored(docs, F.col("doc_id").cast("long").alias("doc_id"), model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = 0.5) -> DataFrame:
-    """The rows, repeats included, whose score is below ``reject_from``."""
-    return without(docs, _scores(docs, model).where(F.col("score") >= reject_from))
+    """The rows, repeats included, whose score is below ``reject_from``. It takes one scan and no shuffle."""
+    scored = _scored(docs, F.struct("*").alias("row"), model)
+    return scored.where(F.col("score") < reject_from).select("row.*")
 
 
-def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def _scored(docs: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
+    """The column ``carried`` and the ``score`` of each row."""
+
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"key": batch["key"], "score": model.score(batch["text"])})
+            yield batch.set_column(1, "score", pa.array(model.score(batch["text"])))
 
-    return keyed_texts(docs).mapInArrow(score, "key struct<doc_id: long, text_hash: long>, score double")
+    texts = docs.select(carried, text_of().alias("text"))
+    return texts.mapInArrow(score, texts.schema[:1].add("score", "double"))
 
 
 def _sample(texts: DataFrame, marks: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:

@@ -6,6 +6,7 @@ import pytest
 
 from boardpress.llm import near_dedup, plans
 from boardpress.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from boardpress.operators import skew
 from tests.llm.support import CLASHING, documents, odd_documents, prose, stored_rows
 from tests.support.tables import assert_same_rows
 
@@ -61,7 +62,9 @@ def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, m
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_dropping_keeps_one_row_of_each_group(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_dropping_keeps_one_row_of_each_group(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = prose(3, 200)
     rows = [(2, text), (2, text), (3, edited(text, 0, 1)), (None, text), (3, "same id"), (4, None), (5, "")]
     expected = [(*row, *CLASHING) for row in [(2, text), (3, "same id"), (4, None), (5, "")]]

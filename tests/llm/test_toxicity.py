@@ -6,6 +6,7 @@ import pytest
 from boardpress.llm import plans
 from boardpress.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import CLASHING, documents, odd_documents, prose, stored_rows
+from tests.support.plan_shapes import physical_plan
 from tests.support.tables import assert_same_rows, frame
 
 LABELS = "doc_id long, toxic int"
@@ -67,6 +68,20 @@ def test_only_toxic_rows_are_dropped_wherever_their_insults_stand(spark, model):
     assert_same_rows(drop_toxic(documents(spark, clean + toxic), model), [(*row, *CLASHING) for row in clean])
 
 
+def test_dropping_shuffles_nothing_and_changes_no_column(spark, model):
+    docs = spark.range(3).selectExpr(
+        "int(id) AS doc_id",
+        "if(id = 0, NULL, string(X'61ff62')) AS text",
+        "map('a', array(id, NULL)) AS score",
+        "timestamp_micros(id) AS row",
+        "cast(id / 3 AS decimal(20, 9)) AS `a.b`",
+    )
+    kept = drop_toxic(docs, model)
+    assert "Exchange" not in physical_plan(kept)
+    assert kept.dtypes == docs.dtypes
+    assert kept.selectExpr("*", "hex(text)").collect() == docs.selectExpr("*", "hex(text)").collect()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, "some words"), (2, None)])
