@@ -1,8 +1,10 @@
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_documents, prose, stored_rows
 from tests.support.plan_shapes import refusing_scale_hazards
+from tests.support.tables import assert_same_rows, tuples
 
 COLUMNS = ("doc_id", "text", "lang", "source")
 
@@ -32,6 +34,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_dir, tmp_path)
     assert sorted(ids["sentencepiece"], key=str) == sorted(ids["mixing"], key=str)
 
 
+def test_tasks_that_fail_after_handing_on_their_rows_change_no_result(spark, generated_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    docs = spark.read.parquet(f"{generated_dir}/documents.parquet")
+    unsteady = docs.mapInArrow(fail_once, docs.schema)
+    for _, apply in corpus_pipeline.STAGES:
+        assert_same_rows(apply(spark, unsteady, generated_dir), tuples(apply(spark, docs, generated_dir)))
+
+
 def test_empty_tables_pass_through(spark, generated_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{generated_dir}/{name}").slice(0, 0), tmp_path / name)
