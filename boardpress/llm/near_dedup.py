@@ -32,8 +32,9 @@ from boardpress.llm.words import MIXER, hashed_words, shingle_set
 from boardpress.operators.graph import connected_components
 from boardpress.operators.skew import sparse_join
 
-# A tile compares two blocks of documents with up to about this many shingles each.
+# A tile compares two blocks. Their shingles bound its memory, and with their documents its time.
 BLOCK_SHINGLES = 1 << 18
+BLOCK_DOCUMENTS = 256
 # Few probes are cheap to copy, so the other side is then cut finer, down to this many documents.
 _SMALLEST_BLOCK = 64
 
@@ -223,7 +224,8 @@ def _tiles(arenas: DataFrame) -> DataFrame:
 
     def n_blocks(chosen: Column) -> Column:
         by_size = F.ceil(F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES)
-        return F.greatest(F.least(by_size, F.count_if(chosen)), F.lit(1))
+        count = F.count_if(chosen)
+        return F.greatest(F.least(by_size, count), F.ceil(count / BLOCK_DOCUMENTS), F.lit(1))
 
     probes, block, last_left = F.col("probes"), F.col("block"), F.col("n_probing") - 1
     n_affordable = F.ceil(F.count_if(~probes) / F.greatest(F.count_if(probes), F.lit(_SMALLEST_BLOCK)))

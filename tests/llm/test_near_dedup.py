@@ -53,8 +53,9 @@ def test_the_threshold_chains_and_odd_rows(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(3, 0.85)), expected)
 
 
-def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3000)
+@pytest.mark.parametrize(("bound", "size"), [("BLOCK_SHINGLES", 3000), ("BLOCK_DOCUMENTS", 16)])
+def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, monkeypatch, bound, size):
+    monkeypatch.setattr(near_dedup, bound, size)
     bases = [edited(prose(2, 120), seed, 3) for seed in range(40)]
     rows = [(number, edited(bases[number % 40], -number, number % 4)) for number in range(300)]
     expected = list(brute_force(rows, 5, 80))
