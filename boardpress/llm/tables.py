@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpress.operators.skew import broadcast_if_small, sparse_join
@@ -14,6 +17,7 @@ _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_FREQUENT_MAX_BYTES = 32
 
 
 def text_of(column: str = "text") -> Column:
@@ -36,9 +40,14 @@ def packed(docs: DataFrame, *working: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *working)
 
 
+def staging(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each action splits its hot join partitions and frees its shuffles when it ends."""
+    return temporary_settings(spark, _STAGE_SETTINGS)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage, splitting hot join partitions, and free the shuffles it took."""
-    with temporary_settings(rows.sparkSession, _STAGE_SETTINGS):
+    with staging(rows.sparkSession):
         return materialize(rows)
 
 
@@ -51,6 +60,18 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stage(rows))
 
 
+def most_frequent(vocabulary: DataFrame, word: str, limit: int) -> pa.Table:
+    """At most ``limit`` rows with a short ``word``, chosen by a histogram of their ``uses`` in quarter octaves."""
+    short = vocabulary.where(F.octet_length(word) <= _FREQUENT_MAX_BYTES)
+    graded = short.withColumn("grade", F.floor(4 * F.log2("uses")))
+    lowest, taken = float("inf"), 0
+    for grade, count in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        taken += count
+        if taken <= limit:
+            lowest = grade
+    return graded.where(F.col("grade") >= lowest).drop("grade").toArrow()
+
+
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of each document that ``verdicts`` (``key, kept``, a row per row of ``docs``) keeps."""
     per_document = verdicts.groupBy("key").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))

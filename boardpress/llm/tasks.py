@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boardpress.llm.tables import staging
+
 T = TypeVar("T")
 
 SLICE_BYTES = 1 << 20
 _ROWS_AT_ONCE = 512
+_BLOCK_VALUES = 1 << 14
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -80,6 +83,37 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return rows.mapInArrow(run, schema)
 
 
+def summed_arrays(
+    rows: DataFrame, of_partition: Callable[[Iterable[pa.RecordBatch]], dict[int, np.ndarray]], dtype: type
+) -> dict[int, np.ndarray]:
+    """Add up, key by key, the arrays that ``of_partition`` makes of each partition. They come back flat.
+
+    The arrays are shuffled in blocks and summed as they stream in, so only the sums reach the driver.
+    The caller must bound their size.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, array in of_partition(batches).items():
+            starts = range(0, array.size, _BLOCK_VALUES)
+            blocks = [array.ravel()[start : start + _BLOCK_VALUES].tobytes() for start in starts]
+            yield pa.record_batch({"key": [key] * len(starts), "start": list(starts), "block": blocks})
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for key, start, block in zip(batch["key"].to_pylist(), batch["start"].to_pylist(), batch["block"]):
+                sums[key, start] = sums.get((key, start), 0) + np.frombuffer(block.as_buffer(), dtype).astype(float)
+        for (key, start), block in sums.items():
+            yield pa.record_batch({"key": [key], "start": [start], "block": [block.astype(dtype).tobytes()]})
+
+    schema, arrays = "key long, start long, block binary", {}
+    with staging(rows.sparkSession):
+        sums = rows.mapInArrow(cut, schema).repartition("key", "start").mapInArrow(add, schema).toArrow()
+    for row in sums.sort_by("start").to_pylist():
+        arrays.setdefault(row["key"], bytearray()).extend(row["block"])
+    return {key: np.frombuffer(content, dtype) for key, content in arrays.items()}
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     begins = np.ones(len(values), bool)

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from boardpress.llm.sentence_pieces import PieceModel
-from boardpress.llm.tables import keyed_texts, stage
+from boardpress.llm.tables import keyed_texts, most_frequent, stage
 from boardpress.llm.tasks import map_rows, per_worker, slices
 from boardpress.llm.vocabularies import read_vocabulary
 from boardpress.llm.words import cut_at_spaces
 
 # A task hands on its tally of pre-tokens when it has this many.
 _TALLY_ENTRIES = 600_000
-_FREQUENT_MAX_BYTES = 32
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -125,7 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 500_0
     texts = keyed_texts(docs).select("key.*", F.octet_length("text").cast("long").alias("n_bytes"), "text")
 
     vocabulary = stage(_vocabulary(texts, get_tokenizer))
-    usage = _usage(texts, get_tokenizer, _most_frequent(vocabulary, max_frequent))
+    usage = _usage(texts, get_tokenizer, most_frequent(vocabulary, "segment", max_frequent).drop_columns("uses"))
     joined = usage.join(vocabulary.select("segment", "n_pieces"), "segment", "left")
     sums = joined.groupBy("doc_id", "text_hash").agg(
         F.max("n_bytes").alias("n_bytes"),
@@ -159,18 +158,6 @@ def _vocabulary(texts: DataFrame, get_tokenizer: Callable) -> DataFrame:
     return distinct.mapInArrow(split, "segment string, uses long, n_pieces long")
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short pre-tokens, chosen by a histogram of their uses in quarter octaves."""
-    short = vocabulary.where(F.octet_length("segment") <= _FREQUENT_MAX_BYTES)
-    graded = short.withColumn("grade", F.floor(4 * F.log2("uses")))
-    lowest, taken = float("inf"), 0
-    for grade, count in sorted(graded.groupBy("grade").count().collect(), reverse=True):
-        taken += count
-        if taken <= limit:
-            lowest = grade
-    return graded.where(F.col("grade") >= lowest).select("segment", "n_pieces").toArrow()
-
-
 def _usage(texts: DataFrame, get_tokenizer: Callable, frequent: pa.Table) -> DataFrame:
     """Per document, a row with the ``uses`` of each rare pre-token and one with the ``subtotal`` of the rest."""
     get_frequent = per_worker(
