@@ -1,7 +1,7 @@
 """Ready-made corpus queries of the form ``(spark, tables_dir) -> DataFrame``, and their settings.
 
-They read the tables ``documents``, ``labels``, ``pages`` and ``embeddings``, each stored as
-``<name>.parquet``, and report digests where an operator returns whole texts.
+They read the tables ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``, each
+stored as ``<name>.parquet``, and report digests where an operator returns whole texts.
 """
 
 from __future__ import annotations
@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardpress.llm.chat import audit_formatting
 from boardpress.llm.exact_dedup import DigestIndex
 from boardpress.llm.html.extraction import extract_main_text, stock_content_model
+from boardpress.llm.language_model import fit_language_model, score_texts
 from boardpress.llm.mixing import Recipe, mixture_schedule
 from boardpress.llm.near_dedup import Similarity, near_duplicate_groups
 from boardpress.llm.neighbours import VectorIndex
@@ -19,6 +21,7 @@ from boardpress.llm.sentence_pieces import encode_pieces
 from boardpress.llm.token_counts import count_tokens
 from boardpress.llm.toxicity import fit_toxicity, score_toxicity
 from boardpress.llm.vocabularies import vocabulary_path
+from boardpress.llm.whitening import whiten
 from boardpress.sources.scratch import scratch_folder
 from boardpress.sources.warehouse import Warehouse
 
@@ -57,9 +60,9 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).dealt_out("documents", "doc_id")
 
 
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fifth of the documents whose labels are kept for evaluation."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    """Whether a ``doc_id`` is in the fold of the documents that is kept for evaluation. A null one is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +132,12 @@ def with_piece_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, tables_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Digests of what reads back from each formatted conversation. ``extra_turns`` are formatted with the table's."""
+    turns = Warehouse(spark, tables_dir).as_stored("conversations").select("conv_id", "turn", "role", "text")
+    return audit_formatting(turns if extra_turns is None else turns.unionByName(extra_turns))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document, linking those that share 85% of their three-word shingles."""
     return near_duplicate_groups(read_documents(spark, tables_dir), Similarity(shingle_words=3, threshold=0.85))
@@ -139,3 +148,27 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     embeddings = Warehouse(spark, tables_dir).as_stored("embeddings")
     index = VectorIndex(embeddings)
     return index.search(embeddings.where(F.col("vec_id") % 50 == 0), k=5, visits=index.calibrate(k=5))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document, under a model that has not seen a seventh of them."""
+    docs, held_out = read_documents(spark, tables_dir), is_held_out(n_folds=7, fold=2)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding, a row for each. Copies count once in the fit."""
+    vectors = whiten(Warehouse(spark, tables_dir).as_stored("embeddings"), n_components=4, scale=256)
+    return vectors.select("*", F.posexplode("whitened").alias("at", "coordinate")).selectExpr(
+        "vec_id",
+        "at + 1 AS component",
+        "n",
+        "deviation",
+        "coordinate AS whitened",
+        "explained[at] AS explained",
+        "identity_error",
+    )
