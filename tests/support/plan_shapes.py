@@ -39,7 +39,7 @@ def refusing_scale_hazards():
 
 @contextmanager
 def measuring(spark):
-    """Count the rows that the jobs inside the block shuffle, and list the plans that they write."""
+    """Measure the jobs inside the block: the rows shuffled, those of the largest join, and the plans written."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     work, start_writing = SimpleNamespace(n_shuffled=0, plans=[]), DataFrameWriter.__init__
 
@@ -47,7 +47,7 @@ def measuring(spark):
         work.plans.append(physical_plan(rows))
         start_writing(writer, rows)
 
-    context.setJobGroup(group, "measured")
+    context.setJobGroup(group, group)
     with patch.object(DataFrameWriter, "__init__", note_plan):
         yield work
     context.setLocalProperty("spark.jobGroup.id", None)
@@ -56,3 +56,17 @@ def measuring(spark):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
     work.n_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.most_joined = max(_join_sizes(spark, group), default=0)
+
+
+def _join_sizes(spark, description):
+    store = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for execution in listed(store.executionsList()):
+        if execution.description() == description:
+            pairs = listed(store.executionMetrics(execution.executionId()).toList())
+            values = {pair._1(): pair._2() for pair in pairs}
+            for node in listed(store.planGraph(execution.executionId()).allNodes()):
+                for metric in listed(node.metrics()) if "Join" in node.name() else []:
+                    if metric.name() == "number of output rows":
+                        yield int(values.get(metric.accumulatorId(), "0").replace(",", ""))
