@@ -5,10 +5,10 @@ collection of *half keys*, and every pair of them is the key of one table (Andon
 24 halves of four minhashes make 276 tables from 96 minhashes instead of 2,208. A half key that no
 other document has cannot be part of a collision, so most documents never form a table key at all.
 
-Candidates are verified on their full shingle sets without listing the pairs of a bucket. First
-each bucket's leader is compared with the other members, which joins a group of near copies in
-linear work. Then the members that are still apart from the largest component of their bucket are
-compared with everything in it, in tiles of bounded size.
+The members of a large group of near copies would each collide in hundreds of tables. So such groups
+are contracted first: a member is verified against the most central document with which it has a table
+key in common, which takes linear work. Table keys are then formed per component, and only from halves
+in which different components still meet. Those components are verified member against member.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from boardpress.llm.tables import kept_once, keyed_texts, stage, stage_lookup
-from boardpress.llm.tasks import map_rows, slices
+from boardpress.llm.similar_sets import links_within
+from boardpress.llm.tables import kept_once, keyed_texts, stage, stage_lookup, staging
+from boardpress.llm.tasks import slices
 from boardpress.llm.words import MIXER, hashed_words, shingle_set
 from boardpress.operators.graph import connected_components
-from boardpress.operators.skew import sparse_join
+from boardpress.operators.skew import lookup_table, sparse_join
 
-# A tile compares two blocks. Their shingles bound its memory, and with their documents its time.
-BLOCK_SHINGLES = 1 << 18
-BLOCK_DOCUMENTS = 256
-# Few probes are cheap to copy, so the other side is then cut finer, down to this many documents.
-_SMALLEST_BLOCK = 64
+# The documents of a half key are contracted first if they are more than this. No result depends on it.
+CROWD = 8
 
 _HASHES_PER_HALF = 4
 _SHINGLES_AT_ONCE = 2048
@@ -71,10 +68,10 @@ class Similarity:
         """The hashed shingles of each text."""
         return [shingle_set(words, self.shingle_words) for words in hashed_words(pc.ascii_lower(texts))]
 
-    def is_met(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Whether ``shared / union`` reaches the threshold, in whole numbers."""
-        threshold = Fraction(self.threshold).limit_denominator(10_000)
-        return shared * threshold.denominator >= union * threshold.numerator
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio, so that links are decided in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10_000)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept``
     says whether that is the row's own. A text with fewer words than a shingle is one shingle.
     A text without words, or a null one, has none and is linked with nothing. A null id counts as
-    the largest. Repeats of a row get the same result.
+    the largest. Repeats of a row get the same result. A text of any length is compared whole.
     """
     return _verdicts(docs, similarity).select("key.doc_id", "n_shingles", "component_id", "kept")
 
@@ -151,35 +148,20 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, leader`` for table keys that several nodes share; buckets with equal members once."""
-    halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = stage_lookup(halves.groupBy("half").count().where("count > 1").select("half"))
-    useful = halves.join(shared, "half").groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
-    firsts = stage(useful.where(F.size("halves") > 1)).select("*", F.posexplode("halves").alias("at", "first"))
-    pairs = firsts.select("node", "first", F.explode(F.slice("halves", 1, F.col("at"))).alias("second"))
-    entries = pairs.select(F.xxhash64("first", "second").alias("bucket"), "node")
-
-    buckets = entries.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
-    )
-    distinct = buckets.where("size > 1").groupBy("leader", "size", "members").agg(F.min("bucket").alias("bucket"))
-    return stage(entries.join(stage_lookup(distinct.select("bucket", "leader")), "bucket"))
-
-
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the nodes that have a verified link."""
-    members = _buckets(nodes)
-    candidates = stage(nodes.select("node", "key", "n_shingles").join(members.select("node").distinct(), "node"))
-    texts = stage(sparse_join(texts, candidates, "key").drop("key").dropDuplicates(["node"]))
 
-    is_leader = F.col("node") == F.col("leader")
-    stars = members.select(F.col("leader").alias("arena"), "node", is_leader.alias("probes"))
-    roots = connected_components(stage(_links(stars, texts, similarity)))
-    missed = stage(_links(_unsettled(members.where(~is_leader), roots), texts, similarity))
-    if not missed.isEmpty():
-        roots = connected_components(roots.union(missed))
-    return _with_roots(roots)
+    def merged(roots: DataFrame, arenas: DataFrame) -> DataFrame:
+        members = stage(arenas.join(nodes.select("node", "key", "n_shingles"), "node"))
+        if members.isEmpty():
+            return roots
+        links = links_within(members.drop("key"), _sets(members, texts, similarity), similarity.exact_threshold)
+        with staging(nodes.sparkSession):
+            return connected_components(roots.union(links))
+
+    sharing = _shared_halves(nodes)
+    roots = merged(nodes.select("node", F.col("node").alias("root")).limit(0), _stars(sharing))
+    return _with_roots(merged(roots, _meetings(_contested_halves(sharing, _with_roots(roots)))))
 
 
 def _with_roots(roots: DataFrame) -> DataFrame:
@@ -187,89 +169,90 @@ def _with_roots(roots: DataFrame) -> DataFrame:
     return roots.union(own).toDF("node", "component")
 
 
-def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """Arenas for the buckets that still span several components, each named after its largest one."""
-    components = _with_roots(roots)
-    sized = stage_lookup(components.join(stage_lookup(components.groupBy("component").count()), "component"))
-    standing = F.struct(F.coalesce("count", F.lit(1)).alias("size"), F.coalesce("component", "node").alias("id"))
-    labelled = followers.join(sized, "node", "left").select("bucket", "node", standing.alias("component"))
-    extremes = labelled.groupBy("bucket").agg(F.max("component").alias("top"), F.min("component").alias("bottom"))
-    arenas = stage_lookup(extremes.where("top != bottom").select("bucket", F.col("top.id").alias("arena")))
-    is_outsider = F.col("component.id") != F.col("arena")
-    return labelled.join(arenas, "bucket").select("arena", "node", is_outsider.alias("probes"))
-
-
-def _links(arenas: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each node that ``probes`` with all nodes of its ``arena``; return a forest of the links."""
+def _sets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, shingles`` for the members. Each is shingled once, however many tiles it sits in."""
 
-    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in itertools.groupby(rows, itemgetter(0, 1, 2)):
-            *_, nodes, probes, targets, tile_texts = zip(*tile)
-            sets = similarity.sets_of(pa.array(tile_texts, pa.large_string()))
-            labels = _join_similar(sets, np.array(probes), np.array(targets), similarity)
-            yield from ((node, nodes[label]) for node, label in zip(nodes, labels) if node != nodes[label])
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = [shingles.view(np.int64) for shingles in similarity.sets_of(batch["text"])]
+            yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    tile = ["arena", "left", "right"]
-    sized = stage(arenas.distinct().join(texts.select("node", "n_shingles"), "node"))
-    seats = _tiles(sized).join(texts, "node").select(*tile, "node", "probes", "is_target", "text")
-    return map_rows(seats.repartition(*tile).sortWithinPartitions(*tile), verify, "node long, root long")
+    chosen = sparse_join(texts, stage(members.select("node", "key").distinct()), "key").drop("key")
+    return stage(chosen.dropDuplicates(["node"]).mapInArrow(shingle, "node long, shingles array<long>"))
 
 
-def _tiles(arenas: DataFrame) -> DataFrame:
-    """Seat each node in its tiles. Tile ``left, right`` sets the probes of one block against all of another.
+def _shared_halves(nodes: DataFrame) -> DataFrame:
+    """For the nodes that could collide: the ``halves`` that others have too, and the ``crowded`` ones among them.
 
-    Probes fill an arena's first blocks and the other nodes its last. One block holds some of each,
-    so a small arena is a single tile.
+    A node's ``rank`` grows with the popularity of its halves, so the original of a group outranks its copies.
     """
+    halves, count = nodes.select("node", F.explode("halves").alias("half")), F.col("count")
+    shared = halves.join(stage_lookup(halves.groupBy("half").count().where(count > 1)), "half")
+    per_node = shared.groupBy("node").agg(
+        F.collect_list("half").alias("halves"),
+        F.collect_list(F.when(count > CROWD, F.col("half"))).alias("crowded"),
+        _ranked(F.sum(count), "node"),
+    )
+    return stage(per_node.where(F.size("halves") > 1))
 
-    def n_blocks(chosen: Column) -> Column:
-        by_size = F.ceil(F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES)
-        count = F.count_if(chosen)
-        return F.greatest(F.least(by_size, count), F.ceil(count / BLOCK_DOCUMENTS), F.lit(1))
 
-    probes, block, last_left = F.col("probes"), F.col("block"), F.col("n_probing") - 1
-    n_affordable = F.ceil(F.count_if(~probes) / F.greatest(F.count_if(probes), F.lit(_SMALLEST_BLOCK)))
-    shapes = arenas.groupBy("arena").agg(
-        n_blocks(probes).alias("n_probing"), F.greatest(n_blocks(~probes), n_affordable).alias("n_other")
-    )
-    draw = F.xxhash64("node")
-    blocked = arenas.join(stage_lookup(shapes), "arena").withColumn(
-        "block", F.when(probes, F.pmod(draw, "n_probing")).otherwise(last_left + F.pmod(draw, "n_other"))
-    )
-    last_partner = F.when(probes, last_left + F.col("n_other") - 1).otherwise(last_left)
-    seated = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    return seated.select(
-        "arena",
-        F.least(block, "partner").alias("left"),
-        F.greatest(block, "partner").alias("right"),
+def _stars(sharing: DataFrame) -> DataFrame:
+    """An arena around each leader, in which it probes its followers.
+
+    A crowded half is led by its node of highest rank. A node follows the highest of those that lead two of its halves.
+    """
+    held = sharing.select("node", "rank", F.explode("crowded").alias("half"))
+    leaders = held.groupBy("half").agg(F.max_by("node", "rank").alias("leader"), F.max("rank").alias("rank"))
+    met = held.drop("rank").join(stage_lookup(leaders), "half").groupBy("node", "leader", "rank").count()
+    followers = met.where("count > 1 AND node != leader").groupBy("node").agg(F.max_by("leader", "rank").alias("arena"))
+    members = followers.select("arena", F.explode(F.array("node", "arena")).alias("node")).distinct()
+    return members.withColumns({"component": F.col("node"), "probes": F.col("node") == F.col("arena")})
+
+
+def _contested_halves(sharing: DataFrame, components: DataFrame) -> DataFrame:
+    """``node, component, size, halves``: the halves of a node that another component has too, if they are several."""
+    sized = components.join(lookup_table(components, "component", size=F.count("*")), "component")
+    held = sharing.join(stage_lookup(sized), "node", "left").select(
         "node",
-        (probes & (block <= F.col("partner"))).alias("probes"),
-        (block >= F.col("partner")).alias("is_target"),
+        F.coalesce("component", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
+        F.explode("halves").alias("half"),
     )
+    holders = held.groupBy("half").agg((F.min("component") < F.max("component")).alias("is_contested"))
+    contested = held.join(stage_lookup(holders.where("is_contested")), "half").groupBy("node", "component", "size")
+    return stage(contested.agg(F.sort_array(F.collect_list("half")).alias("halves")).where(F.size("halves") > 1))
+
 
+def _table_keys(nodes: DataFrame) -> DataFrame:
+    """``bucket, component, rank`` for each pair of a node's halves. A larger component ranks higher."""
+    firsts = nodes.select("component", _ranked(F.col("size"), "component"), "halves")
+    firsts = firsts.select("*", F.posexplode("halves").alias("at", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("halves", 1, F.col("at"))))
+    return pairs.select(F.xxhash64("first", "second").alias("bucket"), "component", "rank")
 
-def _join_similar(
-    sets: list[np.ndarray], probes: np.ndarray, targets: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """Label each set of a tile with the first set that links between probes and targets connect it to."""
-    labels = np.arange(len(sets))
-    sizes = np.array([len(shingles) for shingles in sets])
-    _, shingles, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A shingle that occurs once is in no intersection, and a set with too many of them has no link.
-    owners, is_shared = np.repeat(labels, sizes), counts[shingles] > 1
-    n_shared = np.bincount(owners[is_shared], minlength=len(sets))
-    hopeful = similarity.is_met(n_shared, sizes)
-    chosen = np.flatnonzero(targets & hopeful)
-    theirs = shingles[is_shared & (targets & hopeful)[owners]]
-    their_starts = np.cumsum(n_shared[chosen]) - n_shared[chosen]
-    ends = np.cumsum(sizes)
-    for probe in np.flatnonzero(probes & hopeful):
-        if (labels[chosen] == labels[probe]).all():
-            continue
-        held = np.zeros(len(counts), np.int32)
-        held[shingles[ends[probe] - sizes[probe] : ends[probe]]] = 1
-        shared = np.add.reduceat(held[theirs], their_starts, dtype=np.int32).astype(np.int64)
-        linked = chosen[similarity.is_met(shared, sizes[chosen] + sizes[probe] - shared)]
-        joined = np.append(labels[linked], labels[probe])
-        labels[np.isin(labels, joined)] = joined.min()
-    return labels
+
+def _meetings(contested: DataFrame) -> DataFrame:
+    """Arenas in which any two components that share a table key come together, with all their contested nodes.
+
+    A bucket goes to the largest component that its own largest meets anywhere, so that the many
+    overlapping buckets of one group make one arena. All but that host's nodes are probes.
+    """
+    entries = _table_keys(contested.where("size = 1")).union(_table_keys(contested.where("size > 1")).distinct())
+    buckets = entries.groupBy("bucket").agg(
+        F.max_by("component", "rank").alias("top"),
+        F.max("rank").alias("top_rank"),
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("component")).alias("members"),
+    )
+    unlike = buckets.where("size > 1").groupBy("top", "top_rank", "members").agg(F.min("bucket").alias("bucket"))
+    met = entries.join(stage_lookup(unlike.drop("members")), "bucket")
+    met = stage(met.select("top", "top_rank", "component").distinct())
+    hosts = lookup_table(met, "component", arena=F.max_by("top", "top_rank")).withColumnRenamed("component", "top")
+    guests = stage_lookup(met.join(hosts, "top").select("arena", "component").distinct())
+    members = contested.join(guests, "component").select("arena", "node", "component")
+    return members.withColumn("probes", F.col("component") != F.col("arena"))
+
+
+def _ranked(measure: Column, identity: str) -> Column:
+    """A whole number as ``rank``, with a fraction added that breaks its ties alike everywhere."""
+    return (measure + F.pmod(F.xxhash64(identity), F.lit(1 << 30)) / (1 << 30)).alias("rank")

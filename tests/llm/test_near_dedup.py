@@ -1,13 +1,18 @@
 import itertools
 import random
 import re
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from boardpress.llm import near_dedup, plans
+from boardpress.llm import near_dedup, plans, similar_sets
 from boardpress.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from boardpress.operators import skew
 from tests.llm.support import CLASHING, documents, odd_documents, prose, stored_rows
+from tests.support.plan_shapes import measuring
 from tests.support.tables import assert_same_rows
 
 
@@ -29,10 +34,10 @@ def brute_force(rows, width, percent):
         yield doc_id, len(shingles), smallest, doc_id == smallest
 
 
-def edited(text, seed, n_edits):
+def edited(text, seed, n_edits, new_word="edit"):
     chance, words = random.Random(seed), text.split()
     for _ in range(n_edits):
-        words[chance.randrange(len(words))] = "edit"
+        words[chance.randrange(len(words))] = new_word
     return " ".join(words)
 
 
@@ -53,9 +58,10 @@ def test_the_threshold_chains_and_odd_rows(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(3, 0.85)), expected)
 
 
-@pytest.mark.parametrize(("bound", "size"), [("BLOCK_SHINGLES", 3000), ("BLOCK_DOCUMENTS", 16)])
-def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, monkeypatch, bound, size):
-    monkeypatch.setattr(near_dedup, bound, size)
+@pytest.mark.parametrize(("bound", "size", "crowd"), [("BLOCK_SHINGLES", 3000, 1000), ("BLOCK_DOCUMENTS", 16, 8)])
+def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, monkeypatch, bound, size, crowd):
+    monkeypatch.setattr(similar_sets, bound, size)
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     bases = [edited(prose(2, 120), seed, 3) for seed in range(40)]
     rows = [(number, edited(bases[number % 40], -number, number % 4)) for number in range(300)]
     expected = list(brute_force(rows, 5, 80))
@@ -63,6 +69,37 @@ def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark, m
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
+BASE = prose("base", 300)
+# Any two members have a Jaccard index of about 0.93, of 0.76 with one pair in a hundred linked, and of 0.75.
+GROUPS = {
+    "well above the threshold": (lambda number: edited(BASE, number, 1, f"edit{number}"), lambda size: 1),
+    "near it": (lambda number: edited(BASE, number, 4, f"edit{number}"), lambda size: size // 20),
+    "on one template": (lambda number: f"{BASE} {prose(number, 50)}", lambda size: size),
+}
+
+
+@pytest.mark.parametrize("kind", GROUPS)
+def test_the_work_on_a_group_grows_with_its_size_and_not_with_its_pairs(spark, monkeypatch, kind):
+    (member, most_kept), seat, seats = GROUPS[kind], similar_sets.seats_in_tiles, []
+    monkeypatch.setattr(similar_sets, "seats_in_tiles", lambda *given: seats.append(seat(*given)) or seats[-1])
+    for size in (1000, 4000):
+        seats.clear()
+        with measuring(spark) as work:
+            groups = near_duplicate_groups(documents(spark, [(number, member(number)) for number in range(size)]))
+        assert groups.where("kept").count() <= most_kept(size)
+        assert sum(table.count() for table in seats) <= 2.5 * size
+        assert work.most_joined <= (33 if most_kept(size) == 1 else 250) * size
+
+
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=80))
+def test_a_tile_connects_exactly_the_similar_sets(sets):
+    labels = list(range(len(sets)))
+    for a, b in itertools.combinations(labels, 2):
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            labels = [min(labels[a], labels[b]) if label in (labels[a], labels[b]) else label for label in labels]
+    assert similar_sets.connect_similar(pa.array(map(list, sets)), Fraction(3, 4)).tolist() == labels
+
+
 @pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
 def test_dropping_keeps_one_row_of_each_group(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
