@@ -6,6 +6,9 @@ windows mostly share their anchor and travel together as one *snippet*. Snippets
 anchor, which brings all the suffixes that could match into one task without sending each on its
 own. There they are sorted, and equal windows end up side by side. The anchors are divided into
 shards that fit in memory, and a task bundles its snippets for one shard into one row.
+
+A stock phrase stands in so many different snippets that its anchor would swell a shard. A census of
+the whole corpus finds these *hot* anchors, and their windows are shuffled by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -28,18 +31,21 @@ from boardpress.llm.tables import keyed_texts, stage
 from boardpress.llm.tasks import expand, map_rows, run_starts, runs_of, slices
 from boardpress.llm.words import MIXER
 
-# An anchor is hot once it has been seen in this many further contexts, as a stock phrase is.
-# Its windows are then shuffled by their own hash instead. This changes the route, not the result.
-HOT_CONTEXTS = 256
-# Bounds the broadcast list of hot anchors. Any others take the usual route.
-MAX_HOT_ANCHORS = 1 << 17
+# An anchor is hot if it has about this many different snippets. That changes its route, not the result.
+HOT_CONTEXTS = 4096
 # About how many snippets a shard holds, and how many a task gathers before it bundles them.
 SHARD_SNIPPETS = 1 << 15
 GATHERED_SNIPPETS = 1 << 18
+SHARDS_PER_TASK = 12
 
 # Longer texts are scanned in overlapping pieces of this size.
 _PIECE_BYTES = 1 << 18
 _MIN_SHARDS = 64
+# The census counts the snippets with certain hashes: so many that a hot anchor is expected to show this number.
+_HOT_SIGHTINGS = 64
+# Hot anchors are broadcast as a bit field of bounded size, which has room for any number of them.
+# Another anchor that falls on a set bit merely takes the costlier route too.
+_BITS_PER_HOT_ANCHOR, _MAX_BITS = 1 << 12, 1 << 28
 # Positions are hashed this many at a time, which keeps the working arrays in the cache.
 _STRIDE = 1 << 15
 
@@ -60,7 +66,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 3)
     excluded, and the remaining bytes, which may end inside a character. Strings are judged on
     the input and never cross documents. Rows with one id take nothing from each other. A row
     with a null id has no place in the order, so it neither loses bytes nor makes others lose
-    any. Texts shorter than ``min_bytes``, null ones included, come back whole.
+    any. Texts shorter than ``min_bytes``, null ones included, come back whole, and very long
+    ones are searched to their end.
 
     The anchors are handled in ``waves``. Each wave scans the texts again, and only its share of
     the snippets, which are about five times the text in all, is on disk at a time.
@@ -70,15 +77,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 3)
     texts = keyed_texts(docs).select("key", F.col("text").cast("binary").alias("data"))
     pieces = _pieces(texts, min_bytes)
     windows = _Windows(min_bytes)
-    hot_anchors, n_snippets = _census(pieces, windows)
-    hot, n_shards = docs.sparkSession.sparkContext.broadcast(hot_anchors), n_snippets // (waves * SHARD_SNIPPETS) + 1
-
-    def repeats_in(wave: int) -> DataFrame:
-        emit = partial(windows.emit, hot=hot, wave=wave, waves=waves, n_shards=max(n_shards, _MIN_SHARDS))
-        shards = pieces.mapInArrow(emit, _BUNDLES).repartition("shard").sortWithinPartitions("shard")
-        return stage(shards.mapInArrow(windows.find_repeats, _SPANS))
-
-    spans = reduce(DataFrame.union, map(repeats_in, range(waves)))
+    repeats = (stage(shards.mapInArrow(windows.find_repeats, _SPANS)) for shards in _waves(pieces, windows, waves))
+    spans = reduce(DataFrame.union, repeats)
     per_document = spans.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
     marked = texts.select("key.*", "data").join(per_document, ["doc_id", "text_hash"], "left")
     return map_rows(marked.select("doc_id", "data", "spans"), _cut, _RESULT)
@@ -92,13 +92,35 @@ def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     return placed.select("doc_id", "text_hash", "start", piece.alias("piece"))
 
 
+def _waves(pieces: DataFrame, windows: _Windows, waves: int) -> Iterator[DataFrame]:
+    """The bundles of each wave, sorted by shard, in as many tasks as their number calls for."""
+    hot_bits, n_snippets = _census(pieces, windows)
+    context = pieces.sparkSession.sparkContext
+    hot, n_shards = context.broadcast(hot_bits), max(n_snippets // (waves * SHARD_SNIPPETS) + 1, _MIN_SHARDS)
+    n_tasks = max(n_shards // SHARDS_PER_TASK, context.defaultParallelism)
+    for wave in range(waves):
+        emit = partial(windows.emit, hot=hot, wave=wave, waves=waves, n_shards=n_shards)
+        yield pieces.mapInArrow(emit, _BUNDLES).repartition(n_tasks, "shard").sortWithinPartitions("shard")
+
+
 def _census(pieces: DataFrame, windows: _Windows) -> tuple[np.ndarray, int]:
-    """The hot anchors, sorted, and the number of snippets in the corpus."""
-    per_slice = pieces.mapInArrow(windows.count_contexts, "route long, n long")
-    counts = stage(per_slice.groupBy("route").agg(F.sum("n").alias("n")))
-    hottest = counts.dropna().where(F.col("n") >= HOT_CONTEXTS).orderBy(F.desc("n")).limit(MAX_HOT_ANCHORS)
-    total = counts.where("route IS NULL").first()
-    return np.sort(hottest.toArrow()["route"].to_numpy()), total.n if total else 0
+    """The bit field of the hot anchors, and about how many snippets there are once theirs are taken apart."""
+    one_in = max(HOT_CONTEXTS // _HOT_SIGHTINGS, 1)
+    sightings = pieces.mapInArrow(partial(windows.sight, one_in=one_in), "route long, context long")
+    contexts = sightings.groupBy("route", "context").count()
+    anchors = contexts.groupBy("route").agg(F.count("*").alias("n_contexts"), F.sum("count").alias("n"))
+    is_hot = F.col("n_contexts") * one_in >= HOT_CONTEXTS
+    n_parts = F.when(is_hot, (windows.size - windows.anchor_size) // 2 + 1).otherwise(1)
+    by_route = anchors.groupBy(F.when(is_hot, F.col("route")).alias("route"))
+    counts = stage(by_route.agg(F.sum(F.col("n") * n_parts * one_in).alias("n")))
+    n_hot, n_snippets = counts.agg(F.count("route"), F.zeroifnull(F.sum("n"))).first()
+
+    n_bits = min(max(n_hot, 1) * _BITS_PER_HOT_ANCHOR, _MAX_BITS)
+    bits = counts.dropna().select(F.pmod("route", F.lit(n_bits)).cast("int").alias("bit"))
+    words = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
+    field = np.zeros(n_bits // 64, np.int64)
+    field[words[0].to_numpy()] = words[1].to_numpy()
+    return field, n_snippets
 
 
 @dataclass(frozen=True)
@@ -111,21 +133,16 @@ class _Windows:
     def anchor_size(self) -> int:
         return self.size // 16 * 8
 
-    def count_contexts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many different snippets beyond the first each anchor has in a slice of text.
-
-        A row without a route counts all the snippets of the slice.
-        """
+    def sight(self, batches: Iterable[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
+        """The hashes of the anchor and of the whole of ``one_in`` so many snippets. Equal ones are chosen alike."""
         for batch in slices(batches, "piece"):
             data, offsets = _flat(batch["piece"])
             starts, ends, anchors = self._runs(data, offsets)
-            routes = _hash_at(data, anchors, self.anchor_size)
-            ordered = np.sort(routes)
-            again = _among(routes, ordered[1:][ordered[1:] == ordered[:-1]])
-            _, first = np.unique(_classes(_gather(data, starts[again], ends[again])), return_index=True)
-            routes, counts = np.unique(routes[again][first], return_counts=True)
-            listed = pa.array([None, *routes[counts > 1].tolist()], pa.int64())
-            yield pa.record_batch({"route": listed, "n": np.append(len(starts), counts[counts > 1] - 1)})
+            half = self.size - self.anchor_size // 2
+            contexts = 3 * _hash_at(data, starts, half) + _hash_at(data, ends - half, half)
+            chosen = np.flatnonzero(contexts % one_in == 0)
+            routes = _hash_at(data, anchors[chosen], self.anchor_size)
+            yield pa.record_batch({"route": routes, "context": contexts[chosen]})
 
     def emit(
         self, batches: Iterable[pa.RecordBatch], hot: Broadcast, wave: int, waves: int, n_shards: int
@@ -202,7 +219,7 @@ class _Windows:
         """Rows of routes, starts, ends and anchors, with the runs of hot anchors taken apart."""
         starts, ends, anchors = self._runs(data, offsets)
         routes = _hash_at(data, anchors, self.anchor_size)
-        is_hot = _among(routes, hot)
+        is_hot = hot[(routes >> 6) % len(hot)] >> (routes & 63) & 1 == 1
         run, offset = expand((ends - starts - self.size + 1)[is_hot])
         single = starts[is_hot][run] + offset
         windows = np.stack([_hash_at(data, single, self.size), single, single + self.size, single])
@@ -315,12 +332,6 @@ def _classes(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
 def _flat(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array end to end, and the offsets of its values in them."""
     strings = strings.cast(pa.large_binary())

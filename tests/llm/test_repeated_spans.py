@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from boardpress.llm import plans, repeated_spans
 from boardpress.llm.repeated_spans import remove_repeated_spans
 from boardpress.llm.suffix_sort import sort_suffixes
+from boardpress.session import temporary_settings
 from tests.llm.support import documents, odd_documents, prose, stored_rows
 from tests.support.tables import assert_same_rows
 
@@ -100,5 +102,24 @@ def test_hot_phrases_and_groups_that_span_batches(spark, monkeypatch, request):
     assert_like_brute_force(spark, rows, 33, waves=1)
 
 
+def test_a_phrase_seen_once_per_slice_spreads_over_tasks_whose_number_follows_the_data(spark, monkeypatch):
+    for name, value in (("HOT_CONTEXTS", 128), ("SHARD_SNIPPETS", 64), ("SHARDS_PER_TASK", 8)):
+        monkeypatch.setattr(repeated_spans, name, value)
+    # A phrase of zero bytes hashes lowest, so it is the anchor of every window that holds it.
+    rows = [(number, prose(number, 20)[:26] + "\0" * 24 + prose(1000 + number, 20)[:26]) for number in range(1, 801)]
+    deal, loads = repeated_spans._waves, []
+
+    def noting_loads(*given):
+        for shards in deal(*given):
+            per_task = shards.groupBy(F.spark_partition_id()).agg(F.sum(F.size("snippet")))
+            loads.extend(n_snippets for _, n_snippets in per_task.collect())
+            yield shards
+
+    monkeypatch.setattr(repeated_spans, "_waves", noting_loads)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_like_brute_force(spark, [*rows, (900, rows[0][1][3:60])], 50, waves=1)
+    assert len(loads) >= 16 and max(loads) < sum(loads) / 6
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, []), waves=1).count() == 0
