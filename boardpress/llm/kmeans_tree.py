@@ -13,12 +13,12 @@ _ITERATIONS = 10
 class KMeansTree:
     """Cells of a vector space, found by splitting a sample with k-means until the parts are small.
 
-    Leaves are numbered depth first, so that neighbouring numbers are neighbouring cells. Among the
-    children of an inner node, ``~n`` stands for leaf ``n``.
+    Leaves are numbered depth first from ``first_leaf``, so that neighbouring numbers are neighbouring
+    cells. Among the children of an inner node, ``~n`` stands for leaf ``n``.
     """
 
-    def __init__(self, sample: np.ndarray, leaf_size: int, branching: int = 16, seed: int = 0):
-        self.n_leaves = 0
+    def __init__(self, sample: np.ndarray, leaf_size: int, branching: int = 16, seed: int = 0, first_leaf: int = 0):
+        self.first_leaf, self.n_leaves = first_leaf, 0
         self._centres: list[np.ndarray] = []
         self._children: list[list[int]] = []
         self._root = self._grow(sample, leaf_size, branching, np.random.default_rng(seed))
@@ -52,7 +52,7 @@ class KMeansTree:
         centres, labels = _kmeans(points, wanted, random) if wanted > 1 else ((), None)
         if len(centres) < 2:
             self.n_leaves += 1
-            return ~(self.n_leaves - 1)
+            return ~(self.first_leaf + self.n_leaves - 1)
         children = [self._grow(points[labels == at], leaf_size, branching, random) for at in range(len(centres))]
         self._centres.append(centres)
         self._children.append(children)

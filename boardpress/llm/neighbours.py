@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boardpress.llm.kmeans_tree import KMeansTree
 from boardpress.llm.tables import stage
 from boardpress.llm.tasks import expand, map_rows, per_worker, run_starts, runs_of
+from boardpress.llm.vectors import as_matrix, by_length, is_finite
 
 # A task holds one shard of about this many vectors at a time. A larger leaf spans several shards.
 SHARD_ROWS = 4096
@@ -24,92 +25,99 @@ _MIN_LEAF_SAMPLE = 8
 _MATCHES = "query_id long, vec_id long, leaf int, score double"
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id, vector`` for the rows of ``vec_id, embedding`` that have an id and a direction.
+def usable_vectors(embeddings: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """``vec_id, vector, length`` for the rows of ``vec_id, embedding`` that have an id and a direction.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite component, are left out.
-    Of rows that share an id, the one with the smallest vector stands for all.
+    Vectors that are null, empty or zero, or hold a null or non-finite component, are left out. Of rows
+    that share an id, the one with the smallest vector stands for all. ``unique_ids`` promises that
+    there are none, which saves a shuffle.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    sound = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
-    return sound.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    sound = vectors.where(F.col("vec_id").isNotNull() & is_finite("vector") & F.exists("vector", lambda x: x != 0))
+    if not unique_ids:
+        sound = sound.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return sound.withColumn("length", F.size("vector"))
 
 
 class VectorIndex:
     """Every usable vector of a table, filed under a leaf of a k-means tree.
 
-    The tree is fitted on at most ``max_sample`` vectors, drawn by the hashes of their ids, which
-    also bounds what is broadcast. It has about twice the square root of the rows as leaves.
-    Only vectors of the most common length take part, here and as queries.
+    A cosine exists only between vectors of one length, so each length has a tree of its own, with
+    about twice the square root of its rows as leaves. The trees are fitted on at most ``max_sample``
+    vectors in all, drawn by the hashes of their ids, which also bounds what is broadcast.
+    ``unique_ids`` is passed to ``usable_vectors``, for the table and for queries.
     """
 
-    def __init__(self, embeddings: DataFrame, max_sample: int = 32_768, branching: int = 16, seed: int = 0):
-        self._seed = seed
-        vectors = stage(usable_vectors(embeddings))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        self.length, self.n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == self.length)
-
-        sample = _directions(self._draw(vectors, max_sample, seed)["vector"], self.length)
-        leaf_size = max(_MIN_LEAF_SAMPLE, len(sample) // (2 * math.isqrt(self.n_rows) + 1))
-        self.tree = tree = KMeansTree(sample, leaf_size, branching, seed)
-        self._get_tree = get_tree = per_worker(embeddings.sparkSession, lambda: tree)
-        length = self.length
+    def __init__(
+        self,
+        embeddings: DataFrame,
+        max_sample: int = 32_768,
+        branching: int = 16,
+        seed: int = 0,
+        unique_ids: bool = False,
+    ):
+        self._seed, self._unique_ids = seed, unique_ids
+        vectors = stage(usable_vectors(embeddings, unique_ids))
+        counts = sorted(vectors.groupBy("length").count().collect())
+        self.n_rows, self.n_leaves = sum(count for _, count in counts), 0
+
+        samples, trees = self._draw(vectors, max_sample, seed), {}
+        for length, count in counts:
+            sample = _directions(samples[length]["vector"]) if length in samples else np.empty((0, length))
+            leaf_size = max(_MIN_LEAF_SAMPLE, len(sample) // (2 * math.isqrt(count) + 1))
+            trees[length] = KMeansTree(sample, leaf_size, branching, seed, self.n_leaves)
+            self.n_leaves += trees[length].n_leaves
+        self.trees = trees
+        self._get_trees = get_trees = per_worker(embeddings.sparkSession, lambda: trees)
 
         def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("leaf", pa.array(get_tree().leaves_of(_directions(batch["vector"], length))))
+            for length, batch in by_length(batches):
+                yield batch.append_column("leaf", pa.array(get_trees()[length].leaves_of(_directions(batch["vector"]))))
 
-        self.rows = stage(vectors.mapInArrow(file, "vec_id long, vector array<double>, leaf int"))
-        self._sizes = np.zeros(self.tree.n_leaves, np.int64)
+        self.rows = stage(vectors.mapInArrow(file, "vec_id long, vector array<double>, length int, leaf int"))
+        self._sizes = np.zeros(self.n_leaves, np.int64)
         for leaf, count in self.rows.groupBy("leaf").count().collect():
             self._sizes[leaf] = count
 
     def calibrate(self, k: int, recall: float = 0.95, n_probes: int = 512) -> int:
         """The number of leaves to visit for the given recall of the ``k`` nearest.
 
-        The true neighbours of ``n_probes`` indexed vectors are found by brute force over all rows.
-        Visits are widened until the recall of these probes, less two standard errors, is enough.
+        The true neighbours of ``n_probes`` indexed vectors are found by brute force over all rows. Visits
+        are widened until the recall of the probes of each length, less two standard errors, is enough.
         """
-        probes, length = self._draw(self.rows, n_probes, self._seed + 1), self.length
+        probes = self._draw(self.rows, n_probes, self._seed + 1)
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), SHARD_ROWS):
-                    yield from _Shard(batch.slice(start, SHARD_ROWS), length).nearest(probes, k)
-
-        truth = _top(self.rows.mapInArrow(compare, _MATCHES), k).collect()
-        if not truth:
-            return self.tree.n_leaves
-        directions = _directions(probes["vector"], length)
-        turn_of = {
-            vec_id: np.argsort(list(self.tree.best_bins(direction)))
-            for vec_id, direction in zip(probes["vec_id"].to_pylist(), directions)
-        }
-        turns = np.array([turn_of[match.query_id][match.leaf] for match in truth])
-        visits = 1
-        while visits < self.tree.n_leaves:
-            found = turns < visits
-            if found.mean() - 2 * found.std() / math.sqrt(len(probes)) >= recall:
-                break
-            visits = math.ceil(1.05 * visits)
-        return min(visits, self.tree.n_leaves)
+            for length, batch in by_length(batches):
+                for start in range(0, len(batch) if length in probes else 0, SHARD_ROWS):
+                    yield from _Shard(batch.slice(start, SHARD_ROWS)).nearest(probes[length], k)
+
+        truth = _top(self.rows.mapInArrow(compare, _MATCHES), k)
+        true_leaves, visits = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect()), 1
+        for length, own in probes.items():
+            tree, turns = self.trees[length], []
+            for vec_id, direction in zip(own["vec_id"].to_pylist(), _directions(own["vector"])):
+                turns += map(list(tree.best_bins(direction)).index, true_leaves.get(vec_id, []))
+            while turns and visits < tree.n_leaves:
+                found = np.array(turns) < visits
+                if found.mean() - 2 * found.std() / math.sqrt(len(own)) >= recall:
+                    break
+                visits = min(math.ceil(1.05 * visits), tree.n_leaves)
+        return visits
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each usable ``vec_id, embedding``.
 
-        A query visits its ``visits`` best leaves, and more until they hold ``k`` other vectors. It
-        never finds the row with its own id. Scores are cosines in double precision, and ties go to
-        the smaller id. With fewer than ``k`` candidates all are returned.
+        A query visits the ``visits`` best leaves for its length, and more until they hold ``k`` other
+        vectors. It never finds the row with its own id. Scores are cosines in double precision, and ties
+        go to the smaller id. With fewer than ``k`` candidates all are returned.
         """
-        sizes, length, get_tree, shard_rows = self._sizes, self.length, self._get_tree, SHARD_ROWS
-        starts = np.cumsum(sizes) - sizes
+        sizes, starts, get_trees, shard_rows = self._sizes, self._leaf_starts(), self._get_trees, SHARD_ROWS
 
         def route(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for query_id, vector in rows:
+            for query_id, vector, length in rows:
                 wanted, seen = {}, 0
-                for turn, leaf in enumerate(get_tree().best_bins(_directions(pa.array([vector]), length)[0])):
+                for turn, leaf in enumerate(get_trees()[length].best_bins(_directions(pa.array([vector]))[0])):
                     if turn >= visits and seen > k:
                         break
                     start, size = int(starts[leaf]), int(sizes[leaf])
@@ -123,15 +131,15 @@ class VectorIndex:
             for turn, runs in itertools.groupby(runs_of(batches, "turn"), lambda run: run[0]):
                 number, is_query = divmod(turn, 2)
                 if not is_query:
-                    loaded, shard = number, _Shard(pa.concat_batches([rows for _, rows in runs]), length)
+                    loaded, shard = number, _Shard(pa.concat_batches([rows for _, rows in runs]))
                 elif number == loaded:
                     for _, rows in runs:
                         yield from shard.nearest(rows, k)
 
         leaf = F.col("leaf")
         place = F.get(F.lit(starts), leaf) + F.pmod(F.xxhash64("vec_id"), F.get(F.lit(sizes), leaf))
-        stored = self.rows.withColumn("shard", F.floor(place / shard_rows))
-        asking = usable_vectors(queries).where(F.size("vector") == length)
+        stored = self.rows.drop("length").withColumn("shard", F.floor(place / shard_rows))
+        asking = usable_vectors(queries, self._unique_ids).where(F.col("length").isin(list(self.trees)))
         routed = map_rows(asking, route, "shard long, vec_id long, vector array<double>, leaves array<int>")
         # A task sees a shard's vectors first, and then streams its queries past them.
         together = stored.unionByName(routed, allowMissingColumns=True).repartition("shard")
@@ -139,27 +147,36 @@ class VectorIndex:
         shards = together.withColumn("turn", in_order).sortWithinPartitions("turn")
         return _top(shards.mapInArrow(scan, _MATCHES), k).select("query_id", "rank", "vec_id", "score")
 
-    def _draw(self, vectors: DataFrame, count: int, seed: int) -> pa.RecordBatch:
+    def _leaf_starts(self) -> np.ndarray:
+        """Where each leaf begins when all are laid end to end. Each tree begins a new shard."""
+        starts, end = np.cumsum(self._sizes) - self._sizes, 0
+        for tree in self.trees.values():
+            own = slice(tree.first_leaf, tree.first_leaf + tree.n_leaves)
+            starts[own] += math.ceil(end / SHARD_ROWS) * SHARD_ROWS - starts[tree.first_leaf]
+            end = starts[own][-1] + self._sizes[own][-1]
+        return starts
+
+    def _draw(self, vectors: DataFrame, count: int, seed: int) -> dict[int, pa.RecordBatch]:
+        """At most ``count`` vectors, by their length."""
         draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(1 << 52)) / (1 << 52)
-        likely = vectors.where(draw * self.n_rows < 1.5 * count).select("vec_id", "vector")
-        drawn = likely.orderBy(draw, "vec_id").limit(count).toArrow()
-        return pa.record_batch({name: drawn[name].combine_chunks() for name in drawn.column_names})
+        likely = vectors.where(draw * self.n_rows < 1.5 * count).select("vec_id", "vector", "length")
+        return dict(by_length(likely.orderBy(draw, "vec_id").limit(count).toArrow().combine_chunks().to_batches()))
 
 
 class _Shard:
-    """A bounded set of indexed vectors, in memory."""
+    """A bounded set of indexed vectors of one length, in memory."""
 
-    def __init__(self, rows: pa.RecordBatch, length: int):
+    def __init__(self, rows: pa.RecordBatch):
         rows = rows.sort_by("leaf")
         self._ids, self._leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        self._vectors, self._norms = _scaled(rows["vector"], length)
+        self._vectors, self._norms = _scaled(rows["vector"])
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best matches of each query, among its ``leaves`` if it lists any."""
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries.slice(start, _QUERIES_AT_ONCE)
             ids = block["vec_id"].to_numpy()
-            vectors, norms = _scaled(block["vector"], self._vectors.shape[1])
+            vectors, norms = _scaled(block["vector"])
             rough = self._products(vectors / norms[:, None], block) / self._norms
             rough[ids[:, None] == self._ids] = -np.inf
             # A matrix product rounds by position, so all that could tie with the k-th are scored again.
@@ -192,13 +209,13 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _scaled(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and their norms, scaled by powers of two, which prevents overflow and changes no cosine."""
-    matrix = vectors.flatten().to_numpy().reshape(-1, length)
+    matrix = as_matrix(vectors)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.sqrt((matrix * matrix).sum(axis=1))
 
 
-def _directions(vectors: pa.Array, length: int) -> np.ndarray:
-    matrix, norms = _scaled(vectors, length)
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix, norms = _scaled(vectors)
     return matrix / norms[:, None]

@@ -144,9 +144,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    """The five nearest of all embeddings, for each one whose id is divisible by 50. Ids must be unique."""
     embeddings = Warehouse(spark, tables_dir).as_stored("embeddings")
-    index = VectorIndex(embeddings)
+    index = VectorIndex(embeddings, unique_ids=True)
     return index.search(embeddings.where(F.col("vec_id") % 50 == 0), k=5, visits=index.calibrate(k=5))
 
 

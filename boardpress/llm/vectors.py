@@ -22,3 +22,8 @@ def by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
         lengths = batch["length"].to_numpy()
         for length in np.unique(lengths).tolist():
             yield length, batch.filter(lengths == length)
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """One or more vectors of equal length, a row for each."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

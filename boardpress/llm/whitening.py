@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from boardpress.llm.tables import stage, stage_lookup
 from boardpress.llm.tasks import per_worker, summed_arrays
-from boardpress.llm.vectors import by_length, is_finite
+from boardpress.llm.vectors import as_matrix, by_length, is_finite
 from boardpress.operators.skew import salted_lookup
 
 # A variance below this share of the largest is rounding error.
@@ -110,7 +110,7 @@ def _moments(vectors: DataFrame, column: str, summand: Column) -> dict[int, _Mom
     def products(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
         sums = {}
         for length, block in by_length(batches):
-            centred = _centred(_matrix(block[column]), *centres[length])
+            centred = _centred(as_matrix(block[column]), *centres[length])
             sums[length] = sums.get(length, 0) + (centred.T * block["weight"].to_numpy()) @ centred
         return sums
 
@@ -125,7 +125,7 @@ def _projected(distinct: DataFrame, projections: dict[int, _Projection]) -> Data
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, block in by_length(batches):
-            fit, vectors = get_projections()[length], _matrix(block["x"])
+            fit, vectors = get_projections()[length], as_matrix(block["x"])
             values = _centred(vectors, fit.n, fit.sums) @ fit.axes
             offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
             added = block.drop_columns("x").append_column("whitened", pa.ListArray.from_arrays(offsets, values.ravel()))
@@ -146,10 +146,6 @@ def _summary(whitened: DataFrame, projections: dict[int, _Projection]) -> DataFr
     return stage_lookup(whitened.sparkSession.createDataFrame(rows, schema))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def _centred(vectors: np.ndarray, n: int, sums: list) -> np.ndarray:
     """The vectors less ``sums / n``. The whole part of the mean goes first, so a large one costs no precision."""
     whole, remainder = np.array([divmod(total, n) for total in sums], float).T

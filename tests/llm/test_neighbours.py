@@ -22,8 +22,8 @@ def brute_force(rows, k=5):
 
 
 def recall(result, rows):
-    truth = {(query_id, vec_id): score for query_id, _, vec_id, score in brute_force(rows)}
-    found = {(row.query_id, row.vec_id): row.score for row in result.collect()}
+    truth, ids = {(query_id, vec_id): score for query_id, _, vec_id, score in brute_force(rows)}, dict(rows)
+    found = {(row.query_id, row.vec_id): row.score for row in result.collect() if row.query_id in ids}
     assert len(found) == len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth.keys())
     return len(found.keys() & truth.keys()) / len(truth)
@@ -44,11 +44,22 @@ def test_clustered_vectors_need_few_visits_and_a_hot_vector_spans_shards(spark,
     index = VectorIndex(table, max_sample=1500)
     visits = index.calibrate(k=5)
     result = index.search(table.where("vec_id % 50 = 0"), 5, visits)
-    assert index.rows.count() == 3000 and visits < index.tree.n_leaves / 5
+    assert index.rows.count() == 3000 and visits < index.n_leaves / 5
     assert recall(result, rows) >= 0.9
     assert [row.vec_id for row in result.where("query_id = 150").orderBy("rank").collect()] == [0, 3, 6, 9, 12]
 
 
+def test_each_length_of_vector_is_searched_among_its_own(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 300)
+    random, lengths = np.random.default_rng(2), [4] * 1501 + [6] * 1499 + [2] * 3
+    rows = [(vec_id, random.normal(size=length).tolist()) for vec_id, length in enumerate(lengths)]
+    table = documents(spark, rows, SCHEMA)
+    index = VectorIndex(table, max_sample=1000)
+    result = index.search(table.where("vec_id % 50 = 0"), 5, index.calibrate(k=5))
+    for length in (4, 6, 2):
+        assert recall(result, [row for row in rows if len(row[1]) == length]) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [3e200, 4e200]), (2, [0.0, 1e-200]), (1, [0.0, -5.0])]
     rows += [(50, None), (100, [0.0, -0.0]), (4, [1.0, None]), (5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (8, [])]
