@@ -4,56 +4,34 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
 
-# The kinds of node: the page itself, a block of text, a custom element, and the elements that end a line.
+from boardpress.llm.html.names import CLUTTER, hints_of
+
+# The kinds of node: the page itself, a block of text, a control and any other suspect element inside such
+# a block, a custom element, and the elements that end a line.
 TAGS = (
-    "#page #text #custom address article aside blockquote body caption center dd details dialog div dl dt"
-    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre"
-    " section summary table tbody td tfoot th thead tr ul"
+    "#page #text #control #inline #custom address article aside blockquote body caption center dd details dialog"
+    " div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol"
+    " p pre section summary table tbody td tfoot th thead tr ul"
 ).split()
 TAG = {name: number for number, name in enumerate(TAGS)}
 
-# Words in class, id and role attributes, by what they suggest. One that ends in * may go on.
-HINT_WORDS = {
-    "article": "article* blog* entry* hentry post posts prose story* text",
-    "main": "body content* main* primary",
-    "frame": "col column container* grid inner layout outer page row site wrap*",
-    "menu": "breadcrumb* crumb* links menu* nav* pager pagination skip tabs toc toolbar topbar topnav",
-    "header": "brand* hdr head header* logo masthead top",
-    "footer": "bottom colophon contentinfo copyright foot footer* ftr legal",
-    "sidebar": "aside complementary more popular rail recommend* related* secondary side* teaser* trending widget*",
-    "notice": "alert* consent* cookie* dialog disclaimer gdpr modal notice* notification* overlay paywall popup",
-    "advert": "ad adbox ads* adv advert* banner* dfp promo* sponsor*",
-    "form": "form login newsletter* search* signup subscri*",
-    "comments": "comment* discuss* disqus* feedback replies reply respon* thread",
-    "extras": "author byline meta share* sharing social* tags",
-}
-HINTS = [*HINT_WORDS, "hidden"]
-# The hints that speak against main text, as a bit mask.
-CLUTTER = sum(1 << HINTS.index(hint) for hint in HINTS if hint not in ("article", "main", "frame"))
-
-_HINT_PATTERNS = [
-    re.compile(r"\b(?:" + words.replace("*", r"\w*").replace(" ", "|") + r")\b") for words in HINT_WORDS.values()
-]
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)""",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# A class such as "has-sidebar" says nothing about what the element itself is.
-_STATE_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(\d{9,})")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements whose content is never text of the page, and how each ends.
+# Elements whose content is never text of the page: raw ones end at their first end tag, the others can nest.
+_RAW = "iframe noscript script style textarea title".split()
 _SILENT = {
-    name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for name in "iframe noscript script select style svg template textarea title".split()
+    name: re.compile(rf"<(/?){name}(?![^\s/>])[^<>]*>?", re.IGNORECASE)
+    for name in _RAW + "audio canvas datalist object select svg template video".split()
 }
 _VOID = set("area base col embed img input link meta param source track wbr".split())
 _CONTROLS = {"button", "label"}
@@ -71,22 +49,27 @@ _CLOSES = {
 class Forest:
     """The trees of several pages, with one entry per node in each array and the nodes in page order.
 
-    Inline elements make no nodes. A block of text counts its characters in ``chars``, those inside
-    links in ``linked``, and those inside controls and inline clutter in ``marked``. ``levels``
-    lists the nodes of each depth, from the pages down.
+    A block of text counts its characters in ``chars``, those inside links in ``linked``, and those inside
+    controls and suspect inline elements in ``marked``. Only these last make inline nodes, below their block,
+    which then has ``parts``: runs of text, each with the node that it belongs to. ``levels`` lists the nodes
+    of each depth, from the pages down.
     """
 
     def __init__(self, pages: Iterable[str]):
         reader = _Reader()
         for html in pages:
             reader.read(html)
-        self.texts = reader.texts
+        self.texts, self.parts = reader.texts, reader.parts
         columns = np.array(reader.nodes, np.int64).reshape(-1, 7).T
         self.parent, self.depth, self.tag, self.hints, self.chars, self.linked, self.marked = columns
         self.page = np.cumsum(self.depth == 0) - 1
         self.blocks = np.flatnonzero(self.tag == TAG["#text"])
         self.levels = np.split(np.argsort(self.depth, kind="stable"), np.cumsum(np.bincount(self.depth))[:-1])
 
+    def text_without(self, block: int, rejected: Container[int]) -> str:
+        """The text of a block that has ``parts``, less that of some of its inline nodes."""
+        return " ".join("".join(text for node, text in self.parts[block] if node not in rejected).split())
+
     def sum_below(self, values: np.ndarray) -> np.ndarray:
         """The sum of ``values`` over each node and all its descendants."""
         sums = values.astype(np.int64)
@@ -106,17 +89,28 @@ class Forest:
         return values[self.levels[0]][self.page]
 
 
+@dataclass(eq=False)
+class _Suspect:
+    """An open inline element that may be clutter, and how many elements of its name are open within it."""
+
+    name: str
+    hints: int
+    level: int
+    n_open: int = 1
+
+
 class _Reader:
     def __init__(self):
         self.nodes: list[tuple] = []
         self.texts: list[str] = []
-        self._known_hints = {"": 0}
+        self.parts: dict[int, list[tuple[int, str]]] = {}
+        self._known_hints: dict[tuple[str, str], int] = {}
 
     def read(self, html: str) -> None:
         self._open, self._open_names = [("#page", len(self.nodes))], Counter()
         self.nodes.append((len(self.nodes), 0, TAG["#page"], 0, 0, 0, 0))
-        self._run, self._linked, self._marked = [], 0, 0
-        self._in_link, self._marked_by = False, None
+        self._run, self._owners, self._linked, self._marked = [], [], 0, 0
+        self._in_link, self._suspect, self._never_closed = False, None, set()
         at = 1 if html.startswith("\ufeff") else 0
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
@@ -128,35 +122,57 @@ class _Reader:
             name = name.lower()
             if closing:
                 self._end(name)
-            elif name not in _SILENT:
+            elif name in _SILENT:
+                at = self._end_of_silence(html, at, name, looks_empty=attributes.endswith("/"))
+            else:
                 self._start(name, attributes)
-            elif not attributes.endswith("/"):
-                at = _SILENT[name].search(html, at).end()
         self._text(html[at:])
         self._end_block()
 
+    def _end_of_silence(self, html: str, at: int, name: str, looks_empty: bool) -> int:
+        """Where a silent element ends. Outside SVG, a slash in its start tag counts only if no end tag follows."""
+        if name in self._never_closed or (looks_empty and name == "svg"):
+            return at
+        n_open = 1
+        for tag in _SILENT[name].finditer(html, at):
+            if tag[1]:
+                n_open -= 1
+            elif looks_empty:
+                return at
+            elif name not in _RAW and not tag[0].endswith("/>"):
+                n_open += 1
+            if not n_open:
+                return tag.end()
+        self._never_closed.add(name)
+        return len(html) if name in _RAW and not looks_empty else at
+
     def _start(self, name: str, attributes: str) -> None:
         if name in TAG or ("-" in name and self._open[-1][0] != "p"):
             self._end_block()
             while (innermost := self._open[-1][0]) == "p" or innermost in _CLOSES.get(name, ()):
                 self._pop()
             # The classes of a body list whatever the page has somewhere.
-            tag, hints = TAG.get(name, TAG["#custom"]), 0 if name == "body" else self._hints(attributes)
+            tag, hints = TAG.get(name, TAG["#custom"]), 0 if name == "body" else self._hints(name, attributes)
             self.nodes.append((self._open[-1][1], len(self._open), tag, hints, 0, 0, 0))
             self._open.append((name, len(self.nodes) - 1))
             self._open_names[name] += 1
-        elif name == "a":
-            self._in_link = "href" in attributes.lower()
         elif name in ("br", "hr"):
             self._end_block()
-        elif name in _CONTROLS or (name not in _VOID and self._hints(attributes) & CLUTTER):
-            self._marked_by = self._marked_by or name
+        elif name not in _VOID:
+            if name == "a":
+                self._in_link = "href" in attributes.lower()
+            if self._suspect:
+                self._suspect.n_open += name == self._suspect.name
+            elif (hints := self._hints(name, attributes)) & CLUTTER or name in _CONTROLS:
+                self._suspect = _Suspect(name, hints, len(self._open))
 
     def _end(self, name: str) -> None:
         if name == "a":
             self._in_link = False
-        elif name == self._marked_by:
-            self._marked_by = None
+        if self._suspect and name == self._suspect.name:
+            self._suspect.n_open -= 1
+            if not self._suspect.n_open:
+                self._suspect = None
         elif self._open_names.get(name):
             self._end_block()
             self._in_link = False
@@ -168,6 +184,8 @@ class _Reader:
     def _pop(self) -> str:
         name, _ = self._open.pop()
         self._open_names[name] -= 1
+        if self._suspect and self._suspect.level > len(self._open):
+            self._suspect = None
         return name
 
     def _text(self, text: str) -> None:
@@ -175,29 +193,33 @@ class _Reader:
             # A number too long to be a character is still too large after this, but can be converted.
             text = unescape(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
         self._run.append(text)
-        if self._in_link:
-            self._linked += len(text.strip())
-        elif self._marked_by:
+        self._owners.append(self._suspect)
+        if self._suspect:
             self._marked += len(text.strip())
+        elif self._in_link:
+            self._linked += len(text.strip())
 
     def _end_block(self) -> None:
-        self._marked_by = None
         if not self._run:
             return
         if text := " ".join("".join(self._run).split()):
             counts = len(text), min(self._linked, len(text)), min(self._marked, len(text))
             self.nodes.append((self._open[-1][1], len(self._open), TAG["#text"], 0, *counts))
             self.texts.append(text)
-        self._run, self._linked, self._marked = [], 0, 0
-
-    def _hints(self, attributes: str) -> int:
-        """The bit mask of the ``HINTS`` that the attributes of an element give."""
-        if attributes not in self._known_hints:
-            values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
-            words = " ".join(_NAME_PART.findall(_STATE_NAME.sub("", names))).lower()
-            hidden = "hidden" in values or values.get("aria-hidden") == "true"
-            found = [pattern.search(words) for pattern in _HINT_PATTERNS]
-            found.append(hidden or _INVISIBLE.search(values.get("style", "")))
-            self._known_hints[attributes] = sum(1 << bit for bit, match in enumerate(found) if match)
-        return self._known_hints[attributes]
+            if self._marked:
+                self._add_inline_nodes(len(self.nodes) - 1)
+        self._run, self._owners, self._linked, self._marked = [], [], 0, 0
+
+    def _add_inline_nodes(self, block: int) -> None:
+        node_of = {None: block}
+        for suspect in self._owners:
+            if suspect not in node_of:
+                node_of[suspect] = len(self.nodes)
+                tag = TAG["#control" if suspect.name in _CONTROLS else "#inline"]
+                self.nodes.append((block, len(self._open) + 1, tag, suspect.hints, 0, 0, 0))
+        self.parts[block] = [(node_of[owner], text) for owner, text in zip(self._owners, self._run)]
+
+    def _hints(self, *element: str) -> int:
+        if element not in self._known_hints:
+            self._known_hints[element] = hints_of(*element)
+        return self._known_hints[element]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from boardpress.llm.html.dom import CLUTTER, HINTS, TAG, TAGS, Forest
+from boardpress.llm.html.dom import TAG, TAGS, Forest
+from boardpress.llm.html.names import BIT, CLUTTER
 from boardpress.llm.tasks import run_starts
 
 _CLUTTER_TAGS = [TAG[name] for name in ("aside", "dialog", "footer", "form", "header", "menu", "nav")]
 _ARTICLE_TAGS = [TAG["article"], TAG["main"]]
-_ARTICLE_HINTS = 1 << HINTS.index("article") | 1 << HINTS.index("main")
+_ARTICLE_HINTS = BIT["article"] | BIT["main"]
 _BLOCKS_OF_A_FORM = 3
 _SHARES = (0, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999)
 _LENGTHS = (1, 16, 48, 128, 512, 2048)
@@ -71,7 +72,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
         _crossed(in_section, in_body, holds_body, has_title, page_has_title),
         _crossed(declared_above, declared_below, forest.of_page(declared_below), is_declared),
         _crossed(in_section, page_has_title, in_innermost, declared_below, forest.of_page(declared_below)),
-        *(_crossed(forest.hints >> bit & 1 > 0, has_title) for bit in range(len(HINTS))),
+        *(_crossed(forest.hints & bit > 0, has_title, forest.tag == TAG["#inline"]) for bit in BIT.values()),
+        _crossed(forest.hints & BIT["vague"] > 0, in_section, in_innermost),
     ]
     sizes = np.array([size for _, size in traits])
     return np.stack([values for values, _ in traits]) + (np.cumsum(sizes) - sizes)[:, None], int(sizes.sum())

@@ -2,13 +2,14 @@
 
 The main text of a composed page is known by construction. The model never sees words, so the texts
 are filler. A site marks its parts by semantic elements, by class names, by both or not at all.
+Names also mislead, as they do on the web: some content is named after its topic, and some clutter vaguely.
 """
 
 from __future__ import annotations
 
 import random
 
-from boardpress.llm.html.dom import HINT_WORDS
+from boardpress.llm.html.names import HINT_WORDS, LOOSE_WORDS, SURE_WORDS
 
 # The element that a site with semantic markup uses for each kind of part.
 _SEMANTIC = {
@@ -82,7 +83,11 @@ class _Composer:
         return self._content[-1]
 
     def _name(self, kind: str) -> str:
-        return self._chance.choice(HINT_WORDS[kind].split()).rstrip("*")
+        return self._chance.choice(HINT_WORDS[kind])
+
+    def _topic(self) -> str:
+        """A name such as "side-effects", which only sounds like that of clutter."""
+        return self._chance.choice(LOOSE_WORDS[self._chance.choice(list(SURE_WORDS))].split()) + "-filler"
 
     def _part(self, kind: str, inner: str) -> str:
         """Wrap a part of the page as this site would."""
@@ -90,7 +95,8 @@ class _Composer:
         tag = _SEMANTIC[kind] if is_semantic else self._chance.choice(["div", "div", "div", "section"])
         is_unnamed = self._style == "neither" or (kind != "article" and not self._in_article and self._often(0.1))
         if is_unnamed or (is_semantic and self._style == "elements"):
-            return f"<{tag}>{inner}</{tag}>"
+            vague = f' class="{self._topic()}"' if self._often(0.2) and not self._in_article else ""
+            return f"<{tag}{vague}>{inner}</{tag}>"
         prefix = self._name(self._chance.choice(["article", "main", "frame"])) + "-" if self._often(0.25) else ""
         return f'<{tag} class="{prefix}{self._name(kind)}">{inner}</{tag}>'
 
@@ -126,7 +132,10 @@ class _Composer:
         longest = self._chance.choice([8, 60, 300, 300])
         blocks = []
         for _ in range(int(16 ** self._chance.random())):
-            blocks.append(paragraph.format(self._with_links(self._kept(longest))) + self._some(0.2, self._structure))
+            block = paragraph.format(self._with_inline(self._with_links(self._kept(longest))))
+            block += self._some(0.2, self._structure)
+            wrapper = self._chance.choice(["div", "section"])
+            blocks.append(f'<{wrapper} id="{self._topic()}">{block}</{wrapper}>' if self._often(0.06) else block)
             if with_clutter and self._often(0.08):
                 marked = [] if self._style == "neither" else [self._advert, self._advert, self._sidebar, self._notice]
                 blocks.append(self._chance.choice([self._form, self._hidden, self._menu, *marked])())
@@ -136,6 +145,17 @@ class _Composer:
         n_links = self._chance.randint(0, 15) if self._often(0.2) else 0
         return text.replace("words", '<a href="/">words</a>', n_links)
 
+    def _with_inline(self, text: str) -> str:
+        """Now and then, name a word of a paragraph like a part of the layout, or put real clutter after it."""
+        if self._often(0.05):
+            kind = self._chance.choice(["comments", "extras", "footer", "form", "header", "menu", "sidebar"])
+            text = text.replace(" words", f' <span class="{self._name(kind)}">words</span>', 1)
+        while self._often(0.1):
+            named = f'span class="{self._name(self._chance.choice(["advert", "advert", "notice"]))}"'
+            opening = self._chance.choice([named, named, "span hidden", "button", "label"])
+            text += f" <{opening}>{self._words(12)}</{opening.split()[0]}>"
+        return text
+
     def _structure(self) -> str:
         """Content other than a plain paragraph."""
         outer, item, count, length = self._chance.choice(
@@ -156,7 +176,9 @@ class _Composer:
                 ("<div>{}</div>", "<p>{}</p>", 4, 200),
             ]
         )
-        return outer.format(self._several(count, lambda: item.format(self._kept(length))))
+        structure = outer.format(self._several(count, lambda: item.format(self._kept(length))))
+        wrappers = ["{}", "<div>{}</div>", f'<div class="{self._topic()}">{{}}</div>']
+        return self._chance.choices(wrappers, [8, 1, 1])[0].format(structure)
 
     def _links(self, length: int) -> str:
         outer, item = self._chance.choice([("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<p>{}</p>")])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import combinations, islice
 
 import numpy as np
 
@@ -24,6 +25,8 @@ _PAGES_PER_STEP = 25
 _RATES = (0.25, 1.5)
 # One page with hundreds of nodes would otherwise shrink all later steps.
 _MAX_GRADIENT = 30
+# How many choices of its inline nodes are tried to make a labelled block read as a line of the main text.
+_MAX_READINGS = 64
 
 
 def sum_product(forest: Forest, nodes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,13 +79,15 @@ class ContentModel:
         return model
 
     def extract(self, pages: Sequence[str]) -> list[str]:
-        """For each page, the blocks that are more likely content than not, one on each line."""
+        """For each page, the text of the nodes that are more likely content than not, a block on each line."""
         forest = Forest(pages)
         marginals, _ = self._infer(forest, node_features(forest)[0])
         kept = [[] for _ in pages]
-        is_content = marginals[forest.blocks, CONTENT] >= 0.5
-        for page, text, keep in zip(forest.page[forest.blocks].tolist(), forest.texts, is_content.tolist()):
-            if keep:
+        is_content = marginals[:, CONTENT] >= 0.5
+        for block, page, text in zip(forest.blocks.tolist(), forest.page[forest.blocks].tolist(), forest.texts):
+            if block in forest.parts:
+                text = forest.text_without(block, {node for node, _ in forest.parts[block] if not is_content[node]})
+            if text and is_content[block]:
                 kept[page].append(text)
         return ["\n".join(blocks) for blocks in kept]
 
@@ -106,15 +111,27 @@ def _states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
     is_content = np.zeros(len(forest.tag), bool)
     bounds = np.searchsorted(forest.page[forest.blocks], np.arange(len(main_texts) + 1))
     for start, stop, text in zip(bounds, bounds[1:], main_texts):
-        matcher = SequenceMatcher(None, forest.texts[start:stop], text.split("\n"), autojunk=False)
+        lines, blocks = text.split("\n"), forest.blocks[start:stop].tolist()
+        readings = [_reading(forest, *block, lines) for block in zip(blocks, forest.texts[start:stop])]
+        matcher = SequenceMatcher(None, [line for line, _ in readings], lines, autojunk=False)
         for at, _, size in matcher.get_matching_blocks():
-            is_content[forest.blocks[start + at : start + at + size]] = True
+            is_content[[node for _, nodes in readings[at : at + size] for node in nodes]] = True
     held = forest.sum_below(is_content)
     states = np.where(held > 0, CONTENT, CLUTTER)
     states[forest.parent[(held > 0) & (held == forest.of_page(held)) & ~is_content & (forest.depth > 0)]] = FRAME
     return states
 
 
+def _reading(forest: Forest, block: int, text: str, lines: Sequence[str]) -> tuple[str, set[int]]:
+    """The line that a block reads as once some of its inline nodes are left out, and the nodes that make it."""
+    inline = {node for node, _ in forest.parts.get(block, [])} - {block}
+    choices = (set(kept) for count in range(len(inline)) for kept in combinations(inline, count))
+    for kept in islice(choices, _MAX_READINGS):
+        if (line := forest.text_without(block, inline - kept)) and line in lines:
+            return line, kept | {block}
+    return text, inline | {block}
+
+
 def _softmax(logs: np.ndarray) -> np.ndarray:
     odds = np.exp(logs - logs.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

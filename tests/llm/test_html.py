@@ -51,6 +51,58 @@ def test_hand_written_layouts(layout):
     assert stock_content_model().extract([f"<html><body>{LAYOUTS[layout]}</body></html>"]) == [MAIN_TEXT]
 
 
+# None of these names is one that the model was trained with.
+TOPICAL = [
+    'section id="side-effects"',
+    'section id="search-methods"',
+    'section id="discussion"',
+    'section id="navigation-at-sea"',
+    'section aria-label="Social history"',
+    'div class="table-responsive"',
+    'div class="commentary"',
+    'div class="share-prices"',
+    'div id="related-work"',
+]
+
+
+@pytest.mark.parametrize("opening", TOPICAL)
+@pytest.mark.parametrize("inner", ["<h2>More</h2><p>Yes.<p>{}</p>", "<table><tr><td>More<td>Yes.<tr><td>{}</table>"])
+def test_content_named_after_its_topic_is_kept(opening, inner):
+    named = f"<{opening}>{inner.format(SECOND)}</{opening.split()[0]}>"
+    page = f"<nav>{LINKS}</nav><article><h1>The title</h1><p>{FIRST}</p>{named}</article><footer>{OTHER}</footer>"
+    assert stock_content_model().extract([page]) == [MAIN_TEXT]
+
+
+def test_an_article_tagged_like_clutter_is_kept_and_clutter_under_unknown_names_is_not():
+    title, body = ARTICLE.split("</h1>")
+    tagged = f'<nav>{LINKS}</nav>{title}</h1><article class="post tag-cookies category-ads">{body}</article>'
+    unknown = f"""<div class="cookie-wall"><p>{OTHER}</p><button>OK</button></div><div class="burger">{LINKS}</div>
+        <article>{ARTICLE}<div class="ad-leaderboard">{OTHER}</div></article>
+        <div class="reader-feedback"><p>{OTHER}</p></div><div class="smallprint">{OTHER}</div>"""
+    assert stock_content_model().extract([tagged, unknown]) == [MAIN_TEXT] * 2
+
+
+@pytest.mark.parametrize(
+    ("inline", "kept"),
+    [
+        ('<span class="advert">Buy <span>this</span> now</span>', ""),
+        ('<ins class="adsbygoogle">Buy now</ins>', ""),
+        ('<a class="sponsored" href="/">Buy now</a>', ""),
+        ("<button>Share</button>", ""),
+        ("<span hidden>unseen</span>", ""),
+        ("<script src=a.js/>track()</script>", ""),
+        ('<script src="a.js"/>then<script>track()</script>', " then"),
+        ("<video><source src=a>Your browser cannot play this.</video>", ""),
+        ("<svg><svg/><svg><text>inner</text></svg><text>outer</text></svg>", ""),
+        ("<video src=a>never closed", " never closed"),
+        ('by <span class="author">Somebody</span>, <ins>added</ins>', " by Somebody, added"),
+    ],
+)
+def test_clutter_inside_a_paragraph_goes_and_the_rest_stays(inline, kept):
+    page = f"<article><h1>The title</h1><p>{FIRST} {inline} {SECOND}</p><p>Yes. {inline}</p></article>"
+    assert stock_content_model().extract([page]) == [f"The title\n{FIRST}{kept} {SECOND}\nYes.{kept}"]
+
+
 def test_held_out_layouts():
     pages, texts = zip(*labelled_layouts(300, seed=1))
     found, wanted = (set("\n".join(group).split("\n")) for group in (stock_content_model().extract(pages), texts))
