@@ -1,21 +1,22 @@
 """Toxicity by compression distance.
 
-One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and a window is flagged if the toxic dictionary makes it shorter
-by a calibrated number of bytes. The passage with the most flags gives the document's score, so no
-amount of clean text can dilute a toxic passage.
-
-Two things keep a single abusive word from drowning in the noise of a compressor. Words are
-respelled as codes of eight bytes, so that a dictionary matches a whole word or none of it. And
-the wording that both classes use is trained once and ends both dictionaries, so that it costs the
-same under either. A long word is followed by the code of its stem, so that the forms of one word
-are learned together and an unseen form still matches.
+Zstandard trains one dictionary on windows of ordinary text and another on windows of toxic text.
+Every window of a document is compressed twice, with the ordinary dictionary and with the toxic one
+loaded in front of it, and is flagged if that makes it shorter by a calibrated number of bytes. Most of
+a toxic text is ordinary wording, and this way that wording costs the same both times. The passage with
+the most flags gives the document's score, so no amount of clean text can dilute a toxic passage.
+
+So that a single abusive word does not drown in the noise of a compressor, words are respelled as codes
+of eight bytes, which match whole or not at all. A long word is followed by the code of its stem, so that
+the forms of one word are learned together and an unseen form still matches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from boardpress.llm.tables import keyed_texts, stage, text_of
-from boardpress.llm.tasks import slices
+from boardpress.llm.tasks import per_worker, slices
 from boardpress.llm.words import hashed_words, shingle_set
 
 # The codes, of words and of stems, in a window.
@@ -33,33 +35,44 @@ WINDOW_CODES = 32
 PASSAGE_WINDOWS = 24
 # A word's first letters stand in for its stem, which needs no knowledge of the language.
 STEM_LETTERS = 4
-# The size of each of a dictionary's two parts: the wording of its own class, and the common one.
-PART_BYTES = 1 << 15
-
-# A word belongs to one class if it is this many times as frequent there as in the other, and
-# the log-likelihood ratio against an even spread is at least this large.
-_MIN_LIFT, _MIN_EVIDENCE = 10, 8
-# Abuse is repeated where a harmless mention is not, so a word counts up to this often per text.
-_MAX_USES = 3
-_FOLDS = 4
-_THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
 # Zstandard stores a block as it is unless it shrinks enough, which would hide a single match.
-_PADDING = bytes(32)
+PADDING = bytes(32)
+
+
+class _Training(NamedTuple):
+    """The ordinary dictionary's share of its text, and the gain from which a toxic window is chosen again."""
+
+    ordinary_share: float
+    telling_gain: int
+
+
+# Cross-validation chooses one of each.
+_TRAININGS = (_Training(1 / 6, 6), _Training(1 / 12, 3))
+_THRESHOLDS = (1, 2, 3, 4, 6, 8, 12)
+_FOLDS = 3
+# The shares of the toxic text that a first, rough dictionary and the final one take.
+_FIRST_SHARE, _TOXIC_SHARE = 1 / 6, 1 / 96
+# Toxic text is cut finer for training, so that a window that is chosen again holds little but its abuse.
+_TRAINING_CODES = 6
+_HEADER_BYTES, _MIN_DICTIONARY_BYTES = 192, 128
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries."""
+    """The two dictionaries, as the trainer made them."""
 
     toxic: bytes
     ordinary: bytes
 
-    def gains(self, texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """For each coded text, the bytes that the toxic dictionary saves on each of its windows."""
-        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        for words in texts:
-            windows = (window + _PADDING for window in _windows(words))
-            yield np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], np.int32)
+    def loaded(self) -> Callable[[Sequence[bytes]], np.ndarray]:
+        """A function that gives the bytes which the toxic dictionary saves on each of some windows."""
+        without, with_toxic = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
+
+        def gains(windows: Sequence[bytes]) -> np.ndarray:
+            padded = (window + PADDING for window in windows)
+            return np.array([len(without(window)) - len(with_toxic(window)) for window in padded], np.int32)
+
+        return gains
 
 
 @dataclass(frozen=True)
@@ -70,10 +83,15 @@ class ToxicityModel:
     threshold: int
     weights: np.ndarray
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        features = _features(self.dictionaries.gains(_coded(texts)), self.threshold)
-        return _sigmoid(features @ self.weights)
+    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function that gives the probability that each of some texts is toxic."""
+        gains = self.dictionaries.loaded()
+
+        def score(texts: pa.Array) -> np.ndarray:
+            features = _features((gains(_windows(words)) for words in _coded(texts)), self.threshold)
+            return _sigmoid(features @ self.weights)
+
+        return score
 
 
 def fit_toxicity(
@@ -83,29 +101,28 @@ def fit_toxicity(
 
     Of each class, a sample of at most ``max_examples`` whole texts and ``max_bytes`` is drawn by
     their hashes. Null labels and ids are ignored, a text with both labels is toxic, and copies of
-    a text count once. The threshold and the weights are calibrated on texts that the dictionaries
-    in use have not seen. Without examples of both classes no window is flagged, and every score
-    lies near the share of toxic examples, or below one half if there are no examples.
+    a text count once. The training settings, the threshold and the weights are chosen
+    on examples that the dictionaries in use have not seen. Without toxic examples no window is
+    flagged, and every score is below one half.
 
-    A word or stem is learned from two toxic texts on, so each language needs at least a handful of them.
+    A word is learned by recurring, so each language needs at least a handful of toxic texts.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts, toxic = _without_near_copies(_sample(keyed_texts(docs), marks, max_examples, max_bytes))
-    gains = [None] * len(texts)
-    for fold in range(_FOLDS):
-        others = np.flatnonzero(np.arange(len(texts)) % _FOLDS != fold)
-        dictionaries = _train_dictionaries([texts[i] for i in others], toxic[others])
-        gains[fold::_FOLDS] = dictionaries.gains(texts[fold::_FOLDS])
-    fits = {threshold: _logistic_fit(_features(gains, threshold), toxic) for threshold in _THRESHOLDS}
-    best = min(fits, key=lambda threshold: fits[threshold][0])
-    return ToxicityModel(_train_dictionaries(texts, toxic), best, fits[best][1])
+    fits = {}
+    for training in _TRAININGS:
+        gains = _cross_validated_gains(texts, toxic, training)
+        fits |= {(training, least): _logistic_fit(_features(gains, least), toxic) for least in _THRESHOLDS}
+    training, threshold = best = min(fits, key=lambda setting: fits[setting][0])
+    return ToxicityModel(_train_dictionaries(texts, toxic, training), threshold, fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for each row, from all windows of its text and from nothing else.
+    """``doc_id, score`` for each row, from all windows of its text, however long, and from nothing else.
 
-    A null or empty text has no window to flag and scores like a short, clean one.
+    A null or empty text has no window to flag and scores like a short, clean one. Null ids and
+    repeated rows are passed on.
     """
     return _scored(docs, F.col("doc_id").cast("long").alias("doc_id"), model)
 
@@ -118,10 +135,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = 0.5)
 
 def _scored(docs: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
     """The column ``carried`` and the ``score`` of each row."""
+    get_scorer = per_worker(docs.sparkSession, model.scorer)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield batch.set_column(1, "score", pa.array(model.score(batch["text"])))
+            yield batch.set_column(1, "score", pa.array(get_scorer()(batch["text"])))
 
     texts = docs.select(carried, text_of().alias("text"))
     return texts.mapInArrow(score, texts.schema[:1].add("score", "double"))
@@ -161,54 +179,55 @@ def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarr
     return texts, np.array(toxic, bool)
 
 
-def _windows(words: np.ndarray) -> Iterator[bytes]:
-    data, size = words.tobytes(), WINDOW_CODES * words.itemsize
-    return (data[at : at + size] for at in range(0, len(data), size))
-
+def _windows(words: np.ndarray, n_codes: int = WINDOW_CODES) -> list[bytes]:
+    data, size = words.tobytes(), n_codes * words.itemsize
+    return [data[at : at + size] for at in range(0, len(data), size)]
 
-def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dictionaries:
-    if toxic.all() or not toxic.any():
-        return Dictionaries(bytes(PART_BYTES), bytes(PART_BYTES))
-    classes = [[words for words, label in zip(texts, toxic) if label == wanted] for wanted in (True, False)]
-    usage = [np.sort(np.concatenate([_counted_uses(words) for words in own])) for own in classes]
-    typical = [_typical_words(*usage), _typical_words(*reversed(usage))]
-    # The trainer gains nothing from more than about a hundred times the size of its dictionary.
-    words = pa.array(np.concatenate(texts[:: sum(text.nbytes for text in texts) // (100 * PART_BYTES) + 1]))
-    is_common = pc.invert(pc.is_in(words, pa.array(np.concatenate(typical))))
-    common = _trained(words.filter(is_common).to_numpy())
-    return Dictionaries(*(_trained(own) + common for own in typical))
 
-
-def _counted_uses(words: np.ndarray) -> np.ndarray:
-    ordered = np.sort(words)
-    further = ordered[_MAX_USES:]
-    return np.concatenate([ordered[:_MAX_USES], further[further != ordered[: len(further)]]])
-
-
-def _typical_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The words that mark a class, from the sorted ``_counted_uses`` of each. One text alone marks none."""
-    words, here = np.unique(own, return_counts=True)
-    there = np.searchsorted(other, words, "right") - np.searchsorted(other, words, "left")
-    expected, observed = len(own) / (len(own) + len(other)), here / (here + there)
-    evidence = here * np.log(observed / expected) + there * np.log(np.maximum(1 - observed, 1e-12) / (1 - expected))
-    is_frequent = (here > _MAX_USES) & (here / len(own) >= _MIN_LIFT * there / len(other))
-    return words[is_frequent & (evidence >= _MIN_EVIDENCE)]
-
-
-def _trained(words: np.ndarray) -> bytes:
-    """Dictionary content of ``PART_BYTES``. Words that fit whole need no trainer to choose among them."""
-    content = words.tobytes()
-    if len(content) > PART_BYTES:
-        content = zstandard.train_dictionary(PART_BYTES, list(_windows(words)), k=64, d=8, split_point=1.0).as_bytes()
-    return content.rjust(PART_BYTES, b"\xff")
-
-
-def _compressor(content: bytes):
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _cross_validated_gains(texts: Sequence[np.ndarray], toxic: np.ndarray, training: _Training) -> list[np.ndarray]:
+    """The gains on each text's windows, under dictionaries that were trained on the other folds."""
+    gains = [None] * len(texts)
+    for fold in range(_FOLDS):
+        is_other = np.arange(len(texts)) % _FOLDS != fold
+        dictionaries = _train_dictionaries(list(compress(texts, is_other)), toxic[is_other], training)
+        gains[fold::_FOLDS] = map(dictionaries.loaded(), map(_windows, texts[fold::_FOLDS]))
+    return gains
+
+
+def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, training: _Training) -> Dictionaries:
+    """The toxic dictionary is trained twice, the second time on the windows that the first one shortened."""
+    clean = [window for words in compress(texts, ~toxic) for window in _windows(words)]
+    ordinary = _trained(clean, sum(map(len, clean)) * training.ordinary_share, segment_codes=3)
+
+    abusive = [window for words in compress(texts, toxic) for window in _windows(words, _TRAINING_CODES)]
+    n_bytes = sum(map(len, abusive))
+    first = Dictionaries(_trained(abusive, n_bytes * _FIRST_SHARE, segment_codes=2), ordinary)
+    telling = compress(abusive, first.loaded()(abusive) >= training.telling_gain)
+    return Dictionaries(_trained(telling, n_bytes * _TOXIC_SHARE, segment_codes=1), ordinary)
+
+
+def _trained(windows: Iterable[bytes], n_bytes: float, segment_codes: int) -> bytes:
+    """A dictionary of about ``n_bytes``, which the trainer puts together from the segments that recur most."""
+    # The trainer gives up after a stretch without anything new, so the windows go in once each and mixed.
+    samples, size = sorted(set(windows), key=xxh3_64_intdigest), max(int(n_bytes), _MIN_DICTIONARY_BYTES)
+    # It also makes room for its header by dropping the segments that it chose first, so noise takes those turns.
+    n_noise = _HEADER_BYTES * max(sum(map(len, samples)) // size + 1, 10)
+    noise = _windows(np.frombuffer(np.random.default_rng(0).bytes(n_noise), np.uint64))
+    settings = {"k": 8 * segment_codes, "d": 8, "f": 23, "split_point": 1.0, "level": 1}
+    return zstandard.train_dictionary(_HEADER_BYTES + size, noise + samples, **settings).as_bytes()
+
+
+def compressor(dictionaries: bytes) -> Callable[[bytes], bytes]:
+    """Compression with one dictionary or with several end to end. Only their contents are used."""
+    loaded = zstandard.ZstdCompressionDict(dictionaries, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=18, chain_log=17, search_log=4, min_match=6
+        strategy=zstandard.STRATEGY_GREEDY, window_log=23, hash_log=22, chain_log=22, search_log=4, min_match=6
     )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+    return zstandard.ZstdCompressor(dict_data=loaded, compression_params=settings).compress
+
+
+def _lengths(compressed: Callable[[bytes], bytes], windows: Iterable[bytes]) -> np.ndarray:
+    return np.array([len(compressed(window + PADDING)) for window in windows], np.int32)
 
 
 def _features(gains: Iterable[np.ndarray], threshold: int) -> np.ndarray:

@@ -1,10 +1,15 @@
+import math
 import random
+import re
 import zlib
+from dataclasses import astuple
 
 import pytest
+import zstandard
+from xxhash import xxh3_64_intdigest
 
 from boardpress.llm import plans
-from boardpress.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from boardpress.llm.toxicity import PADDING, compressor, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import CLASHING, documents, odd_documents, prose, stored_rows
 from tests.support.plan_shapes import physical_plan
 from tests.support.tables import assert_same_rows, frame
@@ -29,6 +34,35 @@ def model(spark):
     return fit_toxicity(documents(spark, [*rows, (7, None), (None, "no id")]), frame(spark, labels, LABELS))
 
 
+def codes(words):
+    spelled = (part for word in words for part in [(word, 0), (word[:4], 1)][: 1 + (len(word) > 4)])
+    return b"".join(xxh3_64_intdigest(part, seed).to_bytes(8, "little") for part, seed in spelled)
+
+
+def plain_score(document, model):
+    toxic, ordinary = astuple(model.dictionaries)
+    without, with_toxic = compressor(ordinary), compressor(toxic + ordinary)
+    coded = codes(re.findall(r"[^\W_]+", document.lower()))
+    windows = [coded[at : at + 256] + PADDING for at in range(0, len(coded), 256)]
+    flags = [max(len(without(window)) - len(with_toxic(window)), 0) // model.threshold for window in windows]
+    worst = max(sum(flags[at : at + 24]) for at in range(len(flags) + 1))
+    traits = 1, math.log1p(worst), 4 * math.sqrt(worst / min(len(flags) or 1, 24))
+    return 1 / (1 + math.exp(-sum(trait * weight for trait, weight in zip(traits, model.weights))))
+
+
+def test_a_score_follows_from_compressed_lengths_alone(spark, model):
+    rows = list(enumerate(["", text("a", 20, 1), text("b", 300), text("c", 300, 6).upper(), text("d", 3000, 9)]))
+    expected = [(doc_id, plain_score(document, model)) for doc_id, document in rows]
+    assert expected[2][1] < 0.5 < expected[3][1]
+    assert_same_rows(score_toxicity(documents(spark, rows), model), expected)
+
+
+def test_each_class_has_a_dictionary_of_its_own_from_the_trainer(model):
+    toxic, ordinary = astuple(model.dictionaries)
+    assert all(zstandard.ZstdCompressionDict(content).dict_id() for content in (toxic, ordinary))
+    assert codes(["twk"]) in toxic and codes(["twk"]) not in ordinary
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     truth = dict(stored_rows(large_dir, "labels", "doc_id", "toxic"))
     rows = plans.toxicity_scores(spark, large_dir).collect()
