@@ -32,26 +32,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark).rstrip('/')}/boardpress/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
-
-    This cuts the lineage, fixes the rows for every later reader, and gives the optimizer
-    their true size, so that it broadcasts them only if they really are small. The table's folder,
-    which is new and made here, is removed when the Spark application ends.
-    """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    stored = write_table(rows, folder)
-    file_system, own_folder = paths.resolve(rows.sparkSession, folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new ``scratch_folder`` that is removed when the Spark application ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, own_folder = paths.resolve(spark, folder)
+    file_system.mkdirs(own_folder)
     if cleanup := _CLEANUP.get():
         cleanup.callback(file_system.delete, own_folder, True)
     else:
         file_system.deleteOnExit(own_folder)
-    return stored
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in a ``temporary_folder`` and return a scan of it.
+
+    This cuts the lineage, fixes the rows for every later reader, and gives the optimizer
+    their true size, so that it broadcasts them only if they really are small.
+    """
+    return write_table(rows, f"{temporary_folder(rows.sparkSession, 'stage')}/rows")
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes inside the block as soon as the block ends.
+    """Remove the temporary folders that are made inside the block as soon as the block ends.
 
     A stream that runs for months would otherwise keep those of all its micro-batches.
     """
