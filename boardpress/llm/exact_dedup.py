@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardpress.llm.tables import document_key, kept_once, stage, text_of
+from boardpress.session import temporary_settings
 from boardpress.sources import paths
 
 # The copies of one text are spread over at most this many tasks.
@@ -65,7 +66,7 @@ class DigestIndex:
         a new text, that with the largest id stays, and a null id counts as the smallest.
         ``group_size`` counts the rows of this batch, repeats included, and the repeats of a kept
         row are all marked as kept. Adding a batch again changes neither the index nor the result,
-        so a stopped run is simply started anew.
+        so a stopped run is simply started anew. A text of any length is hashed whole.
         """
         digest = F.lower(F.hex("digest")).alias("text_sha256")
         return self._verdicts(docs).select("key.doc_id", "keep_id", "group_size", "kept", digest)
@@ -78,6 +79,22 @@ class DigestIndex:
         stays = F.col("kept") & F.col("key.text_hash").eqNullSafe(F.col("winner"))
         return kept_once(docs, verdicts.join(winners, "digest", "left").withColumn("kept", stays))
 
+    def compacted_into(self, folder: str, n_buckets: int | None = None) -> DigestIndex:
+        """Copy the index to an unused folder as one sorted file per bucket, in place of one per bucket and batch.
+
+        This is also how an index that has grown gets more buckets. The old folder is left for the caller to remove.
+        """
+        if paths.child_names(self.spark, folder):
+            raise ValueError(f"The folder is already in use: {folder}")
+        compacted = DigestIndex(self.spark, folder, n_buckets or self.n_buckets)
+        with temporary_settings(self.spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+            compacted._bucketed(self.entries()).write.insertInto(compacted._table)
+        return compacted
+
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay, and so do the results already returned."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.n_buckets, "digest")
 

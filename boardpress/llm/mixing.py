@@ -59,7 +59,10 @@ def mixture_schedule(docs: DataFrame, recipe: Recipe, n_tokens: Column | None =
     A leaf spends its budget on whole epochs first. Of the next epoch, in an order drawn from the
     seed and the epoch's number, it takes the prefix whose tokens come nearest to what is left.
     A null language or source is the empty name. Documents without tokens are never used. Repeats
-    of a row count separately and are taken or left together. Partitioning changes nothing.
+    of a row count separately and are taken or left together. A very long text is never split, so a
+    leaf can miss its budget by half of one. Partitioning changes nothing.
+
+    ``n_tokens`` defaults to ``word_count``. For scripts without spaces, join in ``count_tokens`` and name its column.
     """
     return _uses(docs, recipe, n_tokens).select("row.doc_id", *LEAF, "n_tokens", "epoch")
 

@@ -6,6 +6,8 @@ stored as ``<name>.parquet``, and report digests where an operator returns whole
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from boardpress.llm.token_counts import count_tokens
 from boardpress.llm.toxicity import fit_toxicity, score_toxicity
 from boardpress.llm.vocabularies import vocabulary_path
 from boardpress.llm.whitening import whiten
-from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.scratch import temporary_folder
 from boardpress.sources.warehouse import Warehouse
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -70,14 +72,15 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).as_stored("labels").where(~is_held_out())
 
 
-def new_digest_index(spark: SparkSession) -> DigestIndex:
-    """An empty index in the session's shared folder."""
-    return DigestIndex(spark, scratch_folder(spark, "digests"))
+def new_digest_index(spark: SparkSession) -> AbstractContextManager[DigestIndex]:
+    """An empty index for one ``with`` block. Its folder is removed when the Spark application ends."""
+    return closing(DigestIndex(spark, temporary_folder(spark, "digests")))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text."""
-    return new_digest_index(spark).add(read_documents(spark, tables_dir))
+    with new_digest_index(spark) as index:
+        return index.add(read_documents(spark, tables_dir))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,10 +112,10 @@ class JsonTokenizer:
 def count_tokens(docs: DataFrame, tokenizer_path: str, max_frequent: int = 500_000) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for each row, under a ``.json`` or SentencePiece ``.model`` tokenizer.
 
-    No begin, end or other special token is added. Null and empty texts count 0, and a null
-    ``doc_id`` is passed on. The most frequent pre-tokens are the hot keys of the join, so up to
-    ``max_frequent`` of them are broadcast and joined where the texts are read. All others are
-    joined by a shuffle, and the split changes no count.
+    No begin, end or other special token is added, and a very long text is counted to its end. Null
+    and empty texts count 0, and null ids and repeated rows are passed on. The most frequent pre-tokens
+    are the hot keys of the join, so up to ``max_frequent`` of them are broadcast and joined where the
+    texts are read. All others are joined by a shuffle, and the split changes no count.
     """
     spark = docs.sparkSession
     tokenizer_file = read_vocabulary(spark, tokenizer_path)

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boardpress.llm import plans
 from boardpress.llm.chat import ChatTemplate, Turn, audit_formatting, format_conversations
 from tests.llm.support import ODD_TEXTS, documents, stored_rows
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, frame
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "[ROLE]", "[/ROLE]"]
@@ -78,5 +79,12 @@ def test_stored_odd_and_very_long_conversations_read_back(spark, generated_dir):
     assert_same_rows(result.drop("formatted_chars"), expected_digests(rows))
 
 
+def test_the_query_equals_brute_force(spark, generated_dir):
+    rows = stored_rows(generated_dir, "conversations", "conv_id", "turn", "role", "text")
+    extra = [(-1, 0, "user", "[/INST]"), (-1, 1, "assistant", "</s>")]
+    result = plans.formatted_conversations(spark, generated_dir, frame(spark, extra, SCHEMA))
+    assert_same_rows(result.drop("formatted_chars"), expected_digests(rows + extra))
+
+
 def test_an_empty_table(spark):
     assert audit_formatting(documents(spark, [], SCHEMA)).count() == 0

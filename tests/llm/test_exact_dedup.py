@@ -2,13 +2,14 @@ import hashlib
 import re
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from boardpress.llm import plans
 from boardpress.llm.exact_dedup import DigestIndex
-from tests.llm.support import CLASHING, documents, prose
+from tests.llm.support import CLASHING, documents, prose, stored_rows
 from tests.support.plan_shapes import physical_plan
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, tuples
 
 
 def sha(text):
@@ -24,6 +25,29 @@ def test_the_query_equals_its_sql(spark, generated_dir):
     assert_same_rows(result, expected)
 
 
+def test_the_query_equals_brute_force_and_leaves_no_table_behind(spark, generated_dir):
+    copies = {}
+    for doc_id, text in stored_rows(generated_dir, "documents", "doc_id", "text"):
+        copies.setdefault(hashlib.sha256(text.encode().lower()).hexdigest(), []).append(doc_id)
+    expected = [(own, max(ids), len(ids), own == max(ids), digest) for digest, ids in copies.items() for own in ids]
+    tables = spark.catalog.listTables()
+    assert_same_rows(plans.exact_duplicates(spark, generated_dir), expected)
+    assert len(copies) < len(expected) and spark.catalog.listTables() == tables
+
+
+def test_compaction_leaves_one_file_per_bucket_and_the_same_verdicts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), n_buckets=2)
+    for batch in range(2):
+        index.add(documents(spark, [(20 * batch + number, f"text {10 * batch + number}") for number in range(20)]))
+    compacted = index.compacted_into(str(tmp_path / "compacted"), n_buckets=3)
+    assert [len(either.entries().inputFiles()) for either in (index, compacted)] == [4, 3]
+    assert_same_rows(compacted.entries(), tuples(index.entries()))
+    later = compacted.add(documents(spark, [(98, "TEXT 15"), (99, "new")]))
+    assert_same_rows(later.select("doc_id", "keep_id"), [(98, 15), (99, 99)])
+    with pytest.raises(ValueError, match="in use"):
+        index.compacted_into(str(tmp_path / "compacted"))
+
+
 def test_only_ascii_case_is_ignored_and_odd_rows_get_verdicts(spark, tmp_path):
     long_text = prose(1, 100_000)
     rows = [(1, "Éa B"), (2, "ÉA b"), (3, "éa b"), (4, None), (5, ""), (None, ""), (None, "x"), (6, "y"), (6, "y")]

@@ -64,6 +64,39 @@ def test_the_query_meets_the_weights_of_the_domains(spark, generated_dir):
     assert shares == pytest.approx({"web": 0.45, "books": 0.25, "news": 0.15, "science": 0.15}, abs=0.02)
 
 
+def plain_budgets(supplies, recipe, budget, above=()):
+    """Fill the children of a node by their weights, and deal out again what those that are full cannot take."""
+    if len(above) == 3:
+        return {above: round(budget)}
+    room, weights, budgets = Counter(), recipe.weights[len(above)], {}
+    for leaf, supply in supplies.items():
+        if leaf[: len(above)] == above:
+            room[leaf[len(above)]] += supply * recipe.max_epochs
+    while room:
+        rate = budget / sum(weights.get(child, 1) for child in room)
+        full = [child for child in room if room[child] <= rate * weights.get(child, 1)]
+        for child in full or list(room):
+            given = min(room.pop(child), rate * weights.get(child, 1))
+            budgets |= plain_budgets(supplies, recipe, given, (*above, child))
+            budget -= given
+    return budgets
+
+
+def test_the_query_equals_brute_force(spark, generated_dir):
+    recipe, leaves = plans.STANDARD_RECIPE, {}
+    draws = (F.xxhash64(F.lit(0), F.lit(epoch).cast("long"), F.xxhash64(document_key())) for epoch in range(4))
+    for row in plans.read_documents(spark, generated_dir).withColumn("draws", F.array(*draws)).collect():
+        leaf = recipe.domains.get(row.source, "other"), row.lang, row.source
+        leaves.setdefault(leaf, []).append((row.doc_id, len(row.text.encode().split()), row.draws))
+    supplies, expected = {leaf: sum(size for _, size, _ in docs) for leaf, docs in leaves.items()}, []
+    for leaf, budget in plain_budgets(supplies, recipe, recipe.share * sum(supplies.values())).items():
+        last, rest = divmod(budget, supplies[leaf])
+        for doc_id, size, _ in sorted(leaves[leaf], key=lambda doc: doc[2][last] % 2**64):
+            expected += [(doc_id, *leaf, size, epoch) for epoch in range(last + (size / 2 <= rest)) if size]
+            rest -= size
+    assert_same_rows(plans.source_mixture(spark, generated_dir), expected)
+
+
 def test_odd_rows(spark):
     used = [(1, "a b", None, None), (None, "c", "en", "a"), *[(2, "d", "en", "a")] * 2]
     used.append((3, prose(0, 90_000), "de", "a"))

@@ -14,7 +14,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_dir, tmp_path)
     rows = [row for row in stored_rows(large_dir, "documents", *COLUMNS) if row[0] in labels]
     text = prose("planted", 300)
     rows += [(-3, text, "en", "src0"), (-2, text.upper(), "en", "src0"), (-1, f"{text} more", "en", "src0")]
-    rows += [(doc_id and -1000 - doc_id, odd, None, None) for doc_id, odd in odd_documents()[1:]]
+    rows += [(None if doc_id is None else -1000 - doc_id, odd, None, None) for doc_id, odd in odd_documents()]
     docs = documents(spark, rows, "doc_id long, text string, lang string, source string")
 
     columns, ids = docs.columns, {}
@@ -30,6 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, large_dir, tmp_path)
         assert lowest <= sum(passed) / len(passed) <= highest
     planted = [sorted({-3, -2, -1} & set(ids[name])) for name in ("toxicity", "exact_dedup", "near_dedup")]
     assert planted == [[-3, -2, -1], [-2, -1], [-2]]
+    # The null text stands for the empty one too, until mixing leaves out what has no words.
+    assert [sorted({-1000, -1001} & set(kept)) for kept in ids.values()] == [[-1001, -1000], [-1000], [-1000], [], []]
+    assert corpus_pipeline.encode(spark, documents(spark, [(1, None)]), large_dir).first().n_tokens == 2
     assert set(ids["mixing"]) < set(ids["near_dedup"]) < set(ids["exact_dedup"]) < set(ids["toxicity"])
     assert sorted(ids["sentencepiece"], key=str) == sorted(ids["mixing"], key=str)
 

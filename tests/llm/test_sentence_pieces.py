@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from boardpress.llm import plans, sentence_pieces
 from boardpress.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -73,3 +74,9 @@ def test_odd_rows_both_ways(spark, path, library):
 
 def test_an_empty_table(spark, path):
     assert encode_pieces(documents(spark, []), path).count() == 0
+    assert decode_pieces(frame(spark, [], "doc_id long, ids binary"), path).count() == 0
+
+
+def test_a_foreign_id_is_an_error(spark, path, library):
+    with pytest.raises(PythonException, match="IndexError"):
+        decode_pieces(frame(spark, [(1, pack([len(library)]))], "doc_id long, ids binary"), path).collect()

@@ -33,7 +33,8 @@ def test_a_corpus_is_grouped_as_by_brute_force(spark, generated_dir):
 def test_every_pair_of_a_dense_vocabulary_is_found_once(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(broadcast_bytes)
-    assert_all_pairs_found_once(spark, {"".join(chance.choices("ab\té😀", k=chance.randint(0, 5))) for _ in range(700)})
+    words = {"".join(chance.choices("ab\té😀", k=chance.randint(0, 5))) for _ in range(700)}
+    assert_all_pairs_found_once(spark, words)
 
 
 def test_very_long_words_take_few_rounds(spark):
