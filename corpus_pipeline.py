@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works
 on all that the stage before it kept. All but the last return the columns they were given, whatever
-those are called. Null texts count as empty, and an empty table passes through every stage.
+those are called. Null texts count as empty, and an empty table passes through every stage. A very long
+text is read whole by each stage and is never cut.
 """
 
 from __future__ import annotations
@@ -22,27 +23,40 @@ RECIPE = replace(plans.STANDARD_RECIPE, max_epochs=1)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the table ``labels`` finds more likely toxic than not."""
+    """Drop the documents that a model trained on the table ``labels`` finds more likely toxic than not.
+
+    The repeats of a row stay or go together. One toxic passage is enough, however long the rest.
+    """
     return drop_toxic(docs, fit_toxicity(docs, plans.training_labels(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, ignoring the case of A to Z: that with the largest id."""
-    return plans.new_digest_index(spark).deduplicate(docs)
+    """Keep one row of each text, ignoring the case of A to Z: that with the largest id, and that once."""
+    with plans.new_digest_index(spark) as index:
+        return index.deduplicate(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles.
+
+    A repeated row stays once. Texts without words are linked with nothing and all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents by the weights of ``RECIPE``. Those without words are left out."""
+    """Select documents by the weights of ``RECIPE``. Those without words are left out.
+
+    The repeats of a row each count towards the budget, and are taken or left together.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document, with digests of them and of the text they decode to."""
+    """The SentencePiece ids of each document, with digests of them and of the text they decode to.
+
+    A repeated row is encoded again, and an empty text gives just the begin and the end id.
+    """
     return plans.with_piece_digests(docs)
 
 
