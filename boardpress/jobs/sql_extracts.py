@@ -28,25 +28,27 @@ class SqlExtract:
     """A query, its variables in the order in which they are set, and the ``path`` of its CSV file.
 
     With ``in_parts`` the path is a new folder, which many tasks fill with files that each stand alone.
+    ``parameters`` are values that the query and the variables read as ``:name``.
     """
 
     path: str
     query: str
     variables: Mapping[str, str] = field(default_factory=dict)
     in_parts: bool = False
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
 
 def standard_extracts(as_of: date) -> list[SqlExtract]:
     """The three metric boards and the month so far, over the tables ``orders`` and ``signups``."""
     variables = {
-        "as_of": f"DATE '{as_of}'",
+        "as_of": ":as_of",
         "d0": "trunc(as_of, 'month')",
         "cutoff": "cast(date_add(as_of, 1) AS timestamp_ntz)",
-        "horizon": str(HORIZON_DAYS),
+        "horizon": ":horizon",
     }
-    texts = resources.files(__package__) / "extract_queries"
+    texts, bound = resources.files(__package__) / "extract_queries", {"as_of": as_of, "horizon": HORIZON_DAYS}
     return [
-        SqlExtract(f"{name}.csv", (texts / f"{name}.sql").read_text(encoding="utf-8"), variables)
+        SqlExtract(f"{name}.csv", (texts / f"{name}.sql").read_text(encoding="utf-8"), variables, parameters=bound)
         for name in ("scorecard", "month_to_date", "growth", "first_order")
     ]
 
@@ -66,7 +68,7 @@ def refresh_queries(
     """
 
     def save(extract: SqlExtract) -> int:
-        rows = run_query(spark, extract.query, extract.variables, tables)
+        rows = run_query(spark, extract.query, extract.variables, tables, extract.parameters)
         if extract.in_parts:
             staged = materialize(rows)
         else:

@@ -6,6 +6,7 @@ import re
 import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ def run_query(
     query: str,
     variables: Mapping[str, str] | None = None,
     tables: Mapping[str, DataFrame] | None = None,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run ``query`` under session variables and return its result, still lazy.
 
@@ -26,17 +28,21 @@ def run_query(
     bound into the plan as constants, which lets filters on them reach the scan, and they are
     dropped again so that one extract cannot leak settings into the next. ``tables`` names
     DataFrames that the query reads as ``{name}``; any other brace is part of the SQL.
+
+    ``parameters`` are Python values, which the query and the variables read as ``:name``. They are
+    bound as literals and never become SQL text, so they are the place for anything that a user typed.
     """
+    run = partial(spark.sql, args=dict(parameters or {}))
     with _VARIABLES_IN_USE, ExitStack() as declared:
         for name, expression in (variables or {}).items():
             if not name.isidentifier():
                 raise ValueError(f"Not a valid variable name: {name!r}")
             # A variable's default cannot be a subquery, so declare its type and then assign it.
-            data_type = spark.sql(f"SELECT {expression}").schema[0].dataType.simpleString()
+            data_type = run(f"SELECT {expression}").schema[0].dataType.simpleString()
             spark.sql(f"DECLARE VARIABLE `{name}` {data_type}")
             declared.callback(spark.sql, f"DROP TEMPORARY VARIABLE `{name}`")
-            spark.sql(f"SET VARIABLE `{name}` = {expression}")
-        return spark.sql(_escape_braces(query, tables), **tables) if tables else spark.sql(query)
+            run(f"SET VARIABLE `{name}` = {expression}")
+        return run(_escape_braces(query, tables), **tables) if tables else run(query)
 
 
 def _escape_braces(query: str, tables: Mapping[str, DataFrame]) -> str:
