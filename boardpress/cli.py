@@ -10,19 +10,26 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume, verify
+from boardpress.jobs.ingestion import ExportTable
 from boardpress.jobs.loads import transcode
 from boardpress.jobs.pushes import open_file_store, rebuild_after_push
 from boardpress.jobs.refresh import ExtractVariables, refresh_markets
+from boardpress.jobs.releases import SiteReleases
 from boardpress.jobs.report import RunReport
 from boardpress.jobs.sql_extracts import SqlExtract, refresh_queries
 from boardpress.jobs.weekly import run_weekly
+from boardpress.jobs.withdrawal import LivePages
+from boardpress.operators.privacy.guard import line_findings
 from boardpress.operators.publishing.catalog import Catalog
+from boardpress.operators.publishing.page_files import inspect_folder
+from boardpress.operators.publishing.templates import template_verdicts
 from boardpress.plans.listing import all_plans
 from boardpress.session import build_session
-from boardpress.sources.folders import read_folder, read_in_pieces
-from boardpress.sources.output_folder import inspect_folder, read_build_ids
+from boardpress.sources.folders import list_files, open_files, read_folder, read_in_pieces
+from boardpress.sources.output_folder import read_build_ids
 from boardpress.sources.scratch import materialize
 from boardpress.sources.warehouse import Warehouse
 
@@ -49,7 +56,7 @@ def _extract(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     if len(args.jobs) % 2:
         raise SystemExit("Each SQL file must be followed by the name of its extract.")
     extracts = [
-        SqlExtract(path, Path(sql).read_text(encoding="utf-8"), dict(args.var), args.parts)
+        SqlExtract(path, Path(sql).read_text(encoding="utf-8"), dict(args.var), args.parts, dict(args.param))
         for sql, path in zip(args.jobs[::2], args.jobs[1::2])
     ]
     tables.register_views()
@@ -69,13 +76,13 @@ def _refresh(tables: Warehouse, args: argparse.Namespace) -> RunReport:
 
 def _build(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Build the boards into an output folder."""
-    return build(Catalog.of(tables), _files(tables, args), _build_options(args), args.only)
+    return build(Catalog.of(tables, args.templates), _files(tables, args), _build_options(args), args.only)
 
 
 def _resume(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Finish the sites that a stopped build left half done."""
     stamps = materialize(read_build_ids(tables.boards.select("dataset"), args.out))
-    return resume(Catalog.of(tables), _files(tables, args), stamps, _build_options(args))
+    return resume(Catalog.of(tables, args.templates), _files(tables, args), stamps, _build_options(args))
 
 
 def _push(tables: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -83,12 +90,43 @@ def _push(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     store = open_file_store(args.store, tables.files)
     if args.compact:
         store.compact()
-    return rebuild_after_push(Catalog.of(tables), store, tables.uploads, args.push_id, _build_options(args))
+    catalog = Catalog.of(tables, args.templates)
+    return rebuild_after_push(catalog, store, tables.uploads, args.push_id, _build_options(args))
 
 
 def _check(tables: Warehouse, args: argparse.Namespace) -> RunReport:
     """Audit an output folder without changing it."""
-    return verify(Catalog.of(tables), inspect_folder(tables.boards.select("dataset"), args.out))
+    return verify(Catalog.of(tables), inspect_folder(tables.boards.select("dataset"), args.out, digests=False))
+
+
+def _release(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Build every site apart from its live pages, and switch those that are flawless."""
+    releases, options = SiteReleases(tables.spark, args.releases, args.out), _build_options(args)
+    catalog = Catalog.of(tables, args.templates)
+    return releases.release(catalog, _files(tables, args), options.built_at, options.allow_pii)
+
+
+def _check_templates(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Find the templates that are missing or that no sound page could be built from."""
+    verdicts = template_verdicts(tables.boards, tables.sources, read_folder(tables.spark, args.templates))
+    return RunReport.of("template audit", materialize(verdicts), ~F.col("status").isin("ok", "unused"))
+
+
+def _screen(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """List the lines of a data folder's files that hold a phone number or an email address."""
+    files = open_files(list_files(tables.spark, args.data), args.data) if args.data else tables.files
+    return RunReport.of("screening", materialize(line_findings(files)), F.lit(True))
+
+
+def _ingest(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Load a folder's CSV exports into a typed table, quarantining contact details and malformed records."""
+    table = ExportTable(tables.spark, args.schema, args.out, args.restricted)
+    return table.ingest(list_files(tables.spark, args.data), args.data, args.run_id)
+
+
+def _withdraw(tables: Warehouse, args: argparse.Namespace) -> RunReport:
+    """Take the pages with personal data out of an output folder, and list the accounts to notify."""
+    return LivePages(tables.spark, args.out, args.restricted).withdraw_exposed(tables.signups, args.run_id)
 
 
 def _weekly(tables: Warehouse, args: argparse.Namespace) -> RunReport:
@@ -111,10 +149,16 @@ _ARGUMENTS = {
     "--tables": {"metavar": "DIR", "help": "the warehouse folder"},
     "--data": {"metavar": "DIR", "help": "the data folder; where optional, extract_files stands in for it"},
     "--out": {"metavar": "DIR", "help": "the output folder"},
+    "--templates": {"metavar": "DIR", "help": "the template folder; where optional, board_templates stands in for it"},
+    "--releases": {"metavar": "DIR", "help": "the folder of the releases, and of the files that say which are live"},
+    "--restricted": {"metavar": "DIR", "help": "a folder for personal data, which must not be served"},
+    "--schema": {"metavar": "DDL", "help": "the columns of the exports, such as 'order_id bigint, note string'"},
+    "--run-id": {"help": "a name for this run; repeating it completes it and stores nothing twice"},
     "--store": {"metavar": "DIR", "help": "the stored data folder; it starts as extract_files"},
     "--push-id": {"help": "a name for this push; applying it a second time changes nothing"},
     "--save": {"metavar": "DIR", "help": "a new folder to write the result to, as Parquet"},
     "--var": {"metavar": "NAME=SQL", "help": "a session variable", **_REPEATABLE},
+    "--param": {"metavar": "NAME=TEXT", "help": "a text that the SQL reads as :NAME, quotes and all", **_REPEATABLE},
     "--template": {"metavar": "KIND=FILE", "help": "the HTML for one kind of extract", **_REPEATABLE},
     "--only": {"metavar": "TEXT", "help": "build only boards with this in their or their template's name"},
     "--as-of": {"type": date.fromisoformat, "help": "the last complete day of business"},
@@ -138,13 +182,18 @@ def _parser() -> argparse.ArgumentParser:
 
     building = ["--built-at", "--allow-pii"]
     command("run", _run, ["plan"], ["--save"])
-    command("extract", _extract, ["--data", "jobs"], ["--var", "--parts"])
+    command("extract", _extract, ["--data", "jobs"], ["--var", "--param", "--parts"])
     command("transcode", _transcode, ["--out"], ["--data"])
+    command("screen", _screen, [], ["--data"])
+    command("ingest", _ingest, ["--data", "--schema", "--out", "--restricted", "--run-id"])
     command("refresh", _refresh, ["--data", "--as-of"])
-    command("build", _build, ["--out"], ["--data", "--only", *building])
-    command("resume", _resume, ["--out"], ["--data", *building])
-    command("push", _push, ["--store", "--push-id", "--out"], ["--compact", *building])
+    command("build", _build, ["--out"], ["--data", "--templates", "--only", *building])
+    command("resume", _resume, ["--out"], ["--data", "--templates", *building])
+    command("release", _release, ["--out", "--releases"], ["--data", "--templates", *building])
+    command("push", _push, ["--store", "--push-id", "--out"], ["--compact", "--templates", *building])
     command("check", _check, ["--out"])
+    command("check-templates", _check_templates, ["--templates"])
+    command("withdraw", _withdraw, ["--out", "--restricted", "--run-id"])
     command("weekly", _weekly, ["--data", "--as-of", "--out"], ["--template", *building])
     return parser
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from boardpress.functions.text import lines_of
+from boardpress.functions.text import LF, count_line_feeds, lines_of
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _FILE = rf"\A{_FIELD}(?:[,\n]{_FIELD})*+\z"
@@ -31,6 +31,18 @@ def records_of(text: Column) -> Column:
     )
 
 
+def records_with_lines(text: Column) -> Column:
+    """The ``records_of`` a text as ``line, record`` structs, each with the line, from zero, on which it starts."""
+
+    def one_per_line(record: Column) -> Column:
+        return F.array_prepend(F.array_repeat(F.lit(""), count_line_feeds(record).cast("int")), record)
+
+    records_and_empty_lines = F.regexp_extract_all(F.concat(text, F.lit(LF)), F.lit(rf"({_RECORD})?+\n"), 1)
+    lines = F.flatten(F.transform(records_and_empty_lines, one_per_line))
+    numbered = F.transform(lines, lambda record, at: F.struct(at.alias("line"), record.alias("record")))
+    return F.filter(numbered, lambda entry: entry["record"] != "")
+
+
 def fields_of(record: Column) -> Column:
     """The unquoted fields of one well-quoted record."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -7,12 +7,16 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boardpress.functions.findings import codes_that_apply
+
 # The places in a template for the data and the build id, the format of a build id, and the
-# script call in which a finished page holds its data.
+# script call in which a finished page holds its data: its parts, for searching in ranges, and the whole.
 DATA_MARKER = "__BAKED_CSV__"
 BUILD_ID_MARKER = "__BUILD_ID__"
 BUILD_ID_FORMAT = "%Y%m%d-%H%M%S"
 BUILD_ID_PATTERN = "[0-9]{8}-[0-9]{6}"
+PAYLOAD_OPENING, PAYLOAD_CLOSING = "})('", "')"
+BASE64_LETTERS, MIN_PAYLOAD_LETTERS = "A-Za-z0-9+/=", 40
 PAYLOAD_PATTERN = r"\}\)\('([A-Za-z0-9+/=]{40,})'\)"
 
 # What an audit looks for in a page: the markers should be gone, and a script should be there.
@@ -35,14 +39,29 @@ def to_payload(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
 
 
+def filled_template(template: Column, payload: Column, build_id: Column) -> Column:
+    """A template with its markers replaced."""
+    return F.replace(F.replace(template, F.lit(DATA_MARKER), payload), F.lit(BUILD_ID_MARKER), build_id)
+
+
+def marks_in(html: Column) -> Column:
+    """Those of the ``PAGE_MARKS`` that the text holds, as an array."""
+    return codes_that_apply({mark: html.contains(mark) for mark in PAGE_MARKS})
+
+
 def payload_in(html: Column) -> Column:
     """A page's first payload, or empty text if it has none."""
     return F.regexp_extract(html, PAYLOAD_PATTERN, 1)
 
 
-def from_payload(payload: Column) -> Column:
-    """The text inside a page's payload; null unless that is strictly padded base64 of valid UTF-8."""
+def strict_unbase64(payload: Column) -> Column:
+    """The bytes that base64 letters stand for; null unless they are strictly padded."""
     size = F.octet_length(payload)
     padding = size - F.octet_length(F.substring_index(payload, "=", 1))
     is_padded = (size > 0) & (size % 4 == 0) & (padding <= 1 + payload.endswith("==").cast("int"))
-    return F.when(is_padded, F.try_validate_utf8(F.unbase64(payload).cast("string")))
+    return F.when(is_padded, F.unbase64(payload))
+
+
+def from_payload(payload: Column) -> Column:
+    """The text inside a page's payload; null unless that is strictly padded base64 of valid UTF-8."""
+    return F.try_validate_utf8(strict_unbase64(payload).cast("string"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,6 +80,10 @@ class PiiRules:
         tokens = F.lit(list(self.header_tokens)).cast("array<string>")
         return F.filter(tokens, lambda token: F.lower(header).contains(token))
 
+    def any_in(self, text: Column) -> Column:
+        """Whether any rule matches anywhere in the text."""
+        return reduce(or_, (rule.found_in(text) for rule in self.value_rules), F.lit(False))
+
     def rules_in(self, text: Column) -> Column:
         """The names of the rules that match anywhere in the text, as an array."""
         return codes_that_apply({rule.name: rule.found_in(text) for rule in self.value_rules})

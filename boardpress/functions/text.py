@@ -14,9 +14,19 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def without_crlf(text: Column) -> Column:
+    """Turn CRLF into LF. A lone CR is data and stays."""
+    return F.replace(text, F.lit("\r\n"), F.lit(LF))
+
+
 def uniform_line_ends(text: Column) -> Column:
-    """Turn CRLF into LF and strip the outer LFs. A lone CR is data and stays."""
-    return F.btrim(F.replace(text, F.lit("\r\n"), F.lit(LF)), F.lit(LF))
+    """Turn CRLF into LF and strip the outer LFs."""
+    return F.btrim(without_crlf(text), F.lit(LF))
+
+
+def byte_by_byte(content: Column) -> Column:
+    """Bytes as text of one character each, so that a search gives byte positions and needs no valid encoding."""
+    return F.decode(content, "ISO-8859-1")
 
 
 def lines_of(text: Column) -> Column:
@@ -35,9 +45,20 @@ def after_first_line(text: Column) -> Column:
     return F.when(position == 0, "").otherwise(F.substr(text, position + 1))
 
 
+def count_of(text: Column, ascii_character: str) -> Column:
+    """How often the text holds a character."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))).cast("long")
+
+
 def count_line_feeds(text: Column) -> Column:
     """The number of LFs."""
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(LF)))).cast("long")
+    return count_of(text, LF)
+
+
+def without_final_line_feed(text: Column) -> Column:
+    """The text less one LF at its end, if it has one there."""
+    shortened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith(LF), shortened).otherwise(text)
 
 
 def is_blank(text: Column) -> Column:

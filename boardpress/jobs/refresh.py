@@ -22,7 +22,9 @@ from boardpress.operators.metrics.first_orders import HORIZON_DAYS, rates_from_d
 from boardpress.operators.metrics.growth import growth_scoreboard
 from boardpress.operators.metrics.orders import daily_facts
 from boardpress.operators.metrics.scorecard import scorecard_from_facts
-from boardpress.sources.csv_extracts import as_csv_records, read_csv_blocks, stage_records, write_csv_files
+from boardpress.sources.byte_ranges import ByteSource
+from boardpress.sources.csv_extracts import as_csv_records, stage_records, write_csv_files
+from boardpress.sources.folders import open_files
 from boardpress.sources.scratch import materialize
 from boardpress.sources.stores import DatasetTable
 from boardpress.sources.warehouse import Warehouse
@@ -77,9 +79,9 @@ STANDARD_EXTRACTS = (
 )
 
 
-def control_totals(blocks: DataFrame, key: str) -> DataFrame:
-    """The ``control_total`` of each ``key``, from blocks of its CSV and the name of its ``control_column``."""
-    totals = column_totals(blocks, [key], lambda label: label == F.col("control_column"))
+def control_totals(files: ByteSource, key: str) -> DataFrame:
+    """The ``control_total`` of each ``key``, from its CSV file and the name of its ``control_column``."""
+    totals = column_totals(files, [key], lambda label: label == F.col("control_column"))
     return totals.select(key, F.col("control_total").cast("long"))
 
 
@@ -134,7 +136,7 @@ def refresh_markets(
             )
         )
     report = save_extracts(_stacked(records), _stacked(expected), data_folder)
-    totals = control_totals(read_csv_blocks(report.outcomes.where("status = 'written'"), data_folder), "path")
+    totals = control_totals(open_files(report.outcomes.where("status = 'written'"), data_folder), "path")
     return replace(report, outcomes=materialize(report.outcomes.join(totals, "path", "left")))
 
 
@@ -148,10 +150,13 @@ def refresh_table(
     """Replace, in one atomic update, each expected dataset whose candidate has enough rows.
 
     The outcomes are ``expected`` plus ``n_candidate`` and a ``status``, ``replaced`` or ``kept``.
+    If another writer updates the table while the candidate is computed, ``ConcurrentUpdate`` is raised,
+    so a slow refresh can never bury the result of a later one.
     """
+    version = table.version()
     staged = materialize(candidate)
     status = F.when(F.col("n_candidate") >= min_rows, "replaced").otherwise("kept")
     counted = count_expected(staged, expected, table.key).withColumnRenamed("n_rows", "n_candidate")
     outcomes = materialize(counted.withColumn("status", status))
-    table.upsert(staged.join(outcomes.where(F.col("status") == "replaced"), table.key, "left_semi"))
+    table.upsert(staged.join(outcomes.where(F.col("status") == "replaced"), table.key, "left_semi"), based_on=version)
     return RunReport.of("refresh", outcomes, F.col("status") == "kept")

@@ -1,50 +1,64 @@
-"""Containing a leak: taking pages with personal data out of the live set, and listing whom to notify."""
+"""Containing a leak: taking pages with personal data out of the output folder, and listing whom to notify."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardpress.functions.findings import first_that_applies
 from boardpress.functions.pii import DEFAULT_RULES, PiiRules
-from boardpress.functions.text import after_first_line, first_line
+from boardpress.functions.text import after_first_line, first_line, sha256
 from boardpress.jobs.report import RunReport
 from boardpress.operators.privacy.exposure import accounts_in_pages
 from boardpress.operators.publishing.snapshots import page_data, with_page_data
 from boardpress.operators.skew import narrowed_to
+from boardpress.sources.folders import with_digests
+from boardpress.sources.output_folder import fetch_pages, list_pages, restore_pages
 from boardpress.sources.scratch import materialize
-from boardpress.sources.stores import AppendLog, KeyedTable
+from boardpress.sources.stores import AppendLog
 
 # A page that names this many accounts is a leak even if no rule of the guard matches it.
 MIN_ACCOUNTS = 10
-
-_PAGES = "dataset string, html string"
+# What a link to a withdrawn page leads to, until a build puts a page there again.
+NOTICE = "<!doctype html><title>Withdrawn</title><p>This page has been withdrawn.\n"
 
 
 class LivePages:
-    """An output folder kept as a table, ``pages``, from which pages are withdrawn all at once.
+    """An output folder from which pages can be withdrawn.
 
-    Deploy it with ``restore_pages`` into a new folder. The table's own files keep earlier states
-    and must not be served. ``quarantine`` holds the withdrawn pages as they were, and
-    ``notifications`` a ``dataset, user_id`` row for each account named in one. Both lie in
-    ``restricted_folder``, which can be locked separately.
+    A withdrawn page's file is replaced, in the atomic way of any build, by the ``NOTICE``, which counts as
+    no page. ``quarantine`` holds the withdrawn pages as they were, and ``notifications`` a ``dataset, user_id``
+    row for each account named in one. Both lie in ``restricted_folder``, which must not be served.
     """
 
-    def __init__(self, folder: str, restricted_folder: str, initial_pages: DataFrame):
-        spark = initial_pages.sparkSession
-        self.pages = KeyedTable(spark, folder, _PAGES, ["dataset"])
-        self.quarantine = AppendLog(spark, f"{restricted_folder}/quarantine", _PAGES)
+    def __init__(self, spark: SparkSession, folder: str, restricted_folder: str):
+        self.spark, self.folder = spark, folder
+        self.quarantine = AppendLog(spark, f"{restricted_folder}/quarantine", "dataset string, html string")
         self.notifications = AppendLog(spark, f"{restricted_folder}/notifications", "dataset string, user_id bigint")
-        self.pages.upsert(initial_pages, "initial")
+        self._actions = AppendLog(spark, f"{restricted_folder}/actions", "dataset string, action string")
+
+    def pages(self, names: DataFrame | None = None) -> DataFrame:
+        """``dataset, html`` for the pages now in the folder, or for those of them that ``names`` lists."""
+        names = list_pages(self.spark, self.folder) if names is None else names
+        return fetch_pages(names, self.folder).where(F.col("html") != NOTICE)
 
     def withdraw_exposed(self, signups: DataFrame, sweep_id: str, rules: PiiRules = DEFAULT_RULES) -> RunReport:
         """Withdraw each page whose data has a finding of the guard or names ``MIN_ACCOUNTS`` accounts.
 
-        A page's ``action`` is ``withdrawn``, which fails the run, ``kept``, or ``unchecked`` if it has
-        no data that decodes. Pages leave only after they and their accounts are on record, and
-        a stopped sweep is completed by running it again under the same ``sweep_id``.
+        A page's ``action`` is ``withdrawn``, which fails the run, ``kept``, or ``unchecked`` if it has no data
+        that decodes. A file is replaced only after all is on record, and only while the quarantine has its
+        very bytes. So a stopped sweep is completed by running it again under the same ``sweep_id``, and
+        a page that has been rebuilt in between is left alone.
         """
-        pages, text = self.pages.read(before=sweep_id), F.col("text")
+        if not self._actions.has(sweep_id):
+            self._put_on_record(materialize(self.pages()), signups, sweep_id, rules)
+        secured = self.quarantine.update(sweep_id).select("dataset", sha256("html").alias("secured_sha256"))
+        unchanged = with_digests(secured, self.folder, "page_sha256", "dataset").where("page_sha256 = secured_sha256")
+        restore_pages(unchanged.withColumn("html", F.lit(NOTICE)), self.folder)
+        return RunReport.of("withdrawal", self._actions.update(sweep_id), F.col("action") == "withdrawn")
+
+    def _put_on_record(self, pages: DataFrame, signups: DataFrame, sweep_id: str, rules: PiiRules) -> None:
+        text = F.col("text")
         named = materialize(accounts_in_pages(page_data(pages), signups))
         findings = F.concat(rules.tokens_in(first_line(text)), rules.rules_in(after_first_line(text)))
         actions = {
@@ -57,8 +71,7 @@ class LivePages:
             .join(named.groupBy("dataset").count(), "dataset", "left")
             .select("dataset", first_that_applies(actions, "kept").alias("action"))
         )
-        report = RunReport.of("withdrawal", outcomes, F.col("action") == "withdrawn")
-        self.quarantine.append(narrowed_to(pages, report.failures, "dataset"), sweep_id)
-        self.notifications.append(named.join(report.failures, "dataset", "left_semi"), sweep_id)
-        self.pages.upsert(report.failures.withColumn("html", F.lit(None)), sweep_id, delete_where=F.lit(True))
-        return report
+        withdrawn = outcomes.where(F.col("action") == "withdrawn")
+        self.quarantine.append(narrowed_to(pages, withdrawn, "dataset"), sweep_id)
+        self.notifications.append(named.join(withdrawn, "dataset", "left_semi"), sweep_id)
+        self._actions.append(outcomes, sweep_id)

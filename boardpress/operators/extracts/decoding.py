@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardpress.functions.charsets import cp949_enabled, from_cp949, was_cp949
 from boardpress.functions.findings import first_that_applies
-from boardpress.functions.text import BOM, LF, first_line, is_blank, lines_of, uniform_line_ends
+from boardpress.functions.text import (
+    BOM,
+    LF,
+    count_line_feeds,
+    first_line,
+    is_blank,
+    lines_of,
+    uniform_line_ends,
+    without_crlf,
+    without_final_line_feed,
+)
 from boardpress.operators.columns import with_costly_columns
+from boardpress.operators.extracts.borders import line_blocks
+from boardpress.operators.skew import lookup_table, with_running_totals
+from boardpress.sources.byte_ranges import ByteSource
+from boardpress.sources.scratch import materialize
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -19,10 +35,89 @@ def decode_files(files: DataFrame) -> DataFrame:
     ``undecodable``, ``empty`` when the first line is blank, or null for a usable file. The pieces
     of a large file bring that choice with them, as ``is_utf8``.
     """
+    text = F.col("text")
+    faults = {"undecodable": text.isNull(), "empty": is_blank(first_line(text))}
+    return _with_text(files, uniform_line_ends, may_have_bom=F.lit(True)).withColumns(
+        {"encoding": F.when(text.isNotNull(), F.col("encoding")), "fault": first_that_applies(faults)}
+    )
+
+
+def decode_blocks(
+    source: ByteSource,
+    blocks: DataFrame,
+    counts: Mapping[str, Column] | None = None,
+    from_first: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``decode_files`` for files that are cut into ``blocks`` of whole lines, with a row for each block.
+
+    ``encoding`` and ``fault`` are those of the whole file. The file's text is the ``text`` of its blocks
+    joined by LF, and ``lines_before`` counts the lines of the earlier ones. ``counts`` are further numbers
+    about a block's text, which come back summed as ``<name>_before`` and ``<name>_total``. ``from_first``
+    are values that every block gets from the first that holds more than line feeds.
+    """
+    counts, text, part = {"feeds": count_line_feeds(F.col("text")), **(counts or {})}, F.col("text"), F.col("part")
+    from_first = {"opens_blank": is_blank(first_line(F.ltrim(text, F.lit(LF)))), **(from_first or {})}
+    n_leading = F.nullifzero(F.regexp_instr(text, F.lit(r"[^\n]"))) - 1
+    described = _describe_blocks(source, blocks, {**counts, **from_first, "n_leading": n_leading})
+    summed = materialize(with_running_totals(described, "path", "part", {name: F.col(name) for name in counts}))
+
+    filled_part = F.when(F.col("n_leading").isNotNull(), part)
+    files = lookup_table(
+        summed,
+        "path",
+        file_encoding=F.when(F.bool_and("decodes"), F.min_by("encoding", part)),
+        first_part=F.coalesce(F.min(filled_part), F.min(part)),
+        last_part=F.coalesce(F.max(filled_part), F.min(part)),
+        n_stripped=F.zeroifnull(F.min(F.col("feeds_before") + F.col("n_leading"))),
+        **{name: F.min_by(name, filled_part) for name in from_first},
+    )
+    placed = summed.drop("encoding", *counts, *from_first).join(files, "path")
+    wanted = placed.where(part.between(F.col("first_part"), F.col("last_part")))
+    encoding = F.col("file_encoding")
+    read = _block_texts(source, materialize(wanted.withColumn("is_utf8", ~encoding.eqNullSafe("cp949"))))
+
+    opened = F.when(part == F.col("first_part"), F.ltrim(text, F.lit(LF))).otherwise(text)
+    closed = F.when(part == F.col("last_part"), F.rtrim(opened, F.lit(LF))).otherwise(without_final_line_feed(opened))
+    faults = {"undecodable": encoding.isNull(), "empty": F.coalesce("opens_blank", F.lit(True))}
+    return with_costly_columns(
+        read,
+        encoding=encoding,
+        fault=first_that_applies(faults),
+        text=F.when(encoding.isNotNull(), closed),
+        lines_before=F.greatest(F.col("feeds_before") - F.col("n_stripped"), F.lit(0)),
+    )
+
+
+def _describe_blocks(source: ByteSource, blocks: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+    """Each block with its ``encoding``, whether it ``decodes``, and some facts about its text.
+
+    Each is first read as it reads by itself. One that was UTF-8 is read again if another of its file was not.
+    """
+
+    def described(spans: DataFrame) -> DataFrame:
+        read = _block_texts(source, spans).withColumns({**facts, "decodes": F.col("text").isNotNull()})
+        return materialize(read.select(*blocks.columns, "encoding", "decodes", *facts))
+
+    tried = described(blocks)
+    foreign = tried.where("encoding = 'cp949'")
+    if foreign.isEmpty():
+        return tried
+    foreign_files = foreign.select("path").distinct()
+    misread = tried.where("encoding != 'cp949'").join(foreign_files, "path", "left_semi")
+    again = described(misread.select(*blocks.columns, F.lit(False).alias("is_utf8")))
+    return materialize(tried.join(foreign_files, "path", "left_anti").unionByName(foreign).unionByName(again))
+
+
+def _block_texts(source: ByteSource, spans: DataFrame) -> DataFrame:
+    return _with_text(source.fetch(spans), without_crlf, may_have_bom=F.col("start") == 0)
+
+
+def _with_text(files: DataFrame, tidy: Callable[[Column], Column], may_have_bom: Column) -> DataFrame:
+    """Add the ``encoding`` to try and the tidied ``text``, which is null if the bytes are not valid in it."""
     content = F.col("content")
     as_utf8 = content.cast("string")
     is_utf8 = F.col("is_utf8") if "is_utf8" in files.columns else F.is_valid_utf8(as_utf8)
-    tried = F.when(~is_utf8, "cp949").when(as_utf8.startswith(BOM), "utf8_bom")
+    tried = F.when(~is_utf8, "cp949").when(may_have_bom & as_utf8.startswith(BOM), "utf8_bom")
     files = with_costly_columns(files, encoding=tried.otherwise("utf8"))
 
     encoding, text = F.col("encoding"), F.col("text")
@@ -33,13 +128,13 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
     with cp949_enabled(files.sparkSession):
         files = with_costly_columns(files, text=raw_text)
+    return with_costly_columns(files, text=F.when((encoding != "cp949") | was_cp949(text), tidy(text)))
 
-    is_valid = (encoding != "cp949") | was_cp949(text)
-    files = with_costly_columns(files, text=F.when(is_valid, uniform_line_ends(text)))
-    faults = {"undecodable": text.isNull(), "empty": is_blank(first_line(text))}
-    return files.withColumns(
-        {"encoding": F.when(text.isNotNull(), encoding), "fault": first_that_applies(faults)}
-    )
+
+def count_before(texts: DataFrame, unit: str) -> Column:
+    """How many ``lines`` or ``records`` of its file come before each row's text: none, unless that is a block."""
+    name = f"{unit}_before"
+    return (F.zeroifnull(name) if name in texts.columns else F.lit(0)).cast("long").alias(name)
 
 
 def piece_offset(files: DataFrame) -> Column:
@@ -53,14 +148,20 @@ def usable_files(files: DataFrame) -> DataFrame:
 
 
 def explode_lines(texts: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per line of ``text``: the ``keep`` columns, ``line_no`` from zero, and ``line``."""
-    lines = texts.select(*keep, F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("long"))
+    """One row per line of ``text``: the ``keep`` columns, ``line_no`` from zero in its file, and ``line``."""
+    numbered = F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")
+    lines = texts.select(*keep, count_before(texts, "lines"), numbered)
+    return lines.withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+
 
+def file_lines(files: DataFrame | ByteSource) -> DataFrame:
+    """``path, line_no, line`` for every file that decodes. No text is shuffled.
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``path, line_no, line`` for every file that decodes. Nothing is shuffled."""
-    return explode_lines(decode_files(files), "path")
+    ``files`` is a table of whole files, or what ``open_files`` gives for files of any size.
+    """
+    if isinstance(files, DataFrame):
+        return explode_lines(decode_files(files), "path")
+    return explode_lines(files.by_size(decode_files, lambda large: decode_blocks(large, line_blocks(large))), "path")
 
 
 def standardize_files(files: DataFrame) -> DataFrame:

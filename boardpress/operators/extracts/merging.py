@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.functions.text import LF, after_first_line, count_line_feeds
+from boardpress.functions.text import LF, after_first_line, byte_size, count_line_feeds
 from boardpress.operators.extracts.decoding import decode_files, explode_lines, piece_offset
 from boardpress.operators.skew import salted_join, with_running_totals
 from boardpress.sources.scratch import materialize
 
 
 def describe_entries(sources: DataFrame, files: DataFrame, **facts: Column) -> DataFrame:
-    """Every entry with its file's ``fault``, which may be ``missing``, and ``n_rows``.
+    """Every entry with its file's ``fault``, which may be ``missing``, ``n_rows`` and ``n_text_bytes``.
 
     ``n_rows`` counts the lines after the first. ``facts`` adds further small columns, computed
     from the file's ``text``. The text itself is not shuffled. An entry whose file was read in
@@ -28,6 +28,7 @@ def describe_entries(sources: DataFrame, files: DataFrame, **facts: Column) -> D
         F.lit(True).alias("is_present"),
         "fault",
         count_line_feeds(F.col("text")).alias("n_rows"),
+        byte_size("text").alias("n_text_bytes"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
     return (
@@ -38,7 +39,7 @@ def describe_entries(sources: DataFrame, files: DataFrame, **facts: Column) -> D
 
 
 def summarize_datasets(entries: DataFrame, **figures: Column) -> DataFrame:
-    """One row per dataset: ``first_ord``, ``fault``, ``n_rows`` and any further aggregates.
+    """One row per dataset: ``first_ord``, ``fault``, ``n_rows``, ``n_text_bytes`` and any further aggregates.
 
     A missing file outranks other faults, among which the earliest in the list is reported.
     """
@@ -48,6 +49,7 @@ def summarize_datasets(entries: DataFrame, **figures: Column) -> DataFrame:
         F.min("file_ord").alias("first_ord"),
         F.min_by(fault, precedence).alias("fault"),
         F.sum("n_rows").alias("n_rows"),
+        F.sum("n_text_bytes").alias("n_text_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
 
@@ -81,9 +83,14 @@ def with_contents(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Add its file's ``content`` to each entry, spreading out the entries of a widely shared file.
 
     Files are joined whole and taken apart afterwards, which is far cheaper than shuffling lines.
+    An entry that has an ``offset`` gets only the piece of its file that begins there.
     """
     needed = [name for name in ("path", "offset", "is_utf8", "content") if name in files.columns]
-    return salted_join(entries, files.select(*needed), "path", ["dataset", "file_ord"])
+    if "offset" not in entries.columns:
+        return salted_join(entries, files.select(*needed), "path", ["dataset", "file_ord"])
+    pieces = files.select(*needed, F.struct("path", piece_offset(files)).alias("piece")).drop("path", "offset")
+    wanting = entries.withColumn("piece", F.struct("path", "offset"))
+    return salted_join(wanting, pieces, "piece", ["dataset", "file_ord"])
 
 
 def with_texts(entries: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Extracts read as CSV records, without assuming what their columns are."""
+"""Extracts read as CSV records, without assuming what their columns are.
+
+Where ``files`` may be a ``ByteSource``, a file can be of any size: many tasks parse it, a block each.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +10,73 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardpress.functions.csv_text import fields_of, is_well_quoted, records_of
+from boardpress.functions.csv_text import fields_of, is_well_quoted, records_of, records_with_lines
 from boardpress.functions.text import null_if_empty
 from boardpress.operators.columns import with_costly_columns
-from boardpress.operators.extracts.decoding import decode_files
+from boardpress.operators.extracts.borders import record_blocks
+from boardpress.operators.extracts.decoding import count_before, decode_blocks, decode_files
+from boardpress.sources.byte_ranges import ByteSource
 
 NUMBER_PATTERN = r"\A-?[0-9]++(\.[0-9]++)?\z"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame | ByteSource) -> DataFrame:
     """Decode the files and add ``records``, header included, and the header's ``labels``.
 
     A wrongly quoted file gets the ``fault`` ``badly_quoted``. Files with a fault have no records.
+    A large file has a row for each block.
     """
+    checked, is_usable = _checked_texts(files), F.col("fault").isNull()
+    split = with_costly_columns(checked, records=F.when(is_usable, records_of(F.col("text"))))
+    header = F.get("records", 0)
+    if "first_record" in split.columns:
+        header = F.when(is_usable, F.coalesce("first_record", header))
+    return with_costly_columns(split, labels=fields_of(header))
+
+
+def _checked_texts(files: DataFrame | ByteSource) -> DataFrame:
     text = F.col("text")
-    fault = F.coalesce("fault", F.when(~is_well_quoted(text), "badly_quoted"))
-    checked = with_costly_columns(decode_files(files), fault=fault)
-    split = with_costly_columns(checked, records=F.when(F.col("fault").isNull(), records_of(text)))
-    return with_costly_columns(split, labels=fields_of(F.get("records", 0)))
+
+    def with_fault(texts: DataFrame, is_misquoted: Column) -> DataFrame:
+        return with_costly_columns(texts, fault=F.coalesce("fault", F.when(is_misquoted, "badly_quoted")))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return with_fault(decode_files(rows), ~is_well_quoted(text))
+
+    def in_blocks(source: ByteSource) -> DataFrame:
+        counts = {"records": F.size(records_of(text)), "misquoted": (~is_well_quoted(text)).cast("int")}
+        blocks = decode_blocks(source, record_blocks(source), counts, {"first_record": F.get(records_of(text), 0)})
+        return with_fault(blocks, F.col("misquoted_total") > 0)
+
+    return whole(files) if isinstance(files, DataFrame) else files.by_size(whole, in_blocks)
 
 
 def explode_records(parsed: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per record: the ``keep`` columns, ``record_no`` (the header is zero) and ``fields``."""
     # Kept columns are computed first; beside the generator they would drag the file into each row.
-    per_file = parsed.select(*keep, "records")
+    per_file = parsed.select(*keep, count_before(parsed, "records"), "records")
     records = per_file.select("*", F.posexplode("records").alias("record_no", "record"))
     return records.withColumns(
-        {"record_no": F.col("record_no").cast("long"), "fields": fields_of(F.col("record"))}
-    ).drop("records", "record")
+        {"record_no": F.col("records_before") + F.col("record_no"), "fields": fields_of(F.col("record"))}
+    ).drop("records_before", "records", "record")
+
+
+def numbered_records(files: DataFrame | ByteSource) -> DataFrame:
+    """``path, fault, record_no, first_line, fields`` for every record. The header is record and line zero.
+
+    A quoted line break counts as a line. A file with a fault has only rows that name it, without a record.
+    """
+    checked = _checked_texts(files)
+    found = F.when(F.col("fault").isNull(), records_with_lines(F.col("text")))
+    before = (count_before(checked, unit) for unit in ("records", "lines"))
+    records = checked.select("path", "fault", *before, F.posexplode_outer(found).alias("at", "found"))
+    records = records.where("fault IS NOT NULL OR found IS NOT NULL")
+    return with_costly_columns(records, fields=fields_of(F.col("found.record"))).selectExpr(
+        "path", "fault", "records_before + at AS record_no", "lines_before + found.line AS first_line", "fields"
+    )
 
 
-def read_by_position(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def read_by_position(files: DataFrame | ByteSource, columns: Sequence[str]) -> DataFrame:
     """Every data record as text ``columns``, taken by position, with its ``path`` and ``encoding``.
 
     Nothing is trimmed or converted, so leading zeros survive. Empty and absent fields are null.
@@ -94,11 +133,12 @@ def profile_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def column_totals(files: DataFrame, key: Sequence[str], is_summed: Callable[[Column], Column]) -> DataFrame:
+def column_totals(
+    files: DataFrame | ByteSource, key: Sequence[str], is_summed: Callable[[Column], Column]
+) -> DataFrame:
     """Per ``key``: the ``header``, ``n_records`` and, as ``control_total``, the sum of some columns.
 
-    ``is_summed`` chooses those by their label. The rows of a key may be blocks of one file, each
-    under its header.
+    ``is_summed`` chooses those by their label.
     """
     positions = F.transform("labels", lambda label, at: F.when(is_summed(label), at))
     parsed = with_costly_columns(parse_files(files), summed=F.array_compact(positions))

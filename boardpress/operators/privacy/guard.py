@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from boardpress.functions.pii import DEFAULT_RULES, PiiRules
 from boardpress.functions.text import after_first_line, first_line
+from boardpress.operators.extracts.decoding import file_lines
 from boardpress.operators.extracts.merging import (
     describe_entries,
     merged_lines,
     place_entries,
     summarize_datasets,
 )
+from boardpress.sources.byte_ranges import ByteSource
 from boardpress.sources.scratch import materialize
 
 SAMPLE_LENGTH = 6
@@ -44,6 +46,15 @@ def value_findings(sources: DataFrame, files: DataFrame, rules: PiiRules = DEFAU
     )
 
 
+def line_findings(files: DataFrame | ByteSource, rules: PiiRules = DEFAULT_RULES) -> DataFrame:
+    """One ``path, line_no, rule`` row for each line of a file on which a rule matches, the header included.
+
+    This tells the owner of a blocked extract, however large, which lines to open. It repeats no value.
+    """
+    lines = file_lines(files).where(rules.any_in(F.col("line")))
+    return lines.select("path", "line_no", F.explode(rules.rules_in(F.col("line"))).alias("rule"))
+
+
 def screen_datasets(
     sources: DataFrame, files: DataFrame, rules: PiiRules = DEFAULT_RULES, allow_pii: bool = False
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpress.sources.scratch import materialize
+from boardpress.sources.template_folder import read_templates
 from boardpress.sources.warehouse import Warehouse
 
 
@@ -25,9 +26,10 @@ class Catalog:
     templates: DataFrame
 
     @classmethod
-    def of(cls, warehouse: Warehouse) -> Catalog:
-        """The catalog kept in a warehouse's tables."""
-        return cls(warehouse.boards, warehouse.sources, warehouse.templates)
+    def of(cls, warehouse: Warehouse, template_folder: str | None = None) -> Catalog:
+        """The catalog kept in a warehouse's tables, with the templates from a folder of HTML files if one is given."""
+        templates = read_templates(warehouse.boards, template_folder) if template_folder else warehouse.templates
+        return cls(warehouse.boards, warehouse.sources, templates)
 
     def restricted_to(self, boards: DataFrame) -> Catalog:
         """The catalog of just these boards."""

@@ -6,9 +6,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +13,9 @@ from boardpress.functions.findings import first_that_applies
 from boardpress.functions.text import sha256
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.publishing.audits import inspect_pages
-from boardpress.operators.skew import with_previous
+from boardpress.operators.skew import lookup_table, with_previous
 from boardpress.session import temporary_settings
-from boardpress.sources.folders import joined_content
+from boardpress.sources.ordered_files import write_in_order
 from boardpress.sources.output_folder import AFTER_BOARDS, BEFORE_BOARD, manifest_path
 from boardpress.sources.scratch import materialize
 
@@ -28,50 +25,40 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON allows a key to be repeated. The last one counts.
 _REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-MANIFEST_ORDER = ("board_ord", "dataset", "step", "file_ord")
-
 
 def _json(value: str) -> Column:
     listed = F.to_json(F.array(value))
     return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
 
-def manifest_pieces(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """The JSON text about ``pages``, in pieces to be put in ``MANIFEST_ORDER``.
+def write_manifests(pages: DataFrame, sources: DataFrame, folder: str) -> None:
+    """Add or replace the manifest of each site among the stored ``pages``, which need a ``built_at`` as text.
 
-    A board has a piece that opens it, one for each source file and one that closes it, so neither
-    a site nor a list of sources is ever gathered in a value. The first and the last of them also
-    carry, as ``frame``, what the document says before and after its boards.
+    A board has a piece of JSON that opens it, one for each source file and one that closes it, so neither
+    a large site nor a long list of sources is ever gathered in one place.
     """
+    place = F.struct("board_ord", "dataset")
+    framed = pages.join(lookup_table(pages, "site", first_board=F.min(place), last_board=F.max(place)), "site")
 
-    def piece(rows: DataFrame, step: int, content: Column, **more: Column) -> DataFrame:
-        added = {"path": manifest_path(), "step": F.lit(step), "content": content, **more}
-        return rows.withColumns(added).select("board_ord", "dataset", *added)
-
-    def unless_static(text: str) -> Column:
-        return F.when(F.col("first_ord").isNotNull(), text).otherwise("")
+    def text_if(condition: Column, text: Column | str, otherwise: str = "") -> Column:
+        return F.when(condition, text).otherwise(otherwise)
 
-    facts = (_json(name) for name in ("dataset", "n_rows", "n_bytes"))
-    opening = F.format_string(f',{BEFORE_BOARD}%s, "rows": %s, "bytes": %s%s', *facts, unless_static(', "src": ['))
+    has_sources = F.col("first_ord").isNotNull()
     head = F.format_string('{\n  "build_id": %s,\n  "boards": [', _json("build_id"))
     tail = F.format_string(f"{AFTER_BOARDS}%s\n}}\n", _json("built_at"))
+    facts = F.format_string(f'{BEFORE_BOARD}%s, "rows": %s, "bytes": %s', *map(_json, ("dataset", "n_rows", "n_bytes")))
+    opening = F.concat(text_if(place == F.col("first_board"), head, ","), facts, text_if(has_sources, ', "src": ['))
+    closing = F.concat(text_if(has_sources, "]}", "}"), text_if(place == F.col("last_board"), tail))
+    ends = F.stack(F.lit(2), F.lit(0), opening, F.lit(2), closing).alias("step", "content")
+
     listed = pages.join(sources.select("dataset", "file_ord", F.col("path").alias("src")), "dataset")
-    source = F.concat(F.when(F.col("file_ord") > F.col("first_ord"), ", ").otherwise(""), _json("src"))
-    return (
-        piece(pages, 0, opening, frame=head)
-        .unionByName(piece(listed, 1, source, file_ord=F.col("file_ord")), allowMissingColumns=True)
-        .unionByName(piece(pages, 2, F.concat(unless_static("]"), F.lit("}")), frame=tail), allowMissingColumns=True)
+    source = F.concat(text_if(F.col("file_ord") > F.col("first_ord"), ", "), _json("src")).alias("content")
+    board = [manifest_path(), "board_ord", "dataset"]
+    pieces = framed.select(*board, ends).unionByName(
+        listed.select(*board, F.lit(1).alias("step"), "file_ord", source), allowMissingColumns=True
     )
-
-
-def render_manifest(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes | pa.Buffer]:
-    """One site's document from its sorted ``manifest_pieces``, without the comma before its first board."""
-    pieces = next(batches)
-    yield pieces["frame"][0].as_buffer()
-    yield joined_content(pieces).slice(1)
-    for pieces in batches:
-        yield joined_content(pieces)
-    yield pieces["frame"][-1].as_buffer()
+    run = F.expr("shiftleft(4L * board_ord + step, 23) + shiftright(zeroifnull(file_ord), 10)")
+    write_in_order(pieces, folder, ["board_ord", "dataset", "step", "file_ord"], run)
 
 
 def _if_of_type(value: Column, sql_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Payloads and pages as table rows, and the way back from a page to its data.
 
 A row holds a whole payload, so these forms suit boards that fit a Spark value (2 GiB). The
-build job writes the same pages as files without ever holding one in memory.
+build job writes the same pages as files of any size.
 """
 
 from __future__ import annotations
@@ -10,14 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardpress.functions.findings import first_that_applies
-from boardpress.functions.payload import (
-    BUILD_ID_MARKER,
-    DATA_MARKER,
-    from_payload,
-    payload_in,
-    to_payload,
-)
-from boardpress.functions.text import LF, byte_size
+from boardpress.functions.payload import DATA_MARKER, filled_template, from_payload, payload_in, to_payload
+from boardpress.functions.text import byte_size, without_final_line_feed
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.decoding import explode_lines
 from boardpress.operators.extracts.merging import (
@@ -61,10 +55,8 @@ def bake(catalog: Catalog, snapshots: DataFrame, build_id: str) -> DataFrame:
         "no_marker": ~template.contains(DATA_MARKER),
         "no_data": F.col("payload_b64").isNull(),
     }
-    with_data = F.replace(template, F.lit(DATA_MARKER), F.col("payload_b64"))
-    html = F.when(status == "static", template).when(
-        status == "ok", F.replace(with_data, F.lit(BUILD_ID_MARKER), F.lit(build_id))
-    )
+    filled = filled_template(template, F.col("payload_b64"), F.lit(build_id))
+    html = F.when(status == "static", template).when(status == "ok", filled)
     return (
         mark_static(catalog.boards, catalog.sources)
         .join(snapshots, "dataset", "left")
@@ -95,7 +87,4 @@ def page_data(pages: DataFrame) -> DataFrame:
 
 def page_lines(pages: DataFrame) -> DataFrame:
     """``dataset, line_no, line`` for the exact lines of each page's data."""
-    text = F.col("text")
-    without_last = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
-    trimmed = F.when(text.endswith(LF), without_last).otherwise(text)
-    return explode_lines(page_data(pages).withColumn("text", trimmed), "dataset")
+    return explode_lines(page_data(pages).withColumn("text", without_final_line_feed(F.col("text"))), "dataset")

@@ -156,14 +156,22 @@ def with_group_aggregates(
     return salted.join(totals, [*key, "_salt"]).drop("_salt")
 
 
+def numbered_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Store ``rows`` with a ``row_no`` that rises, with gaps, in the given order or else in the one they have."""
+    if order_by:
+        # A sort samples its input first, which would compute unstored rows twice.
+        rows = materialize(rows).orderBy(*order_by)
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def with_running_totals(
     rows: DataFrame, key: str, position: str, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add ``<name>_before`` (over the group's earlier rows) and ``<name>_total`` per amount.
 
-    ``position`` is a 32-bit integer, unique within a group. Sums are taken inside blocks of
-    positions that share their upper 16 bits and then across those blocks, so neither window
-    can hold more than 65,536 rows. ``rows`` is read twice.
+    ``position`` is an integer, unique within a group. Sums are taken inside blocks of positions
+    that differ only in their lowest 16 bits and then across those blocks, so with 32-bit positions
+    neither window can hold more than 65,536 rows. ``rows`` is read twice.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, 16))
     group = Window.partitionBy(key)

@@ -9,12 +9,19 @@ from boardpress.functions.payload import build_id_at
 from boardpress.functions.text import byte_size, sha256
 from boardpress.jobs import loads
 from boardpress.jobs.history import FigureHistory
+from boardpress.jobs.ingestion import ExportTable
 from boardpress.jobs.pushes import apply_push, open_file_store
 from boardpress.operators.extracts import checks, decoding, merging, metric_rows, records, uploads
+from boardpress.operators.metrics.orders import unique_orders
+from boardpress.operators.privacy.guard import line_findings
 from boardpress.plans import schedule
+from boardpress.sources.csv_extracts import write_csv_file
+from boardpress.sources.folders import open_files
 from boardpress.sources.scratch import scratch_folder
 from boardpress.sources.warehouse import Warehouse
 
+ORDER_EXPORT_SCHEMA = "order_id bigint, order_date date, segment string, amount decimal(18,2), note string"
+
 
 def normalize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file's numbered lines, decoded and with uniform line ends."""
@@ -109,3 +116,27 @@ def figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = FigureHistory(scratch_folder(spark, "figure-history"), tables.files)
     history.absorb(tables.uploads, "uploads")
     return history.read()
+
+
+def _export_orders(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Write all orders as one CSV file, as a warehouse's download does. Returns its ``path`` and its folder."""
+    order_date = F.to_date("ordered_at").alias("order_date")
+    orders = unique_orders(Warehouse(spark, tables_dir).orders, order_date, "segment", "amount", "note")
+    folder, path = scratch_folder(spark, "data"), "orders.csv"
+    write_csv_file(orders, folder, path, orders.columns, ["order_id"], line_end="\r\n")
+    return spark.range(0, 1, 1, 1).select(F.lit(path).alias("path")), folder
+
+
+def ingest_order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load one CSV export of all orders into a typed table, quarantining the records with contact details."""
+    folder, restricted_folder = scratch_folder(spark, "orders"), scratch_folder(spark, "restricted")
+    table = ExportTable(spark, ORDER_EXPORT_SCHEMA, folder, restricted_folder)
+    table.ingest(*_export_orders(spark, tables_dir), label="export").raise_if_failed()
+    withheld = table.quarantine.read().drop("segment", "note")
+    records = table.loaded.read().withColumn("status", F.lit("ok")).unionByName(withheld, allowMissingColumns=True)
+    return records.select("record_no", "first_line", "status", *table.schema.names)
+
+
+def export_contact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of one CSV export of all orders on which the guard would find a phone number or an email address."""
+    return line_findings(open_files(*_export_orders(spark, tables_dir))).select("line_no", "rule")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.text import sha256
 from boardpress.jobs.withdrawal import LivePages
 from boardpress.operators.privacy import exposure, guard, sweeps
+from boardpress.sources.output_folder import restore_pages
 from boardpress.sources.scratch import scratch_folder
 from boardpress.sources.warehouse import Warehouse
 
@@ -73,11 +74,12 @@ def person_level_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def withdraw_exposed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take the public pages with personal data out of the live set, and count the accounts to notify."""
+    """Take the public pages with personal data out of the output folder, and count the accounts to notify."""
     tables = Warehouse(spark, tables_dir)
-    live = LivePages(scratch_folder(spark, "live-pages"), scratch_folder(spark, "restricted"), tables.pages)
+    live = LivePages(spark, scratch_folder(spark, "pages"), scratch_folder(spark, "restricted"))
+    restore_pages(tables.pages, live.folder)
     outcomes = live.withdraw_exposed(tables.signups, "sweep").outcomes
-    remaining = live.pages.read().select("dataset", sha256("html").alias("page_sha256"))
+    remaining = live.pages(outcomes).select("dataset", sha256("html").alias("page_sha256"))
     n_accounts = F.when(F.col("action") == "withdrawn", F.zeroifnull("count")).alias("n_accounts")
     return (
         outcomes.join(live.notifications.read().groupBy("dataset").count(), "dataset", "left")

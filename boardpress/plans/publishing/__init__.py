@@ -12,13 +12,16 @@ from boardpress.functions.payload import build_id_at
 from boardpress.jobs import loads
 from boardpress.jobs.build import BuildOptions, build, resume, verify
 from boardpress.jobs.pushes import open_file_store, rebuild_after_push
+from boardpress.jobs.releases import SiteReleases
 from boardpress.jobs.weekly import publish_table
 from boardpress.operators.metrics.orders import unique_orders
-from boardpress.operators.publishing import audits, manifests, previews, snapshots
+from boardpress.operators.publishing import audits, manifests, previews, snapshots, templates
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.plans import schedule
+from boardpress.sources.folders import read_folder, read_in_pieces, write_files
 from boardpress.sources.output_folder import fetch_manifests, restore_pages
 from boardpress.sources.scratch import scratch_folder
+from boardpress.sources.template_folder import write_templates
 from boardpress.sources.warehouse import Warehouse
 
 BOARD_FILTER = "growth"
@@ -35,6 +38,13 @@ def _over_live_pages(tables: Warehouse, built_at: datetime = schedule.BUILD_TIME
     return options
 
 
+def _template_folder(tables: Warehouse) -> str:
+    """A working copy of the templates as HTML files."""
+    folder = scratch_folder(tables.spark, "templates")
+    write_templates(tables.templates, folder)
+    return folder
+
+
 def _has_page() -> Column:
     return F.col("n_bytes").isNotNull()
 
@@ -125,6 +135,27 @@ def build_large_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def release_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build each site from the template and data folders, and switch it over only if all its pages are sound."""
+    tables, data_folder = Warehouse(spark, tables_dir), scratch_folder(spark, "data")
+    write_files(tables.files, data_folder)
+    catalog = Catalog.of(tables, _template_folder(tables))
+    releases = SiteReleases(spark, scratch_folder(spark, "sites"), _over_live_pages(tables).output_folder)
+    boards = releases.release(catalog, read_in_pieces(catalog.sources, data_folder), schedule.BUILD_TIME).outcomes
+
+    earlier = releases.earlier_pages(catalog.boards)
+    sites = boards.select("site", "outcome").distinct()
+    strays = earlier.join(boards, "dataset", "left_anti").join(sites, "site", "left")
+    listed = boards.select("dataset", "site", "outcome", "status").unionByName(strays, allowMissingColumns=True)
+    return listed.join(releases.live_pages(earlier).drop("site"), "dataset", "left")
+
+
+def audit_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files of the template folder are missing, unused or unfit, and how many boards depend on each."""
+    tables = Warehouse(spark, tables_dir)
+    return templates.template_verdicts(tables.boards, tables.sources, read_folder(spark, _template_folder(tables)))
+
+
 def build_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every board and read back the entries of the manifests that the build wrote."""
     tables, options = Warehouse(spark, tables_dir), _into_empty_folder(spark)

@@ -19,7 +19,8 @@ from boardpress.operators import gates
 from boardpress.operators.extracts.records import column_totals
 from boardpress.operators.metrics.orders import daily_market_orders, unique_orders
 from boardpress.plans import schedule
-from boardpress.sources.csv_extracts import read_csv_blocks, read_csv_parts, write_csv_parts
+from boardpress.sources.csv_extracts import read_csv_parts, write_csv_parts
+from boardpress.sources.folders import open_files
 from boardpress.sources.scratch import materialize, scratch_folder
 from boardpress.sources.sql import run_query
 from boardpress.sources.stores import DatasetTable
@@ -43,8 +44,9 @@ def sql_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_query(
         spark,
         MONTHLY_SEGMENTS_QUERY,
-        variables={"d0": f"DATE '{schedule.TRAILING_YEAR_START}'", "d1": "add_months(d0, 12)"},
+        variables={"d0": ":first_day", "d1": "add_months(d0, 12)"},
         tables={"orders": Warehouse(spark, tables_dir).orders},
+        parameters={"first_day": schedule.TRAILING_YEAR_START},
     )
 
 
@@ -112,8 +114,8 @@ def refresh_sql_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def run(as_of: date) -> DataFrame:
         outcomes = refresh_queries(spark, standard_extracts(as_of), folder, named).outcomes
-        blocks = read_csv_blocks(outcomes.select("path"), folder)
-        stored = column_totals(blocks, ["path"], lambda label: label.startswith("n_"))
+        files = open_files(outcomes.select("path"), folder)
+        stored = column_totals(files, ["path"], lambda label: label.startswith("n_"))
         return materialize(
             outcomes.join(stored, "path", "left").select(
                 F.lit(as_of).alias("as_of"),

@@ -9,164 +9,55 @@ from __future__ import annotations
 
 import hashlib
 import math
-import posixpath
-import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boardpress.sources.large_files import OpenFile, chunk_bytes, line_piece
+from boardpress.sources.byte_ranges import ByteSource
+from boardpress.sources.large_files import OpenFile, line_piece
 from boardpress.sources.paths import qualified
 from boardpress.sources.scratch import materialize
+from boardpress.sources.task_folder import TaskFolder
 
-Renderer = Callable[[Iterator[pa.RecordBatch]], Iterable[bytes | pa.Buffer]]
 Reader = Callable[[OpenFile, dict[str, Any]], Iterable[dict[str, Any]]]
+Cutter = Callable[[OpenFile, int, int], bytes | None]
 
-_ESCAPED_FOLDER = ".escaped"
-# Beside a file that is kept under its digest lies one with this suffix, which holds its real path.
-_NAME_SUFFIX = ".name"
-_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 1024
 _BATCH_BYTES = 32 << 20
-_WRITE_BUFFER_BYTES = 64 << 10
 _FILES_PER_TASK = 1000
 _BYTES_PER_TASK = 128 << 20
 _LISTING_SCHEMA = "path string, is_folder boolean"
 
 
-class _Folder:
-    """A folder as a task sees it.
+def run_in_tasks(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+    """Apply an action to every batch of rows, where they are. A retried task applies it again."""
 
-    Paths come from data. One that would leave the folder, alias another path, be refused by the
-    file system or clash with another, as ``a`` does with ``a/b``, is kept under its digest instead.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            action(batch)
+        return iter(())
+
+    rows.mapInArrow(run, "path string").write.format("noop").mode("append").save()
 
-    def __init__(self, uri: str):
-        scheme, _, rest = uri.partition(":")
-        if scheme == "file":
-            self.files, self.root = fs.LocalFileSystem(), "/" + rest.lstrip("/")
-        else:
-            scheme = "s3" if scheme == "s3a" else scheme
-            self.files, self.root = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
-
-    def find(self, path: str) -> fs.FileInfo | None:
-        """The file of that path, if there is one."""
-        places = filter(None, [self._plain(path), self._escaped(path)])
-        return next((info for info in map(self.files.get_file_info, places) if info.is_file), None)
-
-    def put(self, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
-        """Write a draft, then rename it, so that no reader sees half a file."""
-        draft = f"{self.root}/.{uuid.uuid4().hex}.draft"
-        self.files.create_dir(self.root)
-        stream = self.files.open_output_stream(draft, None, _WRITE_BUFFER_BYTES)
-        try:
-            with stream:
-                for piece in pieces:
-                    stream.write(piece)
-            if not self._move_unless_clashing(draft, self._plain(path)):
-                self.files.create_dir(f"{self.root}/{_ESCAPED_FOLDER}")
-                with self.files.open_output_stream(self._escaped(path) + _NAME_SUFFIX, None) as name:
-                    name.write(path.encode())
-                self.files.move(draft, self._escaped(path))
-        except Exception:
-            self.files.delete_file(draft)
-            raise
-
-    def entries(self, path: str, recursive: bool) -> Iterator[dict[str, Any]]:
-        """The ``path`` and ``is_folder`` of what a subfolder holds."""
-        selector = fs.FileSelector(f"{self.root}/{path}".rstrip("/"), recursive=recursive)
-        for info in self.files.get_file_info(selector):
-            found = info.path[len(self.root) + 1 :]
-            if found.startswith(f"{_ESCAPED_FOLDER}/"):
-                if found.endswith(_NAME_SUFFIX):
-                    with self.files.open_input_file(info.path) as name:
-                        yield {"path": name.read().decode(), "is_folder": False}
-            elif info.type in (fs.FileType.File, fs.FileType.Directory) and not _DRAFT.fullmatch(found):
-                yield {"path": found, "is_folder": not info.is_file}
-
-    def _plain(self, path: str) -> str | None:
-        names = path.split("/")
-        is_plain = (
-            all(name not in ("", ".", "..") and len(name.encode()) <= _MAX_NAME_BYTES for name in names)
-            and names[0] != _ESCAPED_FOLDER
-            and not _DRAFT.fullmatch(names[0])
-            and "\0" not in path
-            and len(path.encode()) <= _MAX_PATH_BYTES
-        )
-        return f"{self.root}/{path}" if is_plain else None
-
-    def _escaped(self, path: str) -> str:
-        return f"{self.root}/{_ESCAPED_FOLDER}/{hashlib.sha256(path.encode()).hexdigest()}"
-
-    def _move_unless_clashing(self, draft: str, location: str | None) -> bool:
-        """Clashes are found by trying, which also covers files of earlier runs and of other tasks."""
-        if location is None or self._is_folder(location):
-            return False
-        try:
-            self.files.create_dir(posixpath.dirname(location))
-            self.files.move(draft, location)
-        except OSError:
-            above = (location[: slash.start()] for slash in re.compile("/").finditer(location, len(self.root) + 1))
-            if any(self.files.get_file_info(place).is_file for place in above) or self._is_folder(location):
-                return False
-            raise
-        return True
-
-    def _is_folder(self, location: str) -> bool:
-        return self.files.get_file_info(location).type == fs.FileType.Directory
-
-
-def joined_content(rows: pa.RecordBatch) -> pa.Buffer:
-    """The ``content`` of all the rows, end to end."""
-    content = rows["content"].cast(pa.large_binary())
-    all_in_one = pa.LargeListArray.from_arrays([0, len(content)], content)
-    return pc.binary_join(all_in_one, pa.scalar(b"", content.type))[0].as_buffer()
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-    return map(joined_content, batches)
-
-
-def _runs_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        for path, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            yield path, batch.slice(start, stop - start)
-
-
-def write_files(
-    rows: DataFrame, folder: str, *, order_by: Sequence[str] = (), render: Renderer = _contents
-) -> None:
-    """Add or replace one file per ``path``, leaving the rest of the folder alone.
-
-    Without ``order_by`` each row is a whole file and nothing is shuffled. With it, a file is
-    the ``content`` of all its rows in that order, streamed out without being held in memory.
-    ``render`` can turn a file's batches of rows into bytes in another way. Text is written as
-    UTF-8. A retried task writes the same bytes again, so losing an executor is harmless.
+
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Add or replace one file per ``path, content`` row, leaving the rest of the folder alone.
+
+    Nothing is shuffled, and text is written as UTF-8. A retried task writes the same bytes again,
+    so losing an executor is harmless. ``ordered_files`` writes files that outgrow a row.
     """
     folder_uri = qualified(rows.sparkSession, folder)
-    if order_by:
-        rows = rows.repartition("path").sortWithinPartitions("path", *order_by)
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Folder(folder_uri)
-        for path, runs in groupby(_runs_by_path(batches), key=itemgetter(0)):
-            target.put(path, render(map(itemgetter(1), runs)))
-        return iter(())
+    def write(batch: pa.RecordBatch) -> None:
+        target = TaskFolder(folder_uri)
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            target.put(path, [content.as_buffer()])
 
-    rows.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
+    run_in_tasks(rows.select("path", "content"), write)
 
 
 def scan_files(
@@ -184,13 +75,10 @@ def _scan_in_place(rows: DataFrame, folder: str, read: Reader, schema: str, path
     folder_uri, added = qualified(rows.sparkSession, folder), StructType.fromDDL(schema)
     added_schema, names = to_arrow_schema(added), rows.columns + added.names
 
-    def results(source: _Folder, batch: pa.RecordBatch) -> Iterator[tuple[int, dict[str, Any]]]:
+    def results(source: TaskFolder, batch: pa.RecordBatch) -> Iterator[tuple[int, dict[str, Any]]]:
         for at, row in enumerate(batch.to_pylist()):
-            if info := source.find(row[path_column]):
-                with source.files.open_input_file(info.path) as stream:
-                    yield from ((at, result) for result in read(OpenFile(stream, info.size, info.mtime), row))
-            else:
-                yield at, {}
+            with source.open(row[path_column]) as file:
+                yield from ((at, result) for result in (read(file, row) if file else [{}]))
 
     def widened(batch: pa.RecordBatch, found: list[tuple[int, dict[str, Any]]]) -> pa.RecordBatch:
         owners, values = map(list, zip(*found))
@@ -198,7 +86,7 @@ def _scan_in_place(rows: DataFrame, folder: str, read: Reader, schema: str, path
         return pa.record_batch(batch.take(owners).columns + read_columns, names)
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = _Folder(folder_uri)
+        source = TaskFolder(folder_uri)
         for batch in batches:
             found, n_bytes = [], 0
             for at, result in results(source, batch):
@@ -228,26 +116,39 @@ def fetch_files(rows: DataFrame, folder: str) -> DataFrame:
     return scan_files(rows, folder, whole, "content binary, modified_at timestamp_ntz")
 
 
+def with_digests(rows: DataFrame, folder: str, name: str, path_column: str = "path") -> DataFrame:
+    """Add the SHA-256 of each file as the column ``name``; null if it is absent. A task streams through a file."""
+
+    def digest(file: OpenFile, _: dict[str, Any]) -> list[dict[str, Any]]:
+        state = hashlib.sha256()
+        for chunk in file.chunks():
+            state.update(chunk)
+        return [{name: state.hexdigest()}]
+
+    return scan_files(rows, folder, digest, f"{name} string", path_column)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file under a folder.
+    """The ``path`` of every file under a folder; none if it does not exist yet.
 
     The top two levels are listed one at a time, to share the subfolders among the executors.
     """
     folder_uri = qualified(spark, folder)
 
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+    def descend(folders: DataFrame, recursive: bool) -> DataFrame:
         def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            source = _Folder(folder_uri)
+            source = TaskFolder(folder_uri)
             for batch in batches:
-                yield batch.filter(pc.invert(batch["is_folder"]))
-                for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+                for path in batch["path"].to_pylist():
                     yield pa.RecordBatch.from_pylist(list(source.entries(path, recursive)), batch.schema)
 
-        return materialize(_dealt_out(entries, ["path"], entries.count()).mapInArrow(list_partition, _LISTING_SCHEMA))
+        return materialize(folders.mapInArrow(list_partition, _LISTING_SCHEMA))
 
-    entries = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder")
-    for recursive in (False, False, True):
-        entries = descend(entries, recursive)
+    entries = descend(spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder"), recursive=False)
+    for recursive in (False, True):
+        if n_folders := entries.where("is_folder").count():
+            below = descend(_dealt_out(entries.where("is_folder"), ["path"], n_folders), recursive)
+            entries = entries.where("NOT is_folder").union(below)
     return entries.where("NOT is_folder").select("path").distinct()
 
 
@@ -256,31 +157,44 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(fetch_files(list_files(spark, folder), folder).where(F.col("content").isNotNull()))
 
 
-def read_in_pieces(listed: DataFrame, folder: str) -> DataFrame:
-    """A snapshot of the ``listed`` paths that exist, for a build: ``path, offset, content, is_utf8``.
+def open_files(listed: DataFrame, folder: str, cut: Cutter = OpenFile.read) -> ByteSource:
+    """Those of the ``listed`` files that exist, to be read in ranges. Each ``path`` may be listed once.
 
-    A file of any size is read by many tasks, as the ``line_piece`` of each chunk, and ``is_utf8``
-    holds for the file as a whole. A build scans its files twice; the snapshot makes sure that the
-    bytes published are the bytes screened even if the folder changes meanwhile.
+    Other columns of ``listed`` are kept. Fetching from a file that has been replaced since is an error,
+    so no job mixes two versions. ``cut`` gives the content for a span, or None to drop the span.
     """
 
-    def ranges(file: OpenFile, _: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        for offset in range(0, max(file.size, 1), chunk_bytes()):
-            yield {"offset": offset, "stop": min(offset + chunk_bytes(), file.size), "version": _version(file)}
+    def measure(file: OpenFile, _: dict[str, Any]) -> list[dict[str, Any]]:
+        return [{"size": file.size, "version": _version(file)}]
 
-    def piece(file: OpenFile, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        if _version(file) != row["version"]:
+    def read(file: OpenFile, span: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        if _version(file) != span["version"]:
             yield {}
-        elif (content := line_piece(file, row["offset"], row["stop"])) is not None:
+        elif (content := cut(file, span["start"], span["stop"])) is not None:
             yield {"content": content}
 
-    measured = scan_files(listed.select("path").distinct(), folder, ranges, "offset long, stop long, version string")
-    wanted = materialize(measured.where(F.col("offset").isNotNull()))
-    totals = wanted.agg(F.count("*"), F.zeroifnull(F.sum(F.col("stop") - F.col("offset")))).first()
-    read = _scan_in_place(_dealt_out(wanted, ["path", "offset"], *totals), folder, piece, "content binary", "path")
-    content = F.coalesce("content", F.raise_error(F.concat(F.lit("Replaced while it was being read: "), "path")))
-    is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
-    pieces = materialize(read.select("path", "offset", content.alias("content"), is_utf8.alias("is_utf8")))
+    files = materialize(scan_files(listed, folder, measure, "size long, version string").dropna(subset="size"))
+    n_files, n_bytes, largest = files.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
+
+    def fetch(spans: DataFrame) -> DataFrame:
+        dealt = _dealt_out(spans, ["path", "start"], n_files, n_bytes)
+        replaced = F.raise_error(F.concat(F.lit("Replaced while it was being read: "), "path"))
+        fetched = _scan_in_place(dealt, folder, read, "content binary", "path")
+        return fetched.withColumn("content", F.coalesce("content", replaced))
+
+    return ByteSource(files, largest, fetch)
+
+
+def read_in_pieces(listed: DataFrame, folder: str) -> DataFrame:
+    """A snapshot of the ``listed`` paths that exist, for a build: ``path, offset, content, is_utf8``.
+
+    A file of any size is read by many tasks, as the ``line_piece`` of each chunk, and ``is_utf8``
+    holds for the file as a whole. A build scans its files twice; the snapshot makes sure that the
+    bytes published are the bytes screened even if the folder changes meanwhile.
+    """
+    source = open_files(listed.select("path").distinct(), folder, line_piece)
+    read = source.fetch(source.ranges()).select("path", F.col("start").alias("offset"), "content")
+    pieces = materialize(read.withColumn("is_utf8", F.is_valid_utf8(F.col("content").cast("string"))))
     foreign = materialize(pieces.where("NOT is_utf8").select("path", "is_utf8").distinct())
     return pieces.drop("is_utf8").join(foreign, "path", "left").fillna({"is_utf8": True})
 

@@ -6,7 +6,7 @@ This runs inside tasks. It only finds borders and moves bytes; Spark decodes and
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -37,10 +37,10 @@ class OpenFile:
         count = min(stop, self.size) - start
         return self.stream.read_at(count, start) if count > 0 else b""
 
-    def chunks(self, start: int = 0, stop: int | None = None, multiple_of: int = 1) -> Iterator[bytes]:
+    def chunks(self, start: int = 0, stop: int | None = None) -> Iterator[bytes]:
         """A range of the file, chunk by chunk."""
-        stop, step = self.size if stop is None else stop, max(CHUNK_BYTES // multiple_of, 1) * multiple_of
-        return (self.read(at, min(at + step, stop)) for at in range(start, stop, step))
+        stop = self.size if stop is None else stop
+        return (self.read(at, min(at + CHUNK_BYTES, stop)) for at in range(start, stop, CHUNK_BYTES))
 
     def search(self, pattern: re.Pattern[bytes], start: int, longest: int) -> tuple[int, int]:
         """The span of the first match from ``start`` on, or an empty one at the end of the file.
@@ -67,25 +67,3 @@ def line_piece(file: OpenFile, start: int, stop: int) -> bytes | None:
         return file.read(0, end)
     _, begin = file.search(_END_OF_FILLED_LINE, start, 3)
     return _STAND_IN_HEADER + file.read(begin, end) if begin < end else None
-
-
-def csv_blocks(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """Regroup the chunks of a well-quoted CSV file into blocks of whole records, each under the header."""
-    header, held = b"", b""
-    for chunk in chunks:
-        if end := _last_record_end(held):
-            yield header + held[:end]
-            header, held = header or re.match(rb'(?:[^"\n]+|"[^"]*")*\n', held)[0], held[end:]
-        held += chunk
-    yield header + held
-
-
-def _last_record_end(data: bytes) -> int:
-    """The position after the last line feed outside quotes, or zero."""
-    end, n_quotes = len(data), data.count(b'"')
-    while (line_feed := data.rfind(b"\n", 0, end)) >= 0:
-        n_quotes -= data.count(b'"', line_feed, end)
-        if n_quotes % 2 == 0:
-            break
-        end = line_feed
-    return line_feed + 1

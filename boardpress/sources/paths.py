@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,44 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+def rename_over(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, in place of any file that has it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    (file_system, source), (_, target) = resolve(spark, draft), resolve(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.isDirectory(target):
+        raise ValueError(f"A folder has this name: {path}")
+    # Some file systems replace a file only when they are told to, which takes Hadoop's newer interface.
+    if not file_system.rename(source, target):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
+def claim(spark: SparkSession, place: str, owner: str) -> bool:
+    """Try to become the one ``owner`` of a place, for good. Of any number of writers, exactly one succeeds.
+
+    A folder that holds the owner's name is renamed to the place. That is atomic on HDFS and on local and
+    hierarchical file systems, and a later rename can only land inside the first. Object stores that
+    rename by copying leave a short race.
+    """
+    draft = f"{place}-{uuid.uuid4().hex}"
+    touch(spark, f"{draft}/{owner}")
+    file_system, source = resolve(spark, draft)
+    file_system.rename(source, resolve(spark, place)[1])
+    return owner_of(spark, place) == owner
+
+
+def owner_of(spark: SparkSession, place: str) -> str | None:
+    """Who has claimed a place, if anyone."""
+    file_system, hadoop_path = resolve(spark, place)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return min((entry.getPath().getName() for entry in entries if entry.isFile()), default=None)

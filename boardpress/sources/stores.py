@@ -1,9 +1,13 @@
 """Stored tables that jobs can update safely, on plain Parquet.
 
-Every update is written as a new subfolder and counts once Spark has put its ``_SUCCESS``
-marker there. Nothing is overwritten, so a failed write leaves the table as it was. An update
-carries a label, such as a micro-batch number, and is skipped if that label is already stored,
-which makes a rerun after a stop harmless. A table has one writer at a time.
+Every update is written as a new subfolder and counts once a ``_SUCCESS`` marker is put there.
+Nothing is overwritten, so a failed write leaves the table as it was. An update carries a label,
+such as a micro-batch number, and is skipped if that label is already stored, which makes a
+rerun after a stop harmless.
+
+Updates are numbered. A writer claims its number between writing and marking, and only one can, so
+of two overlapping updates one fails. No lock is ever held: if a writer stops right after its claim,
+the next one finds its rows complete and marks them.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boardpress.functions.text import column_named
 from boardpress.sources import paths
 
 # This many equally sized runs of updates are folded into one, which keeps the number of
@@ -29,6 +34,10 @@ _LABEL = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"v(\d+)-(\d+)-({_LABEL})-[0-9a-f]{{8}}")
 
 
+class ConcurrentUpdate(RuntimeError):
+    """Another writer updated the table first. Nothing of this update was stored."""
+
+
 class _Part(NamedTuple):
     """A subfolder holding the updates numbered ``first`` to ``last``."""
 
@@ -51,10 +60,23 @@ class AppendLog:
         """Whether the update with this label is stored."""
         return self._update(label) is not None
 
+    def version(self) -> int:
+        """The number of the last update, for a writer to base its own on."""
+        parts = self._live_parts()
+        latest = parts[-1].last if parts else 0
+        while claimed := paths.owner_of(self.spark, self._claim_of(latest + 1)):
+            paths.touch(self.spark, f"{self.folder}/{claimed}/_SUCCESS")
+            latest += 1
+        return latest
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Store ``rows`` unless the label is taken, and return the rows stored under it."""
         self._commit(rows, label, deleted=F.lit(False))
-        return self._scan([self._update(label)]).select(*self.schema.names)
+        return self.update(label)
+
+    def update(self, label: str) -> DataFrame:
+        """The rows stored under a label that the table ``has``."""
+        return self._scan([self._update(label)]).drop("_version", "_deleted")
 
     def is_blank(self, before: str | None = None) -> bool:
         """Whether no update is stored, or none was before the one labelled ``before``."""
@@ -66,7 +88,7 @@ class AppendLog:
         ``only`` is applied to each update before they are merged, so the rest of the table is never
         shuffled. In a table with keys it must keep or drop all the rows of a key.
         """
-        return self._current(self._live_parts(before), only).select(*self.schema.names)
+        return self._current(self._live_parts(before), only).select(*map(column_named, self.schema.names))
 
     def compact(self) -> None:
         """Rewrite the whole table as one subfolder, after which reads are plain scans."""
@@ -112,16 +134,16 @@ class AppendLog:
                 covered_from = part.first
         return live[::-1]
 
-    def _commit(self, rows: DataFrame, label: str, deleted: Column) -> None:
+    def _commit(self, rows: DataFrame, label: str, deleted: Column, based_on: int | None = None) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        latest = self.version()
         if self.has(label):
             return
-        parts = self._live_parts()
-        version = parts[-1].last + 1 if parts else 1
-        self._fold(parts[1:][-FOLD_AFTER:])
+        version = 1 + (latest if based_on is None else based_on)
+        self._fold(self._live_parts()[1:][-FOLD_AFTER:])
         stored = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema),
+            *(column_named(field.name).cast(field.dataType) for field in self.schema),
             F.lit(version).cast("long").alias("_version"),
             deleted.alias("_deleted"),
         )
@@ -133,9 +155,18 @@ class AppendLog:
             self._fold(self._live_parts()[1:][-FOLD_AFTER:])
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> None:
-        path = f"{self.folder}/v{first:08d}-{last:08d}-{label}-{uuid.uuid4().hex[:8]}"
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        rows.write.option(marker, "true").parquet(path)
+        name = f"v{first:08d}-{last:08d}-{label}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{name}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        # Folding several updates needs no claim, since anyone who folds them writes the same rows.
+        if first == last and not paths.claim(self.spark, self._claim_of(last), name):
+            file_system, own_folder = paths.resolve(self.spark, path)
+            file_system.delete(own_folder, True)
+            raise ConcurrentUpdate(f"Another writer made update {last} of {self.folder} first; run this one again.")
+        paths.touch(self.spark, f"{path}/_SUCCESS")
+
+    def _claim_of(self, version: int) -> str:
+        return f"{self.folder}/_claims/_{version:08d}"
 
 
 class DatasetTable(AppendLog):
@@ -148,14 +179,20 @@ class DatasetTable(AppendLog):
         self.key = list(key)
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, *, delete_where: Column | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        delete_where: Column | None = None,
+        based_on: int | None = None,
     ) -> None:
         """Add or replace the keys in ``rows``; those matching ``delete_where`` are dropped.
 
-        Only ``rows`` is written, however large the table is.
+        Only ``rows`` is written, however large the table is. ``ConcurrentUpdate`` is raised if another
+        update has been made since the ``version`` that this one is ``based_on``, by default the current one.
         """
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._commit(rows, label or uuid.uuid4().hex, deleted)
+        self._commit(rows, label or uuid.uuid4().hex, deleted, based_on)
 
     def _current(self, parts: Sequence[_Part], only: RowFilter | None = None) -> DataFrame:
         # The first part is usually by far the largest. It is only filtered, never regrouped.

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from boardpress.session import build_session
+from boardpress.sources import large_files
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_warehouse
 
@@ -36,6 +37,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def chunks_of(monkeypatch):
+    """Set the size of a chunk, so that small files are treated as large ones."""
+
+    def choose(size):
+        monkeypatch.setattr(large_files, "CHUNK_BYTES", size)
+        return size
+
+    return choose
+
+
 def _generated(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the warehouses sf0.01 and sf0.1.", pytrace=False)

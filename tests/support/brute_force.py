@@ -451,6 +451,24 @@ class _Publishing(_Tables):
                 age = "new" if html else "old" if board.dataset in self._pages else "none"
                 yield board.dataset, len(paths), status, n_rows, age, plain.digest(self._live(board, html))
 
+    def release_sites(self):
+        boards, outcomes = self._rows("boards"), {}
+        for site, own in _grouped((board.site, board) for board in boards).items():
+            built = [(board, *self._built(board, self._files)) for board in own]
+            if any(html is None for *_, html in built):
+                outcomes[site] = "build_failed"
+            else:
+                has_findings = any(self._audit(board, html) for board, *_, html in built)
+                outcomes[site] = "audit_failed" if has_findings else "released"
+            for board, status, _, html in built:
+                live = html if outcomes[site] == "released" else self._pages.get(board.dataset)
+                yield board.dataset, site, outcomes[site], status, plain.digest(live)
+        for dataset in self._pages.keys() - {board.dataset for board in boards}:
+            prefix, slash, _ = dataset.partition("/")
+            site = prefix if slash and prefix in outcomes else None
+            live = None if outcomes.get(site) == "released" else self._pages[dataset]
+            yield dataset, site, outcomes.get(site), None, plain.digest(live)
+
     def build_manifest(self):
         listed = Counter()
         for board in sorted(self._rows("boards"), key=lambda board: board.board_ord):

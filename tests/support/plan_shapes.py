@@ -39,7 +39,7 @@ def refusing_scale_hazards():
 
 @contextmanager
 def measuring(spark):
-    """Measure the jobs inside the block: the rows shuffled, those of the largest join, and the plans written."""
+    """Measure the jobs inside the block: what they shuffle, the rows that each join makes, and the plans written."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     work, start_writing = SimpleNamespace(n_shuffled=0, plans=[]), DataFrameWriter.__init__
 
@@ -54,9 +54,10 @@ def measuring(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    attempts = list(map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)))
     work.n_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
-    work.most_joined = max(_join_sizes(spark, group), default=0)
+    work.n_bytes_shuffled = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+    work.join_sizes = _join_sizes(spark, group)
 
 
 def _join_sizes(spark, description):

@@ -2,27 +2,25 @@
 
 import base64
 import json
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from boardpress.functions.payload import build_id_at
 from boardpress.jobs import pushes
 from boardpress.jobs.build import BuildOptions, NoBoardSelected, build, resume, verify
 from boardpress.jobs.report import RunFailed
-from boardpress.operators.publishing.assembly import render_page
 from boardpress.operators.publishing.audits import inspect_pages
 from boardpress.operators.publishing.catalog import Catalog
 from boardpress.operators.publishing.manifests import manifest_entries, parse_manifests
-from boardpress.sources import large_files
+from boardpress.operators.publishing.page_files import inspect_folder
 from boardpress.sources.folders import read_in_pieces, write_files
-from boardpress.sources.output_folder import fetch_manifests, inspect_folder, read_build_ids
+from boardpress.sources.output_folder import fetch_manifests, read_build_ids
 from tests.support import plain
 from tests.support.odd_tables import HEADER, TEMPLATE, metric_csv, page_with
+from tests.support.plan_shapes import refusing_scale_hazards
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
 BUILD_ID = "20260901-000000"
@@ -130,7 +128,7 @@ def test_a_push_that_stopped_before_its_build_is_completed_by_a_rerun(spark, cat
     assert folder_contents(options.output_folder) == after
 
 
-def test_a_build_in_tiny_chunks_equals_one_from_whole_files(spark, catalog, options, tmp_path, monkeypatch):
+def test_a_build_in_tiny_chunks_equals_one_from_whole_files(spark, catalog, options, tmp_path, chunks_of):
     rows = "".join(f"{n},똠\r{n}\r\n" + "\n" * (n % 3) for n in range(12))
     # The corrupted files are made up for the test.
     files = {
@@ -150,7 +148,7 @@ def test_a_build_in_tiny_chunks_equals_one_from_whole_files(spark, catalog, opti
     whole = build(catalog, files_frame(spark, files), options)
     assert set(statuses(whole).values()) == {"ok", "undecodable", "empty", "pii", "no_rows", "missing"}
 
-    monkeypatch.setattr(large_files, "CHUNK_BYTES", 7)
+    chunks_of(7)
     data, out = str(tmp_path / "data"), str(tmp_path / "chunked")
     write_files(files_frame(spark, files), data)
     chunked = build(catalog, read_in_pieces(catalog.sources, data), replace(options, output_folder=out))
@@ -215,12 +213,23 @@ def test_each_audit_check(spark):
     assert report.n_failures == len(expected)
 
 
-@given(st.lists(st.binary(max_size=9), max_size=8))
-def test_streamed_base64_equals_that_of_the_whole(chunks):
-    data = [{"slot": 1, "content": chunk} for chunk in chunks]
-    pieces = [{"slot": 0, "content": b"<"}, *data, {"slot": 2, "content": b">"}]
-    batches = pa.Table.from_pylist(pieces).to_batches(max_chunksize=3)
-    assert b"".join(render_page(iter(batches))) == b"<" + base64.b64encode(b"".join(chunks)) + b">"
+def test_base64_in_pieces_equals_that_of_the_whole_at_every_marker(spark, options, chunks_of):
+    chance = random.Random(chunks_of(4))
+    bodies = {str(length): "é" * (length // 2) + "x" * (length % 2) for length in range(7)}
+    lists = {f"page{number}": ["6", *chance.choices(list(bodies), k=number % 7)] for number in range(14)}
+    sources = [(name, 3 * at - 5, path) for name, paths in lists.items() for at, path in enumerate(paths)]
+    catalog = Catalog(
+        frame(spark, [(name, "s", at, "twice") for at, name in enumerate(lists)], "boards"),
+        frame(spark, sources, "board_sources"),
+        frame(spark, [("twice", "__BAKED_CSV__<__BUILD_ID__>__BAKED_CSV__")], "board_templates"),
+    )
+    with refusing_scale_hazards():
+        build(catalog, files_frame(spark, {path: f"h\n{body}" for path, body in bodies.items()}), options)
+    written = folder_contents(options.output_folder)
+    for name, paths in lists.items():
+        payload = base64.b64encode("".join(f"{line}\n" for line in ["h", *map(bodies.get, paths)] if line).encode())
+        assert written[name] == payload + f"<{BUILD_ID}>".encode() + payload
+    assert [board["src"] for board in json.loads(written["_manifests/s.json"])["boards"]] == list(lists.values())
 
 
 def test_a_build_id_is_in_utc():

@@ -6,13 +6,14 @@ import pytest
 
 from boardpress.jobs.history import FigureHistory
 from boardpress.jobs.incremental import StoredFirstOrders, StoredGrowthStates, StoredScorecard
-from boardpress.jobs.withdrawal import LivePages
+from boardpress.jobs.withdrawal import NOTICE, LivePages
 from boardpress.operators import skew
 from boardpress.session import temporary_settings
+from boardpress.sources.output_folder import restore_pages
 from boardpress.sources.stores import AppendLog
 from tests.support.odd_tables import HEADER, page_with
 from tests.support.plan_shapes import measuring
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_same_rows, folder_contents, frame, tuples
 
 
 def orders(spark, start, stop, n_customers):
@@ -78,7 +79,8 @@ def test_a_withdrawal_that_stops_after_every_write_ends_complete(spark, tmp_path
     pages |= {"mail": listing(["a@example.test"]), "blank": ""}
     accounts = [{"user_id": n, "email": "a@example.test" if n < 102 else None} for n in range(100, 120)]
     signups, published = frame(spark, accounts, "signups"), frame(spark, pages.items(), "dataset string, html string")
-    live = LivePages(str(tmp_path / "live"), str(tmp_path / "locked"), published)
+    live = LivePages(spark, str(tmp_path / "live"), str(tmp_path / "locked"))
+    restore_pages(published, live.folder)
     write = AppendLog._write
 
     def write_and_crash(*args):
@@ -89,8 +91,17 @@ def test_a_withdrawal_that_stops_after_every_write_ends_complete(spark, tmp_path
     for _ in range(3):
         with pytest.raises(OSError, match="crashed"):
             live.withdraw_exposed(signups, "sweep")
+        assert dict(tuples(live.pages())) == pages
+    # As if one more run had stopped between its two pages.
+    (tmp_path / "live" / "ten").write_text(NOTICE)
     actions = dict(tuples(live.withdraw_exposed(signups, "sweep").outcomes))
     assert actions == {"nine": "kept", "ten": "withdrawn", "mail": "withdrawn", "blank": "unchecked"}
-    assert_same_rows(live.pages.read(), [(name, pages[name]) for name in ("nine", "blank")])
+    assert_same_rows(live.pages(), [(name, pages[name]) for name in ("nine", "blank")])
     assert_same_rows(live.quarantine.read(), [(name, pages[name]) for name in ("ten", "mail")])
     assert_same_rows(live.notifications.read(), [("mail", 100), ("mail", 101), *(("ten", n) for n in range(100, 110))])
+    left = {name: html.encode() for name, html in (pages | {"ten": NOTICE, "mail": NOTICE}).items()}
+    assert folder_contents(live.folder) == left
+
+    (tmp_path / "live" / "mail").write_text("rebuilt")
+    live.withdraw_exposed(signups, "sweep")
+    assert folder_contents(live.folder) == left | {"mail": b"rebuilt"}

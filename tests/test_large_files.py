@@ -1,59 +1,146 @@
-"""Reading in chunks gives what reading whole does, wherever the chunks are cut. The broken pages are made up."""
+"""Reading in ranges gives what reading whole does, wherever the ranges are cut. The broken files are made up."""
 
 import base64
 import csv
 import io
-from unittest.mock import patch
+import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from boardpress.functions.payload import PAGE_MARKS
-from boardpress.sources import large_files
-from boardpress.sources.large_files import OpenFile, csv_blocks, line_piece
-from boardpress.sources.output_folder import page_facts
+from boardpress.operators.extracts.borders import record_blocks
+from boardpress.operators.extracts.decoding import file_lines
+from boardpress.operators.extracts.records import column_totals, numbered_records, read_by_position
+from boardpress.operators.publishing.page_files import inspect_folder, open_page_data
+from boardpress.sources.folders import open_files
+from boardpress.sources.large_files import OpenFile, line_piece
 from tests.support import plain
+from tests.support.odd_tables import page_with
+from tests.support.plan_shapes import measuring, refusing_scale_hazards
+from tests.support.tables import assert_same_rows, frame, tuples
 
-CHUNK_SIZES = st.integers(1, 60)
-PAYLOADS = [base64.b64encode("똠,a\n".encode() * 7 + end).decode() for end in (b"", b"b", b"bc", b"\xeb\x98", b"\xff")]
-PAGE_PARTS = [*PAGE_MARKS, *PAYLOADS, *(f"}})('{payload}" for payload in PAYLOADS), "})('", "=", "A", "é", *["')"] * 5]
+PAYLOADS = [base64.b64encode("똠,😀\n".encode() * 4 + end).decode() for end in (b"", b"b", b"bc", b"\xeb\x98", b"\x80")]
+PAYLOADS += [base64.b64encode(b"\x98" + b"a\n" * 16).decode(), "A" * 36, "A" * 39, "A" * 40, "QQ==" + "A" * 40]
+PAGE_PARTS = [*PAGE_MARKS, *(f"}})('{payload}{end}" for payload in PAYLOADS for end in ("", "')", "')"))]
+PAGE_PARTS += ["})('", "})(", "'", "=", "A", "é", PAYLOADS[0], *["')"] * 5]
 
 
-def opened(data):
-    return OpenFile(pa.BufferReader(data), len(data))
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Write files into the test's folder and list their paths."""
 
+    def store(files):
+        for path, content in files.items():
+            (tmp_path / path).write_bytes(content)
+        return frame(spark, [(path,) for path in files], "path string")
+
+    return store
+
+
+def in_any_encoding(chance, text):
+    content = text.encode(chance.choice(["utf-8", "utf-8-sig", "cp949"]), "ignore")
+    return content + chance.choices([b"", b"\xff", "\n똠".encode("cp949")], [10, 1, 1])[0]
+
+
+def random_csv(chance):
+    def field():
+        text = "".join(chance.choices(['"', ",", "\n", "\r\n", "\r", "a", "똠", "é", "﻿"], k=chance.randint(0, 5)))
+        needs_quotes = any(character in text for character in '",\n') or chance.random() < 0.2
+        return '"' + text.replace('"', '""') + '"' if needs_quotes and chance.random() < 0.97 else text
+
+    records = (",".join(field() for _ in range(chance.randint(1, 3))) for _ in range(chance.randint(1, 8)))
+    text = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + record for record in records)
+    return in_any_encoding(chance, text[chance.randint(0, 2) :] + chance.choice(["", "\r\n", "\n" * 12]))
+
+
+@pytest.mark.parametrize("size", [5, 64])
+def test_the_facts_of_a_page(stored, tmp_path, chunks_of, size):
+    chance = random.Random(chunks_of(size))
+    pages = {str(n): "".join(chance.choices(PAGE_PARTS, k=chance.randint(0, 6))) for n in range(300)}
+    names = stored({name: html.encode() for name, html in pages.items()}).toDF("dataset")
+    with refusing_scale_hazards():
+        facts = inspect_folder(names, str(tmp_path))
+    expected = []
+    for name, html in pages.items():
+        text, marks = plain.page_text(html), " ".join(sorted(mark for mark in PAGE_MARKS if mark in html))
+        n_rows = None if text is None else text.count("\n") - 1
+        expected.append((name, plain.size(html), plain.digest(html), marks, bool(plain.payload_of(html)), n_rows))
+    assert {row[4:] for row in expected} >= {(False, None), (True, None), (True, -1), (True, 3)}
+    marks = F.array_join(F.sort_array("marks"), " ")
+    assert_same_rows(facts.select("dataset", "n_bytes", "page_sha256", marks, "has_payload", "payload_rows"), expected)
+
+
+def test_the_lines_of_a_file(stored, tmp_path, chunks_of):
+    chance, letters = random.Random(chunks_of(3)), ["a", "똠", "é", " ", "\r", "\r\n", "\n", "\n" * 7, "﻿"]
+    texts = ("".join(chance.choices(letters, k=chance.randint(0, 14))) for _ in range(400))
+    files = {str(n): in_any_encoding(chance, text) for n, text in enumerate([*texts, "\n" * 20, "\r\n" * 9])}
+    with refusing_scale_hazards():
+        lines = file_lines(open_files(stored(files), str(tmp_path)))
+    assert_same_rows(lines, [(path, *line) for path in files for line in enumerate(plain.lines(files[path]))])
 
-@settings(max_examples=500)
-@given(st.lists(st.sampled_from(PAGE_PARTS), max_size=9).map("".join), CHUNK_SIZES)
-def test_the_facts_of_a_page(html, size):
-    with patch.object(large_files, "CHUNK_BYTES", size):
-        facts = page_facts(opened(html.encode()))
-    text = plain.page_text(html)
-    assert facts == {
-        "n_bytes": plain.size(html),
-        "page_sha256": plain.digest(html),
-        "marks": sorted(mark for mark in PAGE_MARKS if mark in html),
-        "has_payload": plain.payload_of(html) is not None,
-        "payload_rows": None if text is None else text.count("\n") - 1,
-    }
+
+@pytest.mark.parametrize("size", [2, 19])
+def test_the_records_of_a_file_and_the_lines_they_start_on(stored, tmp_path, chunks_of, size):
+    chance, expected = random.Random(chunks_of(size)), set()
+    files = {str(n): random_csv(chance) for n in range(300)}
+    for path, content in files.items():
+        line_no, lines = 0, plain.lines(content)
+        for record_no, fields in enumerate(plain.records(content)):
+            line_no = next(at for at in range(line_no, len(lines)) if lines[at])
+            expected.add((path, None, record_no, line_no, "|".join(fields)))
+            line_no += "".join(fields).count("\n") + 1
+        if not plain.records(content):
+            expected.add((path, plain.fault(content) or "badly_quoted", None, None, None))
+    assert {row[1] for row in expected} == {None, "undecodable", "empty", "badly_quoted"}
+
+    with refusing_scale_hazards():
+        records = numbered_records(open_files(stored(files), str(tmp_path)))
+    found = tuples(records.withColumn("fields", F.array_join("fields", "|")))
+    assert set(found) == expected
+    assert sum(row[1] is None for row in found) == sum(row[1] is None for row in expected)
+
+
+def test_stray_quotes_do_not_turn_a_file_into_one_block(stored, tmp_path, chunks_of):
+    rows = b"1,2\n" * 500
+    files = {"unclosed": b'a,"b\n' + rows, "inches": b'a,5" pipe\n' + rows + b'b,7" pipe\n'}
+    size = chunks_of(50)
+    blocks = record_blocks(open_files(stored(files), str(tmp_path)))
+    assert blocks.agg(F.max(F.col("stop") - F.col("start"))).first()[0] <= 2 * size
+
+
+def test_many_tasks_share_one_export_and_one_page_and_shuffle_none_of_their_bytes(spark, stored, tmp_path, chunks_of):
+    chance, text = random.Random(chunks_of(200_000)), io.StringIO()
+    records = [[str(n), f'{chance.randbytes(90).hex()}\n"{chance.randbytes(90).hex()}"'] for n in range(20_000)]
+    csv.writer(text, lineterminator="\n").writerows([["n", "note"], *records])
+    names = stored({"export": text.getvalue().encode(), "page": page_with(text.getvalue()).encode()})
+    page = names.where("path = 'page'").toDF("dataset")
+    with measuring(spark) as work:
+        rows = read_by_position(open_files(names.where("path = 'export'"), str(tmp_path)), ["n", "note"])
+        rows = rows.select("n", "note", F.spark_partition_id().alias("task")).toArrow()
+        (facts,) = inspect_folder(page, str(tmp_path), digests=False).collect()
+        totals = tuples(column_totals(open_page_data(page, str(tmp_path)), ["dataset"], lambda label: label == "n"))
+    assert_same_rows(rows.drop_columns("task"), records)
+    assert len(rows["task"].unique()) >= min(spark.sparkContext.defaultParallelism, 4)
+    assert facts.payload_rows == 40_000 and totals == [("page", "n,note", 20_000, sum(range(20_000)))]
+    assert work.n_bytes_shuffled < len(text.getvalue()) / 10
+
+
+def test_a_file_that_is_replaced_between_two_passes_is_an_error(stored, tmp_path):
+    source = open_files(stored({"f": b"old"}), str(tmp_path))
+    stored({"f": b"newer"})
+    with pytest.raises(Exception, match="Replaced while it was being read: f"):
+        file_lines(source).collect()
 
 
 @settings(max_examples=500)
 @given(st.text("a똠 \r\n\n﻿", max_size=40), st.integers(1, 9))
 def test_the_pieces_of_a_file_merge_to_its_lines(text, size):
     data = f"\nheader{text}".encode()
-    pieces = [line_piece(opened(data), at, at + size) for at in range(0, len(data), size)]
+    file = OpenFile(pa.BufferReader(data), len(data))
+    pieces = [line_piece(file, at, at + size) for at in range(0, len(data), size)]
     first, *later = (plain.lines(piece) for piece in pieces if piece is not None)
     assert first + [line for lines in later for line in lines[1:]] == plain.lines(data)
-
-
-@given(st.lists(st.lists(st.text('a똠",\n', max_size=5), min_size=2, max_size=2), min_size=1), CHUNK_SIZES)
-def test_csv_blocks_hold_whole_records_under_the_header(records, size):
-    text = io.StringIO()
-    csv.writer(text, lineterminator="\n").writerows(records)
-    with patch.object(large_files, "CHUNK_BYTES", size):
-        blocks = list(csv_blocks(opened(text.getvalue().encode()).chunks()))
-    tables = [list(csv.reader(io.StringIO(block.decode()))) for block in blocks]
-    assert all(table[0] == records[0] for table in tables)
-    assert [record for table in tables for record in table[1:]] == records[1:]

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from boardpress.jobs import loads
+from boardpress.jobs import loads, refresh
 from boardpress.jobs.build import BuildOptions
 from boardpress.jobs.refresh import ExtractVariables, refresh_markets, refresh_table, save_extracts
 from boardpress.jobs.sql_extracts import SqlExtract, refresh_queries
@@ -16,9 +16,8 @@ from boardpress.jobs.weekly import publish_table, run_weekly
 from boardpress.operators.metrics.first_orders import cohort_rates
 from boardpress.operators.metrics.growth import growth_scoreboard
 from boardpress.operators.metrics.scorecard import scorecard
-from boardpress.sources import large_files
 from boardpress.sources.csv_extracts import as_csv_records
-from boardpress.sources.stores import DatasetTable
+from boardpress.sources.stores import ConcurrentUpdate, DatasetTable
 from boardpress.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.odd_tables import HEADER, metric_csv, page_with
@@ -69,6 +68,21 @@ def test_only_results_of_ten_rows_replace_their_stored_dataset(spark, tmp_path):
         assert_same_rows(table.read(), tuples(results(spark, SIZES | {"none": 12, "nine": 12})))
 
 
+def test_a_slow_refresh_fails_instead_of_burying_one_that_overtook_it(spark, tmp_path, monkeypatch):
+    slow, fast = results(spark, {"many": 11}), results(spark, {"many": 12})
+    table, count = DatasetTable(spark, str(tmp_path), slow.schema, ["path"]), refresh.count_expected
+
+    def count_while_overtaken(*given):
+        monkeypatch.undo()
+        refresh_table(DatasetTable(spark, table.folder, fast.schema, ["path"]), fast, expected_paths(spark))
+        return count(*given)
+
+    monkeypatch.setattr(refresh, "count_expected", count_while_overtaken)
+    with pytest.raises(ConcurrentUpdate):
+        refresh_table(table, slow, expected_paths(spark))
+    assert_same_rows(table.read(), tuples(fast))
+
+
 def test_the_weekly_run_publishes_each_markets_own_tables(spark, odd_dir, tmp_path):
     tables = Warehouse(spark, odd_dir)
     options = BuildOptions(str(tmp_path / "out"), datetime(2026, 9, 1))
@@ -128,8 +142,8 @@ def test_a_short_or_broken_sql_extract_keeps_its_file_and_stops_no_other(spark,
 
 
 @pytest.mark.parametrize(("count", "outcome"), [(40, ("ok", 120, 780)), (0, ("no_rows", None, None))])
-def test_a_table_is_published_and_totalled_in_tiny_chunks(spark, tmp_path, monkeypatch, count, outcome):
-    monkeypatch.setattr(large_files, "CHUNK_BYTES", 11)
+def test_a_table_is_published_and_totalled_in_tiny_chunks(spark, tmp_path, chunks_of, count, outcome):
+    chunks_of(11)
     rows = frame(spark, [(-n, '똠,"\n\n9', n) for n in range(count)], "position int, note string, n int")
     options = BuildOptions(str(tmp_path / "out"), datetime(2026, 9, 1))
     (row,) = publish_table(rows, "all", "position", "n", str(tmp_path / "data"), options).outcomes.collect()

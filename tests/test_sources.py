@@ -1,5 +1,7 @@
 """Folders of named files, CSV sinks, SQL extracts and scratch space."""
 
+import re
+from contextlib import nullcontext
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,18 +10,21 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from boardpress.session import temporary_settings
 from boardpress.sources import paths
 from boardpress.sources.csv_extracts import (
     as_csv_records,
     read_csv_parts,
     stage_records,
+    write_csv_file,
     write_csv_files,
     write_csv_parts,
 )
-from boardpress.sources.folders import fetch_files, joined_content, read_folder, write_files
+from boardpress.sources.folders import fetch_files, read_folder, write_files
+from boardpress.sources.large_files import OpenFile
+from boardpress.sources.ordered_files import write_in_order
 from boardpress.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from boardpress.sources.sql import run_query
+from tests.support.plan_shapes import measuring, physical_plan
 from tests.support.tables import assert_same_rows, files_frame, folder_contents, frame, tuples
 
 BOM = b"\xef\xbb\xbf"
@@ -46,37 +51,53 @@ def test_a_path_from_the_data_cannot_leave_the_folder(spark, tmp_path):
         assert_same_rows(read.select("path", "content"), [(path, path.encode()) for path in names])
 
 
-def test_pieces_are_written_in_order_and_other_files_stay(spark, tmp_path):
-    (tmp_path / "other").write_text("kept")
-    (tmp_path / "f0").write_text("replaced")
-    pieces = spark.range(1000).selectExpr("concat('f', id % 2) AS path", "-id AS position", "id || ' ' AS content")
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        write_files(pieces, str(tmp_path), order_by=["position"])
-    expected = {f"f{odd}": "".join(f"{n} " for n in range(998 + odd, -1, -2)).encode() for odd in (0, 1)}
-    assert folder_contents(tmp_path) == {"other": b"kept", **expected}
+def numbers_in_files(spark, path):
+    return spark.range(1000).selectExpr(f"{path} AS path", "-id AS position", "id || ' ' AS content")
 
 
-def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
-    def breaks_halfway(_):
-        yield b"half"
-        raise OSError("disk full")
+def write_by_position(pieces, folder):
+    write_in_order(materialize(pieces), str(folder), ["position"], run=F.shiftright("position", 4))
 
-    (tmp_path / "f").write_text("old")
-    with pytest.raises(PythonException, match="disk full"):
-        write_files(files_frame(spark, {"f": "new"}), str(tmp_path), render=breaks_halfway)
-    assert folder_contents(tmp_path) == {"f": b"old"}
 
+def counting_down(start, stop):
+    return "".join(f"{n} " for n in range(start - 1, stop - 1, -1)).encode()
 
-def test_a_task_lost_in_mid_file_is_retried_to_the_same_bytes(spark, tmp_path):
-    def lost_at_first(batches):
-        for batch in batches:
-            yield joined_content(batch)
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("executor lost")
 
-    pieces = spark.range(5).selectExpr("'f' AS path", "id", "string(id) AS content")
-    write_files(pieces, str(tmp_path), order_by=["id"], render=lost_at_first)
-    assert folder_contents(tmp_path) == {"f": b"01234"}
+def test_pieces_of_small_and_large_files_are_written_in_order_and_other_files_stay(spark, tmp_path, chunks_of):
+    chunks_of(300)
+    (tmp_path / "other").write_text("kept")
+    (tmp_path / "large").write_text("replaced")
+    write_by_position(numbers_in_files(spark, "if(id < 50, 'small', 'large')"), tmp_path)
+    expected = {"other": b"kept", "small": counting_down(50, 0), "large": counting_down(1000, 50)}
+    assert folder_contents(tmp_path) == expected
+
+
+def test_files_are_joined_on_a_path_that_only_spark_can_open(spark, tmp_path, chunks_of):
+    chunks_of(300)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.extracts.link./data", tmp_path.as_uri())
+    (tmp_path / "large").write_text("replaced")
+    write_by_position(numbers_in_files(spark, "if(id < 50, 'new/작은 [1].csv', 'large')"), "viewfs://extracts/data")
+    written = {path: content for path, content in folder_contents(tmp_path).items() if not path.endswith(".crc")}
+    assert written == {"new/작은 [1].csv": counting_down(50, 0), "large": counting_down(1000, 50)}
+    with pytest.raises(ValueError, match="inside the folder"):
+        write_by_position(numbers_in_files(spark, "'../up'"), "viewfs://extracts/data")
+
+
+@pytest.mark.parametrize(("n_failures", "content"), [(1, counting_down(1000, 0)), (2, b"old")], ids=["once", "always"])
+def test_a_copy_that_breaks_in_mid_file_is_retried_or_leaves_the_old_file(
+    spark, tmp_path, chunks_of, monkeypatch, n_failures, content
+):
+    def breaking_after_one(file, start, stop):
+        yield file.read(start, stop)
+        if TaskContext.get().attemptNumber() < n_failures:
+            raise OSError("disk full")
+
+    chunks_of(1000)
+    monkeypatch.setattr(OpenFile, "chunks", breaking_after_one)
+    (tmp_path / "f").write_text("old")
+    with pytest.raises(PythonException, match="disk full") if content == b"old" else nullcontext():
+        write_by_position(numbers_in_files(spark, "'f'"), tmp_path)
+    assert folder_contents(tmp_path) == {"f": content}
 
 
 def test_large_files_are_fetched_in_several_batches(spark, tmp_path):
@@ -111,6 +132,25 @@ def test_a_csv_file_of_many_chunks_keeps_its_order(spark, tmp_path):
     assert folder_contents(tmp_path) == {"n.csv": BOM + b"n\n" + b"".join(b"%d\n" % n for n in range(30_000))}
 
 
+def test_a_large_csv_file_is_sorted_and_joined_part_by_part(spark, tmp_path, chunks_of):
+    chunks_of(10_000)
+    rows = spark.range(30_000).selectExpr("29999 - id AS n").repartition(5)
+    with measuring(spark) as work:
+        write_csv_file(rows, str(tmp_path), "n.csv", ["n"], ["n"], line_end="\r\n")
+    assert folder_contents(tmp_path) == {"n.csv": BOM + b"n\r\n" + b"".join(b"%d\r\n" % n for n in range(30_000))}
+    assert any(re.search(r"hashpartitioning\(path#\d+, part#", plan) for plan in work.plans)
+
+
+def test_a_parameter_is_a_literal_whatever_it_holds_and_its_filter_reaches_the_scan(spark):
+    hostile = "it's' OR 1=1 -- {labels} \\ :n"
+    labels = materialize(frame(spark, [(hostile, 1), ("other", 2)], "label string, n int"))
+    query = "SELECT n, shout FROM {labels} WHERE label = :label AND n < doubled"
+    variables = {"doubled": "2 * :n", "shout": ":label || '!'"}
+    result = run_query(spark, query, variables, {"labels": labels}, parameters={"label": hostile, "n": 3})
+    assert tuples(result) == [(1, hostile + "!")]
+    assert f"EqualTo(label,{hostile}), LessThan(n,6)" in physical_plan(result)
+
+
 def test_braces_in_a_query_are_left_alone(spark):
     query = "SELECT id, '{}{other}{{' FROM {numbers} WHERE string(id) RLIKE '[0-9]{4}'"
     assert tuples(run_query(spark, query, tables={"numbers": spark.range(1001)})) == [(1000, "{}{other}{{")]

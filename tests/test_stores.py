@@ -1,12 +1,14 @@
 """Stored tables: updates, reruns, failed writes and folding."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from boardpress.sources import stores
-from boardpress.sources.stores import AppendLog, DatasetTable, KeyedTable
+from boardpress.sources import paths, stores
+from boardpress.sources.stores import AppendLog, ConcurrentUpdate, DatasetTable, KeyedTable
 from tests.support.tables import assert_same_rows, frame, tuples
 
 SCHEMA = "k string, v int"
@@ -48,6 +50,37 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(spark, table):
     assert tuples(table.read()) == [("0", 5)]
 
 
+def test_of_many_writers_that_claim_a_place_at_once_exactly_one_gets_it(spark, tmp_path):
+    together = Barrier(6)
+
+    def claim_all(owner):
+        return [together.wait() >= 0 and paths.claim(spark, f"{tmp_path}/{place}", owner) for place in range(20)]
+
+    with ThreadPoolExecutor(together.parties) as pool:
+        assert [sum(wins) for wins in zip(*pool.map(claim_all, "abcdef"))] == [1] * 20
+
+
+def test_of_two_overlapping_updates_one_fails_and_leaves_nothing(spark, table, monkeypatch):
+    together, claim = Barrier(2), paths.claim
+    monkeypatch.setattr(paths, "claim", lambda *given: together.wait(60) >= 0 and claim(*given))
+    writers = {key: KeyedTable(spark, table.folder, SCHEMA, ["k"]) for key in "ab"}
+    with ThreadPoolExecutor(2) as pool:
+        runs = {key: pool.submit(writer.upsert, frame(spark, [(key, 1)], SCHEMA)) for key, writer in writers.items()}
+    winner, loser = sorted(runs, key=lambda key: runs[key].exception() is not None)
+    assert runs[winner].exception() is None and isinstance(runs[loser].exception(), ConcurrentUpdate)
+    assert tuples(table.read()) == tuples(spark.read.parquet(f"{table.folder}/v*").select("k", "v")) == [(winner, 1)]
+
+
+def test_an_update_that_stopped_right_after_its_claim_blocks_no_writer_and_is_not_lost(spark, table, monkeypatch):
+    claim = paths.claim
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(paths, "claim", lambda *given: claim(*given) / 0)
+        table.upsert(frame(spark, [("a", 1)], SCHEMA), "stopped")
+    table.upsert(frame(spark, [("b", 2)], SCHEMA))
+    table.upsert(frame(spark, [("a", 3)], SCHEMA), "stopped")
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_dataset_is_replaced_whole(spark, tmp_path):
     table = DatasetTable(spark, str(tmp_path), SCHEMA, ["k"])
     for rows in ([("a", 1), ("a", 2), ("b", 1)], [("a", 3), ("c", 1), ("c", 1)], [("a", 4), ("a", 5)]):
