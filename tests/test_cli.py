@@ -66,6 +66,33 @@ def test_resume_and_push(run, tmp_path):
     assert (out / "other.html").read_text() == page_with(metric_csv(3), "20260903-000000")
 
 
+def test_edited_templates_are_checked_built_from_and_released(run, tmp_path):
+    templates, out, releases = tmp_path / "templates", tmp_path / "out", tmp_path / "releases"
+    templates.mkdir()
+    assert run("check-templates", "--templates", templates) == 1
+    (templates / "plain").write_text(f"edited{TEMPLATE}")
+    assert run("check-templates", "--templates", templates) == 0
+    assert run("release", "--templates", templates, "--out", out, "--releases", releases) == 0
+    pages = releases / "releases" / (releases / "live" / "site").read_text() / "pages"
+    assert (pages / "index.html").read_text().startswith("edited") and not out.exists()
+
+
+def test_a_contact_in_an_extract_is_located_quarantined_and_withdrawn(spark, run, tmp_path, capsys):
+    sql, data, out, locked = tmp_path / "query.sql", tmp_path / "data", tmp_path / "out", tmp_path / "locked"
+    sql.write_text("SELECT market_id AS id, if(market_id = 7, :text, label) AS label FROM markets ORDER BY 1")
+    # The address is made up for the test.
+    assert run("extract", sql, "markets.csv", "--data", data, "--param", "text=o'neil@example.test") == 0
+    assert run("screen", "--data", data) == 1
+    assert "|markets.csv|      8|email|" in capsys.readouterr().out
+
+    kept = ["--restricted", locked / "records", "--run-id", "1", "--schema", "id int, label string"]
+    assert run("ingest", "--data", data, "--out", tmp_path / "table", *kept) == 0
+    assert spark.read.parquet(f"{tmp_path}/table/v*").count() == 11
+    assert run("build", "--data", data, "--out", out, "--allow-pii") == 0
+    assert run("withdraw", "--out", out, "--restricted", locked, "--run-id", "1") == 1
+    assert "withdrawn" in (out / "index.html").read_text()
+
+
 def test_a_refresh_without_orders_fails_and_writes_nothing(run, tmp_path):
     assert run("refresh", "--data", tmp_path / "data", "--as-of", "2026-08-31") == 1
     assert not (tmp_path / "data").exists()
