@@ -88,7 +88,7 @@ def test_the_work_on_a_group_grows_with_its_size_and_not_with_its_pairs(spark, m
             groups = near_duplicate_groups(documents(spark, [(number, member(number)) for number in range(size)]))
         assert groups.where("kept").count() <= most_kept(size)
         assert sum(table.count() for table in seats) <= 2.5 * size
-        assert work.most_joined <= (33 if most_kept(size) == 1 else 250) * size
+        assert max(work.join_sizes) <= (33 if most_kept(size) == 1 else 250) * size
 
 
 @given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=80))
