@@ -68,7 +68,7 @@ def scan_files(
     ``read`` is given the open file and the row, and yields any number of results. A row without
     a file gives one result, all null. The folder is never listed. ``rows`` is read twice.
     """
-    return _scan_in_place(_dealt_out(rows, [path_column], rows.count()), folder, read, schema, path_column)
+    return _scan_in_place(dealt_out(rows, [path_column], rows.count()), folder, read, schema, path_column)
 
 
 def _scan_in_place(rows: DataFrame, folder: str, read: Reader, schema: str, path_column: str) -> DataFrame:
@@ -101,8 +101,8 @@ def _scan_in_place(rows: DataFrame, folder: str, read: Reader, schema: str, path
     return rows.mapInArrow(scan_partition, StructType([*rows.schema, *added]))
 
 
-def _dealt_out(rows: DataFrame, by: Sequence[str], n_files: int = 0, n_bytes: int = 0) -> DataFrame:
-    """Spread names by the number and size of their files, about which their own size says nothing."""
+def dealt_out(rows: DataFrame, by: Sequence[str], n_files: int = 0, n_bytes: int = 0) -> DataFrame:
+    """Spread rows over as many tasks as the number and the size of the files that they stand for call for."""
     needed = math.ceil(n_files / _FILES_PER_TASK + n_bytes / _BYTES_PER_TASK)
     return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *by)
 
@@ -147,7 +147,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     entries = descend(spark.range(0, 1, 1, 1).selectExpr("'' AS path", "true AS is_folder"), recursive=False)
     for recursive in (False, True):
         if n_folders := entries.where("is_folder").count():
-            below = descend(_dealt_out(entries.where("is_folder"), ["path"], n_folders), recursive)
+            below = descend(dealt_out(entries.where("is_folder"), ["path"], n_folders), recursive)
             entries = entries.where("NOT is_folder").union(below)
     return entries.where("NOT is_folder").select("path").distinct()
 
@@ -177,7 +177,7 @@ def open_files(listed: DataFrame, folder: str, cut: Cutter = OpenFile.read) -> B
     n_files, n_bytes, largest = files.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first()
 
     def fetch(spans: DataFrame) -> DataFrame:
-        dealt = _dealt_out(spans, ["path", "start"], n_files, n_bytes)
+        dealt = dealt_out(spans, ["path", "start"], n_files, n_bytes)
         replaced = F.raise_error(F.concat(F.lit("Replaced while it was being read: "), "path"))
         fetched = _scan_in_place(dealt, folder, read, "content binary", "path")
         return fetched.withColumn("content", F.coalesce("content", replaced))
