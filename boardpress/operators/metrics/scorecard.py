@@ -39,8 +39,7 @@ def scorecard(orders: DataFrame, grain: Grain = "month", by: Sequence[str] = ())
 def scorecard_from_facts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The monthly ``scorecard`` from ``daily_facts``, with one shuffle of each customer's month."""
     month = [*by, "period", "user_id"]
-    days = F.inline(F.collect_list(F.struct("segment", "n_orders", "amount")))
-    together = facts.withColumn("period", period_of("order_date")).groupBy(*month).agg(days)
+    together = facts.withColumn("period", period_of("order_date")).repartition(*month)
     cells = together.groupBy(*month, "segment").agg(
         F.sum("n_orders").alias("n_orders"),
         F.sum("amount").alias("amount"),
