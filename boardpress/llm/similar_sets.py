@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from boardpress.llm.tables import stage, stage_lookup
 from boardpress.llm.tasks import expand, run_starts, runs_of
-from boardpress.operators.skew import salted_join
+from boardpress.operators.skew import fits_broadcast, salted_join
 
 # These bound the memory and the time of a tile. Within them, blocks are as large as they can be
 # while every task still gets one, since larger blocks mean fewer copies of each set.
@@ -55,7 +55,11 @@ def links_within(arenas: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     n_partitions = int(arenas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seats = stage(seats_in_tiles(_hopeful(arenas, sets, threshold), n_partitions))
     load = seats.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    seated = salted_join(seats.select("tile", "node"), sets, "node", ["tile"])
+    seats = seats.drop("n_shingles")
+    if fits_broadcast(seats):
+        seated = sets.join(F.broadcast(seats), "node")
+    else:
+        seated = salted_join(seats, sets, "node", ["tile"])
     tiles = seated.repartition(max(n_partitions, load // _SHINGLES_PER_TASK), "tile").sortWithinPartitions("tile")
     return stage(tiles.mapInArrow(verify, "node long, root long"))
 
@@ -70,7 +74,7 @@ def _hopeful(arenas: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     crowded = stage_lookup(shapes.where(F.col("n_probes") > 2 * _SMALLEST_BLOCK).drop("n_probes"))
     if crowded.isEmpty():
         return arenas
-    held = arenas.join(crowded, "arena").join(sets, "node")
+    held = sets.join(stage_lookup(arenas.join(crowded, "arena")), "node")
     held = held.select("arena", "node", "component", "smallest", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("arena", "shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
     own = held.join(stage_lookup(holders.where("is_common").drop("is_common")), ["arena", "shingle"], "left_anti")
