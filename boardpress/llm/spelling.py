@@ -12,12 +12,12 @@ an edit has to be tried.
 
 from __future__ import annotations
 
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardpress.llm.exact_dedup import fold_ascii_case
 from boardpress.llm.tables import stage, stage_lookup, text_of
 from boardpress.operators.graph import chain_roots
 
@@ -35,7 +35,7 @@ def word_occurrences(docs: DataFrame, letters: str = LATIN_LETTERS, min_length:
     """
     runs = F.regexp_extract_all(text_of(), F.lit(f"[{letters}]{{{min_length},}}+"), 0)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(runs).alias("word"))
-    return found.withColumn("word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
+    return found.withColumn("word", fold_ascii_case(F.col("word")))
 
 
 def group_spellings(occurrences: DataFrame, min_length: int = 6, min_count: int = 5, ratio: float = 5) -> DataFrame:
