@@ -31,8 +31,10 @@ OWN_SEATS = N_SEATS // 2
 
 # The hashed weights get a row for every so many distinct tokens, and no fewer rows than this.
 _TOKENS_PER_ROW, _MIN_ROWS = 16, 1 << 15
-# A task sends one gradient for about this many tokens. More would outgrow the precision of its counts.
-_TOKENS_PER_TASK = 1 << 24
+# A task reads about this many tokens per weight, so that its gradient is small beside its text.
+_TOKENS_PER_WEIGHT = 16
+# Counts are carried over to a total after this many slices of text, before small terms would be rounded away.
+_SLICES_PER_SUBTOTAL = 64
 _TALLY_ROWS = 1 << 20
 # The seed of Spark's xxhash64, so that Spark and the tasks seat a token alike.
 _SPARK_SEED = 42
@@ -87,7 +89,7 @@ class LanguageModel:
     seat_model: SeatModel
 
 
-def fit_language_model(docs: DataFrame, steps: int = 6, epochs: int = 1, max_rows: int = 1 << 21) -> LanguageModel:
+def fit_language_model(docs: DataFrame, steps: int = 6, epochs: int = 1, max_rows: int = 1 << 20) -> LanguageModel:
     """Count and learn from every token of every row, however long its text.
 
     The texts are dealt into ``steps`` batches by their hashes. For each batch in turn, all tasks
@@ -108,7 +110,8 @@ def fit_language_model(docs: DataFrame, steps: int = 6, epochs: int = 1, max_row
 
     model = SeatModel.untrained(seating.masses, min(max(n_distinct // _TOKENS_PER_ROW, _MIN_ROWS), max_rows))
     curvature = np.zeros_like(model.weights)
-    n_tasks = max(math.ceil(n_tokens / steps / _TOKENS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_tokens // (steps * _TOKENS_PER_WEIGHT * model.weights.size), n_cores)
     for step in range(steps * epochs):
         batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps)
         counts = _feature_counts(batch.coalesce(n_tasks), seating, model)
@@ -171,11 +174,14 @@ def _feature_counts(texts: DataFrame, seating: _Seating, model: SeatModel) -> np
     shape = (2, *model.weights.shape)
 
     def count(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        counts, current = np.zeros(shape, np.float32), SeatModel(*shared.value)
-        for batch in slices(batches, "text"):
+        total, subtotal, current = np.zeros(shape, np.float32), np.zeros(shape, np.float32), SeatModel(*shared.value)
+        for number, batch in enumerate(slices(batches, "text"), 1):
             tokens = _Tokens(batch["text"], seating)
-            current.add_counts(counts, tokens.features, tokens.seats)
-        return {0: counts}
+            current.add_counts(subtotal, tokens.features, tokens.seats)
+            if number % _SLICES_PER_SUBTOTAL == 0:
+                total += subtotal
+                subtotal[:] = 0
+        return {0: np.add(total, subtotal, out=subtotal)}
 
     sums = summed_arrays(texts, count, np.float32)
     shared.destroy()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from boardpress.llm import plans
+from boardpress.llm import language_model, plans
 from boardpress.llm.language_model import OWN_SEATS, fit_language_model, score_texts
 from boardpress.llm.maxent import N_SEATS, SeatModel, history_features
 from tests.llm.support import documents, odd_documents, prose, stored_rows
@@ -103,7 +103,7 @@ def test_word_order_and_words_three_back_are_learned(spark):
     assert scored[0].score > scored[1].score + 0.5 and scored[0].score > scored[2].score + 2
 
 
-def test_odd_rows_score_as_token_by_token_however_they_are_partitioned_or_joined(spark):
+def test_odd_rows_score_as_token_by_token_however_they_are_partitioned_or_joined(spark, monkeypatch):
     rows = odd_documents()
     training, rows = documents(spark, rows), [*rows, (70, "ONE unseen\x0bword twice twice")]
     model = fit_language_model(training, steps=2)
@@ -115,6 +115,7 @@ def test_odd_rows_score_as_token_by_token_however_they_are_partitioned_or_joined
         (score,) = (row[-1] for row in found if row[0] == doc_id)
         assert score == pytest.approx(plain_score(dict(rows)[doc_id], counts, model.seat_model))
 
+    monkeypatch.setattr(language_model, "_SLICES_PER_SUBTOTAL", 1)
     again = score_texts(documents(spark, rows), fit_language_model(training.coalesce(1), steps=2), max_frequent=0)
     assert sorted(row.score for row in again.collect()) == pytest.approx(sorted(row[-1] for row in found), rel=1e-5)
 
