@@ -13,10 +13,10 @@ the forms of one word are learned together and an unseen form still matches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,10 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from boardpress.llm.tables import keyed_texts, stage, text_of
 from boardpress.llm.tasks import per_worker, slices
-from boardpress.llm.words import hashed_words, shingle_set
+from boardpress.llm.words import MIXER, hashed_words, shingle_set
 
 # The codes, of words and of stems, in a window.
 WINDOW_CODES = 32
@@ -38,22 +37,19 @@ STEM_LETTERS = 4
 # Zstandard stores a block as it is unless it shrinks enough, which would hide a single match.
 PADDING = bytes(32)
 
-
-class _Training(NamedTuple):
-    """The ordinary dictionary's share of its text, and the gain from which a toxic window is chosen again."""
-
-    ordinary_share: float
-    telling_gain: int
-
-
-# Cross-validation chooses one of each.
-_TRAININGS = (_Training(1 / 6, 6), _Training(1 / 12, 3))
+# The ordinary dictionary and a first, rough toxic one take this share of their texts.
+_SHARE = 1 / 6
+# The final toxic one takes this many times the square root of its text's size: more text brings few new insults,
+# and spare room would fill with harmless rare words.
+_TOXIC_ROOM = 10
+# A window is chosen again from this gain on, which is more than two known words save as one phrase.
+_TELLING_GAIN = 6
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12)
 _FOLDS = 3
-# The shares of the toxic text that a first, rough dictionary and the final one take.
-_FIRST_SHARE, _TOXIC_SHARE = 1 / 6, 1 / 96
 # Toxic text is cut finer for training, so that a window that is chosen again holds little but its abuse.
 _TRAINING_CODES = 6
+# Windows are handed to the trainer this many codes at a time.
+_SAMPLE_CODES = 3072
 _HEADER_BYTES, _MIN_DICTIONARY_BYTES = 192, 128
 
 
@@ -64,11 +60,11 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def loaded(self) -> Callable[[Sequence[bytes]], np.ndarray]:
+    def loaded(self) -> Callable[[Iterable[bytes]], np.ndarray]:
         """A function that gives the bytes which the toxic dictionary saves on each of some windows."""
         without, with_toxic = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
 
-        def gains(windows: Sequence[bytes]) -> np.ndarray:
+        def gains(windows: Iterable[bytes]) -> np.ndarray:
             padded = (window + PADDING for window in windows)
             return np.array([len(without(window)) - len(with_toxic(window)) for window in padded], np.int32)
 
@@ -101,21 +97,18 @@ def fit_toxicity(
 
     Of each class, a sample of at most ``max_examples`` whole texts and ``max_bytes`` is drawn by
     their hashes. Null labels and ids are ignored, a text with both labels is toxic, and copies of
-    a text count once. The training settings, the threshold and the weights are chosen
-    on examples that the dictionaries in use have not seen. Without toxic examples no window is
-    flagged, and every score is below one half.
+    a text count once. The threshold and the weights are calibrated on examples that the dictionaries
+    in use have not seen. Without toxic examples no window is flagged, and every score is below one half.
 
     A word is learned by recurring, so each language needs at least a handful of toxic texts.
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     texts, toxic = _without_near_copies(_sample(keyed_texts(docs), marks, max_examples, max_bytes))
-    fits = {}
-    for training in _TRAININGS:
-        gains = _cross_validated_gains(texts, toxic, training)
-        fits |= {(training, least): _logistic_fit(_features(gains, least), toxic) for least in _THRESHOLDS}
-    training, threshold = best = min(fits, key=lambda setting: fits[setting][0])
-    return ToxicityModel(_train_dictionaries(texts, toxic, training), threshold, fits[best][1])
+    gains = _cross_validated_gains(texts, toxic)
+    fits = {threshold: _logistic_fit(_features(gains, threshold), toxic) for threshold in _THRESHOLDS}
+    best = min(fits, key=lambda threshold: fits[threshold][0])
+    return ToxicityModel(_train_dictionaries(texts, toxic), best, fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,41 +173,46 @@ def _without_near_copies(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarr
 
 
 def _windows(words: np.ndarray, n_codes: int = WINDOW_CODES) -> list[bytes]:
-    data, size = words.tobytes(), n_codes * words.itemsize
-    return [data[at : at + size] for at in range(0, len(data), size)]
+    return [words[at : at + n_codes].tobytes() for at in range(0, len(words), n_codes)]
 
 
-def _cross_validated_gains(texts: Sequence[np.ndarray], toxic: np.ndarray, training: _Training) -> list[np.ndarray]:
+def _cross_validated_gains(texts: Sequence[np.ndarray], toxic: np.ndarray) -> list[np.ndarray]:
     """The gains on each text's windows, under dictionaries that were trained on the other folds."""
     gains = [None] * len(texts)
     for fold in range(_FOLDS):
         is_other = np.arange(len(texts)) % _FOLDS != fold
-        dictionaries = _train_dictionaries(list(compress(texts, is_other)), toxic[is_other], training)
+        dictionaries = _train_dictionaries(list(compress(texts, is_other)), toxic[is_other])
         gains[fold::_FOLDS] = map(dictionaries.loaded(), map(_windows, texts[fold::_FOLDS]))
     return gains
 
 
-def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, training: _Training) -> Dictionaries:
+def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     """The toxic dictionary is trained twice, the second time on the windows that the first one shortened."""
-    clean = [window for words in compress(texts, ~toxic) for window in _windows(words)]
-    ordinary = _trained(clean, sum(map(len, clean)) * training.ordinary_share, segment_codes=3)
+    clean = _training_windows(compress(texts, ~toxic), WINDOW_CODES)
+    ordinary = _trained(clean, clean.nbytes * _SHARE, segment_codes=3)
+    del clean
+
+    abusive = _training_windows(compress(texts, toxic), _TRAINING_CODES)
+    first = Dictionaries(_trained(abusive, abusive.nbytes * _SHARE, segment_codes=2), ordinary)
+    telling = abusive[first.loaded()(map(np.ndarray.tobytes, abusive)) >= _TELLING_GAIN]
+    return Dictionaries(_trained(telling, _TOXIC_ROOM * math.sqrt(abusive.nbytes), segment_codes=1), ordinary)
+
 
-    abusive = [window for words in compress(texts, toxic) for window in _windows(words, _TRAINING_CODES)]
-    n_bytes = sum(map(len, abusive))
-    first = Dictionaries(_trained(abusive, n_bytes * _FIRST_SHARE, segment_codes=2), ordinary)
-    telling = compress(abusive, first.loaded()(abusive) >= training.telling_gain)
-    return Dictionaries(_trained(telling, n_bytes * _TOXIC_SHARE, segment_codes=1), ordinary)
+def _training_windows(texts: Iterable[np.ndarray], n_codes: int) -> np.ndarray:
+    """A row per window. The trainer gives up after a stretch without anything new, so they are distinct and mixed."""
+    padded = (part for words in texts for part in (words, np.zeros(-len(words) % n_codes, np.uint64)))
+    windows = np.concatenate([np.empty(0, np.uint64), *padded]).reshape(-1, n_codes)
+    return windows[np.unique(windows @ np.cumprod(np.full(n_codes, MIXER)), return_index=True)[1]]
 
 
-def _trained(windows: Iterable[bytes], n_bytes: float, segment_codes: int) -> bytes:
+def _trained(windows: np.ndarray, n_bytes: float, segment_codes: int) -> bytes:
     """A dictionary of about ``n_bytes``, which the trainer puts together from the segments that recur most."""
-    # The trainer gives up after a stretch without anything new, so the windows go in once each and mixed.
-    samples, size = sorted(set(windows), key=xxh3_64_intdigest), max(int(n_bytes), _MIN_DICTIONARY_BYTES)
-    # It also makes room for its header by dropping the segments that it chose first, so noise takes those turns.
-    n_noise = _HEADER_BYTES * max(sum(map(len, samples)) // size + 1, 10)
-    noise = _windows(np.frombuffer(np.random.default_rng(0).bytes(n_noise), np.uint64))
+    size = max(int(n_bytes), _MIN_DICTIONARY_BYTES)
+    # The trainer makes room for its header by dropping the segments that it chose first, so noise takes those turns.
+    noise = np.random.default_rng(0).bytes(_HEADER_BYTES * max(windows.nbytes // size + 1, 10))
+    samples = _windows(np.frombuffer(noise, np.uint64)) + _windows(windows.ravel(), _SAMPLE_CODES)
     settings = {"k": 8 * segment_codes, "d": 8, "f": 23, "split_point": 1.0, "level": 1}
-    return zstandard.train_dictionary(_HEADER_BYTES + size, noise + samples, **settings).as_bytes()
+    return zstandard.train_dictionary(_HEADER_BYTES + size, samples, **settings).as_bytes()
 
 
 def compressor(dictionaries: bytes) -> Callable[[bytes], bytes]:
