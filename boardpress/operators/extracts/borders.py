@@ -68,7 +68,8 @@ def _survey(source: ByteSource, **facts: Column) -> DataFrame:
 
 def _blocks(source: ByteSource, ranges: DataFrame) -> DataFrame:
     """End a block after the first ``cut`` bytes of each range that has a cut, and at the end of the file."""
-    stop = F.when(F.col("stop") == F.col("size"), F.col("size")).otherwise(F.col("start") + F.col("cut"))
-    ends = ranges.select(*source.files.columns, "part", stop.alias("stop")).dropna(subset="stop")
+    cuts = ranges.select(*source.files.columns, "part", (F.col("start") + F.col("cut")).alias("stop"))
+    file_ends = ranges.where("stop = size").select(*source.files.columns, F.col("part") + 1, "stop")
+    ends = cuts.where("stop < size").union(file_ends)
     spans = with_previous(ends, ["path"], "part", F.shiftright("part", 16), "stop", "start")
     return materialize(spans.fillna({"start": 0}))
