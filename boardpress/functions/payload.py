@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -49,9 +50,14 @@ def marks_in(html: Column) -> Column:
     return codes_that_apply({mark: html.contains(mark) for mark in PAGE_MARKS})
 
 
+def spelled_out(pattern: str) -> str:
+    """The pattern with base64's letters listed one by one, which Java looks up instead of testing range by range."""
+    return pattern.replace("A-Za-z0-9", string.ascii_letters + string.digits)
+
+
 def payload_in(html: Column) -> Column:
     """A page's first payload, or empty text if it has none."""
-    return F.regexp_extract(html, PAYLOAD_PATTERN, 1)
+    return F.regexp_extract(html, spelled_out(PAYLOAD_PATTERN), 1)
 
 
 def strict_unbase64(payload: Column) -> Column:
