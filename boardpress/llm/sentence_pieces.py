@@ -171,8 +171,8 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
     """``doc_id, ids`` for each row, the ids packed as ``PieceModel`` describes. Nothing is shuffled.
 
     A null or empty text gives just the begin and the end id, and a very long one is not truncated.
-    Null ids and repeated rows are passed on.
-    With ``round_trip`` the ids are decoded again in the same pass, as the column ``decoded``.
+    Null ids and repeated rows are passed on. With ``round_trip`` the ids are decoded again in the
+    same pass, as the column ``decoded``.
     """
     get_model = _shared_model(docs.sparkSession, model_path)
 
