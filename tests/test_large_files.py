@@ -48,7 +48,7 @@ def in_any_encoding(chance, text):
 
 def random_csv(chance):
     def field():
-        text = "".join(chance.choices(['"', ",", "\n", "\r\n", "\r", "a", "똠", "é", "﻿"], k=chance.randint(0, 5)))
+        text = "".join(chance.choices(['"', ",", "\n", "\r\n", "\r", "a", "똠", "é", "\ufeff"], k=chance.randint(0, 5)))
         needs_quotes = any(character in text for character in '",\n') or chance.random() < 0.2
         return '"' + text.replace('"', '""') + '"' if needs_quotes and chance.random() < 0.97 else text
 
@@ -75,7 +75,7 @@ def test_the_facts_of_a_page(stored, tmp_path, chunks_of, size):
 
 
 def test_the_lines_of_a_file(stored, tmp_path, chunks_of):
-    chance, letters = random.Random(chunks_of(3)), ["a", "똠", "é", " ", "\r", "\r\n", "\n", "\n" * 7, "﻿"]
+    chance, letters = random.Random(chunks_of(3)), ["a", "똠", "é", " ", "\r", "\r\n", "\n", "\n" * 7, "\ufeff"]
     texts = ("".join(chance.choices(letters, k=chance.randint(0, 14))) for _ in range(400))
     files = {str(n): in_any_encoding(chance, text) for n, text in enumerate([*texts, "\n" * 20, "\r\n" * 9])}
     with refusing_scale_hazards():
@@ -137,7 +137,7 @@ def test_a_file_that_is_replaced_between_two_passes_is_an_error(stored, tmp_path
 
 
 @settings(max_examples=500)
-@given(st.text("a똠 \r\n\n﻿", max_size=40), st.integers(1, 9))
+@given(st.text("a똠 \r\n\n\ufeff", max_size=40), st.integers(1, 9))
 def test_the_pieces_of_a_file_merge_to_its_lines(text, size):
     data = f"\nheader{text}".encode()
     file = OpenFile(pa.BufferReader(data), len(data))

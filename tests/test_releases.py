@@ -87,7 +87,7 @@ def test_a_stop_between_two_switches_leaves_whole_sites_and_a_rerun_completes_it
 
 
 def test_templates_from_files_give_the_pages_of_the_table(spark, catalog, tmp_path):
-    templates = [("data", "﻿가\r\n" + TEMPLATE + "\r\n"), ("no script", "")]
+    templates = [("data", "\ufeff가\r\n" + TEMPLATE + "\r\n"), ("no script", "")]
     catalog, folder = replace(catalog, templates=frame(spark, templates, "board_templates")), str(tmp_path / "html")
     write_templates(catalog.templates, folder)
     catalogs = {"table": catalog, "files": replace(catalog, templates=read_templates(catalog.boards, folder))}
@@ -95,7 +95,7 @@ def test_templates_from_files_give_the_pages_of_the_table(spark, catalog, tmp_pa
         build(source, files_leaking_in(spark, "unlisted"), BuildOptions(str(tmp_path / name), FIRST_DAY))
     written = folder_contents(tmp_path / "files")
     assert written == folder_contents(tmp_path / "table")
-    assert written["a/1"].startswith("﻿가\r\n".encode()) and written["c/1"] == b""
+    assert written["a/1"].startswith("\ufeff가\r\n".encode()) and written["c/1"] == b""
 
 
 def test_each_fault_of_a_template(spark, tmp_path):
