@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
@@ -29,12 +30,20 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
     def get() -> T:
         if "built" not in slot.value:
+            _release_memory()
             slot.value["built"] = pickle.loads(slot.value["recipe"])()
         return slot.value["built"]
 
     return get
 
 
+def _release_memory() -> None:
+    """Give back what earlier jobs left in this worker, so that one job's model does not lie on top of another's."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``size`` bytes of ``column`` each."""
     for batch in batches:
