@@ -21,12 +21,23 @@ from boardpress.sources.scratch import materialize
 # A single epoch, so that mixing does not bring back the copies that the stages before it removed.
 RECIPE = replace(plans.STANDARD_RECIPE, max_epochs=1)
 
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, since the workers of one stage live on into the next.
+
+    A stage's result is computed by its caller, so this is set for the session and left set.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the table ``labels`` finds more likely toxic than not.
 
     The repeats of a row stay or go together. One toxic passage is enough, however long the rest.
     """
+    _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, plans.training_labels(spark, sf_dir)))
 
 
@@ -41,6 +52,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A repeated row stays once. Texts without words are linked with nothing and all stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -57,6 +69,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated row is encoded again, and an empty text gives just the begin and the end id.
     """
+    _use_small_batches(spark)
     return plans.with_piece_digests(docs)
 
 
