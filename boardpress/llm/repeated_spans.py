@@ -7,17 +7,21 @@ anchor, which brings all the suffixes that could match into one task without sen
 own. There they are sorted, and equal windows end up side by side. The anchors are divided into
 shards that fit in memory, and a task bundles its snippets for one shard into one row.
 
-A stock phrase stands in so many different snippets that its anchor would swell a shard. A census of
-the whole corpus finds these *hot* anchors, and their windows are shuffled by their own hashes instead.
+A census of the whole corpus comes first, and shuffles only four bytes for each anchor. Most anchors
+stand just once, so their snippets can match nothing and are never sent. A stock phrase, on the other
+hand, stands in so many different snippets that its anchor would swell a shard. The windows of these
+*hot* anchors are shuffled by their own hashes instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +50,19 @@ _HOT_SIGHTINGS = 64
 # Hot anchors are broadcast as a bit field of bounded size, which has room for any number of them.
 # Another anchor that falls on a set bit merely takes the costlier route too.
 _BITS_PER_HOT_ANCHOR, _MAX_BITS = 1 << 12, 1 << 28
+# About how many anchors a shard of the census holds, and how many a task gathers before it bundles them.
+_CENSUS_ANCHORS = 1 << 20
+# Recurring anchors are broadcast as a Bloom filter of 64-bit words, with about a bit for each snippet of the
+# corpus. It never stops a recurring anchor. The fuller it is, the more of the others it lets through.
+_MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 14, 1 << 23
 # Positions are hashed this many at a time, which keeps the working arrays in the cache.
 _STRIDE = 1 << 15
+_WORD_MIXER, _RANK_MIXER = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
 
+# A row stands for ``n`` snippets. It has the ``marks`` of their anchors, which are the low halves of the
+# routes, or else the ``route`` and ``context`` that they share.
+_SIGHTINGS = "shard long, n long, marks binary, route long, context long"
+_TALLIES = "shard long, n long, words binary, n_stopped long, route long, context long"
 # A null snippet marks a span that is already known to be repeated. ``lead`` is the anchor's
 # offset in the snippet, and ``span`` holds the start above bit 32 and the end below it.
 _BUNDLES = (
@@ -69,8 +83,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, waves: int = 3)
     any. Texts shorter than ``min_bytes``, null ones included, come back whole, and very long
     ones are searched to their end.
 
-    The anchors are handled in ``waves``. Each wave scans the texts again, and only its share of
-    the snippets, which are about five times the text in all, is on disk at a time.
+    The snippets are about five times the text in all, and about one in ``waves`` of them at most is on
+    disk at a time. If more than that have a recurring anchor, they are handled in up to so many waves,
+    each of which scans the texts again.
     """
     if min_bytes < 16 or waves < 1:
         raise ValueError("min_bytes must be at least 16, and waves at least 1.")
@@ -92,35 +107,120 @@ def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     return placed.select("doc_id", "text_hash", "start", piece.alias("piece"))
 
 
+class _Anchors(NamedTuple):
+    """The bit field of the ``hot`` anchors, and the filter of the ``recurring`` ones, a row for each of its shards."""
+
+    hot: np.ndarray
+    recurring: np.ndarray
+
+    def is_hot(self, routes: np.ndarray) -> np.ndarray:
+        return self.hot[(routes >> 6) % len(self.hot)] >> (routes & 63) & 1 == 1
+
+    def may_recur(self, routes: np.ndarray) -> np.ndarray:
+        n_shards, n_words = self.recurring.shape
+        places, masks = _filter_bits(routes.astype(np.uint32), n_words)
+        return self.recurring[_census_shards(routes, n_shards), places] & masks == masks
+
+
 def _waves(pieces: DataFrame, windows: _Windows, waves: int) -> Iterator[DataFrame]:
     """The bundles of each wave, sorted by shard, in as many tasks as their number calls for."""
-    hot_bits, n_snippets = _census(pieces, windows)
+    anchors, n_snippets, n_sent = _census(pieces, windows)
     context = pieces.sparkSession.sparkContext
-    hot, n_shards = context.broadcast(hot_bits), max(n_snippets // (waves * SHARD_SNIPPETS) + 1, _MIN_SHARDS)
+    waves = min(waves, waves * n_sent // max(n_snippets, 1) + 1)
+    known, n_shards = context.broadcast(anchors), max(n_sent // (waves * SHARD_SNIPPETS) + 1, _MIN_SHARDS)
     n_tasks = max(n_shards // SHARDS_PER_TASK, context.defaultParallelism)
     for wave in range(waves):
-        emit = partial(windows.emit, hot=hot, wave=wave, waves=waves, n_shards=n_shards)
+        emit = partial(windows.emit, known=known, wave=wave, waves=waves, n_shards=n_shards)
         yield pieces.mapInArrow(emit, _BUNDLES).repartition(n_tasks, "shard").sortWithinPartitions("shard")
 
 
-def _census(pieces: DataFrame, windows: _Windows) -> tuple[np.ndarray, int]:
-    """The bit field of the hot anchors, and about how many snippets there are once theirs are taken apart."""
+def _census(pieces: DataFrame, windows: _Windows) -> tuple[_Anchors, int, int]:
+    """What is known of the anchors, the number of snippets, and about how many are sent, hot ones taken apart."""
+    run_length = (windows.size - windows.anchor_size) // 2 + 1
+    n_expected = pieces.agg(F.zeroifnull(F.sum(F.length("piece")))).first()[0] // run_length
+    n_shards = max(n_expected // _CENSUS_ANCHORS, _MIN_SHARDS)
+    n_tasks = max(n_shards // SHARDS_PER_TASK, pieces.sparkSession.sparkContext.defaultParallelism)
+    n_words = math.ceil(min(max(n_expected // 64, _MIN_FILTER_WORDS), _MAX_FILTER_WORDS) / n_shards)
     one_in = max(HOT_CONTEXTS // _HOT_SIGHTINGS, 1)
-    sightings = pieces.mapInArrow(partial(windows.sight, one_in=one_in), "route long, context long")
-    contexts = sightings.groupBy("route", "context").count()
-    anchors = contexts.groupBy("route").agg(F.count("*").alias("n_contexts"), F.sum("count").alias("n"))
-    is_hot = F.col("n_contexts") * one_in >= HOT_CONTEXTS
-    n_parts = F.when(is_hot, (windows.size - windows.anchor_size) // 2 + 1).otherwise(1)
-    by_route = anchors.groupBy(F.when(is_hot, F.col("route")).alias("route"))
-    counts = stage(by_route.agg(F.sum(F.col("n") * n_parts * one_in).alias("n")))
-    n_hot, n_snippets = counts.agg(F.count("route"), F.zeroifnull(F.sum("n"))).first()
+    sightings = pieces.mapInArrow(partial(windows.sight, one_in=one_in, n_shards=n_shards), _SIGHTINGS)
+    shards = sightings.repartition(n_tasks, "shard").sortWithinPartitions("shard")
+    tallies = stage(shards.mapInArrow(partial(_tally, n_words=n_words), _TALLIES))
+
+    recurring, n_snippets, n_stopped = np.zeros((n_shards, n_words), np.uint64), 0, 0
+    for part in tallies.dropna(subset="words").collect():
+        recurring[part.shard] = np.frombuffer(part.words, np.uint64)
+        n_snippets, n_stopped = n_snippets + part.n, n_stopped + part.n_stopped
+    contexts = tallies.dropna(subset="route")
+    hot, n_hot = _hot_anchors(contexts, one_in)
+    # Copies that meet in one task travel as bare spans, and take next to no room.
+    n_copies = contexts.agg(F.zeroifnull(F.sum(F.col("n") - 1))).first()[0] * one_in
+    return _Anchors(hot, recurring), n_snippets, max(n_snippets - n_stopped - n_copies, 0) + n_hot * (run_length - 1)
+
+
+def _hot_anchors(sightings: DataFrame, one_in: int) -> tuple[np.ndarray, int]:
+    """The bit field of the hot anchors, and about how many snippets they have."""
+    contexts = sightings.groupBy("route", "context").agg(F.sum("n").alias("n"))
+    anchors = contexts.groupBy("route").agg(F.count("*").alias("n_contexts"), F.sum("n").alias("n"))
+    hot = stage(anchors.where(F.col("n_contexts") * one_in >= HOT_CONTEXTS))
+    n_hot, n_sighted = hot.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
 
     n_bits = min(max(n_hot, 1) * _BITS_PER_HOT_ANCHOR, _MAX_BITS)
-    bits = counts.dropna().select(F.pmod("route", F.lit(n_bits)).cast("int").alias("bit"))
+    bits = hot.select(F.pmod("route", F.lit(n_bits)).cast("int").alias("bit"))
     words = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).toArrow()
     field = np.zeros(n_bits // 64, np.int64)
     field[words[0].to_numpy()] = words[1].to_numpy()
-    return field, n_snippets
+    return field, n_sighted * one_in
+
+
+def _census_rows(gathered: list[tuple[np.ndarray, ...]], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """A row of marks for each shard, in which no route stands more than twice, and a row for each chosen context."""
+    routes, chosen_routes, contexts = map(np.concatenate, zip(*gathered))
+    routes.sort()
+    shards = _census_shards(routes, n_shards)
+    needed = np.ones(len(routes), bool)
+    needed[2:] = routes[2:] != routes[:-2]
+    first = run_starts(shards)
+    marks = [part.tobytes() for part in np.split(routes[needed].astype(np.uint32), run_starts(shards[needed])[1:])]
+    absent, counts = pa.nulls(len(first), pa.int64()), np.diff(first, append=len(routes))
+    yield pa.record_batch({"shard": shards[first], "n": counts, "marks": marks, "route": absent, "context": absent})
+
+    contexts, first, counts = np.unique(contexts, return_index=True, return_counts=True)
+    sighted = {"marks": pa.nulls(len(first), pa.binary()), "route": chosen_routes[first], "context": contexts}
+    yield pa.record_batch({"shard": _census_shards(contexts, n_shards), "n": counts, **sighted})
+
+
+def _tally(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """Turn each shard's marks into its ``words`` of the filter, and count those that it stops. Contexts pass by."""
+    for shard, runs in groupby(runs_of(batches, "shard"), itemgetter(0)):
+        held, n_snippets = [], 0
+        for _, rows in runs:
+            bundles, contexts = rows.filter(rows["marks"].is_valid()), rows.filter(rows["marks"].is_null())
+            held.extend(bundles["marks"].to_pylist())
+            n_snippets += sum(bundles["n"].to_pylist())
+            passed = contexts.rename_columns({"marks": "words"})
+            passed = passed.add_column(3, "n_stopped", pa.nulls(len(passed), pa.int64()))
+            yield passed
+        marks = np.sort(np.frombuffer(b"".join(held), np.uint32))
+        places, masks = _filter_bits(marks, n_words)
+        again = np.flatnonzero(marks[1:] == marks[:-1])
+        words = np.zeros(n_words, np.uint64)
+        np.bitwise_or.at(words, places[again], masks[again])
+        n_stopped = np.count_nonzero(words[places] & masks != masks)
+        tally = {"shard": shard, "n": n_snippets, "words": words.tobytes(), "n_stopped": n_stopped}
+        yield pa.RecordBatch.from_pylist([tally], passed.schema)
+
+
+def _census_shards(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Equal ranges of the hashes' high halves, so that sorted hashes are sorted by shard too."""
+    return ((hashes >> 32) + (1 << 31)) * n_shards >> 32
+
+
+def _filter_bits(marks: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each mark's word in its shard of the filter, and its three bits in that word."""
+    mixed, masks = marks.astype(np.uint64) * MIXER, np.zeros(len(marks), np.uint64)
+    for shift in (46, 52, 58):
+        masks |= np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63))
+    return marks.astype(np.int64) * n_words >> 32, masks
 
 
 @dataclass(frozen=True)
@@ -133,25 +233,32 @@ class _Windows:
     def anchor_size(self) -> int:
         return self.size // 16 * 8
 
-    def sight(self, batches: Iterable[pa.RecordBatch], one_in: int) -> Iterator[pa.RecordBatch]:
-        """The hashes of the anchor and of the whole of ``one_in`` so many snippets. Equal ones are chosen alike."""
+    def sight(self, batches: Iterable[pa.RecordBatch], one_in: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+        """The hashes of all anchors, and of the whole of ``one_in`` so many snippets. Equal ones are chosen alike."""
+        gathered, n_gathered = [], 0
         for batch in slices(batches, "piece"):
             data, offsets = _flat(batch["piece"])
             starts, ends, anchors = self._runs(data, offsets)
             half = self.size - self.anchor_size // 2
             contexts = 3 * _hash_at(data, starts, half) + _hash_at(data, ends - half, half)
             chosen = np.flatnonzero(contexts % one_in == 0)
-            routes = _hash_at(data, anchors[chosen], self.anchor_size)
-            yield pa.record_batch({"route": routes, "context": contexts[chosen]})
+            routes = _hash_at(data, anchors, self.anchor_size)
+            gathered.append((routes, routes[chosen], contexts[chosen]))
+            n_gathered += len(routes)
+            if n_gathered >= _CENSUS_ANCHORS:
+                yield from _census_rows(gathered, n_shards)
+                gathered, n_gathered = [], 0
+        if gathered:
+            yield from _census_rows(gathered, n_shards)
 
     def emit(
-        self, batches: Iterable[pa.RecordBatch], hot: Broadcast, wave: int, waves: int, n_shards: int
+        self, batches: Iterable[pa.RecordBatch], known: Broadcast, wave: int, waves: int, n_shards: int
     ) -> Iterator[pa.RecordBatch]:
         """The snippets of one wave, in bundles."""
         gathered = []
         for batch in slices(batches, "piece"):
             data, offsets = _flat(batch["piece"])
-            runs = self._routed_runs(data, offsets, hot.value)
+            runs = self._routed_runs(data, offsets, known.value)
             routes, starts, ends, anchors = runs[:, (runs[0] >> 48) % waves == wave]
             row = np.searchsorted(offsets, starts, "right") - 1
             shift = (batch["start"].to_numpy() - offsets[:-1])[row]
@@ -203,23 +310,28 @@ class _Windows:
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """For each window of ``data``, where the leftmost of its lowest-hashing substrings begins."""
         count = len(data) - self.anchor_size + 1
-        words = _words(data) * MIXER
+        halves = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
+        words = (halves[:-4] * _WORD_MIXER + halves[4:]) * _WORD_MIXER
         ranks = words[:count]
         for offset in range(8, self.anchor_size, 8):
-            ranks = ranks * MIXER + words[offset : offset + count]
-        ranks = ranks & np.uint64(0xFFFFFFFF00000000) | np.arange(count, dtype=np.uint64)
+            ranks = ranks * _RANK_MIXER + words[offset : offset + count]
+        # The position goes below the hash. Only a window longer than a stride needs a wider number for that.
+        kind, position = (np.uint32, np.uint16) if count <= 1 << 16 else (np.uint64, np.uint32)
+        ranks = (ranks >> 16).astype(kind, copy=False) << kind(np.iinfo(position).bits) | np.arange(count, dtype=kind)
         covered, choices = 1, self.size - self.anchor_size + 1
         while covered < choices:
             step = min(covered, choices - covered)
             ranks = np.minimum(ranks[:-step], ranks[step:])
             covered += step
-        return ranks.astype(np.int32)
+        return ranks.astype(position).astype(np.int32)
 
-    def _routed_runs(self, data: np.ndarray, offsets: np.ndarray, hot: np.ndarray) -> np.ndarray:
-        """Rows of routes, starts, ends and anchors, with the runs of hot anchors taken apart."""
+    def _routed_runs(self, data: np.ndarray, offsets: np.ndarray, known: _Anchors) -> np.ndarray:
+        """Rows of routes, starts, ends and anchors that may recur, with the runs of hot anchors taken apart."""
         starts, ends, anchors = self._runs(data, offsets)
         routes = _hash_at(data, anchors, self.anchor_size)
-        is_hot = hot[(routes >> 6) % len(hot)] >> (routes & 63) & 1 == 1
+        sent = np.flatnonzero(known.may_recur(routes))
+        routes, starts, ends, anchors = routes[sent], starts[sent], ends[sent], anchors[sent]
+        is_hot = known.is_hot(routes)
         run, offset = expand((ends - starts - self.size + 1)[is_hot])
         single = starts[is_hot][run] + offset
         windows = np.stack([_hash_at(data, single, self.size), single, single + self.size, single])

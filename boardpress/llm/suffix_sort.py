@@ -39,12 +39,17 @@ class Suffixes:
         # Each side is scaled by the weight of the other's position, which spares modular inverses.
         scale_a, scale_b = self._weights[right], self._weights[left]
         gap = self._prefixes[a] * scale_a - self._prefixes[b] * scale_b
+        # Most pairs agree to their end, and need no search.
+        extension = limit
+        parting = np.flatnonzero(self._prefixes[a + limit] * scale_a - self._prefixes[b + limit] * scale_b != gap)
+        a, b, limit, scale_a, scale_b, gap = (values[parting] for values in (a, b, limit, scale_a, scale_b, gap))
         shared = np.zeros(len(a), np.int64)
         for bit in reversed(range(self.longest.bit_length())):
             trial = np.minimum(shared + (1 << bit), limit)
             agree = self._prefixes[a + trial] * scale_a - self._prefixes[b + trial] * scale_b == gap
             np.maximum(shared, trial * agree, out=shared)
-        return shared
+        extension[parting] = shared
+        return extension
 
     def true_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The same as ``common_extension``, from the bytes themselves."""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from boardpress.llm import plans, repeated_spans
 from boardpress.llm.repeated_spans import remove_repeated_spans
 from boardpress.llm.suffix_sort import sort_suffixes
+from boardpress.llm.tables import stage
 from boardpress.session import temporary_settings
 from tests.llm.support import documents, odd_documents, prose, stored_rows
+from tests.support.plan_shapes import measuring
 from tests.support.tables import assert_same_rows
 
 
@@ -121,5 +123,31 @@ def test_a_phrase_seen_once_per_slice_spreads_over_tasks_whose_number_follows_th
     assert len(loads) >= 16 and max(loads) < sum(loads) / 6
 
 
+def mostly_unique_rows():
+    chance = random.Random(5)
+    rows = [(number, chance.randbytes(2000).hex()) for number in range(200)]
+    return rows + [(200 + number, f"<{text[number : 2 * number + 45]}>") for number, text in rows[:60]]
+
+
+def test_passages_that_stand_once_are_not_shuffled_as_snippets(spark):
+    rows = mostly_unique_rows()
+    stored = stage(documents(spark, rows))
+    with measuring(spark) as work:
+        kept = remove_repeated_spans(stored).select("doc_id", "kept").toArrow()
+    assert_same_rows(kept, [(doc_id, left) for doc_id, _, _, left in brute_force(rows, 50)])
+    assert work.n_bytes_shuffled < 2 * sum(len(text) for _, text in rows)
+
+
+def test_a_full_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_FILTER_WORDS", 1)
+    rows = mostly_unique_rows()
+    assert_like_brute_force(spark, rows + [(-number, text[7:]) for number, text in rows[60:90]], 50, waves=3)
+
+
+def test_a_window_longer_than_a_stride(spark):
+    text = random.Random(6).randbytes(110_000).hex()
+    assert_like_brute_force(spark, [(1, text), (2, f"<{text[20_001:190_000]}>")], 80_000, waves=1)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, []), waves=1).count() == 0
