@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardpress.functions.text import byte_size
 from boardpress.jobs.incremental import matching
-from boardpress.operators.extracts.metric_rows import typed_records
-from boardpress.operators.skew import with_previous
+from boardpress.operators.extracts.metric_rows import expected_records, typed_records
+from boardpress.operators.skew import spread_by_size, with_previous
 from boardpress.sources.scratch import materialize
 from boardpress.sources.stores import AppendLog, DatasetTable
 
@@ -54,11 +55,16 @@ def value_runs(versions: DataFrame) -> DataFrame:
     """The history rows of some paths, given all their versions."""
     identified = versions.withColumn("identity", F.struct("path", "upload_id"))
     numbered = materialize(_numbered(identified.drop("content")))
-    records = typed_records(identified.join(numbered.select("identity", "version"), "identity"), ["path", "version"])
-    # Each record speaks for its own version, and is what the next version is compared with.
+    replaced = numbered.select("path", (F.col("version") - 1).alias("version"), F.col("version").alias("next_version"))
+    linked = numbered.join(replaced.where("version >= 0"), ["path", "version"], "left")
+    files = identified.join(linked.select("identity", "version", "next_version"), "identity")
+    n_records = expected_records(versions, byte_size("content"))
+    records = typed_records(spread_by_size(files, ["path", "version"], n_records), ["path", "version", "next_version"])
+    # Each record speaks for its own version, and is what the next version, if any, is compared with.
     seen = records.where("status = 'ok' AND segment IS NOT NULL AND metric IS NOT NULL").select(
-        "*", F.posexplode(F.array("version", F.col("version") + 1)).alias("age", "from_version")
+        "*", F.posexplode(F.array("version", "next_version")).alias("age", "from_version")
     )
+    seen = spread_by_size(seen.dropna(subset="from_version"), ["path", "from_version"], n_records)
     now, before = (F.when(F.col("age") == age, F.col("record_no")) for age in (0, 1))
     compared = seen.groupBy(*_FIGURE, "from_version").agg(
         F.max(now).isNotNull().alias("is_held"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpress.functions.findings import first_that_applies
@@ -20,6 +20,13 @@ SERIES_KEY = ("dataset", "segment", "metric")
 
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
+# A sound record has at least half as many bytes.
+_BYTES_PER_RECORD = 32
+
+
+def expected_records(files: DataFrame, size: Column) -> int:
+    """About how many records files hold, going by the ``size`` of each in bytes."""
+    return files.agg(F.zeroifnull(F.sum(size))).first()[0] // _BYTES_PER_RECORD
 
 
 def typed_records(files: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:

@@ -6,15 +6,18 @@ join straight back onto an aggregate, or a join whose input is small but whose o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardpress.sources.scratch import materialize
 
+# A task groups or sorts about this many narrow rows.
+ROWS_PER_TASK = 1 << 18
 # A hot key is spread over at most this many tasks.
 MAX_SALTS = 1024
 # Only this many keys are salted, which bounds the list that is broadcast. Every other key
@@ -32,6 +35,21 @@ _KEYS_PER_FULL_WORD = 32
 _BYTES_PER_ROW = 32
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks so many rows call for; at least one for each core."""
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def spread_by_size(rows: DataFrame, key: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Shuffle by ``key`` into as many tasks as the rows call for, ahead of an aggregate, join or window on it.
+
+    Spark would take that number from the session and lower it by compressed bytes, so what a task holds in
+    memory would grow with the table. Rows that fit one task are left alone. Without ``n_rows`` they are counted.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *key) if n_rows > ROWS_PER_TASK else rows
+
+
 def salted_join(
     many: DataFrame,
     heavy: DataFrame,
@@ -197,15 +215,20 @@ def with_previous(
     """Add ``lag(value)`` by ``position`` as ``name``, without bringing a group into one task.
 
     ``block`` cuts a group into runs and must never decrease as ``position`` grows. A run's first
-    row takes the last value of the run before it. ``rows`` is read twice.
+    row takes the last value of the run before it. Rows with a null in their key or block are dropped.
+    ``rows`` is read three times.
     """
-    blocked = rows.withColumn("_block", block)
-    across_blocks = Window.partitionBy(*key).orderBy("_block")
-    within_block = Window.partitionBy(*key, "_block").orderBy(position)
-    carried = blocked.groupBy(*key, "_block").agg(
-        F.lag(F.max_by(value, position)).over(across_blocks).alias("_carried")
-    )
+    run = [*key, "_block"]
+    blocked = rows.withColumn("_block", block).dropna(subset=run)
+    n_rows, last_block = blocked.agg(F.count("*"), F.max("_block")).first()
+    # The last block hands nothing on, and is often the only one.
+    earlier = spread_by_size(blocked.where(F.col("_block") < last_block), run, n_rows)
+    ends = spread_by_size(earlier.groupBy(*run).agg(F.max_by(value, position).alias("_carried")), key, n_rows)
+    next_block = F.lead("_block").over(Window.partitionBy(*key).orderBy("_block"))
+    carried = ends.withColumn("_block", F.coalesce(next_block, F.lit(last_block)))
+
+    within_block = Window.partitionBy(*run).orderBy(position)
     opens_block = F.row_number().over(within_block) == 1
     previous = F.when(opens_block, F.col("_carried")).otherwise(F.lag(value).over(within_block))
-    joined = blocked.join(carried, [*key, "_block"])
+    joined = spread_by_size(blocked, run, n_rows).join(carried, run, "left")
     return joined.withColumn(name, previous).drop("_block", "_carried")

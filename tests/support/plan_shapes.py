@@ -57,6 +57,7 @@ def measuring(spark):
     attempts = list(map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)))
     work.n_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
     work.n_bytes_shuffled = sum(attempt.shuffleWriteBytes() for attempt in attempts)
+    work.rows_per_task = max((each.shuffleReadRecords() / max(each.numTasks(), 1) for each in attempts), default=0)
     work.join_sizes = _join_sizes(spark, group)
 
 
