@@ -5,6 +5,7 @@ Each model sees only what was known before the period it predicts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,12 +31,12 @@ def account_traits() -> dict[str, Column]:
     }
 
 
-def signup_evidence(signups: DataFrame) -> DataFrame:
-    """``user_id``, ``signup_at`` and the inputs that a saved first-order model scores."""
+def signup_evidence(signups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``user_id``, ``signup_at``, the ``keep`` columns and the inputs that a saved first-order model scores."""
     time_of_year = 2 * F.pi() * F.dayofyear("signup_at") / 365.25
     return as_evidence(
         signups,
-        keep=["user_id", "signup_at"],
+        keep=["user_id", "signup_at", *keep],
         numbers={"season_sine": F.sin(time_of_year), "season_cosine": F.cos(time_of_year)},
         traits={**account_traits(), "market": F.col("market_id")},
     )
@@ -57,9 +58,9 @@ def predict_first_orders(
         raise ValueError("The training accounts' horizon must end before the first scored signup")
     is_training = F.col("signup_at") < start_of(train_before)
     is_scored = (F.col("signup_at") >= start_of(first_day)) & through("signup_at", last_day)
-    evidence = signup_evidence(signups.where(is_training | is_scored))
-    waits = account_waits(evidence, order_days(orders))
-    accounts = materialize(waits.withColumn("converted", converted(horizon_days)))
+    waits = account_waits(signups.where(is_training | is_scored), order_days(orders))
+    # The traits are spelled out last, so that they are not copied to each of an account's order days.
+    accounts = materialize(signup_evidence(waits.withColumn("converted", converted(horizon_days)), ["converted"]))
     model = fit_logistic(accounts.where(is_training), "converted")
     scored = model.transform(accounts.where(is_scored)).select("user_id", "converted", "score")
     return ModelRun(scored, score_quality(scored, "converted"), model)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boardpress.functions.periods import period_of, start_of
 from boardpress.operators.graph import chain_roots, connected_components
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS, account_waits, converted, order_days
-from boardpress.operators.skew import lookup_table, salted_lookup
+from boardpress.operators.skew import lookup_table, salted_lookup, spread_by_size
 from boardpress.sources.scratch import materialize
 
 
@@ -69,6 +69,7 @@ def conversion_by_person(
         _with_person(signups, repeats).groupBy(as_customer).agg(F.min("signup_at").alias("signup_at"))
     )
     account_days = materialize(order_days(orders))
+    n_days = account_days.count()
     person_days = (
         _with_person(account_days, repeats)
         .groupBy(as_customer, "order_date")
@@ -76,6 +77,7 @@ def conversion_by_person(
     )
 
     def rates(members: DataFrame, days: DataFrame, unit: str) -> DataFrame:
+        days = spread_by_size(days, ["user_id"], n_days)
         return (
             account_waits(members.where(F.col("signup_at") < start_of(before)), days)
             .groupBy(period_of("signup_date").alias("cohort"))

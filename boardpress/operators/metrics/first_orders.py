@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from boardpress.functions.periods import period_of, shifted, start_of, through
 from boardpress.operators.metrics.orders import customer_orders, or_unknown
 from boardpress.operators.series import year_earlier
+from boardpress.operators.skew import spread_by_size
 
 HORIZON_DAYS = 90
 
 
 def order_days(orders: DataFrame) -> DataFrame:
-    """One row per customer and ``order_date``; ``has_several`` if two different orders fell on it."""
-    return (
-        customer_orders(orders)
-        .groupBy("user_id", F.to_date("ordered_at").alias("order_date"))
-        .agg((F.min("order_id") != F.max("order_id")).alias("has_several"))
-    )
+    """One row per customer and ``order_date``; ``has_several`` if two different orders fell on it.
+
+    The days come spread by customer, ready for a join or window.
+    """
+    day, n_orders = ["user_id", "order_date"], orders.count()
+    dated = spread_by_size(customer_orders(orders).withColumn("order_date", F.to_date("ordered_at")), day, n_orders)
+    days = dated.groupBy(*day).agg((F.min("order_id") != F.max("order_id")).alias("has_several"))
+    return spread_by_size(days, ["user_id"], n_orders)
 
 
 def _first_two_dates(days: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def account_waits(signups: DataFrame, days: DataFrame) -> DataFrame:
     ``days`` are ``order_days`` rows, of which those before the signup are ignored. A wait is null
     while that order has not come.
     """
-    accounts = signups.where(F.col("signup_at").isNotNull()).withColumn(
+    accounts = spread_by_size(signups.where(F.col("signup_at").isNotNull()), ["user_id"]).withColumn(
         "signup_date", F.to_date("signup_at")
     )
     days = days.withColumnRenamed("user_id", "ordered_by")

@@ -61,3 +61,8 @@ def assert_bounded(spark, tables_dir, monkeypatch):
 
 def test_the_history_of_figures(assert_bounded):
     assert_bounded("figure_history")
+
+
+@pytest.mark.parametrize("name", ["first_order_propensity", "first_order_yoy"])
+def test_the_waits_for_first_orders(assert_bounded, name):
+    assert_bounded(name)
