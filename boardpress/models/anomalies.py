@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardpress.operators.extracts.metric_rows import SERIES_KEY
-from boardpress.operators.skew import lookup_table
+from boardpress.operators.skew import broadcast_if_small, spread_by_size
 from boardpress.sources.scratch import materialize
 
 # The level is the median of this many points on either side and the point itself.
@@ -45,7 +45,8 @@ def score_figures(figures: DataFrame, threshold: float = 6.0) -> DataFrame:
     scaled = _to_log_scale(F.col("value"))
     n_points = F.count("*").over(series)
     is_daily = F.datediff(F.max("period").over(series), F.min("period").over(series)) < 3 * n_points
-    levelled = figures.where(F.col("value").isNotNull()).withColumns(
+    valued = materialize(figures.where(F.col("value").isNotNull()))
+    levelled = spread_by_size(valued, SERIES_KEY).withColumns(
         {
             "phase": F.when(is_daily, F.dayofweek("period")).otherwise(F.month("period")),
             "level": F.percentile(scaled, 0.5).over(nearby),
@@ -66,7 +67,7 @@ def score_figures(figures: DataFrame, threshold: float = 6.0) -> DataFrame:
     measured = materialize(
         fitted.withColumns({"n_misses": F.count(miss).over(series), "log_miss": F.log(F.median(miss).over(series))})
     )
-    pooled = lookup_table(measured, "metric", pooled_log_miss=F.avg("log_miss"))
+    pooled = broadcast_if_small(materialize(measured.groupBy("metric").agg(F.avg("log_miss").alias("pooled_log_miss"))))
     own = F.zeroifnull(F.col("n_misses") * F.col("log_miss"))
     typical = F.exp((own + _POOLED_POINTS * F.col("pooled_log_miss")) / (F.col("n_misses") + _POOLED_POINTS))
     counting_noise = F.exp(-F.abs("expected") / 2)

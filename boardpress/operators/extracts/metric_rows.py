@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from boardpress.functions.findings import first_that_applies
 from boardpress.functions.periods import month_number, period_of, shifted
-from boardpress.functions.text import null_if_empty
+from boardpress.functions.text import byte_size, null_if_empty
 from boardpress.operators.columns import with_costly_columns
 from boardpress.operators.extracts.merging import with_contents
 from boardpress.operators.extracts.records import explode_records, parse_files
+from boardpress.operators.skew import spread_by_size
 
 METRIC_COLUMNS = ("period", "segment", "metric", "value")
 FIGURE_KEY = ("dataset", "period", "segment", "metric")
@@ -78,10 +79,12 @@ def typed_records(files: DataFrame, keep: Sequence[str] = ("path",)) -> DataFram
     )
 
 
-def _board_records(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """Each entry's sound records that say which series they belong to."""
-    records = typed_records(with_contents(sources, files), keep=["dataset", "file_ord"])
-    return records.where("status = 'ok' AND segment IS NOT NULL AND metric IS NOT NULL")
+def _board_records(sources: DataFrame, files: DataFrame) -> tuple[DataFrame, int]:
+    """Each entry's sound records that say which series they belong to, and about how many they are."""
+    entry, sizes = ["dataset", "file_ord"], files.select("path", byte_size("content").alias("size"))
+    n_records = expected_records(sources.select("path").join(sizes, "path"), F.col("size"))
+    records = typed_records(spread_by_size(with_contents(sources, files), entry, n_records), keep=entry)
+    return records.where("status = 'ok' AND segment IS NOT NULL AND metric IS NOT NULL"), n_records
 
 
 def merge_by_key(sources: DataFrame, files: DataFrame) -> DataFrame:
@@ -92,8 +95,9 @@ def merge_by_key(sources: DataFrame, files: DataFrame) -> DataFrame:
     """
     # One number instead of a struct, which would force Spark to sort instead of hashing.
     recency = F.shiftleft(F.col("file_ord").cast("long"), 32) + F.col("record_no")
+    records, n_records = _board_records(sources, files)
     return (
-        _board_records(sources, files)
+        spread_by_size(records, FIGURE_KEY, n_records)
         .groupBy(*FIGURE_KEY)
         .agg(
             F.max_by("value", recency).alias("value"),
@@ -107,11 +111,11 @@ def merge_by_key(sources: DataFrame, files: DataFrame) -> DataFrame:
 def period_gaps(sources: DataFrame, files: DataFrame) -> DataFrame:
     """Every run of months without a value between two months of a board's series that have one."""
     following = F.lead("month").over(Window.partitionBy(*SERIES_KEY).orderBy("month"))
+    records, n_records = _board_records(sources, files)
+    valued = records.where(F.col("value").isNotNull()).select(*SERIES_KEY, period_of("period").alias("month"))
+    months = spread_by_size(valued, valued.columns, n_records).distinct()
     return (
-        _board_records(sources, files)
-        .where(F.col("value").isNotNull())
-        .select(*SERIES_KEY, period_of("period").alias("month"))
-        .distinct()
+        spread_by_size(months, SERIES_KEY, n_records)
         .withColumn("following", following)
         .select(
             *SERIES_KEY,

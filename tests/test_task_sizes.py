@@ -66,3 +66,7 @@ def test_the_history_of_figures(assert_bounded):
 @pytest.mark.parametrize("name", ["first_order_propensity", "first_order_yoy"])
 def test_the_waits_for_first_orders(assert_bounded, name):
     assert_bounded(name)
+
+
+def test_the_search_for_implausible_figures(assert_bounded):
+    assert_bounded("board_value_anomalies")
