@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from boardpress.operators import skew
+from boardpress.operators.extracts.records import column_totals
 from boardpress.plans.listing import all_plans
 from boardpress.session import temporary_settings
-from tests.support.plan_shapes import measuring
-from tests.support.tables import assert_same_rows, tuples, write_warehouse
+from boardpress.sources.csv_extracts import write_csv_file
+from tests.support.plan_shapes import measuring, physical_plan
+from tests.support.tables import assert_same_rows, files_frame, tuples, write_warehouse
 
 N_ROWS, ROWS_PER_TASK = 12_000, 1000
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -70,3 +72,20 @@ def test_the_waits_for_first_orders(assert_bounded, name):
 
 def test_the_search_for_implausible_figures(assert_bounded):
     assert_bounded("board_value_anomalies")
+
+
+def test_the_records_of_a_large_file_are_shuffled_one_by_one_only_to_be_sorted(spark, tmp_path, chunks_of, monkeypatch):
+    chunks_of(20_000)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK)
+    rows = spark.range(N_ROWS).selectExpr(f"id * 7 % {N_ROWS} AS n", "'a,b' AS text")
+    with temporary_settings(spark, ONE_PARTITION), measuring(spark) as work:
+        write_csv_file(rows, str(tmp_path), "n.csv", rows.columns, ["n"])
+    expected = ["n,text", *(f'{number},"a,b"' for number in range(N_ROWS)), ""]
+    assert (tmp_path / "n.csv").read_text("utf-8-sig").split("\n") == expected
+    assert work.n_shuffled < 1.1 * N_ROWS and work.rows_per_task <= ROWS_PER_TASK
+
+
+def test_control_totals_are_summed_before_anything_is_sorted(spark):
+    totals = column_totals(files_frame(spark, {"a.csv": "m,n\n1,2\n3,4"}), ["path"], lambda label: label == "n")
+    assert "Sort" not in physical_plan(totals).rpartition("HashAggregate")[2]
+    assert tuples(totals) == [("a.csv", "m,n", 2, 6)]
