@@ -18,6 +18,7 @@ from boardpress.operators.metrics.orders import (
     unique_orders,
 )
 from boardpress.operators.series import value_earlier
+from boardpress.operators.skew import MAX_SALTS, spread_by_size
 from boardpress.sources.scratch import materialize
 
 POOLED_SEGMENT = "OTHER"
@@ -28,6 +29,27 @@ def _orders_by_segment(orders: DataFrame, grain: Grain, by: Sequence[str] = ())
     return unique_orders(orders, *by, period, segment_label(), "user_id", "amount")
 
 
+def _by_customer(unique: DataFrame, n_orders: int) -> DataFrame:
+    """Bring each customer's orders of a ``period`` into one task. Those of guests are dealt out in lots."""
+    lot = F.when(F.col("user_id").isNull(), F.pmod(F.xxhash64("order_id"), F.lit(MAX_SALTS)))
+    return spread_by_size(unique.withColumn("guest_lot", lot), ["period", "user_id", "guest_lot"], n_orders)
+
+
+def _figures(together: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Ordering customers, orders (those of guests too) and revenue per ``cell``, from ``_by_customer`` rows.
+
+    The cell must include the ``period``. Customers are then counted where they are, and only sums are shuffled.
+    """
+    customers = together.groupBy(*cell, "user_id", "guest_lot").agg(
+        F.count("*").alias("n_orders"), F.sum("amount").alias("spend")
+    )
+    return customers.groupBy(*cell).agg(
+        F.count("user_id").alias("n_customers"),
+        F.zeroifnull(F.sum("n_orders")).alias("n_orders"),
+        total_money("spend").alias("revenue"),
+    )
+
+
 def scorecard(orders: DataFrame, grain: Grain = "month", by: Sequence[str] = ()) -> DataFrame:
     """The figures per period and segment, and a total per period that counts a customer once.
 
@@ -91,29 +113,15 @@ def market_rollup(orders: DataFrame, markets: DataFrame) -> DataFrame:
     A customer counts once at every level. Orders of no listed market go to ``UNKNOWN``.
     """
     areas = markets.select("market_id", F.col("market_id").cast("string").alias("market"), "region")
-    located = (
-        unique_orders(orders, period_of("ordered_at").alias("period"), "market_id", "user_id", "amount")
-        .join(areas, "market_id", "left")
-        .withColumns({"market": or_unknown("market"), "region": or_unknown("region")})
-    )
-    levels = located.groupingSets(
-        [["period", "market"], ["period", "region"], ["period"]], "period", "market", "region"
-    ).agg(*scorecard_figures())
-    level = (
-        F.when(F.col("market").isNotNull(), "market")
-        .when(F.col("region").isNotNull(), "region")
-        .otherwise("all")
-    )
-    overall = F.max(F.when(level == "all", F.col("revenue"))).over(Window.partitionBy("period"))
-    return levels.select(
-        "period",
-        level.alias("level"),
-        F.coalesce("market", "region", F.lit(ALL)).alias("area"),
-        "n_customers",
-        "n_orders",
-        "revenue",
-        F.try_divide(F.col("revenue").cast("double"), overall).alias("revenue_share"),
-    )
+    period, n_orders = period_of("ordered_at").alias("period"), orders.count()
+    unique = unique_orders(orders, period, "market_id", "user_id", "amount", n_orders=n_orders)
+    located = _by_customer(unique.join(areas, "market_id", "left"), n_orders)
+    levels = {"market": or_unknown("market"), "region": or_unknown("region"), "all": F.lit(ALL)}
+    places = (F.struct(F.lit(level).alias("level"), area.alias("area")) for level, area in levels.items())
+    # Grouping sets would shuffle every customer again, once for each level.
+    figures = _figures(located.select("*", F.inline(F.array(*places))), ["period", "level", "area"])
+    overall = F.max(F.when(F.col("level") == "all", F.col("revenue"))).over(Window.partitionBy("period"))
+    return figures.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), overall))
 
 
 def period_comparison(orders: DataFrame) -> DataFrame:

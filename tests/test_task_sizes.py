@@ -89,3 +89,7 @@ def test_control_totals_are_summed_before_anything_is_sorted(spark):
     totals = column_totals(files_frame(spark, {"a.csv": "m,n\n1,2\n3,4"}), ["path"], lambda label: label == "n")
     assert "Sort" not in physical_plan(totals).rpartition("HashAggregate")[2]
     assert tuples(totals) == [("a.csv", "m,n", 2, 6)]
+
+
+def test_the_market_rollup(assert_bounded):
+    assert_bounded("scorecard_market_rollup")
