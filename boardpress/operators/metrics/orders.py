@@ -31,15 +31,6 @@ def total_money(amount: Column | str) -> Column:
     return F.zeroifnull(F.sum(amount)).cast(MONEY)
 
 
-def scorecard_figures() -> list[Column]:
-    """Ordering customers, orders (those of guests too) and revenue, over unique orders."""
-    return [
-        F.count_distinct("user_id").alias("n_customers"),
-        F.count("*").alias("n_orders"),
-        total_money("amount").alias("revenue"),
-    ]
-
-
 def unique_orders(orders: DataFrame, *columns: Column | str, n_orders: int | None = None) -> DataFrame:
     """``order_id`` and ``columns``, once per order.
 

@@ -12,7 +12,6 @@ from boardpress.operators.metrics.orders import (
     ALL,
     MONEY,
     or_unknown,
-    scorecard_figures,
     segment_label,
     total_money,
     unique_orders,
@@ -24,9 +23,11 @@ from boardpress.sources.scratch import materialize
 POOLED_SEGMENT = "OTHER"
 
 
-def _orders_by_segment(orders: DataFrame, grain: Grain, by: Sequence[str] = ()) -> DataFrame:
+def _orders_by_segment(
+    orders: DataFrame, grain: Grain, by: Sequence[str] = (), n_orders: int | None = None
+) -> DataFrame:
     period = period_of("ordered_at", grain).alias("period")
-    return unique_orders(orders, *by, period, segment_label(), "user_id", "amount")
+    return unique_orders(orders, *by, period, segment_label(), "user_id", "amount", n_orders=n_orders)
 
 
 def _by_customer(unique: DataFrame, n_orders: int) -> DataFrame:
@@ -55,7 +56,11 @@ def scorecard(orders: DataFrame, grain: Grain = "month", by: Sequence[str] = ())
 
     ``by`` names order columns, such as ``market_id``, whose values each get their own scorecard.
     """
-    return _with_period_totals(_orders_by_segment(orders, grain, by), by, scorecard_figures())
+    n_orders = orders.count()
+    together = _by_customer(_orders_by_segment(orders, grain, by, n_orders), n_orders)
+    twice = together.withColumn("is_total", F.explode(F.lit([False, True])))
+    segment = F.when(F.col("is_total"), ALL).otherwise(F.col("segment"))
+    return _figures(twice.withColumn("segment", segment), [*by, "period", "segment", "is_total"])
 
 
 def scorecard_from_facts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -88,11 +93,9 @@ def _with_period_totals(rows: DataFrame, by: Sequence[str], figures: Sequence[Co
 
 def weekly_changes(orders: DataFrame) -> DataFrame:
     """The figures per week and segment, and their change from the week before (zero if empty)."""
-    weeks = (
-        _orders_by_segment(orders, "week")
-        .groupBy(F.col("period").alias("week_start"), "segment")
-        .agg(*scorecard_figures())
-    )
+    n_orders = orders.count()
+    together = _by_customer(_orders_by_segment(orders, "week", n_orders=n_orders), n_orders)
+    weeks = _figures(together, ["period", "segment"]).withColumnRenamed("period", "week_start")
 
     def change(figure: str):
         last_week = value_earlier(figure, F.unix_date("week_start"), 7, ["segment"])
@@ -205,15 +208,13 @@ def suppress_small_cells(orders: DataFrame, markets: DataFrame, min_customers: i
     The small cells of a month and market are pooled into one row, whose figures are null if it
     is still too small. Only the orders of small cells are aggregated a second time.
     """
-    cell = ["period", "market_id", "segment"]
-    listed = _orders_by_segment(orders, "month", ["market_id"]).join(markets, "market_id", "left_semi")
-    cells = materialize(listed.groupBy(*cell).agg(*scorecard_figures()))
+    cell, n_orders = ["period", "market_id", "segment"], orders.count()
+    listed = _orders_by_segment(orders, "month", ["market_id"], n_orders).join(markets, "market_id", "left_semi")
+    cells = materialize(_figures(_by_customer(listed, n_orders), cell))
     is_large = F.col("n_customers") >= min_customers
-    pools = (
-        listed.join(cells.where(~is_large), cell, "left_semi")
-        .groupBy("period", "market_id", F.lit(POOLED_SEGMENT).alias("segment"))
-        .agg(*scorecard_figures())
-    )
+    small = cells.where(~is_large)
+    pooled = listed.join(small, cell, "left_semi").withColumn("segment", F.lit(POOLED_SEGMENT))
+    pools = _figures(_by_customer(pooled, small.agg(F.zeroifnull(F.sum("n_orders"))).first()[0]), cell)
     shown = [F.when(is_large, F.col(name)).alias(name) for name in cells.columns if name not in cell]
     return (
         cells.where(is_large)

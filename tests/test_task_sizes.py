@@ -93,3 +93,8 @@ def test_control_totals_are_summed_before_anything_is_sorted(spark):
 
 def test_the_market_rollup(assert_bounded):
     assert_bounded("scorecard_market_rollup")
+
+
+@pytest.mark.parametrize("name", ["nsm_scorecard", "small_cell_suppression"])
+def test_the_scorecards(assert_bounded, name):
+    assert_bounded(name)
