@@ -98,3 +98,7 @@ def test_the_market_rollup(assert_bounded):
 @pytest.mark.parametrize("name", ["nsm_scorecard", "small_cell_suppression"])
 def test_the_scorecards(assert_bounded, name):
     assert_bounded(name)
+
+
+def test_the_scorecard_behind_the_publication_gates(assert_bounded):
+    assert_bounded("publishable_scorecard")
