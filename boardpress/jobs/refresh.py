@@ -22,7 +22,6 @@ from boardpress.operators.metrics.first_orders import HORIZON_DAYS, rates_from_d
 from boardpress.operators.metrics.growth import growth_scoreboard
 from boardpress.operators.metrics.orders import daily_facts
 from boardpress.operators.metrics.scorecard import scorecard_from_facts
-from boardpress.operators.skew import spread_by_size
 from boardpress.sources.byte_ranges import ByteSource
 from boardpress.sources.csv_extracts import as_csv_records, stage_records, write_csv_files
 from boardpress.sources.folders import open_files
@@ -70,7 +69,6 @@ def _first_orders(facts: DataFrame, tables: Warehouse, variables: ExtractVariabl
     days = facts.where(F.col("order_date") <= variables.as_of).select(
         "user_id", "order_date", (F.col("n_orders") > 1).alias("has_several")
     )
-    days = spread_by_size(days, ["user_id"])
     return rates_from_days(tables.signups, days, variables.as_of, variables.horizon_days, _PER_MARKET)
 
 
