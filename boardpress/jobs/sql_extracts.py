@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cache
 from importlib import resources
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from boardpress.jobs.report import RunReport
 from boardpress.operators.gates import MIN_EXTRACT_ROWS
 from boardpress.operators.metrics.first_orders import HORIZON_DAYS
+from boardpress.operators.skew import sized_tasks
 from boardpress.sources.csv_extracts import as_csv_records, stage_records, write_csv_files, write_csv_parts
 from boardpress.sources.scratch import materialize, short_lived_scratch
 from boardpress.sources.sql import run_query
@@ -64,15 +66,22 @@ def refresh_queries(
 
     There is one ``path, n_rows, status, error`` outcome for each. It is ``written``, ``refused`` by
     the row gate, or ``failed`` with an error. The last two keep the earlier file, stop no other
-    extract, and fail the run. ``tables`` are passed on to ``run_query``.
+    extract, and fail the run. ``tables`` are passed on to ``run_query``, and the largest of them that
+    a query names sets the number of its tasks.
     """
 
+    @cache
+    def size_of(name: str) -> int:
+        return tables[name].count()
+
     def save(extract: SqlExtract) -> int:
         rows = run_query(spark, extract.query, extract.variables, tables, extract.parameters)
-        if extract.in_parts:
-            staged = materialize(rows)
-        else:
-            staged = stage_records(as_csv_records(rows, F.lit(extract.path), rows.columns))
+        n_read = max((size_of(name) for name in tables or () if f"{{{name}}}" in extract.query), default=0)
+        with sized_tasks(spark, n_read):
+            if extract.in_parts:
+                staged = materialize(rows)
+            else:
+                staged = stage_records(as_csv_records(rows, F.lit(extract.path), rows.columns))
         if (n_rows := staged.count()) < min_rows:
             return n_rows
         if extract.in_parts:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boardpress.session import temporary_settings
 from boardpress.sources.scratch import materialize
 
 # A task groups or sorts about this many narrow rows.
@@ -33,6 +35,8 @@ MAX_BLOOM_WORDS = 1 << 21
 _KEYS_PER_FULL_WORD = 32
 # What a row takes in a hash table beyond its own text.
 _BYTES_PER_ROW = 32
+# What a narrow row takes, compressed, in a shuffle, and what a whole row takes in a Parquet file.
+_SHUFFLED_ROW_BYTES, _STORED_ROW_BYTES = 16, 32
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -50,6 +54,19 @@ def spread_by_size(rows: DataFrame, key: Sequence[str], n_rows: int | None = Non
     return rows.repartition(tasks_for(rows.sparkSession, n_rows), *key) if n_rows > ROWS_PER_TASK else rows
 
 
+def sized_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """A block whose actions take as many tasks as so many rows call for, for SQL that cannot be ``spread_by_size``."""
+    if n_rows <= ROWS_PER_TASK:
+        return nullcontext()
+    n_partitions = max(tasks_for(spark, n_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ROWS_PER_TASK * _SHUFFLED_ROW_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(ROWS_PER_TASK * _STORED_ROW_BYTES),
+    }
+    return temporary_settings(spark, settings)
+
+
 def salted_join(
     many: DataFrame,
     heavy: DataFrame,

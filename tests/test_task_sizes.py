@@ -102,3 +102,9 @@ def test_the_scorecards(assert_bounded, name):
 
 def test_the_scorecard_behind_the_publication_gates(assert_bounded):
     assert_bounded("publishable_scorecard")
+
+
+def test_extracts_given_as_sql(spark, assert_bounded):
+    settings = spark.conf.getAll
+    assert_bounded("refresh_sql_extracts")
+    assert spark.conf.getAll == settings
